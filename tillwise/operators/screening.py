@@ -97,4 +97,6 @@ def violations(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame])
     screening.refuse_shared(F.col(table.key), "duplicate_key")
     for name in table.unique_columns:
         screening.refuse_shared(fold(F.col(name)), f"duplicate_{name}")
-    return refused(screening.refuse_orphans(table, parents).rows)
+    # The parents are unchecked, too, and a repeated key of theirs must not multiply rows.
+    keys = {name: parents[name].select(key).distinct() for key, name in table.foreign_keys.items()}
+    return refused(screening.refuse_orphans(table, keys).rows)

@@ -57,22 +57,11 @@ def replace_contents(target: ShopDatabase, source: Shop) -> None:
         concurrently(target.spark, lambda table: target.replace(table, source[table.name]), stage)
 
 
-def truncate_reload(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    database: str | None = None,
-    loads: int = 2,
-) -> DataFrame:
-    """Check a full data set and, only if every row is valid, make it the database's contents.
+def checked_reload(target: ShopDatabase, source: Shop, loads: int = 1) -> DataFrame:
+    """Make ``source`` the database's contents, but only if every row of all tables is valid.
 
-    The data is loaded ``loads`` times, so that the report shows that a repeat doubles nothing;
-    one load is enough to get the tables. Per table, the report counts the source's rows and its
-    bad rows and gives check figures of what is stored at the end.
+    Returns per table the source's rows and bad rows, and check figures of what is then stored.
     """
-    source = read_shop(spark, data_dir)
-    target = ShopDatabase(spark, output_dir, database).open()
     bad_rows = count_violations(target, source)
     if any(bad_rows.values()):
         log.warning("Nothing was loaded, because the source has bad rows: %s", bad_rows)
@@ -95,6 +84,23 @@ def truncate_reload(
     )
 
 
+def truncate_reload(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    database: str | None = None,
+    loads: int = 2,
+) -> DataFrame:
+    """Check the three input tables and, if no row is bad, replace the stored ones by them.
+
+    They are loaded ``loads`` times, so that the report shows that a repeat doubles nothing. One
+    load is enough to get the tables.
+    """
+    target = ShopDatabase(spark, output_dir, database).open()
+    return checked_reload(target, read_shop(spark, data_dir), loads)
+
+
 def _key_rule(table: Table, field: Field) -> str | None:
     if field.name == table.key:
         return "primary"

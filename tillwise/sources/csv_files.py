@@ -13,7 +13,6 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -29,7 +28,7 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace the export in ``folder``. Sorted rows keep their order across the part files."""
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
-    writer.csv(folder, mode="overwrite")
+    writer.csv(folder, mode="overwrite", lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:

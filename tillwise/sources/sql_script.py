@@ -2,13 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
 from tillwise.functions.validity import typed_value
 from tillwise.operators.joins import stack
-from tillwise.operators.ordering import number_rows
+from tillwise.operators.ordering import number_rows, running_totals
 from tillwise.schema import SHOP_TABLES, Field, Table
 from tillwise.session import concurrently, local_table
 from tillwise.sources.tables import Shop
@@ -95,9 +95,26 @@ def write_reload_script(
     return statements
 
 
-def is_insert_into(table: Table) -> Column:
-    """Whether ``statement_text`` starts like an INSERT into ``table``."""
-    return F.col("statement_text").rlike(rf"\AINSERT INTO {table.name}\b")
+def read_inserts(spark: SparkSession, path: str) -> DataFrame:
+    """The INSERTs of a script file, or of a folder of its parts, as statement_no, statement_text.
+
+    The text is read in parallel splits and cut before every line that opens an INSERT with its
+    column list. Unlike counting apostrophes, this finds its way back after a damaged statement.
+    The price is that a text value must not contain such a line itself.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("place_in_block"),
+        "value",
+    )
+    opens = F.col("value").rlike(r"\AINSERT INTO \w+ \([\w, ]+\) VALUES").cast("int")
+    numbered = running_totals(lines, lines.columns[:3], statement_no=opens, line_no=F.lit(1)).rows
+    piece = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"], "\n")
+    # Comments and other statements may follow the closing semicolon.
+    statement = F.regexp_extract(piece, r"\A(?:[^';]++|'[^']*+'?)*+;?", 0)
+    pieces = numbered.where(F.col("statement_no") > 0).groupBy("statement_no")
+    return pieces.agg(statement.alias("statement_text"))
 
 
 def inserted_rows(statements: DataFrame, table: Table) -> DataFrame:
@@ -118,7 +135,7 @@ def inserted_rows(statements: DataFrame, table: Table) -> DataFrame:
         for i, field in enumerate(table.fields)
     ]
     return (
-        statements.where(is_insert_into(table))
+        statements.where(F.col("statement_text").rlike(rf"\AINSERT INTO {table.name}\b"))
         .select("statement_no", each_tuple.alias("tuple_no", "tuple"))
         .withColumn("literals", F.regexp_extract_all("tuple", F.lit(_LITERAL), 0))
         .select("statement_no", "tuple_no", *values)
