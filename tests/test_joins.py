@@ -30,6 +30,14 @@ def test_lookup_equals_a_plain_join(spark, skewed, how):
     )
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_of_a_few_rows_in_a_large_dimension(spark, how):
+    rows = local_table(spark, [(3,), (3,), (-1,), (None,)], "id bigint")
+    dimension = spark.range(100_000).withColumn("twice", F.col("id") * 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        assert rows_of(lookup(rows, dimension, "id", how)) == rows_of(rows.join(dimension, "id", how))
+
+
 def test_lookup_spreads_hot_and_null_keys(spark, skewed):
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         joined = lookup(skewed, spark.range(-7, 2000).toDF("key"), "key", "left")

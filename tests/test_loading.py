@@ -55,6 +55,12 @@ def test_a_new_catalog_finds_the_rows_in_the_folder(spark, tmp_path, output_dir)
     assert rows_of(ShopDatabase(spark, output_dir, "reopened").open().read(PRODUCTS)) == [product(1)]
 
 
+def test_a_database_that_lives_elsewhere_is_left_alone(spark, tmp_path):
+    ShopDatabase(spark, str(tmp_path / "first place"), "occupied").open()
+    with pytest.raises(ValueError, match="elsewhere"):
+        reset_schema(spark, output_dir=str(tmp_path / "second"), database="occupied")
+
+
 def test_bad_rows_keep_a_reload_from_touching_any_table(spark, tmp_path, output_dir):
     truncate_reload(spark, make_input(tmp_path / "good", **ONE_OF_EACH), output_dir=output_dir)
     bad = make_input(

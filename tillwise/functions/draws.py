@@ -30,7 +30,7 @@ class Dice:
         """A uniform number from ``low`` to ``high``."""
         return self.unit(purpose) * (high - low) + low
 
-    def index(self, purpose: str, size: int) -> Column:
+    def index(self, purpose: str, size: Column | int) -> Column:
         """One of the integers from 0 to ``size - 1``, each equally likely."""
         return F.floor(self.unit(purpose) * size)
 

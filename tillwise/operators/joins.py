@@ -23,37 +23,27 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     *,
-    skewed_like: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, where a key may be very frequent, to a ``dimension``, where none is.
 
-    A dimension within the session's broadcast limit is left for Spark to broadcast. Otherwise
-    one pass over the key columns finds the hot keys. Their rows are salted over all shuffle
-    partitions, and only their dimension rows are copied to match.
+    A dimension within the session's broadcast limit is left for Spark to broadcast. If only the
+    rows are that small, their keys cut the dimension down before anything is shuffled. If both
+    are large, the hot keys are salted.
 
-    If ``rows`` is costly to compute, ``skewed_like`` names a cheaper table with the same hot
-    keys for that pass. It affects the balance of the join, never its result.
+    These last two read the keys of ``rows`` once more. Where that is costly, ``keys_from`` names
+    a cheaper table with all the keys that have a match, about as frequent as in ``rows``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
     keys = [on] if isinstance(on, str) else list(on)
     if _fits_broadcast(dimension):
         return rows.join(dimension, keys, how)
-
-    fingerprint = F.xxhash64(*keys)
-    source = rows if skewed_like is None else skewed_like
-    frequent = source.select(fingerprint.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-    is_hot = fingerprint.isin(frequent)
-    salts = shuffle_partitions(rows.sparkSession)
-    # The input partition is the salt: it survives a retry, and it also separates equal rows.
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    # Equal keys have equal fingerprints only if they have the same type.
-    aligned = dimension.withColumns(
-        {key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys}
-    )
-    salted = rows.withColumn("_salt", salt)
-    return salted.join(aligned.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
+    source = rows if keys_from is None else keys_from
+    wanted = source.select(*keys)
+    if _fits_broadcast(source):
+        return rows.join(dimension.join(wanted.distinct(), keys, "left_semi"), keys, how)
+    return _salted_join(rows, dimension, wanted, how)
 
 
 def flag_known(
@@ -62,22 +52,44 @@ def flag_known(
     key: str,
     name: str,
     *,
-    skewed_like: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the column ``name``: whether ``parents``, whose keys are unique, has the row's key."""
     marks = parents.select(key, F.lit(True).alias(name))
-    return lookup(rows, marks, key, "left", skewed_like=skewed_like).fillna({name: False})
+    return lookup(rows, marks, key, "left", keys_from=keys_from).fillna({name: False})
+
+
+def within_range(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The ``stored`` rows whose id lies between the lowest and the highest ``incoming`` one.
+
+    Ids rise with time, so this lets a scan skip most files of a long history.
+    """
+    lowest, highest = incoming.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(lowest, highest))
 
 
 def stored_ids(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """The ids of a small ``incoming`` load that a large ``stored`` table, unique in ``key``, has.
 
-    Ids rise with time, so the load's id range lets the scan skip most stored files. As the
-    streamed side of a semi join, the rest is not shuffled when the load can be broadcast.
+    As the streamed side of a semi join, ``stored`` is not shuffled if the ids can be broadcast.
     """
-    lowest, highest = incoming.agg(F.min(key), F.max(key)).first()
-    nearby = stored.select(key).where(F.col(key).between(lowest, highest))
-    return nearby.join(incoming.select(key), key, "left_semi")
+    nearby = within_range(stored.select(key), incoming, key)
+    return nearby.join(incoming.select(key).distinct(), key, "left_semi")
+
+
+def _salted_join(rows: DataFrame, dimension: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
+    """Spread the rows of hot keys over all partitions, copying only their dimension rows."""
+    keys = wanted.columns
+    # Equal keys hash alike only if they have the same type.
+    fingerprint = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in wanted.schema))
+    frequent = wanted.select(fingerprint.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
+    is_hot = fingerprint.isin(frequent)
+    salts = shuffle_partitions(rows.sparkSession)
+    # The input partition is the salt: it survives a retry, and it also separates equal rows.
+    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    copied = dimension.withColumn("_salt", every_salt)
+    return rows.withColumn("_salt", salt).join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

@@ -52,4 +52,4 @@ def best_unowned(
         .select("customer_id", "shelf", F.explode(free).alias("place"))
     )
     chosen = top_per_group(candidates, ["customer_id"], ["place"], count, "offer_rank")
-    return lookup(chosen, ranked, ["shelf", "place"], skewed_like=candidates).drop("place")
+    return lookup(chosen, ranked, ["shelf", "place"], keys_from=candidates).drop("place")

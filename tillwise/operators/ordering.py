@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from decimal import Decimal, localcontext
 from fractions import Fraction
 from itertools import accumulate
-from math import ceil
+from math import ceil, inf, nextafter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -114,7 +114,8 @@ def first_rows(rows: DataFrame, order_by: Sequence[str], count: int) -> DataFram
         return rows
     share = min(1.0, count / size + 2 * _QUANTILE_ERROR)
     (bound,) = rows.approxQuantile(order_by[0], [share], _QUANTILE_ERROR)
-    front = rows.where(F.col(order_by[0]).cast("double") <= bound)
+    # The sketch holds doubles, which may have rounded a large id down.
+    front = rows.where(F.col(order_by[0]) <= min(ceil(nextafter(bound, inf)), 2**63 - 1))
     numbered = number_rows(front, order_by, "_position").rows
     return numbered.where(F.col("_position") <= count).drop("_position")
 

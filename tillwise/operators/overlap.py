@@ -48,7 +48,7 @@ def overlapping_items(
     wide = materialize(widths.where(F.col("width") > _NARROW_WIDTH))
     measured = lookup(holdings, wide, "basket", "left").fillna({"width": 0})
     items = materialize(_item_profiles(measured, item_needs))
-    profiled = lookup(measured, items, "item", skewed_like=holdings)
+    profiled = lookup(measured, items, "item", keys_from=holdings)
 
     needed = F.greatest(item_needs(F.col("size_a")), item_needs(F.col("size_b")))
     if pair_needs:

@@ -59,7 +59,7 @@ class Screening:
         """Refuse rows as ``unknown_customer`` or ``unknown_product`` if a parent lacks their id."""
         for key, parent in table.foreign_keys.items():
             self.rows = flag_known(
-                self.rows, parents[parent], key, "_known", skewed_like=self._source
+                self.rows, parents[parent], key, "_known", keys_from=self._source
             )
             is_orphan = F.isnotnull(key) & ~F.col("_known")
             self.refuse(is_orphan, f"unknown_{key.removesuffix('_id')}")._drop("_known")

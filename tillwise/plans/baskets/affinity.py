@@ -96,7 +96,7 @@ def copurchase_groups(
         .join(members, "product_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "product_id"))
     )
-    sized = lookup(grouped, sizes, "group_id", "left", skewed_like=members)
+    sized = lookup(grouped, sizes, "group_id", "left", keys_from=members)
     return sized.fillna({"group_size": 1}).select("product_id", "group_id", "group_size")
 
 

@@ -24,16 +24,16 @@ _BATCH_NOTES = "batch_date date, has_null boolean, is_stored boolean, is_orphan
 
 def judge_daily_batches(lines: DataFrame, shop: Shop) -> DataFrame:
     """Note each feed line's faults against ``shop``, and refuse the UTC days that have any."""
-    lines = materialize(lines)
-    noted = Screening(lines).refuse_orphans(ORDERS, shop).rows.withColumns(
+    screened = Screening(lines).refuse_orphans(ORDERS, shop).rows
+    noted = screened.withColumns(
         {
             "batch_date": utc_date("sent_at"),
             "has_null": has_null(ORDER_LINE_FEED),
             "is_orphan": F.isnotnull("fault"),
         }
     )
-    taken = stored_ids(shop.orders, lines, ORDERS.key)
-    noted = materialize(flag_known(noted, taken, ORDERS.key, "is_stored", skewed_like=lines))
+    taken = materialize(stored_ids(shop.orders, lines, ORDERS.key))
+    noted = materialize(flag_known(noted, taken, ORDERS.key, "is_stored", keys_from=lines))
     bad_days = (
         noted.where(F.col("has_null") | F.col("is_stored") | F.col("is_orphan"))
         .select("batch_date", F.lit("batch_refused").alias("fault"))
@@ -86,7 +86,6 @@ def append_daily_batches(
 def judge_signups(signups: DataFrame, customers: DataFrame) -> DataFrame:
     """Give each distinct signup its fault or, in the order of signup, the next customer id."""
     address = fold(F.col("email"))
-    signups = materialize(signups)
     wanted = signups.select(address.alias("address")).distinct()
     taken = customers.select(address.alias("address")).join(wanted, "address", "left_semi")
     verdicts = materialize(

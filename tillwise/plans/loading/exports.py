@@ -22,9 +22,8 @@ def export_tables(shop: Shop, folder: str) -> Shop:
     spark = shop.orders.sparkSession
 
     def export(table: Table) -> DataFrame:
-        path = f"{folder}/csv/{table.name}"
         rows = shop[table.name].select(*table.columns)
-        write_csv(rows, path)
+        path = write_csv(rows, f"{folder}/csv", table.name)
         log.info("Wrote %d rows of %s to %s", rows.count(), table.name, path)
         return read_csv(spark, path, table)
 
@@ -53,7 +52,7 @@ def reload_script_export(
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """Write a MySQL script that empties ``database`` and reloads it, and list its statements."""
-    folder = f"{output_folder(spark, output_dir)}/reload_script"
+    folder = output_folder(spark, output_dir)
     statements = write_reload_script(read_shop(spark, data_dir), folder, database, batch_size)
     return statements.drop("table_name")
 

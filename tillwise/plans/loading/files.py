@@ -12,7 +12,7 @@ from tillwise.sources.csv_files import read_csv
 from tillwise.sources.database import ShopDatabase
 from tillwise.sources.sql_script import inserted_rows, read_inserts, write_reload_script
 from tillwise.sources.tables import Shop, read_shop
-from tillwise.workspace import materialize, output_folder
+from tillwise.workspace import output_folder
 
 
 def restore_from_csv(
@@ -31,7 +31,7 @@ def restore_from_script(
 ) -> DataFrame:
     """Replace the database's contents by what a SQL script inserts, and count the rows loaded."""
     target = ShopDatabase(spark, output_dir, database).open()
-    load_dump(materialize(read_inserts(spark, path)), target)
+    load_dump(read_inserts(spark, path), target)
     return stack(
         target.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("rows"))
         for table in SHOP_TABLES
@@ -48,8 +48,8 @@ def backup_verification(
     """
     source = read_shop(spark, data_dir)
     folder = output_folder(spark, output_dir)
-    write_reload_script(source, f"{folder}/reload_script")
-    statements = materialize(read_inserts(spark, f"{folder}/reload_script"))
+    write_reload_script(source, folder)
+    statements = read_inserts(spark, f"{folder}/reload_script")
     copies = {
         "source": source,
         "csv": export_tables(source, folder),

@@ -22,6 +22,8 @@ BACKTEST_CUTOFF = date(2024, 4, 30)
 
 # Every taste is treated as if this many average customers belonged to it, too.
 _AVERAGE_MEMBERS = 20
+# A product that more than this share of all customers buy says little about anyone's taste.
+_MASS_MARKET_SHARE = 0.02
 
 
 def product_recommendations(
@@ -37,9 +39,10 @@ def product_recommendations(
         history.groupBy("customer_id", "product_id").agg(F.count("*").alias("lines"))
     )
     popularity = materialize(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")))
-    tastes = learn_tastes(purchases, popularity)
+    customers = purchases.select("customer_id").distinct().count()
+    tastes = learn_tastes(purchases, popularity, customers)
 
-    baseline = F.col("buyers") * (_AVERAGE_MEMBERS / max(tastes.count(), 1))
+    baseline = F.col("buyers") * (_AVERAGE_MEMBERS / max(customers, 1))
     own_shelves = _fans(purchases, tastes, popularity).select(
         F.col("taste").alias("shelf"), "product_id", (F.col("fans") - 1 + baseline).alias("score")
     )
@@ -55,19 +58,22 @@ def product_recommendations(
             (common_shelf, tastes.select("customer_id", F.lit(0).alias("shelf"))),
         ],
     )
-    scores = stack(shortlists).groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
+    listed = stack(shortlists).groupBy("customer_id", "product_id")
+    scores = listed.agg(F.max("score").alias("score"))
     offers = top_per_group(scores, ["customer_id"], best_first, count, "offer_rank")
     return offers.select("customer_id", "offer_rank", "product_id")
 
 
-def learn_tastes(purchases: DataFrame, popularity: DataFrame) -> DataFrame:
+def learn_tastes(purchases: DataFrame, popularity: DataFrame, customers: int) -> DataFrame:
     """One ``taste`` per customer, by a step of label propagation between customers and products.
 
-    A customer's first taste is the product they buy most. Each product then takes the taste that
-    most of its buyers have, and each customer moves to the taste that their products vote for.
+    A customer's first taste is the product they buy most, if possible outside the mass market.
+    Each product then takes the taste that most of its buyers have, and each customer moves to
+    the taste that their products vote for.
     """
     known = lookup(purchases, popularity, "product_id")
-    most_bought = [F.desc("lines"), F.desc("buyers"), "product_id"]
+    is_mass_market = F.col("buyers") > _MASS_MARKET_SHARE * customers
+    most_bought = [is_mass_market, F.desc("lines"), F.desc("buyers"), "product_id"]
     first_tastes = materialize(
         first_per_group(known, ["customer_id"], most_bought).select(
             "customer_id", F.col("product_id").alias("taste")
@@ -99,4 +105,4 @@ def _fans(purchases: DataFrame, tastes: DataFrame, popularity: DataFrame) -> Dat
         .agg(F.count("*").alias("fans"))
         .where(F.col("fans") > 1)
     )
-    return lookup(counted, popularity, "product_id", skewed_like=purchases)
+    return lookup(counted, popularity, "product_id", keys_from=purchases)

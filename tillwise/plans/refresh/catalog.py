@@ -79,7 +79,7 @@ def price_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     dated = as_of_join(lines.distinct(), versions.distinct(), "product_id", "at", "update_id")
     in_force = F.coalesce("unit_price", "stored_price")
-    return lookup(dated, stored, "product_id", "left", skewed_like=lines).select(
+    return lookup(dated, stored, "product_id", "left", keys_from=lines).select(
         "order_item_id",
         "product_id",
         "unit_price_at_order",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_key
 from tillwise.functions.money import money_sum, revenue
-from tillwise.operators.joins import lookup, stack, stored_ids
+from tillwise.operators.joins import lookup, stack, stored_ids, within_range
 from tillwise.schema import ORDERS, Table
 from tillwise.sources.loads import KeyedTable, LoadLog
 
@@ -42,11 +42,11 @@ class Tally(ABC):
         """The new result rows of every key that the ``fresh`` lines touch."""
 
 
-def earlier_openings(fresh: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
-    """For the orders of a ``key`` that have both fresh and earlier lines: when they ``opened``."""
-    order = [key, "order_id"]
-    continued = lookup(earlier, fresh.select(*order).distinct(), order, "left_semi")
-    return continued.groupBy(*order).agg(F.min("order_date").alias("opened"))
+def earlier_openings(fresh: DataFrame, earlier: DataFrame, key: Column | str) -> DataFrame:
+    """For each order with fresh lines: when it ``opened`` for a ``key`` in the earlier ones."""
+    nearby = within_range(earlier, fresh, "order_id")
+    continued = lookup(nearby, fresh.select("order_id").distinct(), "order_id", "left_semi")
+    return continued.groupBy(key, "order_id").agg(F.min("order_date").alias("opened"))
 
 
 class OrderTally(Tally):
@@ -61,7 +61,7 @@ class OrderTally(Tally):
             new_lines bigint
         """
         super().__init__(spark, folder, ORDERS, schema, [key])
-        self._key, self._value = key, value
+        self._key, self._value = key, value.alias(key)
 
     @classmethod
     def per_customer(cls, spark: SparkSession, folder: str) -> "OrderTally":
@@ -75,8 +75,10 @@ class OrderTally(Tally):
         """Count the stored order lines as load 0, unless an earlier run has done so."""
         if self.result.next_load() > 0:
             return
-        self._ledger.write(0, history)
-        totals = history.groupBy(self._value.alias(self._key)).agg(
+        # Later loads only ask which lines and orders are known, so the rest is not copied.
+        unneeded = dict.fromkeys(["product_id", "quantity", "unit_price_at_order"], F.lit(None))
+        self._ledger.write(0, history.withColumns(unneeded))
+        totals = history.groupBy(self._value).agg(
             F.max("order_date").alias("last_order_date"),
             F.count_distinct("order_id").alias("orders"),
             revenue().alias("amount"),
@@ -89,18 +91,17 @@ class OrderTally(Tally):
         return self.result.read(before=1)
 
     def _changed_rows(self, load: int, fresh: DataFrame, earlier: DataFrame) -> DataFrame:
-        fresh, earlier = (lines.withColumn(self._key, self._value) for lines in (fresh, earlier))
         additions = (
-            fresh.groupBy(self._key, "order_id")
+            fresh.groupBy(self._value, "order_id")
             .agg(
                 F.max("order_date").alias("last_order_date"),
                 revenue().alias("amount"),
                 F.count("*").alias("new_lines"),
             )
-            .join(earlier_openings(fresh, earlier, self._key), [self._key, "order_id"], "left")
+            .join(earlier_openings(fresh, earlier, self._value), [self._key, "order_id"], "left")
             .withColumn("orders", F.isnull("opened").cast("bigint"))
         )
-        stored = self.result.read(only=fresh.select(self._key).distinct())
+        stored = self.result.read(only=fresh.select(self._value).distinct())
         return (
             stack([stored, additions])
             .groupBy(self._key)

@@ -36,14 +36,14 @@ def order_lines_enriched(
 ) -> DataFrame:
     """Store every line with its month, amount, customer and product, as a base table for reports.
 
-    The table replaces ``tables/order_lines_enriched``. Lines whose customer or product is
-    unknown are left out.
+    The table replaces ``tables/order_lines_enriched`` and is partitioned by month, so that a
+    report reads only the months it covers. Lines with an unknown customer or product are left out.
     """
     shop = read_shop(spark, data_dir)
     buyers = shop.customers.select("customer_id", "first_name", "last_name", "country")
     with_buyer = lookup(shop.orders, buyers, "customer_id")
     catalog = shop.products.drop("unit_price")
-    enriched = lookup(with_buyer, catalog, "product_id", skewed_like=shop.orders).select(
+    enriched = lookup(with_buyer, catalog, "product_id", keys_from=shop.orders).select(
         "order_item_id",
         "order_id",
         month_key("order_date").alias("order_month"),
@@ -57,8 +57,9 @@ def order_lines_enriched(
         line_amount().alias("line_amount"),
     )
     path = f"{output_folder(spark, output_dir)}/tables/order_lines_enriched"
-    enriched.write.parquet(path, mode="overwrite")
-    return spark.read.schema(enriched.schema).parquet(path)
+    writer = enriched.write.partitionBy("order_month").option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite")
+    return spark.read.schema(enriched.schema).parquet(path).select(*enriched.columns)
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:

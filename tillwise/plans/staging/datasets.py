@@ -15,7 +15,7 @@ from tillwise.plans.loading.exports import export_tables
 from tillwise.plans.staging.profile import CATALOG_SIZE
 from tillwise.plans.staging.synthesis import make_customers, make_order_lines, make_products
 from tillwise.schema import CATALOG_WORDS, CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, SHOP_TABLES
-from tillwise.session import local_table
+from tillwise.session import concurrently, local_table
 from tillwise.sources.sql_script import write_reload_script
 from tillwise.sources.tables import Shop, read_shop, read_table, write_table
 from tillwise.workspace import materialize, output_folder
@@ -33,7 +33,7 @@ class OrphanLinesError(ValueError):
 
 
 def require_parents(shop: Shop) -> None:
-    """Raise :class:`OrphanLinesError` unless every line's customer and product are in ``shop``."""
+    """Raise :class:`OrphanLinesError` unless ``shop`` has every line's customer and product."""
     if orphans := refused(Screening(shop.orders).refuse_orphans(ORDERS, shop).rows).count():
         raise OrphanLinesError(f"{orphans} order lines name an unknown customer or product.")
 
@@ -53,7 +53,7 @@ def staging_dataset_build(
 
     Unless told otherwise, it has as many ``customers`` and ``lines`` as the real one. Nothing is
     exported if a foreign key is broken. Returns per table the rows made, the CSV records read
-    back and the INSERTs written, and for the orders their revenue.
+    back, the INSERTs written and the orphans, which are thus 0; for the orders also the revenue.
     """
     real = read_shop(spark, data_dir)
     customers = real.customers.count() if customers is None else customers
@@ -64,8 +64,9 @@ def staging_dataset_build(
     require_parents(shop)
 
     folder = output_folder(spark, output_dir)
-    read_back = export_tables(shop, folder)
-    statements = write_reload_script(shop, f"{folder}/reload_script")
+    read_back, statements = concurrently(
+        spark, lambda export: export(shop, folder), (export_tables, write_reload_script)
+    )
     inserts = dict(statements.groupBy("table_name").count().collect())
     earned = shop.orders.agg(F.zeroifnull(revenue())).first()[0]
     log.info("Built a staging shop with a revenue of %s in %s", earned, folder)
@@ -97,7 +98,7 @@ def staging_subset(
     thinned = shop.orders.where(is_sampled)
     lines = lookup(thinned, customers.select("customer_id"), "customer_id", "left_semi")
     lines = lookup(
-        lines, shop.products.select("product_id"), "product_id", "left_semi", skewed_like=thinned
+        lines, shop.products.select("product_id"), "product_id", "left_semi", keys_from=thinned
     )
     lines = write_table(lines, folder, ORDER_LINES)
     sold = shop.products.join(lines.select("product_id").distinct(), "product_id", "left_semi")

@@ -14,11 +14,14 @@ from tillwise.defaults import BOOKS_CLOSED, FIRST_ORDER_ID, SEED
 from tillwise.functions.draws import Dice
 from tillwise.functions.money import retail_price, scaled_price
 from tillwise.functions.text import clipped_text
+from tillwise.operators.groups import first_per_group
+from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import Numbered, number_rows
 from tillwise.operators.sampling import Urn
 from tillwise.plans.staging import profile
 from tillwise.schema import CATALOG_WORDS, CUSTOMERS, ORDERS, PRODUCTS
 from tillwise.sources.tables import read_shop, read_table
+from tillwise.workspace import materialize
 
 # The syllables from which names are put together: one from each list.
 _FIRST_NAME = (
@@ -38,6 +41,7 @@ _MAIL_DOMAINS = ("example.com", "example.net", "example.org")
 
 # Orders drawn per order expected to be needed, which makes up for products drawn twice.
 _ORDER_SURPLUS = 1.15
+_TRIES_PER_PRODUCT = 8
 
 
 def make_customers(spark: SparkSession, count: int, as_of: date, seed: int) -> DataFrame:
@@ -66,35 +70,23 @@ def make_customers(spark: SparkSession, count: int, as_of: date, seed: int) -> D
 
 
 def make_products(words: DataFrame, count: int, seed: int) -> DataFrame:
-    """Up to ``count`` different products named by an adjective and a noun of their category.
+    """``count`` different products, or as many as the vocabulary ``words`` can name.
 
-    Small and large categories are equally likely until they run out of names. Each name waits an
-    exponential time in proportion to the size of its category and the earliest are taken, which
-    is sampling without replacement in one sort (Efraimidis and Spirakis, IPL 2006).
+    A try draws a category, then one of its adjectives and one of its nouns, and counts unless
+    an earlier try gave the same name. Tries are made in bulk, and more of them until they
+    suffice, so the work follows ``count`` and not the number of possible names.
     """
-    adjectives, nouns = (
-        words.where(F.col("kind") == kind).select("category", F.col("word").alias(kind)).distinct()
-        for kind in ("adjective", "noun")
-    )
-    names = (
-        adjectives.join(nouns, "category")
-        .select("category", F.concat_ws(" ", "adjective", "noun").alias("product_name"))
-        .distinct()
-    )
-    categories = (
-        words.groupBy("category")
-        .agg(F.min("price_low").alias("low"), F.max("price_high").alias("high"))
-        .join(names.groupBy("category").agg(F.count("*").alias("names")), "category")
-    )
-    dice = Dice(seed, "name_key")
-    candidates = (
-        names.join(categories, "category")
-        .withColumn("name_key", F.xxhash64("category", "product_name"))
-        .withColumn("wait", dice.exponential("catalog place") * F.col("names"))
-        .withColumn("unit_price", retail_price(dice.between("price", F.col("low"), F.col("high"))))
-    )
-    ranked = number_rows(candidates, ["wait", "category", "product_name"], "product_id").rows
-    chosen = ranked.where(F.col("product_id") <= count)
+    vocabulary = _Vocabulary(words)
+    tries = _TRIES_PER_PRODUCT * max(count, 1)
+    while True:
+        found = materialize(vocabulary.draw_names(tries, seed))
+        names = first_per_group(found, ["category", "product_name"], ["try_no"])
+        ranked, size = number_rows(names, ["try_no"], "product_id")
+        if size >= count or found.count() == vocabulary.combinations():
+            break
+        tries *= _TRIES_PER_PRODUCT
+    price = retail_price(Dice(seed, "try_no").between("price", F.col("low"), F.col("high")))
+    chosen = ranked.where(F.col("product_id") <= count).withColumn("unit_price", price)
     return chosen.withColumns(clipped_text(PRODUCTS)).select(*PRODUCTS.columns)
 
 
@@ -155,6 +147,43 @@ def synth_order_lines(
     return make_order_lines(shop.customers, shop.products, shop.orders.count(), as_of, seed)
 
 
+class _Vocabulary:
+    """The distinct words, numbered so that those of one category and kind follow each other."""
+
+    _KINDS = ("adjective", "noun")
+
+    def __init__(self, words: DataFrame):
+        distinct = words.select("category", "kind", "word").distinct()
+        self._words = number_rows(distinct, distinct.columns, "word_no").rows
+        run = F.struct(F.min("word_no").alias("first"), F.count("word_no").alias("size"))
+        runs = self._words.groupBy("category").pivot("kind", list(self._KINDS)).agg(run)
+        prices = words.groupBy("category").agg(
+            F.min("price_low").alias("low"), F.max("price_high").alias("high")
+        )
+        usable = runs.withColumn("names", F.col("adjective.size") * F.col("noun.size"))
+        usable = usable.where(F.col("names") > 0).join(prices, "category")
+        self._categories = number_rows(usable, ["category"], "category_no", start=0)
+
+    def combinations(self) -> int:
+        """In how many ways an adjective and a noun of one category can be chosen."""
+        return self._categories.rows.agg(F.zeroifnull(F.sum("names"))).first()[0]
+
+    def draw_names(self, tries: int, seed: int) -> DataFrame:
+        """Each combination that the first ``tries`` hit, with the first ``try_no`` to do so."""
+        dice = Dice(seed, "try_no")
+        drawn = self._words.sparkSession.range(tries).toDF("try_no")
+        drawn = drawn.withColumn("category_no", dice.index("category", self._categories.size))
+        drawn = lookup(drawn, self._categories.rows, "category_no")
+        for kind in self._KINDS:
+            number = F.col(f"{kind}.first") + dice.index(kind, F.col(f"{kind}.size"))
+            words = self._words.select("word_no", "word").toDF(kind, f"{kind}_text")
+            drawn = lookup(drawn.withColumn(kind, number), words, kind)
+        name = F.concat_ws(" ", "adjective_text", "noun_text").alias("product_name")
+        return drawn.groupBy("category", "low", "high", name, *self._KINDS).agg(
+            F.min("try_no").alias("try_no")
+        )
+
+
 def _basket_lines(spark: SparkSession, orders: int, catalog: Urn, seed: int) -> Numbered:
     """The numbered lines of the first ``orders`` orders, with their products."""
     size = profile.basket_size(Dice(seed, "order_id"))

@@ -25,10 +25,15 @@ _RECORDS_PER_FILE = 2_000_000
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace the export in ``folder``. Sorted rows keep their order across the part files."""
+def write_csv(rows: DataFrame, folder: str, name: str) -> str:
+    """Write the export ``name`` in ``folder``, in place of an earlier one, and return its path.
+
+    Sorted rows keep their order across the part files, each of which has the header.
+    """
+    path = f"{folder}/{name}"
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
-    writer.csv(folder, mode="overwrite", lineSep="\n")
+    writer.csv(path, mode="overwrite", lineSep="\n")
+    return path
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -45,7 +50,7 @@ def export_report(
 ) -> DataFrame:
     """Write ``report`` as sorted CSV to ``reports/<name>`` and return it in the same order."""
     ordered = materialize(report).orderBy(*order_by)
-    write_csv(ordered, f"{output_folder(report.sparkSession, output_dir)}/reports/{name}")
+    write_csv(ordered, f"{output_folder(report.sparkSession, output_dir)}/reports", name)
     return ordered
 
 

@@ -1,6 +1,7 @@
 """The shop database: three Parquet tables in the session's catalog."""
 
 import hashlib
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 from tillwise.schema import SHOP_TABLES, Field, Table
 from tillwise.session import local_table
 from tillwise.sources.tables import Shop
-from tillwise.workspace import is_committed, output_folder, qualified_path
+from tillwise.workspace import MARK_SUCCESS, is_committed, output_folder, qualified_path
 
 
 class ShopDatabase:
@@ -82,15 +83,19 @@ class ShopDatabase:
         rows.write.parquet(self.quarantine_folder(name), mode="overwrite")
 
     def _create_database(self) -> None:
+        location = f"{self.folder}/database"
         self.spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-            {"name": self.name, "location": f"{self.folder}/database"},
+            {"name": self.name, "location": location},
         )
+        found = self.spark.catalog.getDatabase(self.name).locationUri
+        if location not in (found, unquote(found)):
+            raise ValueError(f"The database {self.name} already exists elsewhere, in {found}.")
 
     def _create_table(self, table: Table) -> None:
         schema = StructType([field.to_catalog() for field in table.fields])
         self.spark.catalog.createTable(
-            self._qualified(table), self._location(table), "parquet", schema
+            self._qualified(table), self._location(table), "parquet", schema, **MARK_SUCCESS
         )
 
     def _qualified(self, table: Table) -> str:

@@ -10,6 +10,7 @@ from tillwise.operators.screening import passed, refused
 from tillwise.schema import Table
 from tillwise.sources.database import ShopDatabase
 from tillwise.sources.loads import LoadLog
+from tillwise.workspace import materialize
 
 
 class Intake:
@@ -41,7 +42,8 @@ class Intake:
         if load > 0:
             seen = stored_ids(self._journal.read(), incoming, self._source.key)
             unseen = unseen.join(seen, self._source.key, "left_anti")
-        self._journal.write(load, judge(unseen).withColumn("load_no", F.lit(load)))
+        verdicts = judge(materialize(unseen))
+        self._journal.write(load, verdicts.withColumn("load_no", F.lit(load)))
         self._carry_out(load, resuming=False)
 
     def verdicts(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.session import local_table
-from tillwise.workspace import matching_paths
+from tillwise.workspace import MARK_SUCCESS, matching_paths
 
 # After this many loads of changes, a table is written whole again to keep reads cheap.
 _CHANGES_PER_SNAPSHOT = 16
@@ -37,7 +37,7 @@ class LoadLog:
     def write(self, load: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the given load and return the stored copy."""
         typed = rows.select(*(F.col(c.name).cast(c.dataType) for c in self._empty.schema))
-        typed.write.parquet(f"{self._folder}/load={load}", mode="overwrite")
+        typed.write.options(**MARK_SUCCESS).parquet(f"{self._folder}/load={load}", mode="overwrite")
         return self.read([load])
 
     def read(self, loads: Iterable[int] | None = None) -> DataFrame:
@@ -78,14 +78,11 @@ class KeyedTable:
         return stored.drop("load_no")
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was ``before`` a load.
-
-        ``only`` narrows it to the rows that agree with one of its rows, on some key columns.
-        """
+        """The table as it is or as it was ``before`` a load; all of it, or ``only`` some keys."""
         snapshot, changes = self._layers(self.next_load() if before is None else before)
         base, changed = self._snapshots.read(snapshot), self._changes.read(changes)
         if only is not None:
-            base, changed = (rows.join(only, only.columns, "left_semi") for rows in (base, changed))
+            base, changed = (rows.join(only, self.key, "left_semi") for rows in (base, changed))
         if len(changes) > 1:
             age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("load_no")))
             changed = changed.withColumn("_age", age).where(F.col("_age") == 1)

@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, NumericType
 
 from tillwise.functions.validity import typed_value
 from tillwise.operators.joins import stack
-from tillwise.operators.ordering import number_rows, running_totals
+from tillwise.operators.ordering import number_rows
 from tillwise.schema import SHOP_TABLES, Field, Table
 from tillwise.session import concurrently, local_table
 from tillwise.sources.tables import Shop
@@ -16,6 +16,7 @@ from tillwise.workspace import materialize
 
 BATCH_SIZE = 500
 
+_INSERT = "INSERT INTO "
 # Text in apostrophes, or a bare word or number.
 _LITERAL = r"(?:'(?:[^']++|'')*+'|[^\s,'();]++)"
 
@@ -47,7 +48,7 @@ def render_inserts(rows: DataFrame, table: Table, batch_size: int = BATCH_SIZE)
         F.struct("position", F.concat_ws(", ", *literals).alias("text")).alias("tuple"),
     )
     body = F.array_join(F.sort_array(F.collect_list("tuple"))["text"], "),\n    (")
-    opening = f"INSERT INTO {table.name} ({', '.join(table.columns)}) VALUES\n    ("
+    opening = f"{_INSERT}{table.name} ({', '.join(table.columns)}) VALUES\n    ("
     statements = tuples.groupBy("batch_no").agg(
         F.count("*").cast("int").alias("row_count"),
         F.concat(F.lit(opening), body, F.lit(");")).alias("statement_text"),
@@ -58,7 +59,7 @@ def render_inserts(rows: DataFrame, table: Table, batch_size: int = BATCH_SIZE)
 def write_reload_script(
     shop: Shop, folder: str, database: str = "shop", batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Replace the script in ``folder`` by one that empties ``database`` and inserts ``shop``.
+    """Write ``<folder>/reload_script``, which empties ``database`` and inserts ``shop``.
 
     The part files, taken in the order of their names, are the script. Returns its statements:
     statement_no from 1, table_name (null unless it is an INSERT), row_count and statement_text.
@@ -91,30 +92,30 @@ def write_reload_script(
     statements = materialize(stack(parts).fillna({"row_count": 0}).select(*columns))
     script = stack([statements, local_table(spark, comments, numbered_text)])
     in_order = script.orderBy("statement_no", F.asc_nulls_first("row_count"))
-    in_order.select("statement_text").write.mode("overwrite").text(folder)
+    in_order.select("statement_text").write.mode("overwrite").text(f"{folder}/reload_script")
     return statements
 
 
 def read_inserts(spark: SparkSession, path: str) -> DataFrame:
     """The INSERTs of a script file, or of a folder of its parts, as statement_no, statement_text.
 
-    The text is read in parallel splits and cut before every line that opens an INSERT with its
-    column list. Unlike counting apostrophes, this finds its way back after a damaged statement.
-    The price is that a text value must not contain such a line itself.
+    Spark's text reader cuts the script, in parallel splits, wherever a line opens an INSERT.
+    Unlike counting apostrophes, this finds its way back after a damaged statement. The price is
+    that a statement whose text values contain such a line comes out in two malformed halves.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
+    pieces = spark.read.text(path, lineSep=f"\n{_INSERT}").select(
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("place_in_block"),
-        "value",
+        # The first piece of a file has not lost the opening words to the separator.
+        F.regexp_replace("value", rf"\A{_INSERT}", "").alias("rest"),
     )
-    opens = F.col("value").rlike(r"\AINSERT INTO \w+ \([\w, ]+\) VALUES").cast("int")
-    numbered = running_totals(lines, lines.columns[:3], statement_no=opens, line_no=F.lit(1)).rows
-    piece = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"], "\n")
+    inserts = pieces.where(F.col("rest").rlike(r"\A\w+\s*(?:\(|VALUES)"))
     # Comments and other statements may follow the closing semicolon.
-    statement = F.regexp_extract(piece, r"\A(?:[^';]++|'[^']*+'?)*+;?", 0)
-    pieces = numbered.where(F.col("statement_no") > 0).groupBy("statement_no")
-    return pieces.agg(statement.alias("statement_text"))
+    up_to_end = F.regexp_extract("rest", r"\A(?:[^';]++|'[^']*+'?)*+;?", 0)
+    return number_rows(inserts, pieces.columns[:3], "statement_no").rows.select(
+        "statement_no", F.concat(F.lit(_INSERT), up_to_end).alias("statement_text")
+    )
 
 
 def inserted_rows(statements: DataFrame, table: Table) -> DataFrame:
@@ -125,7 +126,7 @@ def inserted_rows(statements: DataFrame, table: Table) -> DataFrame:
     """
     comma = r"\s*+,\s*+"
     row = rf"\(\s*+{comma.join([_LITERAL] * len(table.fields))}\s*+\)"
-    opening = rf"INSERT INTO {table.name}\s*+\(\s*+{comma.join(table.columns)}\s*+\)\s*+VALUES"
+    opening = rf"{_INSERT}{table.name}\s*+\(\s*+{comma.join(table.columns)}\s*+\)\s*+VALUES"
     statement = rf"\A{opening}\s*+({row}(?:{comma}{row})*+)\s*+;\s*+\z"
 
     body = F.regexp_extract("statement_text", statement, 1)
@@ -135,7 +136,7 @@ def inserted_rows(statements: DataFrame, table: Table) -> DataFrame:
         for i, field in enumerate(table.fields)
     ]
     return (
-        statements.where(F.col("statement_text").rlike(rf"\AINSERT INTO {table.name}\b"))
+        statements.where(F.col("statement_text").rlike(rf"\A{_INSERT}{table.name}\b"))
         .select("statement_no", each_tuple.alias("tuple_no", "tuple"))
         .withColumn("literals", F.regexp_extract_all("tuple", F.lit(_LITERAL), 0))
         .select("statement_no", "tuple_no", *values)

@@ -31,8 +31,7 @@ def stream_ingest_order_lines(
     intake = Intake(target, ORDER_LINE_FEED, ORDERS, "order_line_stream")
 
     def judge(lines: DataFrame) -> DataFrame:
-        lines = materialize(lines)
-        taken = stored_ids(target.read(ORDERS), lines, ORDERS.key)
+        taken = materialize(stored_ids(target.read(ORDERS), lines, ORDERS.key))
         # Read for each batch, so that a long-running stream knows new customers and products.
         parents = read_shop(spark, data_dir)
         return (

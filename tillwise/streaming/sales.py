@@ -1,6 +1,6 @@
 """Live sales figures from the checkout feed.
 
-Lines with a null are ignored, a line that is sent again counts once, and a late one counts in full.
+Lines with a null are ignored. A line that is sent again counts once, and a late one in full.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,8 +61,9 @@ class DailyTopTally(Tally):
         lines = fresh.withColumn("sent_date", utc_date("sent_at"))
         stored = self._sums.read(before=load, only=lines.select(*self._sums.key).distinct())
         self._sums.upsert(load, _add_lines(stored, lines, self._sums.key))
-        days = self._sums.read(only=lines.select("sent_date").distinct())
-        named = days.join(self._names, "product_id")
+        days = [day for (day,) in lines.select("sent_date").distinct().collect()]
+        touched = self._sums.read().where(F.col("sent_date").isin(days))
+        named = touched.join(self._names, "product_id")
         return top_per_group(named, ["sent_date"], by_revenue(), self._count, "revenue_rank")
 
 

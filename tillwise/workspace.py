@@ -15,6 +15,9 @@ from uuid import uuid4
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+# Writer options that leave a _SUCCESS marker even where the cluster has turned them off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
