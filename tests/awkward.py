@@ -93,7 +93,7 @@ DUMP = [
         "2, '', 'NULL', 'same@example.com', 'two\nlines', '2023-01-01'",
         "1, 'Second', 'Tuple', 'x@example.com', 'Peru', '2023-01-01'",
     ),
-    insert(CUSTOMERS_HEAD, "3, 'a', 'b', 'c', 'd', '2023-01-01'", "4, NULL, '', '', '', '2023-01-01'"),
+    insert(CUSTOMERS_HEAD, "3, '', '', '', '', '2023-01-01'", "4, NULL, '', '', '', '2023-01-01'"),
     insert(CUSTOMERS_HEAD, "5, 'a', 'b', 'c', 'd', '2023-02-30'"),
     insert(CUSTOMERS_HEAD, f"6, '{'x' * 51}', 'b', 'c', 'd', '2023-01-01'"),
     insert(PRODUCTS_HEAD, "1, 'Cut', 'Short', 1.00", "2, 'in text);")[:-2],

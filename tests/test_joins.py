@@ -35,7 +35,8 @@ def test_lookup_of_a_few_rows_in_a_large_dimension(spark, how):
     rows = local_table(spark, [(3,), (3,), (-1,), (None,)], "id bigint")
     dimension = spark.range(100_000).withColumn("twice", F.col("id") * 2)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
-        assert rows_of(lookup(rows, dimension, "id", how)) == rows_of(rows.join(dimension, "id", how))
+        found = rows_of(lookup(rows, dimension, "id", how))
+    assert found == rows_of(rows.join(dimension, "id", how))
 
 
 def test_lookup_spreads_hot_and_null_keys(spark, skewed):

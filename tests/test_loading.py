@@ -23,6 +23,7 @@ from tillwise.plans.loading.appends import append_daily_batches, register_signup
 from tillwise.plans.loading.dump_import import full_analysis_run, sql_dump_load
 from tillwise.plans.loading.reloads import reset_schema, truncate_reload
 from tillwise.schema import CUSTOMERS, ORDERS, PRODUCTS, SHOP_TABLES
+from tillwise.session import local_table
 from tillwise.sources.database import ShopDatabase
 from tillwise.sources.loads import LoadLog
 
@@ -52,7 +53,8 @@ def test_schema_reset_empties_the_tables_and_records_their_rules(spark, small_di
 
 def test_a_new_catalog_finds_the_rows_in_the_folder(spark, tmp_path, output_dir):
     truncate_reload(spark, make_input(tmp_path, **ONE_OF_EACH), output_dir=output_dir)
-    assert rows_of(ShopDatabase(spark, output_dir, "reopened").open().read(PRODUCTS)) == [product(1)]
+    reopened = ShopDatabase(spark, output_dir, "reopened").open()
+    assert rows_of(reopened.read(PRODUCTS)) == [product(1)]
 
 
 def test_a_database_that_lives_elsewhere_is_left_alone(spark, tmp_path):
@@ -160,6 +162,14 @@ def test_batches_are_appended_once_wherever_a_run_stops(spark, tmp_path, output_
     assert refused == [(3, date(2024, 7, 2)), (4, date(2024, 7, 2))]
 
 
+def test_an_append_ignores_the_task_files_of_one_that_was_killed(spark, output_dir):
+    database = ShopDatabase(spark, output_dir).open()
+    rows = local_table(spark, [product(1)], PRODUCTS.struct)
+    rows.write.parquet(f"{output_dir}/database/products/_temporary/0/task_1_0001_m_000000")
+    database.append(PRODUCTS, rows.select(*reversed(rows.columns)))
+    assert rows_of(database.read(PRODUCTS)) == [product(1)]
+
+
 def test_later_signups_continue_the_ids_and_change_none(spark, tmp_path, output_dir):
     signups = [customer(20, email="b@x.test"), customer(10, email="a@x.test")]
     data_dir = make_input(tmp_path / "input", customers=[customer(7)], customer_signups=signups)

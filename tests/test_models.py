@@ -193,8 +193,9 @@ def test_lines_after_the_cutoff_change_no_prediction(spark, small_dir, tmp_path,
 
 def test_repeat_prediction_sees_only_a_newcomers_first_day(spark, small_dir, tmp_path):
     visible = """
-        FROM order_lines QUALIFY
-            order_date <= greatest(DATE '2024-03-01', min(order_date) OVER (PARTITION BY customer_id))
+        FROM order_lines
+        QUALIFY order_date <= '2024-03-01'
+            OR order_date = min(order_date) OVER (PARTITION BY customer_id)
     """
     first_days_only = make_input(
         tmp_path,

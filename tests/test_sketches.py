@@ -30,7 +30,8 @@ def test_reach_is_within_five_percent(spark, data_dir):
         GROUP BY category, month
         """,
     )
-    for got, want in zip(rows_of(approx_monthly_reach(spark, data_dir)), rows_of(exact), strict=True):
+    estimated = approx_monthly_reach(spark, data_dir)
+    for got, want in zip(rows_of(estimated), rows_of(exact), strict=True):
         assert got[:3] == want[:3]
         assert got[3:] == pytest.approx(want[3:], rel=0.05, abs=2)
 

@@ -147,7 +147,8 @@ def test_line_count_is_exact_when_most_draws_repeat(spark, small_dir):
 
 def test_staging_build(spark, small_dir, output_dir):
     sizes = {"customers": 501, "products": 20, "lines": 1000}
-    report = rows_of(datasets.staging_dataset_build(spark, small_dir, output_dir=output_dir, **sizes))
+    built = datasets.staging_dataset_build(spark, small_dir, output_dir=output_dir, **sizes)
+    report = rows_of(built)
     assert [row[:5] for row in report] == [
         ("customers", 501, 501, 2, 0),
         ("orders", 1000, 1000, 2, 0),

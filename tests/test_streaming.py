@@ -71,7 +71,8 @@ def test_late_lines_move_and_withdraw_a_promotion(spark, tmp_path, output_dir):
 
     orders = [line(i, i, price="75", day=f"2024-03-0{i}") for i in range(1, 6)]
     assert after(*orders) == [(1, date(2024, 3, 5), 5, Decimal(375))]
-    assert after(line(6, 5, quantity=0, day="2024-03-01")) == [(1, date(2024, 3, 4), 5, Decimal(300))]
+    earlier_start = line(6, 5, quantity=0, day="2024-03-01")
+    assert after(earlier_start) == [(1, date(2024, 3, 4), 5, Decimal(300))]
     assert after(line(7, 1, quantity=-2, price="75", day="2024-03-02")) == []
 
 

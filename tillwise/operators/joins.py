@@ -1,4 +1,4 @@
-"""Joins that spread a hot key over many tasks."""
+"""Combining tables without piling a hot key into one task or shuffling more than is needed."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.session import shuffle_partitions
+from tillwise.workspace import materialize
 
 # A key with this share of the rows is hot. The sketch that finds them keeps 1 / share counters.
 _HOT_SHARE = 0.005
@@ -46,19 +47,32 @@ def lookup(
     return _salted_join(rows, dimension, wanted, how)
 
 
-def flag_known(
-    rows: DataFrame,
-    parents: DataFrame,
-    key: str,
-    name: str,
-    *,
-    keys_from: DataFrame | None = None,
+def flag_listed(
+    rows: DataFrame, listed: DataFrame, key: str, name: str, *, keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """Add the column ``name``: whether ``parents``, whose keys are unique, has the row's key."""
-    marks = parents.select(key, F.lit(True).alias(name))
+    """Add the column ``name``: whether the row's key is among the distinct keys of ``listed``."""
+    marks = listed.select(key, F.lit(True).alias(name))
     return lookup(rows, marks, key, "left", keys_from=keys_from).fillna({name: False})
 
 
+def flag_orphans(
+    rows: DataFrame, parents: DataFrame, key: str, name: str, *, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Add the column ``name``: whether the row has a key, but one that ``parents`` lacks.
+
+    Against a large parent table only the distinct keys are shuffled. The missing ones are
+    usually few, so the rows themselves stay where they are. ``keys_from`` may name a cheaper
+    table that has all the keys of ``rows``.
+    """
+    known = parents.select(key)
+    if _fits_broadcast(known):
+        flagged = flag_listed(rows, known.distinct(), key, name, keys_from=keys_from)
+        return flagged.withColumn(name, F.isnotnull(key) & ~F.col(name))
+    used = (rows if keys_from is None else keys_from).select(key).dropna().distinct()
+    missing = materialize(used.join(known, key, "left_anti"))
+    return flag_listed(rows, missing, key, name, keys_from=keys_from)
+
+
 def within_range(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """The ``stored`` rows whose id lies between the lowest and the highest ``incoming`` one.
 

@@ -14,7 +14,7 @@ from itertools import accumulate
 from math import ceil, inf, nextafter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup
@@ -78,7 +78,7 @@ def running_totals(rows: DataFrame, order_by: Order, **terms: Column) -> Accumul
     offsets = zip((row["_range"] for row in summaries), *carried.values(), strict=False)
     by_range = local_table(rows.sparkSession, offsets, sums.schema)
     running = [
-        (F.sum(term).over(_so_far("_range")) + F.col(f"_before_{name}")).alias(name)
+        (F.sum(term).over(_range_so_far()) + F.col(f"_before_{name}")).alias(name)
         for name, term in terms.items()
     ]
     accumulated = ranged.join(F.broadcast(by_range), "_range").select(*rows.columns, *running)
@@ -95,7 +95,7 @@ def carry_forward(rows: DataFrame, order_by: Order, column: str) -> DataFrame:
         .agg(last_value.alias("_last"))
         .select("_range", F.last("_last", ignorenulls=True).over(earlier_ranges).alias("_carried"))
     )
-    filled = F.coalesce(F.last(column, ignorenulls=True).over(_so_far("_range")), "_carried")
+    filled = F.coalesce(F.last(column, ignorenulls=True).over(_range_so_far()), "_carried")
     joined = ranged.join(F.broadcast(by_range), "_range")
     return joined.withColumn(column, filled).select(*rows.columns)
 
@@ -150,6 +150,6 @@ def _sorted_ranges(rows: DataFrame, order_by: Order) -> DataFrame:
     return materialize(rows.orderBy(*order_by).withColumns(labels))
 
 
-def _so_far(partition: str):
-    window = Window.partitionBy(partition).orderBy("_slot")
+def _range_so_far() -> WindowSpec:
+    window = Window.partitionBy("_range").orderBy("_slot")
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

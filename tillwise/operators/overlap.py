@@ -70,7 +70,10 @@ def overlapping_items(
 
 
 def _item_profiles(measured: DataFrame, item_needs: Callable[[Column], Column]) -> DataFrame:
-    """Per item that can qualify: its size, the width from which it sets baskets aside, how many."""
+    """Per item that can qualify: its size, the width from which it sets baskets aside, how many.
+
+    The windows run over an item's distinct basket widths, of which n rows allow only sqrt(2n).
+    """
     item = Window.partitionBy("item")
     by_width = (
         measured.groupBy("item", "width")

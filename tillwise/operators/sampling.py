@@ -50,10 +50,10 @@ class Urn:
         return F.floor(F.col(point) * self._bins)
 
     def _spread_over_bins(self, stretches: DataFrame) -> DataFrame:
-        # In two steps, so that a row with most of the weight builds no giant array.
+        # In two steps, so that no single task lists all the bins of a row with most of the weight.
         stride = int(self._bins**0.5) + 1
         last = self._bin("_to")
         blocks = F.sequence(self._bin("_from"), last, F.lit(stride))
         bins = F.sequence(F.col("_block"), F.least(F.col("_block") + stride - 1, last))
-        blocked = stretches.withColumn("_block", F.explode(blocks))
+        blocked = stretches.withColumn("_block", F.explode(blocks)).repartition("_block")
         return blocked.withColumn("_bin", F.explode(bins)).drop("_block")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.text import fold
 from tillwise.functions.validity import has_null, overlong_values
-from tillwise.operators.joins import flag_known, lookup
+from tillwise.operators.joins import flag_listed, flag_orphans, lookup
 from tillwise.schema import Table
 from tillwise.workspace import materialize
 
@@ -52,17 +52,16 @@ class Screening:
     def refuse_listed(self, value: Column, listed: DataFrame, reason: str) -> "Screening":
         """Refuse rows whose ``value`` is in ``listed``, a single column of distinct values."""
         valued = self.rows.withColumn("_value", value)
-        self.rows = flag_known(valued, listed.toDF("_value"), "_value", "_listed")
+        self.rows = flag_listed(valued, listed.toDF("_value"), "_value", "_listed")
         return self.refuse(F.col("_listed"), reason)._drop("_value", "_listed")
 
     def refuse_orphans(self, table: Table, parents: Mapping[str, DataFrame]) -> "Screening":
         """Refuse rows as ``unknown_customer`` or ``unknown_product`` if a parent lacks their id."""
         for key, parent in table.foreign_keys.items():
-            self.rows = flag_known(
-                self.rows, parents[parent], key, "_known", keys_from=self._source
+            self.rows = flag_orphans(
+                self.rows, parents[parent], key, "_orphan", keys_from=self._source
             )
-            is_orphan = F.isnotnull(key) & ~F.col("_known")
-            self.refuse(is_orphan, f"unknown_{key.removesuffix('_id')}")._drop("_known")
+            self.refuse(F.col("_orphan"), f"unknown_{key.removesuffix('_id')}")._drop("_orphan")
         return self
 
     def _attach_shared_values(self, mark: Column) -> None:
@@ -97,6 +96,4 @@ def violations(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame])
     screening.refuse_shared(F.col(table.key), "duplicate_key")
     for name in table.unique_columns:
         screening.refuse_shared(fold(F.col(name)), f"duplicate_{name}")
-    # The parents are unchecked, too, and a repeated key of theirs must not multiply rows.
-    keys = {name: parents[name].select(key).distinct() for key, name in table.foreign_keys.items()}
-    return refused(screening.refuse_orphans(table, keys).rows)
+    return refused(screening.refuse_orphans(table, parents).rows)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import utc_date
 from tillwise.functions.text import fold
 from tillwise.functions.validity import has_null
-from tillwise.operators.joins import flag_known, lookup, stack, stored_ids
+from tillwise.operators.joins import flag_listed, lookup, stack, stored_ids
 from tillwise.operators.ordering import number_rows
 from tillwise.operators.screening import Screening, passed, refused
 from tillwise.schema import CUSTOMER_SIGNUPS, CUSTOMERS, ORDER_LINE_FEED, ORDERS
@@ -22,7 +22,7 @@ from tillwise.workspace import materialize
 _BATCH_NOTES = "batch_date date, has_null boolean, is_stored boolean, is_orphan boolean"
 
 
-def judge_daily_batches(lines: DataFrame, shop: Shop) -> DataFrame:
+def screen_daily_batches(lines: DataFrame, shop: Shop) -> DataFrame:
     """Note each feed line's faults against ``shop``, and refuse the UTC days that have any."""
     screened = Screening(lines).refuse_orphans(ORDERS, shop).rows
     noted = screened.withColumns(
@@ -33,7 +33,7 @@ def judge_daily_batches(lines: DataFrame, shop: Shop) -> DataFrame:
         }
     )
     taken = materialize(stored_ids(shop.orders, lines, ORDERS.key))
-    noted = materialize(flag_known(noted, taken, ORDERS.key, "is_stored", keys_from=lines))
+    noted = materialize(flag_listed(noted, taken, ORDERS.key, "is_stored", keys_from=lines))
     bad_days = (
         noted.where(F.col("has_null") | F.col("is_stored") | F.col("is_orphan"))
         .select("batch_date", F.lit("batch_refused").alias("fault"))
@@ -61,13 +61,13 @@ def append_daily_batches(
     intake = Intake(target, ORDER_LINE_FEED, ORDERS, "daily_batches", _BATCH_NOTES)
     intake.admit(
         read_table(spark, data_dir, ORDER_LINE_FEED),
-        lambda lines: judge_daily_batches(
+        lambda lines: screen_daily_batches(
             lines, Shop(shop.customers, shop.products, target.read(ORDERS))
         ),
     )
 
     batches = (
-        intake.verdicts()
+        intake.decisions()
         .groupBy("load_no", "batch_date")
         .agg(
             F.count("*").alias("batch_rows"),
@@ -83,12 +83,12 @@ def append_daily_batches(
     return batches.withColumn("table_rows", table_rows).drop("load_no")
 
 
-def judge_signups(signups: DataFrame, customers: DataFrame) -> DataFrame:
+def screen_signups(signups: DataFrame, customers: DataFrame) -> DataFrame:
     """Give each distinct signup its fault or, in the order of signup, the next customer id."""
     address = fold(F.col("email"))
     wanted = signups.select(address.alias("address")).distinct()
     taken = customers.select(address.alias("address")).join(wanted, "address", "left_semi")
-    verdicts = materialize(
+    checked = materialize(
         Screening(signups)
         .refuse_unfit(CUSTOMER_SIGNUPS)
         .refuse_listed(address, materialize(taken.distinct()), "email_taken")
@@ -96,8 +96,8 @@ def judge_signups(signups: DataFrame, customers: DataFrame) -> DataFrame:
         .rows
     )
     highest = customers.agg(F.zeroifnull(F.max("customer_id"))).first()[0]
-    added = number_rows(passed(verdicts), ["signup_id"], "customer_id", highest + 1).rows
-    return stack([added, refused(verdicts)])
+    added = number_rows(passed(checked), ["signup_id"], "customer_id", highest + 1).rows
+    return stack([added, refused(checked)])
 
 
 def register_signups(
@@ -117,7 +117,7 @@ def register_signups(
     intake = Intake(target, CUSTOMER_SIGNUPS, CUSTOMERS, "signups", "customer_id bigint")
     intake.admit(
         read_table(spark, data_dir, CUSTOMER_SIGNUPS),
-        lambda signups: judge_signups(signups, target.read(CUSTOMERS)),
+        lambda signups: screen_signups(signups, target.read(CUSTOMERS)),
     )
     status = F.coalesce("fault", F.lit("added")).alias("status")
-    return intake.verdicts().select("signup_id", "email", status, "customer_id")
+    return intake.decisions().select("signup_id", "email", status, "customer_id")

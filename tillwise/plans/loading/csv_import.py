@@ -33,12 +33,12 @@ def import_records(records: DataFrame, table: Table, target: ShopDatabase) -> Da
     screening.refuse_repeats(F.col(table.key), arrival, "duplicate_key")
     for name in table.unique_columns:
         screening.refuse_repeats(fold(F.col(name)), arrival, f"duplicate_{name}")
-    verdicts = materialize(screening.refuse_orphans(table, target.parents_of(table)).rows)
+    checked = materialize(screening.refuse_orphans(table, target.parents_of(table)).rows)
 
-    target.replace(table, passed(verdicts))
-    rejects = refused(verdicts).select("record_no", "fault").join(records, "record_no")
+    target.replace(table, passed(checked))
+    rejects = refused(checked).select("record_no", "fault").join(records, "record_no")
     target.quarantine(f"csv_{table.name}", rejects)
-    return verdicts.select(
+    return checked.select(
         "record_no",
         F.coalesce("fault", F.lit("loaded")).alias("status"),
         *(F.when(F.isnull("fault"), F.col(name)).alias(name) for name in table.columns),

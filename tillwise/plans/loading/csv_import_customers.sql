@@ -7,7 +7,9 @@ WITH declared (table_name, place, column_name, kind, max_length) AS (
         ('customers', 5, 'country', 'text', 50),
         ('customers', 6, 'signup_date', 'date', NULL)
 ),
-layouts AS (SELECT table_name, list(column_name ORDER BY place) AS names FROM declared GROUP BY ALL),
+layouts AS (
+    SELECT table_name, list(column_name ORDER BY place) AS names FROM declared GROUP BY ALL
+),
 records AS (
     SELECT
         *,

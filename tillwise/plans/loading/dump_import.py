@@ -39,10 +39,10 @@ def load_dump(statements: DataFrame, target: ShopDatabase) -> Shop:
 
     def store(table: Table) -> DataFrame:
         screening = screenings[table].refuse_orphans(table, target.parents_of(table))
-        verdicts = materialize(screening.rows)
-        target.replace(table, passed(verdicts))
-        target.quarantine(f"dump_{table.name}_rows", refused(verdicts))
-        return passed(verdicts)
+        checked = materialize(screening.rows)
+        target.replace(table, passed(checked))
+        target.quarantine(f"dump_{table.name}_rows", refused(checked))
+        return passed(checked)
 
     return Shop(store(CUSTOMERS), store(PRODUCTS), store(ORDERS))
 

@@ -11,7 +11,7 @@ WITH checked AS (
         END AS fault
     FROM customer_signups
 ),
-judged AS (
+screened AS (
     SELECT
         *,
         min(signup_id) OVER (PARTITION BY address, fault) AS first_to_use,
@@ -26,4 +26,4 @@ SELECT
         (SELECT coalesce(max(customer_id), 0) FROM customers)
             + row_number() OVER (PARTITION BY status ORDER BY signup_id)
     END AS customer_id
-FROM judged
+FROM screened

@@ -160,4 +160,5 @@ def _first_purchases(shop: Shop, window_days: int) -> DataFrame:
         F.min_by("orders", "opened").alias("first_day_orders"),
         F.datediff(F.max("opened"), F.min("opened")).between(1, window_days).alias("repeated"),
     )
-    return shop.customers.select("customer_id", "country", "signup_date").join(firsts, "customer_id")
+    people = shop.customers.select("customer_id", "country", "signup_date")
+    return people.join(firsts, "customer_id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.money import line_amount
 from tillwise.functions.text import fold
 from tillwise.functions.validity import PROBLEMS, typed_value
-from tillwise.operators.joins import lookup, stack
+from tillwise.operators.joins import flag_orphans, stack
 from tillwise.schema import (
     CSV_RECORDS,
     CUSTOMER_SIGNUPS,
@@ -50,7 +50,7 @@ def key_conflicts(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame
 
 def orphan_rows(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is set but missing from ``parents``."""
-    return lookup(rows.where(F.isnotnull(key)), parents.select(key), key, "left_anti")
+    return flag_orphans(rows, parents, key, "_orphan").where("_orphan").drop("_orphan")
 
 
 def unfit_fields(records: DataFrame, table: Table) -> DataFrame:

@@ -11,6 +11,7 @@ from tillwise.operators.groups import first_per_group
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import first_rows, number_rows
 from tillwise.schema import CUSTOMER_SIGNUPS, ORDER_LINES, PRICE, PRODUCTS
+from tillwise.session import concurrently
 from tillwise.sources.tables import read_table
 
 
@@ -22,8 +23,11 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, ORDER_LINES)
     lines = lines.select("order_item_id", "order_id", "order_date")
     orders = lines.groupBy("order_id").agg(F.min("order_date").alias("opened"))
-    new_orders = number_rows(orders, ["opened", "order_id"], "new_order_id", FIRST_ORDER_ID).rows
-    new_lines = number_rows(lines, ["order_date", "order_item_id"], "new_item_id").rows
+    numberings = [
+        (lines, ["order_date", "order_item_id"], "new_item_id", 1),
+        (orders, ["opened", "order_id"], "new_order_id", FIRST_ORDER_ID),
+    ]
+    new_lines, new_orders = concurrently(spark, lambda each: number_rows(*each).rows, numberings)
     return lookup(new_lines, new_orders.drop("opened"), "order_id").select(
         "order_item_id", "order_id", "new_item_id", "new_order_id"
     )

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.defaults import BOOKS_CLOSED
@@ -65,7 +65,7 @@ def segment_moves(
 ) -> DataFrame:
     """How many customers went from each segment at ``start`` to each at ``end``."""
 
-    def at(day: date, name: str):
+    def at(day: date, name: str) -> Column:
         return F.max(F.when(F.col("snapshot_date") == day, F.col(name)))
 
     growth = at(end, "total_monetary_value") - F.zeroifnull(at(start, "total_monetary_value"))

@@ -17,8 +17,9 @@ snapshots AS (
         END AS customer_segment
     FROM lines
     SEMI JOIN customers USING (customer_id)
-    JOIN (SELECT last_day(DATE '2023-07-01' + to_months(range::INT)) AS snapshot_date FROM range(12))
-        ON order_date <= snapshot_date
+    JOIN (
+        SELECT last_day(DATE '2023-07-01' + to_months(range::INT)) AS snapshot_date FROM range(12)
+    ) ON order_date <= snapshot_date
     GROUP BY snapshot_date, customer_id
 )
 SELECT

@@ -39,7 +39,10 @@ projection (months_ahead, customer_segment, expected_customers) AS (
     FROM segments LEFT JOIN june ON customer_segment = name
     GROUP BY name
     UNION ALL
-    SELECT months_ahead + 1, name, coalesce(sum(expected_customers * rate) FILTER (target = name), 0)
+    SELECT
+        months_ahead + 1,
+        name,
+        coalesce(sum(expected_customers * rate) FILTER (target = name), 0)
     FROM projection JOIN rates ON source = customer_segment, segments
     WHERE months_ahead < 12
     GROUP BY months_ahead, name

@@ -71,18 +71,14 @@ def random_order_dates(
 def pareto_weights(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
     """Give each customer and product a heavy-tailed popularity weight of at least 1."""
     shop = read_shop(spark, data_dir)
-    populations = {
-        "customer": (shop.customers, profile.CUSTOMER_SHAPE),
-        "product": (shop.products, profile.PRODUCT_SHAPE),
-    }
     return stack(
         rows.select(
             F.lit(entity).alias("entity"),
             F.col(f"{entity}_id").alias("entity_id"),
-            F.lit(shape).alias("alpha"),
-            Dice(seed, f"{entity}_id").pareto(f"{entity} popularity", shape).alias("weight"),
+            F.lit(profile.POPULARITY_SHAPES[entity]).alias("alpha"),
+            profile.popularity(entity, seed).alias("weight"),
         )
-        for entity, (rows, shape) in populations.items()
+        for entity, rows in (("customer", shop.customers), ("product", shop.products))
     )
 
 

@@ -11,8 +11,7 @@ BASKET_SIZES = {1: 55, 2: 28, 3: 12, 4: 5}
 QUANTITIES = {1: 50, 2: 25, 3: 12, 4: 8, 5: 5}
 
 # Pareto shapes of popularity. The lower the shape, the more a few regulars or bestsellers dominate.
-CUSTOMER_SHAPE = 1.5
-PRODUCT_SHAPE = 1.2
+POPULARITY_SHAPES = {"customer": 1.5, "product": 1.2}
 
 # The price paid, as a part of the catalog price.
 PRICE_FACTORS = (0.95, 1.0)
@@ -39,6 +38,11 @@ def signup_date(dice: Dice, as_of: date) -> Column:
     return dice.day("signup date", *(as_of - timedelta(days=back) for back in SIGNUP_DAYS))
 
 
+def popularity(entity: str, seed: int) -> Column:
+    """The weight of a ``customer`` or a ``product``, drawn from its id column."""
+    return Dice(seed, f"{entity}_id").pareto(f"{entity} popularity", POPULARITY_SHAPES[entity])
+
+
 def basket_size(dice: Dice) -> Column:
     """How many products an order draws."""
     return dice.weighted_choice("basket size", BASKET_SIZES)

@@ -20,6 +20,7 @@ from tillwise.operators.ordering import Numbered, number_rows
 from tillwise.operators.sampling import Urn
 from tillwise.plans.staging import profile
 from tillwise.schema import CATALOG_WORDS, CUSTOMERS, ORDERS, PRODUCTS
+from tillwise.session import concurrently
 from tillwise.sources.tables import read_shop, read_table
 from tillwise.workspace import materialize
 
@@ -98,17 +99,16 @@ def make_order_lines(
     Both are drawn by Pareto weights, which gives the regulars and bestsellers of a real shop.
     An order has one customer, one date and no product twice. The last may be cut short.
     """
-    buyers = Urn(
-        customers.select("customer_id"),
-        "customer_id",
-        Dice(seed, "customer_id").pareto("customer popularity", profile.CUSTOMER_SHAPE),
-    )
-    catalog = Urn(
-        products.select("product_id", "unit_price"),
-        "product_id",
-        Dice(seed, "product_id").pareto("product popularity", profile.PRODUCT_SHAPE),
-    )
     spark = customers.sparkSession
+    populations = {
+        "customer": customers.select("customer_id"),
+        "product": products.select("product_id", "unit_price"),
+    }
+    buyers, catalog = concurrently(
+        spark,
+        lambda entity: Urn(populations[entity], f"{entity}_id", profile.popularity(entity, seed)),
+        list(populations),
+    )
     mean_size = fmean(profile.BASKET_SIZES, weights=profile.BASKET_SIZES.values())
     lines = _basket_lines(spark, int(count / mean_size * _ORDER_SURPLUS), catalog, seed)
     if lines.size < count:

@@ -1,6 +1,7 @@
 """The shop database: three Parquet tables in the session's catalog."""
 
 import hashlib
+import secrets
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,7 @@ class ShopDatabase:
 
     def read(self, table: Table) -> DataFrame:
         """The present rows of ``table``."""
-        # A stream writes through a session of its own, which leaves this one's file list stale.
+        # Appends go straight to the folder, which leaves the catalog's list of files stale.
         self.spark.catalog.refreshTable(self._qualified(table))
         return self.spark.table(self._qualified(table))
 
@@ -67,7 +68,11 @@ class ShopDatabase:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to ``table``, matching columns by name."""
-        rows.select(*table.columns).write.insertInto(self._qualified(table))
+        # Hadoop commits all finished tasks under an attempt number, even those that a killed job
+        # left behind. A number of its own keeps this write from publishing them.
+        own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
+        writer = rows.select(*table.columns).to(table.struct).write
+        writer.options(**MARK_SUCCESS, **own_attempt).parquet(self._location(table), mode="append")
 
     def start_from(self, table: Table, rows: DataFrame) -> None:
         """Fill ``table`` with ``rows``, unless an earlier run has filled it."""

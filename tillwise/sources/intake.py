@@ -16,15 +16,15 @@ from tillwise.workspace import materialize
 class Intake:
     """The way from an incoming table into a table of the database.
 
-    The verdict on every row goes to a journal before the database is touched. Rows that the
-    journal has are not judged again, however often they are sent. The quarantine is written
+    The decision on every row goes to a journal before the database is touched. Rows that the
+    journal has are not screened again, however often they are sent. The quarantine is written
     last, so a load that it lacks was interrupted, and is finished from the journal.
     """
 
     def __init__(
         self, database: ShopDatabase, source: Table, target: Table, name: str, notes: str = ""
     ):
-        """``notes`` declares, as DDL, what a verdict has besides the row and its ``fault``."""
+        """``notes`` declares, as DDL, what a decision has besides the row and its ``fault``."""
         self._database, self._source, self._target = database, source, target
         schema = ", ".join(filter(None, [source.struct.toDDL(), "fault string", notes]))
         self._journal = LoadLog(
@@ -32,8 +32,8 @@ class Intake:
         )
         self._quarantine = LoadLog(database.spark, database.quarantine_folder(name), schema)
 
-    def admit(self, incoming: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> None:
-        """Let ``judge`` give each unseen row its ``fault``; append those that have none."""
+    def admit(self, incoming: DataFrame, screen: Callable[[DataFrame], DataFrame]) -> None:
+        """Let ``screen`` give each unseen row its ``fault``; append those that have none."""
         for interrupted in sorted(set(self._journal.loads()) - set(self._quarantine.loads())):
             self._carry_out(interrupted, resuming=True)
 
@@ -42,19 +42,19 @@ class Intake:
         if load > 0:
             seen = stored_ids(self._journal.read(), incoming, self._source.key)
             unseen = unseen.join(seen, self._source.key, "left_anti")
-        verdicts = judge(materialize(unseen))
-        self._journal.write(load, verdicts.withColumn("load_no", F.lit(load)))
+        checked = screen(materialize(unseen))
+        self._journal.write(load, checked.withColumn("load_no", F.lit(load)))
         self._carry_out(load, resuming=False)
 
-    def verdicts(self) -> DataFrame:
-        """Every row judged so far, once, with its ``fault``, notes and ``load_no``."""
+    def decisions(self) -> DataFrame:
+        """Every row screened so far, once, with its ``fault``, notes and ``load_no``."""
         return self._journal.read()
 
     def _carry_out(self, load: int, *, resuming: bool) -> None:
-        verdicts = self._journal.read([load])
-        rows = passed(verdicts)
+        checked = self._journal.read([load])
+        rows = passed(checked)
         if resuming:
             arrived = stored_ids(self._database.read(self._target), rows, self._target.key)
             rows = rows.join(arrived, self._target.key, "left_anti")
         self._database.append(self._target, rows)
-        self._quarantine.write(load, refused(verdicts))
+        self._quarantine.write(load, refused(checked))

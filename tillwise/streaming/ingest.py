@@ -30,7 +30,7 @@ def stream_ingest_order_lines(
     target.start_from(ORDERS, read_table(spark, data_dir, ORDER_LINES))
     intake = Intake(target, ORDER_LINE_FEED, ORDERS, "order_line_stream")
 
-    def judge(lines: DataFrame) -> DataFrame:
+    def screen(lines: DataFrame) -> DataFrame:
         taken = materialize(stored_ids(target.read(ORDERS), lines, ORDERS.key))
         # Read for each batch, so that a long-running stream knows new customers and products.
         parents = read_shop(spark, data_dir)
@@ -43,6 +43,6 @@ def stream_ingest_order_lines(
         )
 
     job = StreamJob(spark, target.folder, "ingest_order_lines", pace)
-    job.run(job.read(data_dir, ORDER_LINE_FEED), lambda batch: intake.admit(batch, judge))
+    job.run(job.read(data_dir, ORDER_LINE_FEED), lambda batch: intake.admit(batch, screen))
     status = F.coalesce("fault", F.lit("appended")).alias("status")
-    return intake.verdicts().select(*ORDERS.columns, status)
+    return intake.decisions().select(*ORDERS.columns, status)

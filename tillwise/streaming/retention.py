@@ -43,12 +43,12 @@ class PromotionTally(Tally):
     def _changed_rows(self, load: int, fresh: DataFrame, earlier: DataFrame) -> DataFrame:
         stored = self._days.read(before=load, only=fresh.select("customer_id").distinct())
         spending = fresh.select("customer_id", "order_date", line_amount().alias("amount"))
-        days = self._days.upsert(
-            load,
+        summed = (
             stack([stored, spending, _opening_changes(fresh, earlier)])
             .groupBy("customer_id", "order_date")
-            .agg(F.sum("opened_orders").alias("opened_orders"), money_sum("amount").alias("amount")),
+            .agg(F.sum("opened_orders").alias("opened_orders"), money_sum("amount").alias("amount"))
         )
+        days = self._days.upsert(load, summed)
         so_far = Window.partitionBy("customer_id").orderBy("order_date")
         standings = days.withColumns(
             {
