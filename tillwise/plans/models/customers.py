@@ -121,8 +121,8 @@ def _past_and_present(
     age = F.col("age")
     past_age = F.when(age >= 0, age)
     is_later = age.between(-horizon_days, -1)
-    # Whole millionths add up to the same sum in any order.
-    weight = F.ceil(F.exp(-past_age / _MEMORY_DAYS) * 1e6)
+    # Whole millionths add up to the same sum in any order, and even the oldest visit keeps one.
+    weight = F.floor(F.exp(-past_age / _MEMORY_DAYS) * 1e6) + 1
     standings = materialize(
         visits.select("customer_id", "amount", F.posexplode(ages).alias("view", "age"))
         .groupBy("view", "customer_id")
