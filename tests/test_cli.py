@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import customer, line, make_input, rows_of, text_of
+from tests.support import add_file, customer, line, make_input, rows_of, text_of
 from tillwise import workspace
 from tillwise.cli import main
 from tillwise.jobs import all_jobs
@@ -34,6 +34,19 @@ def test_result_is_saved_as_of_today_and_never_over_existing_files(spark, data_d
         main(["customer_rfm_metrics", data_dir, "--save", output_dir])
 
 
+def test_reports_run_on_the_database_of_a_demo_shop(spark, output_dir):
+    main(["demo_shop", "--output-dir", output_dir, "--lines", "900"])
+    main(["dataset_overview", f"{output_dir}/database", "--save", f"{output_dir}/overview"])
+    assert rows_of(spark.read.parquet(f"{output_dir}/overview"))[0][:3] == (500, 150, 900)
+
+
+def test_a_job_needs_only_the_tables_it_reads(spark, tmp_path, capsys):
+    add_file(tmp_path, "customers", [customer(1)])
+    add_file(tmp_path, "order_lines", [line(1, 1001)])
+    main(["segment_summary", str(tmp_path)])
+    assert "Churned" in capsys.readouterr().out
+
+
 def test_a_job_that_writes_must_be_told_where(data_dir, capsys):
     with pytest.raises(SystemExit):
         main(["csv_export", data_dir])

@@ -165,7 +165,7 @@ def test_batches_are_appended_once_wherever_a_run_stops(spark, tmp_path, output_
 def test_an_append_ignores_the_task_files_of_one_that_was_killed(spark, output_dir):
     database = ShopDatabase(spark, output_dir).open()
     rows = local_table(spark, [product(1)], PRODUCTS.struct)
-    rows.write.parquet(f"{output_dir}/database/products/_temporary/0/task_1_0001_m_000000")
+    rows.write.parquet(f"{output_dir}/database/products.parquet/_temporary/0/task_1_0001_m_000000")
     database.append(PRODUCTS, rows.select(*reversed(rows.columns)))
     assert rows_of(database.read(PRODUCTS)) == [product(1)]
 

@@ -17,6 +17,7 @@ from tests.support import (
     settings,
     tuples,
 )
+from tillwise.jobs import plain_sql
 from tillwise.plans.models.clusters import rfm_clusters
 from tillwise.plans.models.customers import (
     churn_prediction,
@@ -35,18 +36,7 @@ MODELS = [
     revenue_forecast,
 ]
 
-BUYERS_AT_CUTOFF = """
-    SELECT customer_id,
-        DATE '2024-03-01' - max(order_date) FILTER (NOT is_later) AS silence,
-        NOT bool_or(is_later) AS churned,
-        sum(amount) FILTER (NOT is_later) AS past_spend,
-        coalesce(sum(amount) FILTER (is_later), 0) AS actual_spend
-    FROM (
-        SELECT *, order_date > '2024-03-01' AS is_later, quantity * unit_price_at_order AS amount
-        FROM order_lines WHERE order_date <= '2024-06-30'
-    )
-    GROUP BY customer_id HAVING silence IS NOT NULL ORDER BY customer_id
-"""
+BUYERS_AT_CUTOFF = plain_sql(churn_prediction, "buyer_outcomes")
 
 
 def by_customer(result):
@@ -80,17 +70,7 @@ def test_predicted_value_beats_past_spend_and_the_mean(spark, large_dir):
 
 def test_repeat_purchases_are_predicted_well_above_chance(spark, large_dir):
     got = by_customer(repeat_purchase_prediction(spark, large_dir))
-    truth = """
-        SELECT customer_id, first_order_date,
-            bool_or(opened - first_order_date BETWEEN 1 AND 60) AS repeated
-        FROM (
-            SELECT customer_id, min(order_date) AS opened,
-                min(opened) OVER (PARTITION BY customer_id) AS first_order_date
-            FROM order_lines GROUP BY customer_id, order_id
-        )
-        WHERE first_order_date BETWEEN '2024-03-02' AND '2024-05-01'
-        GROUP BY ALL ORDER BY customer_id
-    """
+    truth = plain_sql(repeat_purchase_prediction, "repeat_purchases")
     assert got.drop(columns="repeat_probability").equals(query(large_dir, truth).to_pandas())
     assert area_under_roc(got.repeat_probability, got.repeated) > 0.65
 
@@ -150,25 +130,16 @@ def test_recommendations_are_new_and_as_many_as_remain(spark, awkward_dir, tmp_p
 
 
 def test_forecast_beats_the_mean_of_four_weeks(spark, large_dir):
-    got = revenue_forecast(spark, large_dir).toArrow().to_pandas()
-    totals = query(
-        large_dir,
-        """
-        SELECT category,
-            coalesce(sum(amount) FILTER (order_date BETWEEN '2024-05-04' AND '2024-05-31'), 0) / 28
-                AS flat,
-            coalesce(sum(amount) FILTER (strftime(order_date, '%Y-%m') = '2024-06'), 0) AS june
-        FROM (SELECT *, quantity * unit_price_at_order AS amount FROM order_lines)
-        JOIN products USING (product_id)
-        GROUP BY category HAVING min(order_date) <= '2024-05-31'
-        """,
-    )
-    totals = totals.to_pandas().set_index("category")
-    assert len(got) == 30 * len(totals)
-    assert got.groupby("category").actual_revenue.sum().to_dict() == totals.june.to_dict()
-    actual = got.actual_revenue.astype(float)
-    flat_error = (got.category.map(totals.flat) - actual).abs().sum()
-    assert (got.forecast_revenue - actual).abs().sum() < 0.8 * flat_error
+    learned = rows_of(revenue_forecast(spark, large_dir))
+    flat = rows_of(query(large_dir, plain_sql(revenue_forecast, "four_week_mean_forecast")))
+    assert [(*key, actual) for *key, _, actual in learned] == [
+        (*key, actual) for *key, _, actual in flat
+    ]
+
+    def error(rows):
+        return sum(abs(forecast - float(actual)) for *_, forecast, actual in rows)
+
+    assert error(learned) < 0.8 * error(flat)
 
 
 @pytest.mark.parametrize(

@@ -4,7 +4,8 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tests.support import query, rows_of, tuples
+from tests.support import assert_matches_sql, query, rows_of, tuples
+from tillwise.jobs import plain_sql
 from tillwise.plans.retention.rankings import approx_rfm_quantiles
 from tillwise.plans.retention.rfm import MEASURES, customer_rfm_metrics
 from tillwise.plans.sales.sketches import approx_heavy_hitters, approx_monthly_reach
@@ -16,20 +17,7 @@ def data_dir(request):
 
 
 def test_reach_is_within_five_percent(spark, data_dir):
-    exact = query(
-        data_dir,
-        """
-        SELECT category, month, count(*), count(DISTINCT order_id), count(DISTINCT customer_id),
-            sum(count(DISTINCT customer_id) FILTER (month = first_month))
-                OVER (PARTITION BY category ORDER BY month)::BIGINT
-        FROM (
-            SELECT *, strftime(order_date, '%Y-%m') AS month,
-                min(month) OVER (PARTITION BY category, customer_id) AS first_month
-            FROM order_lines JOIN products USING (product_id)
-        )
-        GROUP BY category, month
-        """,
-    )
+    exact = query(data_dir, plain_sql(approx_monthly_reach, "exact_monthly_reach"))
     estimated = approx_monthly_reach(spark, data_dir)
     for got, want in zip(rows_of(estimated), rows_of(exact), strict=True):
         assert got[:3] == want[:3]
@@ -48,12 +36,5 @@ def test_quantile_ranks_are_within_half_a_point(spark, data_dir):
         assert bisect_right(values[measure], estimate) >= buyers * (percentile - 0.5) / 100 - 1
 
 
-def test_heavy_hitters_are_all_found(spark, data_dir):
-    exact = " UNION ALL ".join(
-        f"""
-        SELECT '{entity}', {entity}_id, count(*) AS n, (SELECT count(*) FROM order_lines) AS total
-        FROM order_lines GROUP BY {entity}_id HAVING n * 200 >= total
-        """
-        for entity in ("customer", "product")
-    )
-    assert rows_of(approx_heavy_hitters(spark, data_dir)) == rows_of(query(data_dir, exact))
+def test_heavy_hitters_are_all_found_among_many_ids(spark, large_dir):
+    assert_matches_sql(approx_heavy_hitters, approx_heavy_hitters(spark, large_dir), large_dir)

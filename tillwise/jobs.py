@@ -27,9 +27,12 @@ def all_jobs() -> dict[str, Job]:
     return {name: member for name, member in found.items() if _is_job(member)}
 
 
-def plain_sql(job: Job) -> str | None:
-    """DuckDB SQL for what ``job`` returns with its default parameters, if SQL can state it."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+def plain_sql(job: Job, name: str | None = None) -> str | None:
+    """DuckDB SQL for what ``job`` returns with its default parameters, if SQL can state it.
+
+    ``name`` picks another file beside the job, such as the exact figures that it estimates.
+    """
+    path = Path(inspect.getfile(job)).with_name(f"{name or job.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None
 
 

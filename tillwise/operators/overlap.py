@@ -23,6 +23,8 @@ _NARROW_WIDTH = 64
 _TILE_ROWS = 256
 _NO_CUTOFF = 2**62
 
+_PAIR = ("item_a", "item_b", "size_a", "size_b")
+
 
 class Overlaps(NamedTuple):
     """``pairs`` has item_a < item_b, their numbers of baskets size_a and size_b, and shared.
@@ -53,20 +55,18 @@ def overlapping_items(
     needed = F.greatest(item_needs(F.col("size_a")), item_needs(F.col("size_b")))
     if pair_needs:
         needed = F.greatest(needed, pair_needs(F.col("size_a"), F.col("size_b")))
-    met = _meet(profiled.where(F.col("width") < F.col("cutoff")))
+    met = _meet(profiled.where(F.col("width") == 0), tiled=False)
+    has_wide = not wide.isEmpty()
+    if has_wide:
+        wide_holdings = materialize(profiled.where(F.col("width") > 0))
+        met = met.union(_meet(wide_holdings.where(F.col("width") < F.col("cutoff")), tiled=True))
     met = met.where(F.least("size_a", "size_b") >= needed)
-    pairs = met.groupBy(*met.drop("basket").columns).agg(F.count("*").alias("shared"))
-    meetings = met.select("item_a", "item_b", "basket")
-    described = ["item_a", "item_b", "size_a", "size_b"]
-
-    if not wide.isEmpty():
-        hopeful = _with_probe_side(pairs).where(F.col("shared") + F.col("aside") >= needed)
-        hopeful = materialize(hopeful.select(*described, "shared", "item", "aside"))
-        found = _probe(hopeful, materialize(profiled.where(F.col("width") > 0)))
-        counted = stack([hopeful, found.withColumn("shared", F.lit(1))])
-        pairs = counted.groupBy(*described).agg(F.sum("shared").alias("shared"))
-        meetings = meetings.unionByName(found.select(*meetings.columns))
-    return Overlaps(pairs.where(F.col("shared") >= needed).select(*described, "shared"), meetings)
+    counted = met.groupBy(*met.drop("basket").columns).agg(F.count("*").alias("shared"))
+    found = Overlaps(counted, met.select("item_a", "item_b", "basket"))
+    if has_wide:
+        found = _add_baskets_set_aside(found, wide_holdings, needed)
+    qualified = found.pairs.where(F.col("shared") >= needed).select(*_PAIR, "shared")
+    return Overlaps(qualified, found.meetings)
 
 
 def _item_profiles(measured: DataFrame, item_needs: Callable[[Column], Column]) -> DataFrame:
@@ -93,26 +93,37 @@ def _item_profiles(measured: DataFrame, item_needs: Callable[[Column], Column])
     )
 
 
-def _meet(kept: DataFrame) -> DataFrame:
-    """One row for two items in a basket that neither has set aside."""
+def _meet(kept: DataFrame, *, tiled: bool) -> DataFrame:
+    """One row for two items in a basket that neither has set aside.
+
+    Without tiles both sides of the join are alike, and Spark shuffles them once.
+    """
 
     def side(suffix: str, tile: Column) -> DataFrame:
         own = [F.col(name).alias(name + suffix) for name in ("item", "size", "cutoff", "aside")]
         return kept.select("basket", tile.alias("tile"), *own)
 
-    one_tile, every_tile = _tiling(kept, size="width", spread_by="item")
-    joined = side("_a", one_tile).join(side("_b", every_tile), ["basket", "tile"])
+    tiles = _tiling(kept, size="width", spread_by="item") if tiled else (F.lit(0), F.lit(0))
+    joined = side("_a", tiles[0]).join(side("_b", tiles[1]), ["basket", "tile"])
     return joined.where(F.col("item_a") < F.col("item_b")).drop("tile")
 
 
-def _with_probe_side(pairs: DataFrame) -> DataFrame:
-    """Name the item with the lower cutoff: it has set aside every basket not counted yet."""
+def _add_baskets_set_aside(found: Overlaps, wide_holdings: DataFrame, needed: Column) -> Overlaps:
+    """Complete the pairs that can still reach ``needed``, and drop the others.
+
+    The item with the lower cutoff has set aside every basket that was not counted yet.
+    """
     a_is_lower = F.col("cutoff_a") <= F.col("cutoff_b")
-    return pairs.withColumns(
-        {
-            name: F.when(a_is_lower, F.col(f"{name}_a")).otherwise(F.col(f"{name}_b"))
-            for name in ("item", "aside")
-        }
+    probed = [
+        F.when(a_is_lower, F.col(f"{name}_a")).otherwise(F.col(f"{name}_b")).alias(name)
+        for name in ("item", "aside")
+    ]
+    open_pairs = found.pairs.select(*_PAIR, "shared", *probed)
+    hopeful = materialize(open_pairs.where(F.col("shared") + F.col("aside") >= needed))
+    hits = _probe(hopeful, wide_holdings).withColumn("shared", F.lit(1))
+    return Overlaps(
+        stack([hopeful, hits]).groupBy(*_PAIR).agg(F.sum("shared").alias("shared")),
+        found.meetings.union(hits.select(*found.meetings.columns)),
     )
 
 

@@ -62,7 +62,7 @@ def append_daily_batches(
     intake.admit(
         read_table(spark, data_dir, ORDER_LINE_FEED),
         lambda lines: screen_daily_batches(
-            lines, Shop(shop.customers, shop.products, target.read(ORDERS))
+            lines, Shop.of(shop.customers, shop.products, target.read(ORDERS))
         ),
     )
 

@@ -33,7 +33,7 @@ def import_records(records: DataFrame, table: Table, target: ShopDatabase) -> Da
     screening.refuse_repeats(F.col(table.key), arrival, "duplicate_key")
     for name in table.unique_columns:
         screening.refuse_repeats(fold(F.col(name)), arrival, f"duplicate_{name}")
-    checked = materialize(screening.refuse_orphans(table, target.parents_of(table)).rows)
+    checked = materialize(screening.refuse_orphans(table, target.read_shop()).rows)
 
     target.replace(table, passed(checked))
     rejects = refused(checked).select("record_no", "fault").join(records, "record_no")

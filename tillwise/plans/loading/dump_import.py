@@ -38,13 +38,13 @@ def load_dump(statements: DataFrame, target: ShopDatabase) -> Shop:
     screenings = dict(zip(SHOP_TABLES, candidates, strict=True))
 
     def store(table: Table) -> DataFrame:
-        screening = screenings[table].refuse_orphans(table, target.parents_of(table))
+        screening = screenings[table].refuse_orphans(table, target.read_shop())
         checked = materialize(screening.rows)
         target.replace(table, passed(checked))
         target.quarantine(f"dump_{table.name}_rows", refused(checked))
         return passed(checked)
 
-    return Shop(store(CUSTOMERS), store(PRODUCTS), store(ORDERS))
+    return Shop.of(store(CUSTOMERS), store(PRODUCTS), store(ORDERS))
 
 
 def sql_dump_load(

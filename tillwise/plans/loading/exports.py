@@ -27,7 +27,7 @@ def export_tables(shop: Shop, folder: str) -> Shop:
         log.info("Wrote %d rows of %s to %s", rows.count(), table.name, path)
         return read_csv(spark, path, table)
 
-    return Shop(*concurrently(spark, export, SHOP_TABLES))
+    return Shop.of(*concurrently(spark, export, SHOP_TABLES))
 
 
 def csv_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

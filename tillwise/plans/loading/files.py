@@ -22,8 +22,8 @@ def restore_from_csv(
 
     Each table is a file such as ``orders.csv`` or a folder of part files such as ``orders``.
     """
-    tables = (read_csv(spark, f"{path}/{{{t.name},{t.name}.csv}}", t) for t in SHOP_TABLES)
-    return checked_reload(ShopDatabase(spark, output_dir, database).open(), Shop(*tables))
+    exports = Shop(lambda table: read_csv(spark, f"{path}/{table.name}{{,.csv}}", table))
+    return checked_reload(ShopDatabase(spark, output_dir, database).open(), exports)
 
 
 def restore_from_script(
@@ -53,7 +53,7 @@ def backup_verification(
     copies = {
         "source": source,
         "csv": export_tables(source, folder),
-        "script": Shop(*(inserted_rows(statements, table) for table in SHOP_TABLES)),
+        "script": Shop(lambda table: inserted_rows(statements, table)),
     }
     digests = stack(
         _digest(shop[table.name], table).withColumn("copy", F.lit(copy))

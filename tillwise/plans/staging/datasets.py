@@ -12,13 +12,16 @@ from tillwise.functions.money import revenue
 from tillwise.operators.joins import lookup
 from tillwise.operators.screening import Screening, refused
 from tillwise.plans.loading.exports import export_tables
+from tillwise.plans.loading.reloads import checked_reload
 from tillwise.plans.staging.profile import CATALOG_SIZE
-from tillwise.plans.staging.synthesis import make_customers, make_order_lines, make_products
+from tillwise.plans.staging.synthesis import make_shop
+from tillwise.plans.staging.words import built_in_vocabulary
 from tillwise.schema import CATALOG_WORDS, CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, SHOP_TABLES
 from tillwise.session import concurrently, local_table
+from tillwise.sources.database import ShopDatabase
 from tillwise.sources.sql_script import write_reload_script
 from tillwise.sources.tables import Shop, read_shop, read_table, write_table
-from tillwise.workspace import materialize, output_folder
+from tillwise.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +41,21 @@ def require_parents(shop: Shop) -> None:
         raise OrphanLinesError(f"{orphans} order lines name an unknown customer or product.")
 
 
+def demo_shop(
+    spark: SparkSession,
+    *,
+    output_dir: str | None = None,
+    customers: int = 500,
+    products: int = CATALOG_SIZE,
+    lines: int = 5000,
+    as_of: date = BOOKS_CLOSED,
+    seed: int = SEED,
+) -> DataFrame:
+    """Fill a database with an invented shop, from no input at all, to try the reports on."""
+    shop = make_shop(built_in_vocabulary(spark), customers, products, lines, as_of, seed)
+    return checked_reload(ShopDatabase(spark, output_dir).open(), shop)
+
+
 def staging_dataset_build(
     spark: SparkSession,
     data_dir: str,
@@ -58,9 +76,8 @@ def staging_dataset_build(
     real = read_shop(spark, data_dir)
     customers = real.customers.count() if customers is None else customers
     lines = real.orders.count() if lines is None else lines
-    people = make_customers(spark, customers, as_of, seed)
-    catalog = make_products(read_table(spark, data_dir, CATALOG_WORDS), products, seed)
-    shop = Shop(people, catalog, materialize(make_order_lines(people, catalog, lines, as_of, seed)))
+    words = read_table(spark, data_dir, CATALOG_WORDS)
+    shop = make_shop(words, customers, products, lines, as_of, seed)
     require_parents(shop)
 
     folder = output_folder(spark, output_dir)
@@ -102,7 +119,7 @@ def staging_subset(
     )
     lines = write_table(lines, folder, ORDER_LINES)
     sold = shop.products.join(lines.select("product_id").distinct(), "product_id", "left_semi")
-    require_parents(Shop(customers, write_table(sold, folder, PRODUCTS), lines))
+    require_parents(Shop.of(customers, write_table(sold, folder, PRODUCTS), lines))
 
     totals = lines.groupBy("customer_id").agg(
         F.count("*").alias("line_count"),

@@ -19,27 +19,12 @@ from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import Numbered, number_rows
 from tillwise.operators.sampling import Urn
 from tillwise.plans.staging import profile
+from tillwise.plans.staging.words import COUNTRY, FIRST_NAME, LAST_NAME, MAIL_DOMAINS
 from tillwise.schema import CATALOG_WORDS, CUSTOMERS, ORDERS, PRODUCTS
 from tillwise.session import concurrently
-from tillwise.sources.tables import read_shop, read_table
+from tillwise.sources.tables import Shop, read_shop, read_table
 from tillwise.workspace import materialize
 
-# The syllables from which names are put together: one from each list.
-_FIRST_NAME = (
-    "Al Bel Cor Dar El Fen Gal Hel Is Jor Kel Lor Mar Nor Os Per Ros Sel Tam Vin".split(),
-    "a an ara en ia ik ina is o on ora us".split(),
-)
-_LAST_NAME = (
-    "Ash Birch Clay Dun Elder Fair Glen Haw Kings Lang Mill North Oak Red Stan Thorn".split(),
-    "bury by combe croft dale field ford ham ley more ton wick".split(),
-)
-_COUNTRY = (
-    "Ard Brev Cald Dorn Esk Fald Grev Hald Irn Korv".split(),
-    "avia enia land mark oria".split(),
-)
-# Domains that RFC 2606 reserves for examples, so no invented address reaches anybody.
-_MAIL_DOMAINS = ("example.com", "example.net", "example.org")
-
 # Orders drawn per order expected to be needed, which makes up for products drawn twice.
 _ORDER_SURPLUS = 1.15
 _TRIES_PER_PRODUCT = 8
@@ -59,13 +44,13 @@ def make_customers(spark: SparkSession, count: int, as_of: date, seed: int) -> D
         .toDF("customer_id")
         .withColumns(
             {
-                "first_name": word("first name", _FIRST_NAME),
-                "last_name": word("last name", _LAST_NAME),
-                "country": word("country", _COUNTRY),
+                "first_name": word("first name", FIRST_NAME),
+                "last_name": word("last name", LAST_NAME),
+                "country": word("country", COUNTRY),
                 "signup_date": profile.signup_date(dice, as_of),
             }
         )
-        .withColumn("email", F.concat(mailbox, F.lit("@"), dice.choice("domain", _MAIL_DOMAINS)))
+        .withColumn("email", F.concat(mailbox, F.lit("@"), dice.choice("domain", MAIL_DOMAINS)))
         .select(*CUSTOMERS.columns)
     )
 
@@ -125,6 +110,16 @@ def make_order_lines(
     return buyers.draw(wanted, order_dice.unit("buyer")).withColumns(details).select(ORDERS.columns)
 
 
+def make_shop(
+    words: DataFrame, customers: int, products: int, lines: int, as_of: date, seed: int
+) -> Shop:
+    """Three tables of the given sizes that belong together."""
+    people = make_customers(words.sparkSession, customers, as_of, seed)
+    catalog = make_products(words, products, seed)
+    orders = materialize(make_order_lines(people, catalog, lines, as_of, seed))
+    return Shop.of(people, catalog, orders)
+
+
 def synth_customers(
     spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_CLOSED, seed: int = SEED
 ) -> DataFrame:

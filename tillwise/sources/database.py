@@ -9,15 +9,16 @@ from pyspark.sql.types import StructType
 
 from tillwise.schema import SHOP_TABLES, Field, Table
 from tillwise.session import local_table
-from tillwise.sources.tables import Shop
+from tillwise.sources.tables import Shop, file_name
 from tillwise.workspace import MARK_SUCCESS, is_committed, output_folder, qualified_path
 
 
 class ShopDatabase:
     """Customers, products and orders under ``<folder>/database``, and a quarantine beside them.
 
-    The tables are external, so a session without a metastore finds their rows again by opening
-    the same folder. Without a ``name`` the database is named after its folder.
+    The tables are external and laid out as an input folder. A session without a metastore thus
+    finds their rows again, and every report can run on them. Without a ``name`` the database is
+    named after its folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, name: str | None = None):
@@ -54,13 +55,8 @@ class ShopDatabase:
         return self.spark.table(self._qualified(table))
 
     def read_shop(self) -> Shop:
-        """The present rows of all three tables."""
-        return Shop(*map(self.read, SHOP_TABLES))
-
-    def parents_of(self, table: Table) -> dict[str, DataFrame]:
-        """The present rows of the tables that ``table`` refers to, by name."""
-        names = table.foreign_keys.values()
-        return {parent.name: self.read(parent) for parent in SHOP_TABLES if parent.name in names}
+        """All three tables, each with the rows that it has when it is first used."""
+        return Shop(self.read)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole contents of ``table``."""
@@ -107,4 +103,4 @@ class ShopDatabase:
         return f"{self.name}.{table.name}"
 
     def _location(self, table: Table) -> str:
-        return f"{self.folder}/database/{table.name}"
+        return f"{self.folder}/database/{file_name(table)}"

@@ -1,38 +1,62 @@
 """The input tables: one ``<name>.parquet`` file or folder per table in a data folder."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.schema import CUSTOMERS, ORDER_LINES, PRODUCTS, Table
+from tillwise.schema import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, SHOP_TABLES, Table
 
 
-@dataclass(frozen=True)
 class Shop:
-    """The rows of the three shop tables, also reachable by table name: ``shop["orders"]``."""
+    """The rows of the three shop tables, also reachable by table name: ``shop["orders"]``.
 
-    customers: DataFrame
-    products: DataFrame
-    orders: DataFrame
+    A table is opened when it is first used, so one that a job does not need may be absent.
+    """
+
+    def __init__(self, open_table: Callable[[Table], DataFrame]):
+        self._open = cache(open_table)
+
+    @classmethod
+    def of(cls, customers: DataFrame, products: DataFrame, orders: DataFrame) -> "Shop":
+        """A shop made of the given rows."""
+        return cls({CUSTOMERS: customers, PRODUCTS: products, ORDERS: orders}.get)
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._open(CUSTOMERS)
+
+    @property
+    def products(self) -> DataFrame:
+        return self._open(PRODUCTS)
+
+    @property
+    def orders(self) -> DataFrame:
+        return self._open(ORDERS)
 
     def __getitem__(self, table_name: str) -> DataFrame:
-        return getattr(self, table_name)
+        return self._open({table.name: table for table in SHOP_TABLES}[table_name])
+
+
+def file_name(table: Table) -> str:
+    """What the file or folder of ``table`` is called in a data folder."""
+    return f"{ORDER_LINES.name if table.name == ORDERS.name else table.name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """An input table with its declared schema."""
-    return spark.read.schema(table.struct).parquet(f"{data_dir}/{table.name}.parquet")
+    return spark.read.schema(table.struct).parquet(f"{data_dir}/{file_name(table)}")
 
 
 def write_table(rows: DataFrame, data_dir: str, table: Table) -> DataFrame:
     """Replace ``table`` in a data folder by ``rows`` and return the stored copy."""
-    rows.select(*table.columns).write.parquet(f"{data_dir}/{table.name}.parquet", mode="overwrite")
+    rows.select(*table.columns).write.parquet(f"{data_dir}/{file_name(table)}", mode="overwrite")
     return read_table(rows.sparkSession, data_dir, table)
 
 
 def read_shop(spark: SparkSession, data_dir: str) -> Shop:
     """The stored customers, products and order lines."""
-    return Shop(*(read_table(spark, data_dir, t) for t in (CUSTOMERS, PRODUCTS, ORDER_LINES)))
+    return Shop(lambda table: read_table(spark, data_dir, table))
 
 
 def stream_table(
@@ -41,4 +65,4 @@ def stream_table(
     """An input table as a stream of its files, with its declared schema."""
     reader = spark.readStream.schema(table.struct).option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder. As a glob it may also be a single file.
-    return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{file_name(table)}}}")
