@@ -19,15 +19,17 @@ BASKETS = [
     sorted(random.Random(i).sample(range(6 + i % 20 + width), width))
     for i, width in enumerate([1, 2, 2, 3, 3, 4, 5, 6, 9] * 8 + [15, 15, 18])
 ]
+BASKETS += BASKETS[3:9] + BASKETS[-2:-1]
 
 
 @pytest.fixture
 def holdings(spark, monkeypatch):
     """The baskets above, with limits so low that many count as wide and are tiled."""
+    monkeypatch.setattr(overlap, "_SHORT_WIDTH", 2)
     monkeypatch.setattr(overlap, "_NARROW_WIDTH", 3)
     monkeypatch.setattr(overlap, "_TILE_ROWS", 2)
-    rows = [(item, basket) for basket, items in enumerate(BASKETS) for item in items]
-    return local_table(spark, rows, "item bigint, basket bigint")
+    rows = [(item, basket, 1) for basket, items in enumerate(BASKETS) for item in items]
+    return local_table(spark, rows, "item bigint, basket bigint, weight int")
 
 
 def subsets(size):
@@ -48,12 +50,22 @@ def test_overlapping_items(holdings, least, one_in):
     assert expected and rows_of(found.pairs) == expected
 
 
-def test_huge_baskets_count_without_being_paired_up(spark):
-    huge = spark.range(200_000).selectExpr("id % 100000 AS item", "id div 100000 AS basket")
+@pytest.mark.parametrize(
+    ("rows", "weights"), [(199_999, {0: 1, 1: 1, 2: 1}), (200_000, {0: 2, 2: 1})]
+)
+def test_huge_baskets_unlike_or_alike_count_without_being_paired_up(spark, rows, weights):
+    huge = spark.range(rows).selectExpr("id % 100000 AS item", "id div 100000 AS basket")
     small = local_table(spark, [(5, 2), (6, 2), (7, 3)], huge.schema)
-    found = overlap.overlapping_items(materialize(huge.union(small)), lambda _: F.lit(3))
+    holdings = materialize(huge.union(small).withColumn("weight", F.lit(1)))
+    found = overlap.overlapping_items(holdings, lambda _: F.lit(3))
     assert rows_of(found.pairs) == [(5, 6, 3, 3, 3)]
-    assert rows_of(found.meetings) == [(5, 6, 0), (5, 6, 1), (5, 6, 2)]
+    assert rows_of(found.meetings) == [(5, 6, *basket) for basket in weights.items()]
+
+
+def test_a_standing_order_is_paired_up_once(spark):
+    rows = spark.range(60_000).selectExpr("id % 30 AS item", "id div 30 AS basket", "1 AS weight")
+    found = overlap.overlapping_items(rows, lambda _: F.lit(3))
+    assert rows_of(found.meetings) == [(*pair, 0, 2000) for pair in combinations(range(30), 2)]
 
 
 def test_frequent_itemsets(holdings):

@@ -17,8 +17,8 @@ from tillwise.workspace import materialize
 def frequent_itemsets(holdings: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """Each set of 2 to ``max_size`` items that at least ``min_baskets`` baskets hold entirely.
 
-    ``holdings`` has materialized distinct ``item``, ``basket`` rows. The result has the sorted
-    ``items`` and their exact number of ``baskets``.
+    ``holdings`` is as for :func:`overlapping_items`. The result has the sorted ``items`` and
+    their exact number of ``baskets``.
     """
     if max_size < 2:
         raise ValueError("A set has at least two items.")
@@ -32,6 +32,6 @@ def frequent_itemsets(holdings: DataFrame, min_baskets: int, max_size: int) -> D
             break
         # The sets are the items of the next level. Only those with the same stem share a basket.
         occurrences = lookup(overlaps.meetings, frequent, ["item_a", "item_b"], "left_semi")
-        basket = F.struct("basket", F.col("item_a").alias("stem"))
-        holdings = materialize(occurrences.select(grown.alias("item"), basket.alias("basket")))
+        basket = F.struct("basket", F.col("item_a").alias("stem")).alias("basket")
+        holdings = materialize(occurrences.select(grown.alias("item"), basket, "weight"))
     return stack(levels)

@@ -5,6 +5,8 @@ of a basket takes quadratic work, which one huge basket would make endless. The
 filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): an item that needs ``t`` shared baskets can
 set its ``t - 1`` widest aside and still meets each of its partners in one of the others. The
 baskets set aside propose no pairs. They are only probed for pairs that can still qualify.
+
+Long baskets with the same items, such as a standing order, are worked on once, with a weight.
 """
 
 from collections.abc import Callable
@@ -17,6 +19,8 @@ from tillwise.operators.joins import lookup, stack
 from tillwise.session import shuffle_partitions
 from tillwise.workspace import materialize
 
+# Up to this width, a basket has too few pairs to be worth comparing with others.
+_SHORT_WIDTH = 6
 # Up to this width, reading the pairs off a basket is cheaper than probing it later.
 _NARROW_WIDTH = 64
 # Rows of one key that a task of a many-to-many join takes on.
@@ -29,7 +33,7 @@ _PAIR = ("item_a", "item_b", "size_a", "size_b")
 class Overlaps(NamedTuple):
     """``pairs`` has item_a < item_b, their numbers of baskets size_a and size_b, and shared.
 
-    ``meetings`` has item_a, item_b and basket. It is complete for the pairs in ``pairs``.
+    ``meetings`` has item_a, item_b, basket and weight. It is complete for the pairs in ``pairs``.
     """
 
     pairs: DataFrame
@@ -41,14 +45,21 @@ def overlapping_items(
     item_needs: Callable[[Column], Column],
     pair_needs: Callable[[Column, Column], Column] | None = None,
 ) -> Overlaps:
-    """The pairs that share enough baskets, from materialized distinct ``item``, ``basket`` rows.
+    """The pairs of items that share enough baskets.
+
+    ``holdings`` has materialized distinct ``item``, ``basket`` rows, with the ``weight`` of the
+    basket: the number of baskets that it stands for.
 
     ``item_needs`` gives, from an item's number of baskets, how many it must share with any
     partner. ``pair_needs`` may ask for more, given the numbers of both items.
     """
-    widths = holdings.groupBy("basket").agg(F.count("*").alias("width"))
-    wide = materialize(widths.where(F.col("width") > _NARROW_WIDTH))
-    measured = lookup(holdings, wide, "basket", "left").fillna({"width": 0})
+    unusual = _unusual_baskets(holdings)
+    measured = (
+        lookup(holdings, unusual, "basket", "left")
+        .fillna({"width": 0})
+        .withColumn("weight", F.coalesce("pooled_weight", "weight"))
+        .where(F.col("weight") > 0)
+    )
     items = materialize(_item_profiles(measured, item_needs))
     profiled = lookup(measured, items, "item", keys_from=holdings)
 
@@ -56,19 +67,45 @@ def overlapping_items(
     if pair_needs:
         needed = F.greatest(needed, pair_needs(F.col("size_a"), F.col("size_b")))
     met = _meet(profiled.where(F.col("width") == 0), tiled=False)
-    has_wide = not wide.isEmpty()
+    has_wide = not unusual.where(F.col("width") > 0).isEmpty()
     if has_wide:
         wide_holdings = materialize(profiled.where(F.col("width") > 0))
         met = met.union(_meet(wide_holdings.where(F.col("width") < F.col("cutoff")), tiled=True))
     met = met.where(F.least("size_a", "size_b") >= needed)
-    counted = met.groupBy(*met.drop("basket").columns).agg(F.count("*").alias("shared"))
-    found = Overlaps(counted, met.select("item_a", "item_b", "basket"))
+    counted = met.groupBy(*met.drop("basket", "weight").columns).agg(
+        F.sum("weight").alias("shared")
+    )
+    found = Overlaps(counted, met.select("item_a", "item_b", "basket", "weight"))
     if has_wide:
         found = _add_baskets_set_aside(found, wide_holdings, needed)
     qualified = found.pairs.where(F.col("shared") >= needed).select(*_PAIR, "shared")
     return Overlaps(qualified, found.meetings)
 
 
+def _unusual_baskets(holdings: DataFrame) -> DataFrame:
+    """The baskets that are wide or have equals: their width if wide, and their pooled weight.
+
+    The first of equal baskets gets the weight of all, and the others get 0. Equality is told by a
+    128-bit hash of the items, which needs no basket to be gathered in one place.
+    """
+    hashes = [F.bit_xor(F.xxhash64(F.lit(name), "item")).alias(name) for name in ("high", "low")]
+    long = materialize(
+        holdings.groupBy("basket", "weight")
+        .agg(F.count("*").alias("width"), *hashes)
+        .where(F.col("width") > _SHORT_WIDTH)
+    )
+    firsts = long.groupBy("high", "low").agg(
+        F.min("basket").alias("basket"), F.sum("weight").alias("pooled_weight")
+    )
+    is_wide = F.col("width") > _NARROW_WIDTH
+    return materialize(
+        long.join(firsts, "basket", "left")
+        .fillna({"pooled_weight": 0})
+        .where(is_wide | (F.col("pooled_weight") != F.col("weight")))
+        .select("basket", F.when(is_wide, F.col("width")).alias("width"), "pooled_weight")
+    )
+
+
 def _item_profiles(measured: DataFrame, item_needs: Callable[[Column], Column]) -> DataFrame:
     """Per item that can qualify: its size, the width from which it sets baskets aside, how many.
 
@@ -77,7 +114,7 @@ def _item_profiles(measured: DataFrame, item_needs: Callable[[Column], Column])
     item = Window.partitionBy("item")
     by_width = (
         measured.groupBy("item", "width")
-        .agg(F.count("*").alias("baskets"))
+        .agg(F.sum("weight").alias("baskets"))
         .withColumn("size", F.sum("baskets").over(item))
         .withColumn("as_wide", F.sum("baskets").over(item.orderBy(F.desc("width"))))
     )
@@ -101,10 +138,10 @@ def _meet(kept: DataFrame, *, tiled: bool) -> DataFrame:
 
     def side(suffix: str, tile: Column) -> DataFrame:
         own = [F.col(name).alias(name + suffix) for name in ("item", "size", "cutoff", "aside")]
-        return kept.select("basket", tile.alias("tile"), *own)
+        return kept.select("basket", "weight", tile.alias("tile"), *own)
 
     tiles = _tiling(kept, size="width", spread_by="item") if tiled else (F.lit(0), F.lit(0))
-    joined = side("_a", tiles[0]).join(side("_b", tiles[1]), ["basket", "tile"])
+    joined = side("_a", tiles[0]).join(side("_b", tiles[1]), ["basket", "weight", "tile"])
     return joined.where(F.col("item_a") < F.col("item_b")).drop("tile")
 
 
@@ -120,7 +157,7 @@ def _add_baskets_set_aside(found: Overlaps, wide_holdings: DataFrame, needed: Co
     ]
     open_pairs = found.pairs.select(*_PAIR, "shared", *probed)
     hopeful = materialize(open_pairs.where(F.col("shared") + F.col("aside") >= needed))
-    hits = _probe(hopeful, wide_holdings).withColumn("shared", F.lit(1))
+    hits = _probe(hopeful, wide_holdings).withColumn("shared", F.col("weight"))
     return Overlaps(
         stack([hopeful, hits]).groupBy(*_PAIR).agg(F.sum("shared").alias("shared")),
         found.meetings.union(hits.select(*found.meetings.columns)),
@@ -131,11 +168,12 @@ def _probe(pairs: DataFrame, wide_holdings: DataFrame) -> DataFrame:
     """One row per pair and basket that its probed item set aside and its other item is in."""
     one_tile, every_tile = _tiling(pairs, size="aside", spread_by="basket")
     set_aside = wide_holdings.where(F.col("width") >= F.col("cutoff"))
+    tiles = set_aside.select("item", one_tile.alias("tile"), "basket", "weight")
     other = F.when(F.col("item") == F.col("item_a"), F.col("item_b")).otherwise(F.col("item_a"))
     return (
         pairs.where(F.col("aside") > 0)
         .withColumn("tile", every_tile)
-        .join(set_aside.select("item", one_tile.alias("tile"), "basket"), ["item", "tile"])
+        .join(tiles, ["item", "tile"])
         .withColumn("item", other)
         .join(wide_holdings.select("item", "basket"), ["item", "basket"], "left_semi")
     )

@@ -125,7 +125,8 @@ def frequent_product_sets(
 
 def _holdings(spark: SparkSession, data_dir: str, holder: str) -> DataFrame:
     lines = read_table(spark, data_dir, ORDER_LINES)
-    return materialize(lines.select("product_id", holder).toDF("item", "basket").distinct())
+    held = materialize(lines.select("product_id", holder).toDF("item", "basket").distinct())
+    return held.withColumn("weight", F.lit(1))
 
 
 def _at_least(share: Fraction, count: Column) -> Column:
