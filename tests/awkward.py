@@ -109,9 +109,9 @@ DUMP = [
 ]
 
 
-def build(folder):
+def build(folder, seed=7):
     """Write the shop to ``folder``, each table shuffled and cut into several files."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     customers = _customers(chance)
     products = _products(chance)
     lines = _lines(chance, [row[0] for row in customers], [row[0] for row in products])

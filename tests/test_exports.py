@@ -110,7 +110,8 @@ def test_verification_notices_a_backup_that_would_not_restore(spark, tmp_path):
 
 
 def test_csv_that_does_not_parse_is_not_restored(spark, tmp_path, output_dir):
+    # The broken record is made up for the test.
     for table in SHOP_TABLES:
-        (tmp_path / f"{table.name}.csv").write_text(",".join(table.columns) + "\nmade-up junk\n")
+        (tmp_path / f"{table.name}.csv").write_text(",".join(table.columns) + "\njunk\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
         restore_from_csv(spark, path=str(tmp_path), output_dir=output_dir)

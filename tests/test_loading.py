@@ -63,6 +63,13 @@ def test_a_database_that_lives_elsewhere_is_left_alone(spark, tmp_path):
         reset_schema(spark, output_dir=str(tmp_path / "second"), database="occupied")
 
 
+def test_reloading_a_database_from_itself_loses_nothing(spark, tmp_path, output_dir):
+    truncate_reload(spark, make_input(tmp_path, **ONE_OF_EACH), output_dir=output_dir, loads=1)
+    with pytest.raises(Exception, match="UNSUPPORTED_OVERWRITE"):
+        truncate_reload(spark, f"{output_dir}/database", output_dir=output_dir)
+    assert [stored(spark, output_dir, t) for t in SHOP_TABLES] == list(ONE_OF_EACH.values())
+
+
 def test_bad_rows_keep_a_reload_from_touching_any_table(spark, tmp_path, output_dir):
     truncate_reload(spark, make_input(tmp_path / "good", **ONE_OF_EACH), output_dir=output_dir)
     bad = make_input(

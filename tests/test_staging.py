@@ -9,7 +9,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, assert_distributed_as, query, rows_of, settings, tuples
+from tests.support import (
+    AS_IF_LARGE,
+    assert_distributed_as,
+    make_input,
+    query,
+    rows_of,
+    settings,
+    tuples,
+)
 from tillwise.defaults import BOOKS_CLOSED
 from tillwise.operators.screening import violations
 from tillwise.plans.staging import datasets, draws, synthesis
@@ -161,7 +169,7 @@ def test_staging_build(spark, small_dir, output_dir):
 
 def test_staging_build_exports_nothing_with_orphans(spark, small_dir, output_dir, monkeypatch):
     foreign_lines = read_shop(spark, small_dir).orders
-    monkeypatch.setattr(datasets, "make_order_lines", lambda *_: foreign_lines)
+    monkeypatch.setattr(synthesis, "make_order_lines", lambda *_: foreign_lines)
     with pytest.raises(datasets.OrphanLinesError):
         datasets.staging_dataset_build(spark, small_dir, output_dir=output_dir, customers=3)
     assert not Path(output_dir).exists()
@@ -181,6 +189,12 @@ def test_subset_holds_all_and_only_what_its_customers_need(spark, awkward_dir, o
     assert counts == Counter(row[2] for row in lines)
 
 
+def test_subset_never_replaces_its_own_input(spark, tmp_path):
+    data_dir = make_input(tmp_path / "subset")
+    with pytest.raises(ValueError, match="taken from"):
+        datasets.staging_subset(spark, data_dir, output_dir=str(tmp_path))
+
+
 def test_subset_takes_a_tenth_by_default(spark, medium_dir):
     sampled = column(datasets.staging_subset(spark, medium_dir), "sampled")
     assert_distributed_as(sampled, {True: 1, False: 9})

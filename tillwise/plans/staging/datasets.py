@@ -21,7 +21,7 @@ from tillwise.session import concurrently, local_table
 from tillwise.sources.database import ShopDatabase
 from tillwise.sources.sql_script import write_reload_script
 from tillwise.sources.tables import Shop, read_shop, read_table, write_table
-from tillwise.workspace import output_folder
+from tillwise.workspace import output_folder, qualified_path
 
 log = logging.getLogger(__name__)
 
@@ -109,6 +109,8 @@ def staging_subset(
     """
     shop = read_shop(spark, data_dir)
     folder = f"{output_folder(spark, output_dir)}/subset"
+    if qualified_path(spark, folder) == qualified_path(spark, data_dir):
+        raise ValueError("The subset would replace the tables that it is taken from.")
     # The draw needs only the id, so the lines are thinned out before any join.
     is_sampled = Dice(seed, "customer_id").unit("staging subset") < fraction
     customers = write_table(shop.customers.where(is_sampled), folder, CUSTOMERS)

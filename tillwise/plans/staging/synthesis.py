@@ -71,7 +71,8 @@ def make_products(words: DataFrame, count: int, seed: int) -> DataFrame:
         if size >= count or found.count() == vocabulary.combinations():
             break
         tries *= _TRIES_PER_PRODUCT
-    price = retail_price(Dice(seed, "try_no").between("price", F.col("low"), F.col("high")))
+    drawn = Dice(seed, "try_no").between("price", F.col("low"), F.col("high"))
+    price = F.coalesce(retail_price(drawn), -retail_price(-drawn))
     chosen = ranked.where(F.col("product_id") <= count).withColumn("unit_price", price)
     return chosen.withColumns(clipped_text(PRODUCTS)).select(*PRODUCTS.columns)
 

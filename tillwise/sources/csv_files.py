@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tillwise.schema import Table
 from tillwise.workspace import materialize, output_folder
 
-# Spark would otherwise escape quotes with a backslash and trim text when it writes.
+# Spark would otherwise escape quotes with a backslash, trim text when it writes, and drop NUL
+# characters next to a quote when it reads.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
