@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import lookup, stack
+from tillwise.operators.joins import lookup
 from tillwise.session import shuffle_partitions
 from tillwise.workspace import materialize
 
@@ -27,6 +27,7 @@ _NARROW_WIDTH = 64
 _TILE_ROWS = 256
 _NO_CUTOFF = 2**62
 
+_PROFILE = ("item", "size", "wide", "cutoff", "aside")
 _PAIR = ("item_a", "item_b", "size_a", "size_b")
 
 
@@ -54,6 +55,7 @@ def overlapping_items(
     partner. ``pair_needs`` may ask for more, given the numbers of both items.
     """
     unusual = _unusual_baskets(holdings)
+    # From here on, the width 0 stands for any narrow basket.
     measured = (
         lookup(holdings, unusual, "basket", "left")
         .fillna({"width": 0})
@@ -107,9 +109,10 @@ def _unusual_baskets(holdings: DataFrame) -> DataFrame:
 
 
 def _item_profiles(measured: DataFrame, item_needs: Callable[[Column], Column]) -> DataFrame:
-    """Per item that can qualify: its size, the width from which it sets baskets aside, how many.
+    """Per item that can qualify: its baskets in all (size), the wide ones and those set aside.
 
-    The windows run over an item's distinct basket widths, of which n rows allow only sqrt(2n).
+    An item sets aside the baskets whose width reaches its cutoff. The windows run over an item's
+    distinct basket widths, of which n rows allow only sqrt(2n).
     """
     item = Window.partitionBy("item")
     by_width = (
@@ -126,6 +129,7 @@ def _item_profiles(measured: DataFrame, item_needs: Callable[[Column], Column])
         .agg(
             F.min(F.when(can_wait, F.col("width")).otherwise(_NO_CUTOFF)).alias("cutoff"),
             F.max(F.when(can_wait, F.col("as_wide")).otherwise(0)).alias("aside"),
+            F.max(F.when(F.col("width") > 0, F.col("as_wide")).otherwise(0)).alias("wide"),
         )
     )
 
@@ -137,7 +141,7 @@ def _meet(kept: DataFrame, *, tiled: bool) -> DataFrame:
     """
 
     def side(suffix: str, tile: Column) -> DataFrame:
-        own = [F.col(name).alias(name + suffix) for name in ("item", "size", "cutoff", "aside")]
+        own = [F.col(name).alias(name + suffix) for name in _PROFILE]
         return kept.select("basket", "weight", tile.alias("tile"), *own)
 
     tiles = _tiling(kept, size="width", spread_by="item") if tiled else (F.lit(0), F.lit(0))
@@ -146,37 +150,41 @@ def _meet(kept: DataFrame, *, tiled: bool) -> DataFrame:
 
 
 def _add_baskets_set_aside(found: Overlaps, wide_holdings: DataFrame, needed: Column) -> Overlaps:
-    """Complete the pairs that can still reach ``needed``, and drop the others.
-
-    The item with the lower cutoff has set aside every basket that was not counted yet.
-    """
+    """Complete the pairs that can still reach ``needed``, and drop the others."""
+    # The item with the lower cutoff has set aside every basket that is not counted yet.
     a_is_lower = F.col("cutoff_a") <= F.col("cutoff_b")
-    probed = [
-        F.when(a_is_lower, F.col(f"{name}_a")).otherwise(F.col(f"{name}_b")).alias(name)
-        for name in ("item", "aside")
-    ]
-    open_pairs = found.pairs.select(*_PAIR, "shared", *probed)
-    hopeful = materialize(open_pairs.where(F.col("shared") + F.col("aside") >= needed))
-    hits = _probe(hopeful, wide_holdings).withColumn("shared", F.col("weight"))
+    set_aside = F.when(a_is_lower, F.col("aside_a")).otherwise(F.col("aside_b"))
+    hopeful = materialize(
+        found.pairs.withColumn("uncounted", F.least(set_aside, "wide_a", "wide_b")).where(
+            F.col("shared") + F.col("uncounted") >= needed
+        )
+    )
+    hits = _probe(hopeful.where(F.col("uncounted") > 0), wide_holdings)
+    counts = hopeful.select(*_PAIR, "shared").union(hits.select(*_PAIR, "weight"))
     return Overlaps(
-        stack([hopeful, hits]).groupBy(*_PAIR).agg(F.sum("shared").alias("shared")),
+        counts.groupBy(*_PAIR).agg(F.sum("shared").alias("shared")),
         found.meetings.union(hits.select(*found.meetings.columns)),
     )
 
 
 def _probe(pairs: DataFrame, wide_holdings: DataFrame) -> DataFrame:
-    """One row per pair and basket that its probed item set aside and its other item is in."""
-    one_tile, every_tile = _tiling(pairs, size="aside", spread_by="basket")
-    set_aside = wide_holdings.where(F.col("width") >= F.col("cutoff"))
-    tiles = set_aside.select("item", one_tile.alias("tile"), "basket", "weight")
-    other = F.when(F.col("item") == F.col("item_a"), F.col("item_b")).otherwise(F.col("item_a"))
-    return (
-        pairs.where(F.col("aside") > 0)
+    """One row per pair and basket that holds both items but was set aside by either.
+
+    The search starts from the rarer item, so a bestseller's many pairs do not gather on its key.
+    """
+    a_is_rarer = F.array("wide_a", "size_a") <= F.array("wide_b", "size_b")
+    rarer = F.when(a_is_rarer, F.col("item_a")).otherwise(F.col("item_b"))
+    other = F.when(a_is_rarer, F.col("item_b")).otherwise(F.col("item_a"))
+    one_tile, every_tile = _tiling(pairs, size="wide", spread_by="basket")
+    tiles = wide_holdings.select("item", one_tile.alias("tile"), "basket", "width", "weight")
+    guesses = (
+        pairs.withColumns({"item": rarer, "wide": F.least("wide_a", "wide_b")})
         .withColumn("tile", every_tile)
         .join(tiles, ["item", "tile"])
+        .where(F.col("width") >= F.least("cutoff_a", "cutoff_b"))
         .withColumn("item", other)
-        .join(wide_holdings.select("item", "basket"), ["item", "basket"], "left_semi")
     )
+    return lookup(guesses, wide_holdings.select("item", "basket"), ["item", "basket"], "left_semi")
 
 
 def _tiling(rows: DataFrame, size: str, spread_by: str) -> tuple[Column, Column]:

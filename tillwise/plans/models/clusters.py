@@ -12,7 +12,7 @@ from tillwise.plans.retention.rfm import MEASURES, customer_rfm_metrics
 from tillwise.workspace import materialize
 
 _POINTS_PER_TASK = 100_000
-_MAX_TASKS = 10_000
+_MIN_TASKS, _MAX_TASKS = 8, 10_000
 # Far above the noise of floating-point sums, so that reruns agree.
 _DECIMALS = 6
 
@@ -41,7 +41,7 @@ def rfm_clusters(
         return buyers.withColumn("cluster_id", F.lit(1))
 
     # K-means draws its start per partition, so the layout must follow from the data alone.
-    tasks = min(size // _POINTS_PER_TASK + 1, _MAX_TASKS)
+    tasks = min(size // _POINTS_PER_TASK + _MIN_TASKS, _MAX_TASKS)
     laid_out = buyers.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit(
         laid_out.select(array_to_vector(F.array(*point)).alias("features"))

@@ -37,7 +37,7 @@ def segments_at(shop: Shop, dates: Sequence[date], thresholds: Thresholds = STAN
         .groupBy("customer_id", "period")
         .agg(F.count("*").alias("new_orders"))
     )
-    known = stack([spending, openings]).join(shop.customers, "customer_id", "left_semi")
+    known = stack([spending, openings]).join(shop.customers.select("customer_id"), "customer_id")
 
     so_far = Window.partitionBy("customer_id").orderBy("period")
     states = known.select(
