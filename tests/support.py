@@ -67,7 +67,9 @@ def add_file(data_dir, name, rows):
     folder.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(table.columns, row, strict=True)) for row in rows]
     contents = pa.Table.from_pylist(records, to_arrow_schema(table.struct))
-    pq.write_table(contents, folder / f"part-{len(list(folder.iterdir())):03}.parquet")
+    # Spark passes over hidden files, so a running stream never sees this one half written.
+    pq.write_table(contents, folder / ".new")
+    (folder / ".new").rename(folder / f"part-{len(list(folder.iterdir())):03}.parquet")
 
 
 def make_input(folder, **tables):

@@ -17,7 +17,13 @@ from tillwise.functions.dates import (
     utc_hour,
 )
 from tillwise.functions.draws import Dice
-from tillwise.functions.money import retail_price, rounded_quotient, scaled_price
+from tillwise.functions.money import (
+    line_amount,
+    retail_price,
+    revenue,
+    rounded_quotient,
+    scaled_price,
+)
 from tillwise.functions.segments import AT_RISK, CHURNED, LOYAL, NEW, VIP, segment
 from tillwise.functions.text import fold
 from tillwise.session import local_table
@@ -60,6 +66,17 @@ def test_quotients_are_rounded_once_and_away_from_zero(spark):
     assert got == [text and Decimal(text) for text in cases.values()]
 
 
+def test_revenue_equals_the_decimal_sum_for_all_sizes_and_signs(spark):
+    quantities = [-(2**31), -100_001, -1, 0, 7, 99_999, 2**31 - 1, None]
+    prices = ["-99999999.99", "-1000.01", "0", "0.01", "999.99", "1000", "123456.78", "99999999.99"]
+    rows = [(quantity, Decimal(price)) for quantity in quantities for price in prices]
+    lines = local_table(spark, rows, "quantity int, unit_price_at_order decimal(10,2)")
+    repeated = lines.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50_000))))
+    for keys in (lines.columns, ["quantity"], ["unit_price_at_order"], []):
+        totals = tuples(repeated.groupBy(*keys).agg(revenue(), F.sum(line_amount())))
+        assert [row[-2] for row in totals] == [row[-1] for row in totals]
+
+
 def test_prices(spark):
     rows = [(Decimal(text),) for text in ("15.00", "0.10", "-0.10", "99999999.99")]
     retail = evaluate(spark, "p decimal(10,2)", rows, retail_price(F.col("p")))

@@ -1,11 +1,22 @@
 """Streams give the batch answer however their input is cut, ordered and interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from tests.support import add_file, assert_matches_sql, line, make_input, rows_of, stopping_after
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    instant,
+    line,
+    make_input,
+    rows_of,
+    stopping_after,
+)
+from tillwise.plans.refresh.tallies import OrderTally
 from tillwise.schema import ORDER_LINES, ORDERS
 from tillwise.sources.database import ShopDatabase
 from tillwise.sources.loads import LoadLog
@@ -62,6 +73,28 @@ def test_ingest_stores_or_quarantines_each_line_once(spark, awkward_dir, output_
     )
 
 
+def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path, output_dir):
+    data_dir = make_input(tmp_path / "input")
+    trend = OrderTally.per_month(spark, f"{output_dir}/streams/monthly_revenue")
+    options = {"output_dir": output_dir, "pace": Pace(poll_seconds=1)}
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_monthly_revenue, spark, data_dir, **options)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            for orders in (1, 2):
+                sent = (*line(orders, orders), instant("2024-07-01"))
+                add_file(data_dir, "order_line_feed", [sent])
+                # A poll that began before the file was there may end the first wait.
+                stream.processAllAvailable()
+                stream.processAllAvailable()
+                assert trend.result.read().first().orders == orders
+        finally:
+            stream.stop()
+    assert rows_of(running.result()) == [("2024-06", 2, Decimal(20))]
+
+
 def test_late_lines_move_and_withdraw_a_promotion(spark, tmp_path, output_dir):
     data_dir = make_input(tmp_path / "input")
 

@@ -18,10 +18,10 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     revenue that it loses through an unknown customer or product, and should be 0.
     """
     shop = read_shop(spark, data_dir)
-    totals = [F.count_distinct("order_id"), revenue()]
+    totals = [F.count_distinct("order_id").alias("orders"), revenue().alias("amount")]
     categorized = lookup(shop.orders, shop.products.select("product_id", "category"), "product_id")
     reports = {
-        "overall": shop.orders.agg(*totals).dropna(),
+        "overall": shop.orders.agg(*totals).where(F.col("orders") > 0),
         "monthly": monthly_totals(shop.orders).drop("order_month"),
         "customer": buyer_summaries(shop).select("order_frequency", "total_monetary_value"),
         "category": categorized.groupBy("category").agg(*totals).drop("category"),

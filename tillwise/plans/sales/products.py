@@ -110,7 +110,7 @@ def price_realization(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(paid < listed).alias("lines_below"),
             F.count_if(paid > listed).alias("lines_above"),
             revenue().alias("paid_revenue"),
-            F.sum(F.col("quantity") * listed).alias("catalog_revenue"),
+            revenue("unit_price").alias("catalog_revenue"),
         )
         .withColumn("order_month", month_label(F.col("order_month")))
         .withColumn("realization", ratio(F.col("paid_revenue"), F.col("catalog_revenue")))
