@@ -19,8 +19,8 @@ def revenue(price: str = "unit_price_at_order") -> Column:
     """Aggregate: quantity times ``price``, added up exactly over the order lines.
 
     This equals ``sum(line_amount())``, but Spark builds Java objects for every row of so wide a
-    decimal sum. Adding three groups of digits as 64-bit integers takes about 30% off the main
-    reports, and the groups have room for 90 trillion lines.
+    decimal sum. Adding three groups of digits as 64-bit integers takes about 30% off a large
+    aggregation, and the groups have room for 90 trillion lines.
     """
     high, low = _divmod((F.col(price) * 100).cast("bigint"), 10**5)
     carry, cents = _divmod(F.col("quantity") * low, 10**5)

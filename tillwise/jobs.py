@@ -16,7 +16,8 @@ Job = Callable[..., DataFrame]
 def all_jobs() -> dict[str, Job]:
     """By name, each public function of ``plans`` and ``streaming`` that is laid out as a job.
 
-    A job takes ``spark``, then ``data_dir`` if it reads input tables, and the rest by keyword.
+    A job takes ``spark`` and ``data_dir``, and the rest by keyword. One that reads no input
+    tables leaves out ``data_dir`` and has an ``output_dir``.
     """
     found = {}
     for package in (plans, streaming):
@@ -37,6 +38,7 @@ def plain_sql(job: Job, name: str | None = None) -> str | None:
 
 
 def _is_job(function: Callable) -> bool:
-    positional = inspect.getfullargspec(function).args
-    is_public = not function.__name__.startswith("_")
-    return is_public and positional in (["spark"], ["spark", "data_dir"])
+    takes = inspect.getfullargspec(function)
+    reads = takes.args == ["spark", "data_dir"]
+    only_writes = takes.args == ["spark"] and "output_dir" in takes.kwonlyargs
+    return (reads or only_writes) and not function.__name__.startswith("_")

@@ -48,16 +48,16 @@ def product_recommendations(
     )
     common_shelf = popularity.select(F.lit(0).alias("shelf"), "product_id", baseline.alias("score"))
     best_first = [F.desc("score"), F.asc("product_id")]
+
+    def shortlist(shelves_and_shoppers: tuple[DataFrame, DataFrame]) -> DataFrame:
+        shelves, shoppers = shelves_and_shoppers
+        return best_unowned(shelves, best_first, shoppers, purchases, count)
+
     # A product that is not on the customer's own shelf has just the score of the common one, so
     # the best of the two shelves are the best of the whole catalog.
-    shortlists = concurrently(
-        spark,
-        lambda aisle: best_unowned(aisle[0], best_first, aisle[1], purchases, count),
-        [
-            (own_shelves, tastes.withColumnRenamed("taste", "shelf")),
-            (common_shelf, tastes.select("customer_id", F.lit(0).alias("shelf"))),
-        ],
-    )
+    by_taste = (own_shelves, tastes.withColumnRenamed("taste", "shelf"))
+    for_all = (common_shelf, tastes.select("customer_id", F.lit(0).alias("shelf")))
+    shortlists = concurrently(spark, shortlist, [by_taste, for_all])
     listed = stack(shortlists).groupBy("customer_id", "product_id")
     scores = listed.agg(F.max("score").alias("score"))
     offers = top_per_group(scores, ["customer_id"], best_first, count, "offer_rank")

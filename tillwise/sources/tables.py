@@ -1,6 +1,6 @@
 """The input tables: one ``<name>.parquet`` file or folder per table in a data folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.schema import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, SHOP_TABLES, Table
 
 
-class Shop:
+class Shop(Mapping[str, DataFrame]):
     """The rows of the three shop tables, also reachable by table name: ``shop["orders"]``.
 
     A table is opened when it is first used, so one that a job does not need may be absent.
@@ -37,6 +37,12 @@ class Shop:
     def __getitem__(self, table_name: str) -> DataFrame:
         return self._open({table.name: table for table in SHOP_TABLES}[table_name])
 
+    def __iter__(self) -> Iterator[str]:
+        return (table.name for table in SHOP_TABLES)
+
+    def __len__(self) -> int:
+        return len(SHOP_TABLES)
+
 
 def file_name(table: Table) -> str:
     """What the file or folder of ``table`` is called in a data folder."""
