@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from types import NoneType
 from typing import get_args, get_origin
@@ -15,9 +15,9 @@ from tillwise.session import start_session
 _REQUIRED = inspect.Parameter.empty
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and save its result or print the first rows."""
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of ``jobs``, by default the shop's, and save its result or print the first rows."""
+    options = vars(_parser(jobs or all_jobs()).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
 
@@ -30,10 +30,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillwise", description="Sales and retention analytics.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,

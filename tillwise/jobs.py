@@ -5,6 +5,7 @@ import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,10 +23,15 @@ def all_jobs() -> dict[str, Job]:
     found = {}
     for package in (plans, streaming):
         for listed in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, member in vars(import_module(listed.name)).items():
-                if inspect.isfunction(member) and member.__module__ == listed.name:
-                    found[name] = member
-    return {name: member for name, member in found.items() if _is_job(member)}
+            found |= jobs_of(import_module(listed.name))
+    return found
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """By name, the jobs that ``module`` defines."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    own = {name: each for name, each in functions if each.__module__ == module.__name__}
+    return {name: each for name, each in own.items() if _is_job(each)}
 
 
 def plain_sql(job: Job, name: str | None = None) -> str | None:

@@ -6,7 +6,7 @@ removed when the application ends.
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
@@ -35,6 +35,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def scratch_file(spark: SparkSession, suffix: str, contents: bytes) -> str:
+    """Write a small file that lasts for this run, and return its full path."""
+    path = f"{_run_folder(spark.sparkContext, _shared_folder(spark))}/{uuid4().hex}{suffix}"
+    filesystem, location = _locate(spark.sparkContext, path)
+    with closing(filesystem.create(location)) as file:
+        file.write(contents)
+    return qualified_path(spark, path)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: ``output_dir``, or else a new folder that lasts for this run only."""
     return output_dir.rstrip("/") if output_dir else _new_path(spark, "output")
