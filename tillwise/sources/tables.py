@@ -69,6 +69,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int
 ) -> DataFrame:
     """An input table as a stream of its files, with its declared schema."""
-    reader = spark.readStream.schema(table.struct).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark silently skips a file dated a week before the newest, such as a backfill.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(table.struct).options(**options)
     # A plain path would have to be a folder. As a glob it may also be a single file.
     return reader.parquet(f"{data_dir}/{{{file_name(table)}}}")
