@@ -101,7 +101,7 @@ def repeat_purchase_prediction(
     features = [
         F.log(rate / (1 - rate)),
         F.log1p(F.abs(F.datediff("first_order_date", "signup_date"))),
-        F.least("first_day_orders", F.lit(2)),
+        F.log1p("first_day_orders"),
     ]
     training, scored = (lookup(rows, countries, "country", "left") for rows in (training, scored))
     chance = fit_glm(training, features, F.col("repeated"), "binomial")

@@ -15,6 +15,8 @@ BACKTEST_CUTOFF = date(2024, 5, 31)
 
 # The age at which a day counts half as much towards a category's present level.
 _HALF_LIFE_DAYS = 14
+# Weeks without a pattern that are added to the history, so that a short one counts for less.
+_AVERAGE_WEEKS = 1
 
 
 def revenue_forecast(
@@ -61,10 +63,12 @@ def _weekly_pattern(history: DataFrame, cutoff: date) -> tuple[list[float], floa
     first_day = min((first for _, _, first in by_weekday), default=cutoff)
     weekdays = [(cutoff.weekday() - age) % 7 for age in range((cutoff - first_day).days + 1)]
 
-    factors = [0.0] * 7
-    for weekday, amount, _ in by_weekday:
-        factors[weekday] = max(float(amount), 0.0) / weekdays.count(weekday)
-    if len(weekdays) < 14 or not any(factors):
-        factors = [1.0] * 7
+    earned = {weekday: max(float(amount), 0.0) for weekday, amount, _ in by_weekday}
+    # Only the proportions matter, so any positive mean will do for a shop without revenue.
+    mean = sum(sorted(earned.values())) / len(weekdays) or 1.0
+    factors = [
+        (earned.get(day, 0.0) + _AVERAGE_WEEKS * mean) / (weekdays.count(day) + _AVERAGE_WEEKS)
+        for day in range(7)
+    ]
     weights = (factors[day] * 0.5 ** (age / _HALF_LIFE_DAYS) for age, day in enumerate(weekdays))
     return factors, sum(weights)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tillwise.workspace import materialize
 
-# With fewer examples than this, the mean outcome predicts better than a fit would.
-_MIN_EXAMPLES = 30
+# The penalty on the coefficients is the first of these plus the second per example, so the fewer
+# examples there are, the closer the predictions stay to the mean outcome.
+_BASE_PENALTY = 1e-4
+_PRIOR_STRENGTH = 4
 # Floating-point sums vary in their last digits with the order in which tasks finish. Cutting the
 # coefficients well above that noise makes reruns agree.
 _COEFFICIENT_DECIMALS = 5
@@ -40,11 +42,12 @@ def fit_glm(
         *(F.min(each) < F.max(each) for each in (F.col("label"), *values)),
     ).first()
     informative = [i for i, varies in enumerate(varying) if varies]
-    if size < _MIN_EXAMPLES or not outcome_varies or not informative:
+    if not outcome_varies or not informative:
         return F.lit((total + 0.5) / (size + 1))
 
     vector = array_to_vector(F.array(*(values[i] for i in informative)))
-    estimator = GeneralizedLinearRegression(family=family, regParam=1e-4, tol=1e-3)
+    penalty = _BASE_PENALTY + _PRIOR_STRENGTH / size
+    estimator = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-3)
     model = estimator.fit(training.select(vector.alias("features"), "label"))
     score = F.lit(round(model.intercept, _COEFFICIENT_DECIMALS))
     for i, coefficient in zip(informative, model.coefficients.toArray().tolist(), strict=True):
