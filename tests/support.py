@@ -1,10 +1,12 @@
 """Building input folders and comparing results."""
 
+import inspect
 import math
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -37,11 +39,30 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# The days on which the order history and the checkout feed of the sample shops end.
+BOOKS_CLOSED = date(2024, 6, 30)
+FEED_CLOSED = date(2024, 8, 31)
+
+_OTHER_DATES = {
+    "churn_prediction": {"cutoff": date(2024, 3, 1)},
+    "customer_value_prediction": {"cutoff": date(2024, 3, 1)},
+    "product_recommendations": {"cutoff": date(2024, 4, 30)},
+    "revenue_forecast": {"cutoff": date(2024, 5, 31)},
+    "segment_change_export": {"history_as_of": BOOKS_CLOSED, "as_of": FEED_CLOSED},
+    "stream_rfm_segments": {"as_of": FEED_CLOSED},
+}
+
 
 class Stopped(Exception):
     """Stands for the loss of the application in the middle of a job."""
 
 
+def dated(job):
+    """``job`` with the dates of the sample shops, which its SQL has too, in place of today."""
+    usual = {"as_of": BOOKS_CLOSED} if "as_of" in inspect.signature(job).parameters else {}
+    return partial(job, **_OTHER_DATES.get(job.__name__, usual))
+
+
 def customer(customer_id, first="Ada", last="Stone", email=None, country="Kenya"):
     email = email or f"c{customer_id}@example.com"
     return customer_id, first, last, email, country, date(2023, 1, 1)
@@ -104,15 +125,25 @@ def query(data_dir, sql):
 
 
 def assert_matches_sql(job, result, data_dir):
-    """Hold a job's ``result`` to its plain SQL, and to that SQL's final order if it has one."""
+    """Hold a job's ``result`` to its plain SQL and any final order of it, and return the rows."""
     sql = plain_sql(job)
     expected = query(data_dir, sql)
     assert result.columns == expected.column_names
+    result = result.toArrow()
+    assert list(map(_kind, result.schema.types)) == list(map(_kind, expected.schema.types))
     arrange = tuples if "\nORDER BY" in sql else rows_of
     got, wanted = arrange(result), arrange(expected)
     assert len(got) == len(wanted)
     for row, want in zip(got, wanted, strict=True):
         assert row == tuple(pytest.approx(v, rel=1e-9) if type(v) is float else v for v in want)
+    return got
+
+
+def _kind(arrow_type):
+    """A type without its width, which the two engines choose differently."""
+    if pa.types.is_integer(arrow_type) or pa.types.is_decimal(arrow_type):
+        return f"{getattr(arrow_type, 'scale', 0)} decimals"
+    return "timestamp" if pa.types.is_timestamp(arrow_type) else str(arrow_type)
 
 
 def assert_distributed_as(values, chances):

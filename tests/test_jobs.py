@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, dated, settings
 from tillwise.jobs import all_jobs, plain_sql
 
 JOBS = {
@@ -15,19 +15,26 @@ WITH_SQL = [name for name, job in JOBS.items() if plain_sql(job)]
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_sql(spark, small_dir, name):
-    assert_matches_sql(JOBS[name], JOBS[name](spark, small_dir), small_dir)
+    assert_matches_sql(JOBS[name], dated(JOBS[name])(spark, small_dir), small_dir)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_sql_on_odd_rows_without_broadcasts_in_another_time_zone(spark, awkward_dir, name):
     with settings(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert_matches_sql(JOBS[name], JOBS[name](spark, awkward_dir), awkward_dir)
+        rows = assert_matches_sql(JOBS[name], dated(JOBS[name])(spark, awkward_dir), awkward_dir)
+    assert rows
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_accepts_empty_tables(spark, empty_dir, name):
+def test_accepts_empty_tables_with_its_defaults(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)
     if name in WITH_SQL:
         assert_matches_sql(JOBS[name], result, empty_dir)
     else:
         assert len(result.collect()) == (3 if "table_name" in result.columns else 0)
+
+
+def test_no_job_has_a_fixed_date():
+    signatures = map(inspect.signature, all_jobs().values())
+    parameters = [each for signature in signatures for each in signature.parameters.values()]
+    assert {each.default for each in parameters if "date" in str(each.annotation)} == {None}

@@ -10,6 +10,7 @@ from tests.support import (
     add_file,
     assert_matches_sql,
     customer,
+    dated,
     instant,
     line,
     make_input,
@@ -40,7 +41,7 @@ def quarantined(spark, output_dir, name, *columns):
 
 def test_schema_reset_empties_the_tables_and_records_their_rules(spark, small_dir, output_dir):
     assert {row.rows_before for row in reset_schema(spark, output_dir=output_dir).collect()} == {0}
-    truncate_reload(spark, small_dir, output_dir=output_dir, loads=1)
+    truncate_reload(spark, small_dir, output_dir=output_dir)
     size = len(stored(spark, output_dir, CUSTOMERS))
 
     columns = rows_of(reset_schema(spark, output_dir=output_dir))
@@ -64,7 +65,7 @@ def test_a_database_that_lives_elsewhere_is_left_alone(spark, tmp_path):
 
 
 def test_reloading_a_database_from_itself_loses_nothing(spark, tmp_path, output_dir):
-    truncate_reload(spark, make_input(tmp_path, **ONE_OF_EACH), output_dir=output_dir, loads=1)
+    truncate_reload(spark, make_input(tmp_path, **ONE_OF_EACH), output_dir=output_dir)
     with pytest.raises(Exception, match="UNSUPPORTED_OVERWRITE"):
         truncate_reload(spark, f"{output_dir}/database", output_dir=output_dir)
     assert [stored(spark, output_dir, t) for t in SHOP_TABLES] == list(ONE_OF_EACH.values())
@@ -92,7 +93,7 @@ def test_a_bad_line_of_a_repeated_product_is_counted_once(spark, tmp_path):
 
 
 def test_reload_keeps_no_earlier_row_after_a_stop(spark, tmp_path, small_dir, output_dir):
-    truncate_reload(spark, small_dir, output_dir=output_dir, loads=1)
+    truncate_reload(spark, small_dir, output_dir=output_dir)
     data_dir = make_input(tmp_path / "input", **ONE_OF_EACH)
     with stopping_after(ShopDatabase, "replace"):
         truncate_reload(spark, data_dir, output_dir=output_dir)
@@ -135,8 +136,8 @@ def test_dump_load_refuses_whole_statements(spark, awkward_dir, output_dir):
 
 def test_full_run_after_a_stop(spark, awkward_dir, output_dir):
     with stopping_after(ShopDatabase, "replace", calls=2):
-        full_analysis_run(spark, awkward_dir, output_dir=output_dir)
-    assert rows_of(full_analysis_run(spark, awkward_dir, output_dir=output_dir)) == [
+        dated(full_analysis_run)(spark, awkward_dir, output_dir=output_dir)
+    assert rows_of(dated(full_analysis_run)(spark, awkward_dir, output_dir=output_dir)) == [
         ("monthly", "2024-01", None, 1, Decimal(7)),
         ("monthly", "2024-06", None, 1, Decimal(-1)),
         ("products", "1", "Tray", 2, Decimal(7)),

@@ -9,6 +9,7 @@ import pytest
 from tests.support import (
     AS_IF_LARGE,
     customer,
+    dated,
     line,
     make_input,
     product,
@@ -49,7 +50,7 @@ def area_under_roc(scores, outcomes):
 
 
 def test_churn_ranks_like_recency_and_is_calibrated(spark, medium_dir):
-    got = by_customer(churn_prediction(spark, medium_dir))
+    got = by_customer(dated(churn_prediction)(spark, medium_dir))
     truth = query(medium_dir, BUYERS_AT_CUTOFF).to_pandas()
     assert got[["customer_id", "churned"]].equals(truth[["customer_id", "churned"]])
     chance = got.churn_probability
@@ -58,7 +59,7 @@ def test_churn_ranks_like_recency_and_is_calibrated(spark, medium_dir):
 
 
 def test_predicted_value_beats_past_spend_and_the_mean(spark, large_dir):
-    got = by_customer(customer_value_prediction(spark, large_dir))
+    got = by_customer(dated(customer_value_prediction)(spark, large_dir))
     facts = ["customer_id", "past_spend", "actual_spend"]
     assert got[facts].equals(query(large_dir, BUYERS_AT_CUTOFF).to_pandas()[facts])
     got = got.astype(float)
@@ -69,14 +70,14 @@ def test_predicted_value_beats_past_spend_and_the_mean(spark, large_dir):
 
 
 def test_repeat_purchases_are_predicted_well_above_chance(spark, large_dir):
-    got = by_customer(repeat_purchase_prediction(spark, large_dir))
+    got = by_customer(dated(repeat_purchase_prediction)(spark, large_dir))
     truth = plain_sql(repeat_purchase_prediction, "repeat_purchases")
     assert got.drop(columns="repeat_probability").equals(query(large_dir, truth).to_pandas())
     assert area_under_roc(got.repeat_probability, got.repeated) > 0.65
 
 
 def test_clusters_are_tight_and_repeatable(spark, medium_dir):
-    got = by_customer(rfm_clusters(spark, medium_dir))
+    got = by_customer(dated(rfm_clusters)(spark, medium_dir))
     spend = got.total_monetary_value.astype(float).clip(lower=0)
     points = pd.concat([np.log1p(spend), np.log(got.order_frequency), got.recency_days], axis=1)
     points = (points - points.mean()) / points.std(ddof=0)
@@ -86,7 +87,7 @@ def test_clusters_are_tight_and_repeatable(spark, medium_dir):
     assert (distances.argmin(axis=1) + 1 == got.cluster_id).mean() > 0.97
     assert distances[np.arange(len(got)), got.cluster_id - 1].sum() < 0.33 * points.size
     with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "7"}):
-        assert by_customer(rfm_clusters(spark, medium_dir)).equals(got)
+        assert by_customer(dated(rfm_clusters)(spark, medium_dir)).equals(got)
 
 
 def purchases(data_dir, condition):
@@ -96,7 +97,7 @@ def purchases(data_dir, condition):
 
 def offers_by_customer(spark, data_dir):
     offers = {}
-    for buyer, rank, product_id in rows_of(product_recommendations(spark, data_dir)):
+    for buyer, rank, product_id in rows_of(dated(product_recommendations)(spark, data_dir)):
         offers.setdefault(buyer, []).append(product_id)
         assert rank == len(offers[buyer])
     return offers
@@ -130,7 +131,7 @@ def test_recommendations_are_new_and_as_many_as_remain(spark, awkward_dir, tmp_p
 
 
 def test_forecast_beats_the_mean_of_four_weeks(spark, large_dir):
-    learned = rows_of(revenue_forecast(spark, large_dir))
+    learned = rows_of(dated(revenue_forecast)(spark, large_dir))
     flat = rows_of(query(large_dir, plain_sql(revenue_forecast, "four_week_mean_forecast")))
     assert [(*key, actual) for *key, _, actual in learned] == [
         (*key, actual) for *key, _, actual in flat
@@ -173,7 +174,8 @@ def test_repeat_prediction_sees_only_a_newcomers_first_day(spark, small_dir, tmp
         customers=tuples(query(small_dir, "FROM customers")),
         order_lines=tuples(query(small_dir, visible)),
     )
-    full, cut = (repeat_purchase_prediction(spark, each) for each in (small_dir, first_days_only))
+    predict = dated(repeat_purchase_prediction)
+    full, cut = (predict(spark, each) for each in (small_dir, first_days_only))
     assert rows_of(full.drop("repeated")) == rows_of(cut.drop("repeated"))
 
 
@@ -193,7 +195,7 @@ def uniform_dir(tmp_path_factory):
 @pytest.mark.parametrize("job", MODELS)
 @pytest.mark.parametrize("folder", ["awkward_dir", "uniform_dir"])
 def test_predictions_stay_finite_on_degenerate_data(spark, request, job, folder):
-    got = job(spark, request.getfixturevalue(folder)).toArrow().to_pandas()
+    got = dated(job)(spark, request.getfixturevalue(folder)).toArrow().to_pandas()
     assert not got.isna().any(axis=None)
     assert np.isfinite(got.select_dtypes(float)).all(axis=None)
     assert all(got[name].between(0, 1).all() for name in got.filter(like="probability"))

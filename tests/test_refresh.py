@@ -7,6 +7,7 @@ import pytest
 from tests.support import (
     add_file,
     assert_matches_sql,
+    dated,
     instant,
     line,
     make_input,
@@ -83,7 +84,7 @@ def test_restatement_writes_only_the_months_with_new_lines(spark, tmp_path, outp
 
 def test_segment_changes_repeat_for_a_date_and_move_on_with_it(spark, small_dir, output_dir):
     def export(as_of):
-        segment_change_export(spark, small_dir, output_dir=output_dir, as_of=as_of)
+        dated(segment_change_export)(spark, small_dir, output_dir=output_dir, as_of=as_of)
         return text_of(f"{output_dir}/reports/segment_changes").splitlines()
 
     august = export(date(2024, 8, 31))

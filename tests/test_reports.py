@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import customer, line, make_input, product, text_of, tuples
+from tests.support import customer, dated, line, make_input, product, text_of, tuples
 from tillwise.functions.segments import Thresholds
 from tillwise.plans.retention.campaigns import campaign_targets, win_back_offers
 from tillwise.plans.retention.rfm import customer_rfm_segments, segment_summary
@@ -68,8 +68,8 @@ def test_monthly_trend_export(spark, shop_dir, output_dir):
 
 
 def test_segment_export_replaces_the_earlier_one(spark, shop_dir, small_dir, output_dir):
-    customer_rfm_segments(spark, small_dir, output_dir=output_dir)
-    customer_rfm_segments(spark, shop_dir, output_dir=output_dir)
+    dated(customer_rfm_segments)(spark, small_dir, output_dir=output_dir)
+    dated(customer_rfm_segments)(spark, shop_dir, output_dir=output_dir)
     assert text_of(f"{output_dir}/reports/customer_rfm_segments").splitlines()[1:] == [
         "1,Ada Stone,151,5,300.00,VIP",
         "2,Bo O'Neil,60,3,67.49,Loyal",
@@ -81,7 +81,7 @@ def test_segment_export_replaces_the_earlier_one(spark, shop_dir, small_dir, out
 
 def test_segments_as_of_today_with_other_thresholds(spark, shop_dir):
     limits = Thresholds(vip_orders=3, vip_spend=Decimal("67.49"))
-    segments = customer_rfm_segments(spark, shop_dir, as_of=None, thresholds=limits).collect()
+    segments = customer_rfm_segments(spark, shop_dir, thresholds=limits).collect()
     assert [row.customer_segment for row in segments] == ["VIP"] * 2 + ["Churned"] * 3
     assert segments[-1].recency_days == (date.today() - date(2024, 6, 30)).days
 
@@ -102,7 +102,7 @@ def test_category_shares(spark, shop_dir):
 
 
 def test_segment_shares_count_customers_who_never_bought(spark, shop_dir):
-    shares = [row.customer_pct for row in segment_summary(spark, shop_dir).collect()]
+    shares = [row.customer_pct for row in dated(segment_summary)(spark, shop_dir).collect()]
     assert shares == [Decimal("16.67")] * 5
 
 
@@ -112,14 +112,14 @@ def test_overview(spark, shop_dir):
 
 
 def test_campaign_for_chosen_segments(spark, shop_dir):
-    targets = campaign_targets(spark, shop_dir, segments=["Churned", "Loyal"])
+    targets = dated(campaign_targets)(spark, shop_dir, segments=["Churned", "Loyal"])
     assert printed(targets.select("customer_id", "action")) == ["2 | upsell", "3 | win_back"]
     with pytest.raises(ValueError, match="Lapsed"):
-        campaign_targets(spark, shop_dir, segments=["Lapsed"])
+        dated(campaign_targets)(spark, shop_dir, segments=["Lapsed"])
 
 
 def test_win_back_includes_the_silent_vip(spark, shop_dir):
-    assert sorted(printed(win_back_offers(spark, shop_dir))) == [
+    assert sorted(printed(dated(win_back_offers)(spark, shop_dir))) == [
         "1 | 151 | True | Outdoor | None",
         "3 | 121 | False | Kitchen | 3",
     ]

@@ -4,7 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tests.support import assert_matches_sql, query, rows_of, tuples
+from tests.support import assert_matches_sql, dated, query, rows_of, tuples
 from tillwise.jobs import plain_sql
 from tillwise.plans.retention.rankings import approx_rfm_quantiles
 from tillwise.plans.retention.rfm import MEASURES, customer_rfm_metrics
@@ -25,9 +25,10 @@ def test_reach_is_within_five_percent(spark, data_dir):
 
 
 def test_quantile_ranks_are_within_half_a_point(spark, data_dir):
-    columns = zip(*tuples(customer_rfm_metrics(spark, data_dir).select(*MEASURES)), strict=True)
+    metrics = dated(customer_rfm_metrics)(spark, data_dir)
+    columns = zip(*tuples(metrics.select(*MEASURES)), strict=True)
     values = dict(zip(["recency", "frequency", "spend"], map(sorted, columns), strict=True))
-    estimates = rows_of(approx_rfm_quantiles(spark, data_dir))
+    estimates = rows_of(dated(approx_rfm_quantiles)(spark, data_dir))
     assert len(estimates) == 18
     for measure, percentile, buyers, estimate in estimates:
         assert buyers == len(values[measure])

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from tests.support import (
     AS_IF_LARGE,
+    BOOKS_CLOSED,
     assert_distributed_as,
+    dated,
     make_input,
     query,
     rows_of,
     settings,
     tuples,
 )
-from tillwise.defaults import BOOKS_CLOSED
 from tillwise.operators.screening import violations
 from tillwise.plans.staging import datasets, draws, synthesis
 from tillwise.schema import CATALOG_WORDS, CUSTOMERS, PRODUCTS
@@ -73,7 +74,7 @@ def test_weighted_choice(spark, medium_dir):
 
 
 def test_random_order_dates(spark, medium_dir):
-    dated = draws.random_order_dates(spark, medium_dir)
+    dated = dated(draws.random_order_dates)(spark, medium_dir)
     assert set(column(dated, "window_start")) == {min(LAST_YEAR)}
     assert_distributed_as(column(dated, "drawn_date"), LAST_YEAR)
 
@@ -97,7 +98,7 @@ def test_weighted_sample(spark, medium_dir):
 
 
 def test_invented_customers(spark, medium_dir):
-    made = synthesis.synth_customers(spark, medium_dir)
+    made = dated(synthesis.synth_customers)(spark, medium_dir)
     size = read_table(spark, medium_dir, CUSTOMERS).count()
     assert sorted(column(made, "customer_id")) == list(range(1, size + 1))
     assert violations(made, CUSTOMERS, {}).isEmpty()
@@ -128,7 +129,7 @@ def test_a_small_vocabulary_gives_all_its_distinct_names(spark, awkward_dir):
 
 def test_invented_order_lines(spark, medium_dir):
     shop = read_shop(spark, medium_dir)
-    lines = rows_of(synthesis.synth_order_lines(spark, medium_dir))
+    lines = rows_of(dated(synthesis.synth_order_lines)(spark, medium_dir))
     items, orders, buyers, products, quantities, paid, days = zip(*lines, strict=True)
     assert list(items) == list(range(1, shop.orders.count() + 1))
     assert list(orders) == sorted(orders) and set(orders) == set(range(1001, orders[-1] + 1))
@@ -155,7 +156,7 @@ def test_line_count_is_exact_when_most_draws_repeat(spark, small_dir):
 
 def test_staging_build(spark, small_dir, output_dir):
     sizes = {"customers": 501, "products": 20, "lines": 1000}
-    built = datasets.staging_dataset_build(spark, small_dir, output_dir=output_dir, **sizes)
+    built = dated(datasets.staging_dataset_build)(spark, small_dir, output_dir=output_dir, **sizes)
     report = rows_of(built)
     assert [row[:5] for row in report] == [
         ("customers", 501, 501, 2, 0),
@@ -171,7 +172,7 @@ def test_staging_build_exports_nothing_with_orphans(spark, small_dir, output_dir
     foreign_lines = read_shop(spark, small_dir).orders
     monkeypatch.setattr(synthesis, "make_order_lines", lambda *_: foreign_lines)
     with pytest.raises(datasets.OrphanLinesError):
-        datasets.staging_dataset_build(spark, small_dir, output_dir=output_dir, customers=3)
+        dated(datasets.staging_dataset_build)(spark, small_dir, output_dir=output_dir, customers=3)
     assert not Path(output_dir).exists()
 
 

@@ -10,6 +10,7 @@ import pytest
 from tests.support import (
     add_file,
     assert_matches_sql,
+    dated,
     instant,
     line,
     make_input,
@@ -52,8 +53,8 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 def test_stops_between_writes_lose_and_double_nothing(spark, awkward_dir, output_dir, job, stops):
     for writes in stops:
         with stopping_after(LoadLog, "write", writes):
-            job(spark, awkward_dir, output_dir=output_dir, pace=FILE_BY_FILE)
-    result = job(spark, awkward_dir, output_dir=output_dir, pace=FILE_BY_FILE)
+            dated(job)(spark, awkward_dir, output_dir=output_dir, pace=FILE_BY_FILE)
+    result = dated(job)(spark, awkward_dir, output_dir=output_dir, pace=FILE_BY_FILE)
     assert_matches_sql(job, result, awkward_dir)
 
 
@@ -114,7 +115,7 @@ def test_a_late_line_withdraws_the_alert_of_the_gap_it_fills(spark, tmp_path, ou
 
     def after(item_id, day):
         add_file(data_dir, "order_lines", [line(item_id, item_id, day=day)])
-        return rows_of(stream_churn_alerts(spark, data_dir, output_dir=output_dir))
+        return rows_of(dated(stream_churn_alerts)(spark, data_dir, output_dir=output_dir))
 
     silence = (1, date(2024, 1, 1), date(2024, 5, 1))
     assert after(1, "2024-01-01") == [(*silence, None)]

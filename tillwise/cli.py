@@ -56,11 +56,11 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     name, kind = parameter.name, parameter.annotation
     if name == "data_dir":
         command.add_argument(name, help="the folder of the input tables")
-    elif name == "as_of":
-        _add_option(command, name, date, date.today())
-    elif name == "output_dir" or kind is date:
-        # The library's defaults, a throwaway folder and fixed dates, do not suit a scheduled run.
+    elif name == "output_dir":
+        # The library's default, a throwaway folder, does not suit a scheduled run.
         _add_option(command, name, kind, _REQUIRED)
+    elif kind is bool:
+        command.add_argument(f"--{name.replace('_', '-')}", action="store_true")
     elif dataclasses.is_dataclass(kind):
         for field in dataclasses.fields(kind):
             _add_option(command, field.name, field.type, getattr(parameter.default, field.name))

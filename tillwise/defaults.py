@@ -1,17 +1,13 @@
-"""Default job parameters, fixed so that a job called twice gives the same answer.
-
-The command line passes today's date instead of the two closing dates.
-"""
+"""Default job parameters."""
 
 from datetime import date
 
-# The day up to which the stored order history is complete.
-BOOKS_CLOSED = date(2024, 6, 30)
-
-# The day up to which the checkout feed extends that history.
-FEED_CLOSED = date(2024, 8, 31)
-
 SEED = 42
 
 # Order ids start here; all other ids start at 1.
 FIRST_ORDER_ID = 1001
+
+
+def or_today(day: date | None) -> date:
+    """``day``, or else today's date on the machine that runs the job."""
+    return day or date.today()

@@ -5,6 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwise.defaults import or_today
+
 _SECONDS_PER_HOUR = 3600
 _SECONDS_PER_DAY = 24 * _SECONDS_PER_HOUR
 
@@ -26,7 +28,7 @@ def month_key(day: Column | str) -> Column:
 
 def days_since(day: Column | str, as_of: date | None = None) -> Column:
     """Days from ``day`` to ``as_of``, by default today; negative if ``day`` is later."""
-    return F.datediff(F.lit(as_of or date.today()), day)
+    return F.datediff(F.lit(or_today(as_of)), day)
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.defaults import BOOKS_CLOSED
 from tillwise.functions.segments import STANDARD, Thresholds
 from tillwise.functions.text import row_text
 from tillwise.functions.validity import has_null
@@ -74,7 +73,7 @@ def full_analysis_run(
     *,
     output_dir: str | None = None,
     database: str | None = None,
-    as_of: date = BOOKS_CLOSED,
+    as_of: date | None = None,
     thresholds: Thresholds = STANDARD,
 ) -> DataFrame:
     """Set up the database, load the SQL dump, and export the trend, top products and segments.

@@ -90,12 +90,11 @@ def truncate_reload(
     *,
     output_dir: str | None = None,
     database: str | None = None,
-    loads: int = 2,
+    loads: int = 1,
 ) -> DataFrame:
     """Check the three input tables and, if no row is bad, replace the stored ones by them.
 
-    They are loaded ``loads`` times, so that the report shows that a repeat doubles nothing. One
-    load is enough to get the tables.
+    With several ``loads``, the report shows that a repeat doubles nothing.
     """
     target = ShopDatabase(spark, output_dir, database).open()
     return checked_reload(target, read_shop(spark, data_dir), loads)

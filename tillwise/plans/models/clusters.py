@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.defaults import BOOKS_CLOSED, SEED
+from tillwise.defaults import SEED
 from tillwise.plans.retention.rfm import MEASURES, customer_rfm_metrics
 from tillwise.workspace import materialize
 
@@ -21,7 +21,7 @@ def rfm_clusters(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = BOOKS_CLOSED,
+    as_of: date | None = None,
     clusters: int = 5,
     seed: int = SEED,
 ) -> DataFrame:

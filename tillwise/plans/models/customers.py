@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.defaults import BOOKS_CLOSED
+from tillwise.defaults import or_today
 from tillwise.functions.dates import days_since
 from tillwise.functions.money import money_sum, revenue
 from tillwise.functions.segments import STANDARD
@@ -18,7 +18,6 @@ from tillwise.workspace import materialize
 
 # A buyer who stays away this long has passed the churn limit.
 HORIZON_DAYS = STANDARD.churn_days + 1
-BACKTEST_CUTOFF = BOOKS_CLOSED - timedelta(days=HORIZON_DAYS)
 
 # The weight of a visit falls by a factor of e in this many days.
 _MEMORY_DAYS = 45
@@ -31,15 +30,16 @@ def churn_prediction(
     spark: SparkSession,
     data_dir: str,
     *,
-    cutoff: date = BACKTEST_CUTOFF,
+    cutoff: date | None = None,
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Predict for each buyer the chance of having no line in the horizon after ``cutoff``.
 
     A logistic model learns this one horizon earlier, where the outcome is known by the cutoff.
-    ``churned`` is what really happened.
+    ``churned`` is whether no such line is stored. The cutoff is today by default; one that lies a
+    whole horizon back tests the model against what really happened.
     """
-    training, buyers = _past_and_present(spark, data_dir, cutoff, horizon_days)
+    training, buyers = _past_and_present(spark, data_dir, or_today(cutoff), horizon_days)
     churned = F.col("later_visits") == 0
     chance = fit_glm(training, _activity_features(), churned, "binomial")
     return buyers.select("customer_id", chance.alias("churn_probability"), churned.alias("churned"))
@@ -49,7 +49,7 @@ def customer_value_prediction(
     spark: SparkSession,
     data_dir: str,
     *,
-    cutoff: date = BACKTEST_CUTOFF,
+    cutoff: date | None = None,
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Predict what each buyer spends in the horizon after ``cutoff``, beside what they did spend.
@@ -58,7 +58,7 @@ def customer_value_prediction(
     day. That is the buyer's own average, drawn towards the typical one while they have few days.
     Counting days keeps a handful of huge spenders from dominating the fit.
     """
-    training, buyers = _past_and_present(spark, data_dir, cutoff, horizon_days)
+    training, buyers = _past_and_present(spark, data_dir, or_today(cutoff), horizon_days)
     visits = fit_glm(training, _activity_features(), F.col("later_visits"), "poisson")
     spend = F.greatest(F.col("spend").cast("double"), F.lit(0.0))
     geometric_mean = F.expm1(F.avg(F.log1p(spend / F.col("visits"))))
@@ -76,8 +76,8 @@ def repeat_purchase_prediction(
     spark: SparkSession,
     data_dir: str,
     *,
-    cutoff: date = BACKTEST_CUTOFF,
-    as_of: date = BOOKS_CLOSED,
+    cutoff: date | None = None,
+    as_of: date | None = None,
     window_days: int = STANDARD.active_days,
 ) -> DataFrame:
     """Predict which first-time buyers place another order within ``window_days``.
@@ -85,7 +85,10 @@ def repeat_purchase_prediction(
     It scores those who first bought after ``cutoff`` and whose window has ended by ``as_of``, and
     learns from those whose window had ended by the cutoff. The logistic model uses what is known
     on the first day: the country's repeat rate, the time since signup and the orders of that day.
+    By default ``as_of`` is today, and the cutoff 121 days before it.
     """
+    as_of = or_today(as_of)
+    cutoff = cutoff or as_of - timedelta(days=HORIZON_DAYS)
     window = timedelta(days=window_days)
     newcomers = materialize(_first_purchases(read_shop(spark, data_dir), window_days))
     training = newcomers.where(F.col("first_order_date") <= cutoff - window)

@@ -5,14 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.defaults import or_today
 from tillwise.functions.dates import days_since
 from tillwise.functions.money import money_sum, revenue
 from tillwise.operators.joins import lookup
 from tillwise.sources.tables import read_shop
 from tillwise.workspace import materialize
 
-BACKTEST_CUTOFF = date(2024, 5, 31)
-
 # The age at which a day counts half as much towards a category's present level.
 _HALF_LIFE_DAYS = 14
 # Weeks without a pattern that are added to the history, so that a short one counts for less.
@@ -20,15 +19,15 @@ _AVERAGE_WEEKS = 1
 
 
 def revenue_forecast(
-    spark: SparkSession, data_dir: str, *, cutoff: date = BACKTEST_CUTOFF, horizon_days: int = 30
+    spark: SparkSession, data_dir: str, *, cutoff: date | None = None, horizon_days: int = 30
 ) -> DataFrame:
     """Forecast each category's revenue for the days after ``cutoff``, beside the actual revenue.
 
     The forecast is the category's exponentially smoothed level times a factor for the weekday.
     The factors are learned from the whole shop, because small categories are too noisy for their
-    own.
+    own. The cutoff is today by default; an earlier one tests the forecast against what happened.
     """
-    shop = read_shop(spark, data_dir)
+    shop, cutoff = read_shop(spark, data_dir), or_today(cutoff)
     last_day = cutoff + timedelta(days=horizon_days)
     lines = shop.orders.where(F.col("order_date") <= last_day)
     daily = materialize(

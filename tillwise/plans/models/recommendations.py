@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.defaults import or_today
 from tillwise.operators.groups import first_per_group, top_per_group
 from tillwise.operators.joins import lookup, stack
 from tillwise.operators.offers import best_unowned
@@ -18,8 +19,6 @@ from tillwise.session import concurrently
 from tillwise.sources.tables import read_table
 from tillwise.workspace import materialize
 
-BACKTEST_CUTOFF = date(2024, 4, 30)
-
 # Every taste is treated as if this many average customers belonged to it, too.
 _AVERAGE_MEMBERS = 20
 # A product that more than this share of all customers buy says little about anyone's taste.
@@ -27,14 +26,15 @@ _MASS_MARKET_SHARE = 0.02
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, *, cutoff: date = BACKTEST_CUTOFF, count: int = 10
+    spark: SparkSession, data_dir: str, *, cutoff: date | None = None, count: int = 10
 ) -> DataFrame:
     """Offer each buyer the ``count`` best products that they had not bought by ``cutoff``.
 
     A product scores one point for each buyer, beyond the first, who shares the customer's taste,
     plus a little for its overall popularity. Small tastes thus fall back on the bestsellers.
     """
-    history = read_table(spark, data_dir, ORDER_LINES).where(F.col("order_date") <= cutoff)
+    lines = read_table(spark, data_dir, ORDER_LINES)
+    history = lines.where(F.col("order_date") <= or_today(cutoff))
     purchases = materialize(
         history.groupBy("customer_id", "product_id").agg(F.count("*").alias("lines"))
     )

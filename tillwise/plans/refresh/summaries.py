@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.defaults import BOOKS_CLOSED, FEED_CLOSED
+from tillwise.defaults import or_today
 from tillwise.functions.dates import month_number, utc_date
 from tillwise.functions.segments import STANDARD, Thresholds
 from tillwise.plans.refresh.tallies import OrderTally, as_monthly_totals, as_order_summaries
@@ -67,16 +67,17 @@ def segment_change_export(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    history_as_of: date = BOOKS_CLOSED,
-    as_of: date = FEED_CLOSED,
+    history_as_of: date | None = None,
+    as_of: date | None = None,
     thresholds: Thresholds = STANDARD,
 ) -> DataFrame:
     """Refresh the stored segments and export the customers whose segment changed, for a CRM.
 
-    The first run stores the segments of the history at ``history_as_of``. Each run compares
-    with the table as it stood before its own ``as_of``, so repeating it gives the same export.
-    Time alone can change a segment. ``old_segment`` is null for first-time buyers.
+    The first run stores the segments of the history at ``history_as_of``, by default ``as_of``.
+    Each run compares with the table as it stood before its own ``as_of``, so repeating it gives
+    the same export. Time alone can change a segment. ``old_segment`` is null for first-time buyers.
     """
+    as_of = or_today(as_of)
     folder = output_folder(spark, output_dir)
     shop = read_shop(spark, data_dir)
     schema = "customer_id bigint, customer_segment string"
@@ -93,7 +94,7 @@ def segment_change_export(
     summary.start_from(shop.orders)
     summary.merge(read_table(spark, data_dir, ORDER_LINE_FEED))
     if segments.next_load() == 0:
-        segments.replace(0, segmented(summary.of_history(), history_as_of))
+        segments.replace(0, segmented(summary.of_history(), history_as_of or as_of))
 
     old = segments.read(before=load).withColumnRenamed("customer_segment", "old_segment")
     changes = (

@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.defaults import BOOKS_CLOSED
 from tillwise.functions.money import money_sum, ratio, revenue
 from tillwise.functions.segments import (
     AT_RISK,
@@ -44,7 +43,7 @@ def campaign_targets(
     *,
     output_dir: str | None = None,
     segments: Sequence[str] = SEGMENTS,
-    as_of: date = BOOKS_CLOSED,
+    as_of: date | None = None,
     thresholds: Thresholds = STANDARD,
 ) -> DataFrame:
     """Export the buyers of the wanted ``segments`` with their action, top spender first."""
@@ -63,7 +62,7 @@ def segment_category_mix(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = BOOKS_CLOSED,
+    as_of: date | None = None,
     thresholds: Thresholds = STANDARD,
 ) -> DataFrame:
     """Show each segment's buyers and revenue per category, and the category's part of its spend."""
@@ -83,7 +82,7 @@ def win_back_offers(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = BOOKS_CLOSED,
+    as_of: date | None = None,
     thresholds: Thresholds = STANDARD,
 ) -> DataFrame:
     """List everyone who is silent beyond the churn limit, with a product to offer them.

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.defaults import BOOKS_CLOSED
+from tillwise.defaults import or_today
 from tillwise.functions.dates import month_ends
 from tillwise.functions.money import money_sum, ratio, revenue
 from tillwise.functions.segments import SEGMENTS, STANDARD, Thresholds, segment
@@ -86,13 +86,13 @@ def segment_history(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = BOOKS_CLOSED,
+    as_of: date | None = None,
     months: int = 12,
     thresholds: Thresholds = STANDARD,
 ) -> DataFrame:
     """Rebuild the segments' sizes and spend at ``as_of`` and at the month ends before it."""
     return (
-        segments_at(read_shop(spark, data_dir), month_ends(as_of, months), thresholds)
+        segments_at(read_shop(spark, data_dir), month_ends(or_today(as_of), months), thresholds)
         .groupBy("snapshot_date", "customer_segment")
         .agg(
             F.count("*").alias("customer_count"),
@@ -105,7 +105,7 @@ def segment_migration(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = BOOKS_CLOSED,
+    as_of: date | None = None,
     months: int = 3,
     thresholds: Thresholds = STANDARD,
 ) -> DataFrame:
@@ -114,8 +114,8 @@ def segment_migration(
     ``from_share`` is the move's part of all who started in that segment, and ``added_spend``
     what these customers spent in between. New buyers come from the segment ``None``.
     """
-    start = month_ends(as_of, months + 1)[0]
-    moves = segment_moves(read_shop(spark, data_dir), start, as_of, thresholds)
+    dates = month_ends(or_today(as_of), months + 1)
+    moves = segment_moves(read_shop(spark, data_dir), dates[0], dates[-1], thresholds)
     starters = F.sum("customer_count").over(Window.partitionBy("from_segment"))
     return moves.select(
         "from_segment",
@@ -130,7 +130,7 @@ def segment_projection(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = BOOKS_CLOSED,
+    as_of: date | None = None,
     months: int = 12,
     thresholds: Thresholds = STANDARD,
 ) -> DataFrame:
@@ -139,7 +139,7 @@ def segment_projection(
     This is a Markov chain over the five segments. Nobody joins, and a segment that was empty at
     the month end keeps its customers.
     """
-    start, end = month_ends(as_of, 2)
+    start, end = month_ends(or_today(as_of), 2)
     moves = segment_moves(read_shop(spark, data_dir), start, end, thresholds)
     origins = [*SEGMENTS, NO_SEGMENT]
     counts = np.zeros((len(origins), len(SEGMENTS)))

@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.defaults import BOOKS_CLOSED
 from tillwise.functions.dates import days_since, month_label, month_number
 from tillwise.functions.money import money_sum, ratio, revenue
 from tillwise.operators.series import fill_gaps
@@ -73,7 +72,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_intervals(
-    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_CLOSED
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
 ) -> DataFrame:
     """Measure the gaps between each repeat buyer's purchase days.
 

@@ -7,7 +7,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.defaults import BOOKS_CLOSED
 from tillwise.functions.money import money_sum, ratio
 from tillwise.operators.ordering import exact_quantiles, number_rows
 from tillwise.plans.retention.rfm import MEASURES, buyer_summaries, by_spend, customer_rfm_metrics
@@ -20,7 +19,7 @@ _SKETCH_ACCURACY = 2000
 
 
 def rfm_quintile_scores(
-    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_CLOSED
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
 ) -> DataFrame:
     """Score each buyer from 1 to 5 on recency, frequency and spend.
 
@@ -47,7 +46,7 @@ def approx_rfm_quantiles(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = BOOKS_CLOSED,
+    as_of: date | None = None,
     percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99),
 ) -> DataFrame:
     """Estimate percentiles of recency, frequency and spend, as a guide to choosing thresholds."""

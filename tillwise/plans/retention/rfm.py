@@ -8,7 +8,6 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.defaults import BOOKS_CLOSED
 from tillwise.functions.dates import days_since
 from tillwise.functions.money import money_sum, percentage, revenue, rounded_quotient
 from tillwise.functions.segments import STANDARD, Thresholds, segment
@@ -60,7 +59,7 @@ def segment_buyers(
 
 
 def customer_rfm_metrics(
-    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_CLOSED
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
 ) -> DataFrame:
     """Summarise each buyer: name, last order date, days since then, order count and spend."""
     return buyer_summaries(read_shop(spark, data_dir)).select(
@@ -78,12 +77,12 @@ def customer_rfm_segments(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    as_of: date | None = BOOKS_CLOSED,
+    as_of: date | None = None,
     thresholds: Thresholds = STANDARD,
 ) -> DataFrame:
     """Put every buyer in a retention segment and export the list as CSV, top spender first.
 
-    With ``as_of=None``, recency is counted to today.
+    Recency is counted to ``as_of``, by default today.
     """
     segments = segment_buyers(buyer_summaries(read_shop(spark, data_dir)), as_of, thresholds)
     return export_report(segments, by_spend(), output_dir, "customer_rfm_segments")
@@ -93,7 +92,7 @@ def segment_summary(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = BOOKS_CLOSED,
+    as_of: date | None = None,
     thresholds: Thresholds = STANDARD,
 ) -> DataFrame:
     """Report each segment's size, share of the customer base and average spend, largest first.
@@ -120,7 +119,7 @@ def segment_threshold_sweep(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = BOOKS_CLOSED,
+    as_of: date | None = None,
     vip_spend: Sequence[int] = (150, 300, 600),
     active_days: Sequence[int] = (30, 60, 90),
     churn_days: Sequence[int] = (90, 120, 180),

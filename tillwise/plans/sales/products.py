@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.defaults import BOOKS_CLOSED
 from tillwise.functions.dates import days_since, month_label, month_number
 from tillwise.functions.money import line_amount, money_sum, percentage, ratio, revenue
 from tillwise.operators.groups import top_per_group
@@ -118,7 +117,7 @@ def price_realization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dormant_products(
-    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_CLOSED, idle_days: int = 120
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None, idle_days: int = 120
 ) -> DataFrame:
     """List the products that never sold, or not for more than ``idle_days``.
 

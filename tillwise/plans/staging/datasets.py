@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.defaults import BOOKS_CLOSED, SEED
+from tillwise.defaults import SEED, or_today
 from tillwise.functions.draws import Dice
 from tillwise.functions.money import revenue
 from tillwise.operators.joins import lookup
@@ -48,11 +48,11 @@ def demo_shop(
     customers: int = 500,
     products: int = CATALOG_SIZE,
     lines: int = 5000,
-    as_of: date = BOOKS_CLOSED,
+    as_of: date | None = None,
     seed: int = SEED,
 ) -> DataFrame:
     """Fill a database with an invented shop, from no input at all, to try the reports on."""
-    shop = make_shop(built_in_vocabulary(spark), customers, products, lines, as_of, seed)
+    shop = make_shop(built_in_vocabulary(spark), customers, products, lines, or_today(as_of), seed)
     return checked_reload(ShopDatabase(spark, output_dir).open(), shop)
 
 
@@ -64,7 +64,7 @@ def staging_dataset_build(
     customers: int | None = None,
     products: int = CATALOG_SIZE,
     lines: int | None = None,
-    as_of: date = BOOKS_CLOSED,
+    as_of: date | None = None,
     seed: int = SEED,
 ) -> DataFrame:
     """Invent a whole shop, check it, and export it as CSV files and as a SQL reload script.
@@ -77,7 +77,7 @@ def staging_dataset_build(
     customers = real.customers.count() if customers is None else customers
     lines = real.orders.count() if lines is None else lines
     words = read_table(spark, data_dir, CATALOG_WORDS)
-    shop = make_shop(words, customers, products, lines, as_of, seed)
+    shop = make_shop(words, customers, products, lines, or_today(as_of), seed)
     require_parents(shop)
 
     folder = output_folder(spark, output_dir)

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.defaults import BOOKS_CLOSED, SEED
+from tillwise.defaults import SEED, or_today
 from tillwise.functions.draws import Dice
 from tillwise.functions.money import scaled_price
 from tillwise.operators.joins import lookup, stack
@@ -56,9 +56,10 @@ def weighted_choice(spark: SparkSession, data_dir: str, *, seed: int = SEED) ->
 
 
 def random_order_dates(
-    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_CLOSED, seed: int = SEED
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None, seed: int = SEED
 ) -> DataFrame:
     """Give each order a date in the year up to ``as_of``, every day being equally likely."""
+    as_of = or_today(as_of)
     orders = read_table(spark, data_dir, ORDER_LINES).select("order_id").distinct()
     return orders.withColumns(
         {

@@ -10,7 +10,7 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.defaults import BOOKS_CLOSED, FIRST_ORDER_ID, SEED
+from tillwise.defaults import FIRST_ORDER_ID, SEED, or_today
 from tillwise.functions.draws import Dice
 from tillwise.functions.money import retail_price, scaled_price
 from tillwise.functions.text import clipped_text
@@ -122,10 +122,11 @@ def make_shop(
 
 
 def synth_customers(
-    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_CLOSED, seed: int = SEED
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None, seed: int = SEED
 ) -> DataFrame:
     """Invent as many customers as the shop has, taking nothing else from the real ones."""
-    return make_customers(spark, read_table(spark, data_dir, CUSTOMERS).count(), as_of, seed)
+    count = read_table(spark, data_dir, CUSTOMERS).count()
+    return make_customers(spark, count, or_today(as_of), seed)
 
 
 def synth_products(
@@ -136,11 +137,12 @@ def synth_products(
 
 
 def synth_order_lines(
-    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_CLOSED, seed: int = SEED
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None, seed: int = SEED
 ) -> DataFrame:
     """Invent as many order lines as the shop has, for its real customers and products."""
     shop = read_shop(spark, data_dir)
-    return make_order_lines(shop.customers, shop.products, shop.orders.count(), as_of, seed)
+    count = shop.orders.count()
+    return make_order_lines(shop.customers, shop.products, count, or_today(as_of), seed)
 
 
 class _Vocabulary:

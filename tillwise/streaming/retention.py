@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.defaults import BOOKS_CLOSED, FEED_CLOSED
+from tillwise.defaults import or_today
 from tillwise.functions.money import line_amount, money_sum
 from tillwise.functions.segments import STANDARD, Thresholds, is_vip
 from tillwise.operators.groups import first_per_group
@@ -65,7 +65,7 @@ def stream_rfm_segments(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    as_of: date = FEED_CLOSED,
+    as_of: date | None = None,
     thresholds: Thresholds = STANDARD,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
@@ -73,7 +73,7 @@ def stream_rfm_segments(
 
     A micro-batch rewrites only the customers that it has lines for.
     """
-    job = StreamJob(spark, output_dir, "rfm_segments", pace)
+    job, as_of = StreamJob(spark, output_dir, "rfm_segments", pace), or_today(as_of)
     summary = OrderTally.per_customer(spark, f"{job.folder}/summary")
     segments = KeyedTable(spark, f"{job.folder}/segments", _SEGMENTS, ["customer_id"])
 
@@ -116,7 +116,7 @@ def stream_churn_alerts(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    as_of: date = BOOKS_CLOSED,
+    as_of: date | None = None,
     churn_days: int = STANDARD.churn_days,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
@@ -136,6 +136,7 @@ def stream_churn_alerts(
         .select("customer_id", F.inline(_silences(F.col("days"), churn_days)))
     )
     job.run(silences, lambda batch: alerts.upsert(alerts.next_load(), batch), "update")
+    as_of = or_today(as_of)
     return (
         alerts.read()
         .where(F.col("alert_date") <= as_of)
