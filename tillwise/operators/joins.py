@@ -1,16 +1,25 @@
 """Combining tables without piling a hot key into one task or shuffling more than is needed."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import ceil, log2
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.session import shuffle_partitions
 from tillwise.workspace import materialize
 
-# A key with this share of the rows is hot. The sketch that finds them keeps 1 / share counters.
-_HOT_SHARE = 0.005
+# A key is spread until each salt has at most this part of an average task's rows.
+_TASK_SHARE_PER_SALT = 0.25
+# Rows of one key that a task of a many-to-many join takes on.
+_TILE_ROWS = 256
+
+# Hot keys by the plan of the keys they were counted in. They only steer how rows are spread, so
+# an entry that is out of date can cost time but never changes a result.
+_hot_keys: dict[tuple[int, int], dict[int, list[int]]] = {}
+_REMEMBERED_PLANS = 256
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -32,7 +41,7 @@ def lookup(
     rows are that small, their keys cut the dimension down before anything is shuffled. If both
     are large, the hot keys are salted.
 
-    These last two read the keys of ``rows`` once more. Where that is costly, ``keys_from`` names
+    These last two read the keys of ``rows`` beforehand. Where that is costly, ``keys_from`` names
     a cheaper table with all the keys that have a match, about as frequent as in ``rows``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -91,19 +100,54 @@ def stored_ids(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     return nearby.join(incoming.select(key).distinct(), key, "left_semi")
 
 
+def tiling(rows: DataFrame, size: str, spread_by: str) -> tuple[Column, Column]:
+    """Extra join keys that split a large key: one tile for one side, every tile for the other."""
+    most = shuffle_partitions(rows.sparkSession)
+    tiles = F.least(F.floor(F.col(size) / _TILE_ROWS) + 1, F.lit(most))
+    return F.pmod(F.xxhash64(spread_by), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+
+
 def _salted_join(rows: DataFrame, dimension: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
-    """Spread the rows of hot keys over all partitions, copying only their dimension rows."""
+    """Spread each hot key over as many tasks as it needs, copying only its dimension rows."""
     keys = wanted.columns
     # Equal keys hash alike only if they have the same type.
     fingerprint = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in wanted.schema))
-    frequent = wanted.select(fingerprint.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-    is_hot = fingerprint.isin(frequent)
-    salts = shuffle_partitions(rows.sparkSession)
+    tiers = [
+        # One expression as text, since thousands of literals would each cost a call to the JVM.
+        F.when(F.expr(f"_fingerprint IN ({', '.join(f'{key}L' for key in hot)})"), salts)
+        for salts, hot in _keys_by_salts(wanted.select(fingerprint.alias("key"))).items()
+    ]
+    if not tiers:
+        return rows.join(dimension, keys, how)
+    salts = F.coalesce(*tiers, F.lit(1))
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        marked = table.withColumn("_fingerprint", fingerprint)
+        return marked.withColumn("_salt", salt).drop("_fingerprint")
+
     # The input partition is the salt: it survives a retry, and it also separates equal rows.
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    copied = dimension.withColumn("_salt", every_salt)
-    return rows.withColumn("_salt", salt).join(copied, [*keys, "_salt"], how).drop("_salt")
+    spread = salted(rows, F.spark_partition_id() % salts)
+    copied = salted(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _keys_by_salts(keys: DataFrame) -> dict[int, list[int]]:
+    """The frequent values of ``key`` by the salts they need, counted once per table and key."""
+    tasks = shuffle_partitions(keys.sparkSession)
+    plan = keys.semanticHash(), tasks
+    if (known := _hot_keys.get(plan)) is not None:
+        return known
+    most = min(ceil(tasks / _TASK_SHARE_PER_SALT), 100_000)
+    sketch = F.expr(f"approx_top_k(key, {most}, {max(1000, 8 * most)})")
+    total, frequent = keys.agg(F.count("*"), sketch).first()
+    found = defaultdict(list)
+    for key, count in frequent:
+        if (needed := count / total * tasks / _TASK_SHARE_PER_SALT) > 1:
+            found[min(tasks, 1 << ceil(log2(needed)))].append(key)
+    if len(_hot_keys) >= _REMEMBERED_PLANS:
+        _hot_keys.clear()
+    _hot_keys[plan] = found
+    return found
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
