@@ -82,7 +82,7 @@ def instant(text):
 
 
 def add_file(data_dir, name, rows):
-    """Add one Parquet file with ``rows`` to an input table."""
+    """Add one Parquet file with ``rows`` to an input table, and return its path."""
     table = INPUT_TABLES[name]
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
@@ -90,7 +90,7 @@ def add_file(data_dir, name, rows):
     contents = pa.Table.from_pylist(records, to_arrow_schema(table.struct))
     # Spark passes over hidden files, so a running stream never sees this one half written.
     pq.write_table(contents, folder / ".new")
-    (folder / ".new").rename(folder / f"part-{len(list(folder.iterdir())):03}.parquet")
+    return (folder / ".new").rename(folder / f"part-{len(list(folder.iterdir())):03}.parquet")
 
 
 def make_input(folder, **tables):

@@ -192,3 +192,43 @@ def test_later_signups_continue_the_ids_and_change_none(spark, tmp_path, output_
         (20, "b@x.test", "added", 9),
     ]
     assert [row[0] for row in stored(spark, output_dir, CUSTOMERS)] == [7, 8, 9, 10]
+
+
+def test_signups_after_a_reload_are_judged_against_the_new_table(spark, tmp_path, output_dir):
+    data_dir = make_input(tmp_path / "input", customers=[customer(7)])
+    for signup_id in (10, 20):
+        truncate_reload(spark, data_dir, output_dir=output_dir)
+        add_file(data_dir, "customer_signups", [customer(signup_id)])
+        report = register_signups(spark, data_dir, output_dir=output_dir)
+    assert rows_of(report.drop("email")) == [(10, "added", 8), (20, "added", 9)]
+    emails = {row[0]: row[3] for row in stored(spark, output_dir, CUSTOMERS)}
+    assert emails == {7: "c7@example.com", 8: "c10@example.com", 9: "c20@example.com"}
+
+
+def test_batches_after_a_reset_are_appended_again(spark, tmp_path, output_dir):
+    feed = [(*line(2, 1002), instant("2024-07-01"))]
+    data_dir = make_input(tmp_path / "input", **ONE_OF_EACH, order_line_feed=feed)
+    append_daily_batches(spark, data_dir, output_dir=output_dir)
+    reset_schema(spark, output_dir=output_dir)
+    report = append_daily_batches(spark, data_dir, output_dir=output_dir)
+    assert rows_of(report) == [(date(2024, 7, 1), 1, 0, 0, 0, True, 2)]
+    assert stored(spark, output_dir, ORDERS) == [line(1, 1001), line(2, 1002)]
+
+
+def test_a_day_that_arrives_over_two_runs_is_one_batch(spark, tmp_path, output_dir):
+    data_dir = make_input(tmp_path / "input", **ONE_OF_EACH)
+    # Day 1 starts with a bad line, day 2 ends with one, and day 3 has none.
+    for run, bad_day in ((10, 1), (20, 2)):
+        feed = [
+            (*line(run + day, 1, product_id=1 + (day == bad_day)), instant(f"2024-07-0{day}"))
+            for day in (1, 2, 3)
+        ]
+        add_file(data_dir, "order_line_feed", feed)
+        report = append_daily_batches(spark, data_dir, output_dir=output_dir)
+    assert rows_of(report) == [
+        (date(2024, 7, 1), 2, 0, 0, 1, False, 1),
+        (date(2024, 7, 2), 2, 0, 0, 1, False, 2),
+        (date(2024, 7, 3), 2, 0, 0, 0, True, 4),
+    ]
+    assert [row[0] for row in stored(spark, output_dir, ORDERS)] == [1, 12, 13, 23]
+    assert quarantined(spark, output_dir, "daily_batches", "order_item_id") == [(11,), (21,), (22,)]

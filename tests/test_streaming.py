@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input is cut, ordered and interrupted."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -10,13 +11,16 @@ import pytest
 from tests.support import (
     add_file,
     assert_matches_sql,
+    customer,
     dated,
     instant,
     line,
     make_input,
+    product,
     rows_of,
     stopping_after,
 )
+from tillwise.plans.loading.reloads import truncate_reload
 from tillwise.plans.refresh.tallies import OrderTally
 from tillwise.schema import ORDER_LINES, ORDERS
 from tillwise.sources.database import ShopDatabase
@@ -74,6 +78,45 @@ def test_ingest_stores_or_quarantines_each_line_once(spark, awkward_dir, output_
     )
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        stream_ingest_order_lines,
+        stream_monthly_revenue,
+        stream_hourly_category_revenue,
+        stream_daily_top_products,
+        stream_rfm_segments,
+        stream_vip_promotions,
+        stream_churn_alerts,
+    ],
+)
+def test_a_file_dated_a_month_back_still_counts(spark, tmp_path, output_dir, job):
+    data_dir = make_input(tmp_path / "input", customers=[customer(1)], products=[product(1)])
+
+    def after(item_ids, age_days):
+        lines = [line(i, i, price="75", day=f"2024-01-0{i}") for i in item_ids]
+        if job in (stream_vip_promotions, stream_churn_alerts):
+            file = add_file(data_dir, "order_lines", lines)
+        else:
+            sent = [(*each, instant("2024-07-01")) for each in lines]
+            file = add_file(data_dir, "order_line_feed", sent)
+        os.utime(file, (time.time() - age_days * 86_400,) * 2)
+        return assert_matches_sql(job, dated(job)(spark, data_dir, output_dir=output_dir), data_dir)
+
+    assert after([1], age_days=0) != after([2, 3, 4, 5], age_days=30)
+
+
+def test_ingest_appends_again_what_a_reload_removed(spark, tmp_path, output_dir):
+    parents = {"customers": [customer(1)], "products": [product(1)]}
+    data_dir = make_input(tmp_path / "input", **parents, order_lines=[line(1, 1)])
+    for item_id in (2, 3):
+        truncate_reload(spark, data_dir, output_dir=output_dir)
+        add_file(data_dir, "order_line_feed", [(*line(item_id, item_id), instant("2024-07-01"))])
+        report = stream_ingest_order_lines(spark, data_dir, output_dir=output_dir)
+    assert rows_of(report.select("order_item_id", "status")) == [(2, "appended"), (3, "appended")]
+    assert rows_of(ShopDatabase(spark, output_dir).read(ORDERS)) == [line(i, i) for i in (1, 2, 3)]
+
+
 def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path, output_dir):
     data_dir = make_input(tmp_path / "input")
     trend = OrderTally.per_month(spark, f"{output_dir}/streams/monthly_revenue")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup
-from tillwise.workspace import materialize
+from tillwise.workspace import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
     links = materialize(links.where(F.col("node") != F.col("neighbour")).distinct())
     while not _is_forest_of_stars(links):
-        links = _small_star(_large_star(links))
+        for step in (_large_star, _small_star):
+            previous, links = links, step(links)
+            release(previous)
     return links.withColumnRenamed("neighbour", "component")
 
 

@@ -1,18 +1,17 @@
 """Adding new order lines and new customers to the database.
 
 A job that finds its table empty first fills it from the input folder. Run again with the same
-``output_dir``, it handles only the rows that it has not seen before.
+``output_dir``, it handles only the rows that it has not seen since the table was last reloaded.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import utc_date
-from tillwise.functions.text import fold
 from tillwise.functions.validity import has_null
-from tillwise.operators.joins import flag_listed, lookup, stack, stored_ids
-from tillwise.operators.ordering import number_rows
-from tillwise.operators.screening import Screening, passed, refused
+from tillwise.operators.insertion import screen_inserts
+from tillwise.operators.joins import flag_listed, lookup, stored_ids
+from tillwise.operators.screening import Screening, refused
 from tillwise.schema import CUSTOMER_SIGNUPS, CUSTOMERS, ORDER_LINE_FEED, ORDERS
 from tillwise.sources.database import ShopDatabase
 from tillwise.sources.intake import Intake
@@ -22,8 +21,8 @@ from tillwise.workspace import materialize
 _BATCH_NOTES = "batch_date date, has_null boolean, is_stored boolean, is_orphan boolean"
 
 
-def screen_daily_batches(lines: DataFrame, shop: Shop) -> DataFrame:
-    """Note each feed line's faults against ``shop``, and refuse the UTC days that have any."""
+def screen_daily_batches(lines: DataFrame, shop: Shop, earlier: DataFrame) -> DataFrame:
+    """Note each line's faults; refuse the UTC days that have any or were refused ``earlier``."""
     screened = Screening(lines).refuse_orphans(ORDERS, shop).rows
     noted = screened.withColumns(
         {
@@ -37,6 +36,7 @@ def screen_daily_batches(lines: DataFrame, shop: Shop) -> DataFrame:
     bad_days = (
         noted.where(F.col("has_null") | F.col("is_stored") | F.col("is_orphan"))
         .select("batch_date", F.lit("batch_refused").alias("fault"))
+        .union(refused(earlier).select("batch_date", "fault"))
         .distinct()
     )
     return lookup(noted.drop("fault"), materialize(bad_days), "batch_date", "left")
@@ -53,7 +53,11 @@ def append_daily_batches(
 
     One null, one id that is stored already or one unknown customer or product sends the whole
     day to the quarantine. Days do not depend on each other, so all are checked in one pass.
-    Returns a row per batch with its faults and the size of the table after it.
+    Returns a row per day with its faults and the size of the table after it.
+
+    A day may arrive over several runs. Once refused it stays refused. If a bad line comes after
+    the day was accepted, the lines stored by then stay, the new ones are all refused, and the day
+    no longer counts as ``accepted``.
     """
     shop = read_shop(spark, data_dir)
     target = ShopDatabase(spark, output_dir, database).open()
@@ -62,42 +66,25 @@ def append_daily_batches(
     intake.admit(
         read_table(spark, data_dir, ORDER_LINE_FEED),
         lambda lines: screen_daily_batches(
-            lines, Shop.of(shop.customers, shop.products, target.read(ORDERS))
+            lines, Shop.of(shop.customers, shop.products, target.read(ORDERS)), intake.decisions()
         ),
     )
 
     batches = (
         intake.decisions()
-        .groupBy("load_no", "batch_date")
+        .groupBy("batch_date")
         .agg(
             F.count("*").alias("batch_rows"),
             F.count_if("has_null").alias("null_rows"),
             F.count_if("is_stored").alias("stored_key_rows"),
             F.count_if("is_orphan").alias("orphan_rows"),
             F.bool_and(F.isnull("fault")).alias("accepted"),
+            F.count_if(F.isnull("fault")).alias("added"),
         )
     )
-    later = Window.orderBy("load_no", "batch_date").rowsBetween(1, Window.unboundedFollowing)
-    added_later = F.zeroifnull(F.sum(F.when(F.col("accepted"), F.col("batch_rows"))).over(later))
-    table_rows = F.lit(target.read(ORDERS).count()) - added_later
-    return batches.withColumn("table_rows", table_rows).drop("load_no")
-
-
-def screen_signups(signups: DataFrame, customers: DataFrame) -> DataFrame:
-    """Give each distinct signup its fault or, in the order of signup, the next customer id."""
-    address = fold(F.col("email"))
-    wanted = signups.select(address.alias("address")).distinct()
-    taken = customers.select(address.alias("address")).join(wanted, "address", "left_semi")
-    checked = materialize(
-        Screening(signups)
-        .refuse_unfit(CUSTOMER_SIGNUPS)
-        .refuse_listed(address, materialize(taken.distinct()), "email_taken")
-        .refuse_repeats(address, F.col("signup_id"), "email_repeated")
-        .rows
-    )
-    highest = customers.agg(F.zeroifnull(F.max("customer_id"))).first()[0]
-    added = number_rows(passed(checked), ["signup_id"], "customer_id", highest + 1).rows
-    return stack([added, refused(checked)])
+    later = Window.orderBy("batch_date").rowsBetween(1, Window.unboundedFollowing)
+    table_rows = F.lit(target.read(ORDERS).count()) - F.zeroifnull(F.sum("added").over(later))
+    return batches.withColumn("table_rows", table_rows).drop("added")
 
 
 def register_signups(
@@ -117,7 +104,7 @@ def register_signups(
     intake = Intake(target, CUSTOMER_SIGNUPS, CUSTOMERS, "signups", "customer_id bigint")
     intake.admit(
         read_table(spark, data_dir, CUSTOMER_SIGNUPS),
-        lambda signups: screen_signups(signups, target.read(CUSTOMERS)),
+        lambda signups: screen_inserts(signups, CUSTOMERS, target.read_shop(), "signup_id"),
     )
     status = F.coalesce("fault", F.lit("added")).alias("status")
     return intake.decisions().select("signup_id", "email", status, "customer_id")

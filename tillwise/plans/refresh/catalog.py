@@ -14,16 +14,18 @@ from tillwise.sources.tables import read_table
 from tillwise.workspace import materialize
 
 
-def merge_catalog(products: DataFrame, versions: DataFrame) -> DataFrame:
-    """Lay one update per product over the catalog, noting its ``update_id`` and ``outcome``."""
+def merge_catalog(products: DataFrame, versions: DataFrame, original: DataFrame) -> DataFrame:
+    """Lay one update per product over the catalog, with its ``outcome`` against ``original``."""
     values = F.struct(*PRODUCTS.columns[1:])
-    old, new = F.col("old"), F.col("new")
-    outcome = F.when(F.isnull(old), "inserted").when(new != old, "updated").otherwise("unchanged")
+    first, final = F.col("first"), F.col("final")
+    outcome = F.when(F.isnull(first), "inserted").when(final != first, "updated")
     return (
         products.select("product_id", values.alias("old"))
         .join(versions.select("product_id", values.alias("new"), "update_id"), "product_id", "full")
-        .withColumn("final", F.coalesce(new, old))
-        .select("product_id", "final.*", "update_id", outcome.alias("outcome"))
+        .withColumn("final", F.coalesce("new", "old"))
+        .join(original.select("product_id", values.alias("first")), "product_id", "left")
+        .withColumn("outcome", outcome.otherwise("unchanged"))
+        .select("product_id", "final.*", "update_id", "outcome")
     )
 
 
@@ -38,23 +40,25 @@ def product_catalog_upsert(
 
     A product's latest change wins, and of simultaneous ones the highest id. The winners are kept
     in a journal, so an old update that arrives in a later run cannot undo a newer one. Updates
-    with nulls or overlong text go to the quarantine.
+    with nulls or overlong text go to the quarantine. Outcomes compare with the input folder's
+    catalog, so a rerun reports the same.
     """
     target = ShopDatabase(spark, output_dir, database).open()
-    target.start_from(PRODUCTS, read_table(spark, data_dir, PRODUCTS))
+    original = read_table(spark, data_dir, PRODUCTS)
+    target.start_from(PRODUCTS, original)
     updates = Screening(read_table(spark, data_dir, PRODUCT_UPDATES)).refuse_unfit(PRODUCT_UPDATES)
     target.quarantine("product_updates", refused(updates.rows).distinct())
 
     journal = LoadLog(
         spark, f"{target.folder}/journal/product_updates", PRODUCT_UPDATES.struct.toDDL()
     )
-    contenders = passed(updates.rows).unionByName(journal.read(journal.loads()[-1:]))
+    contenders = passed(updates.rows).unionByName(journal.read_last())
     newest_first = [F.desc("changed_at"), F.desc("update_id")]
     winners = journal.write(
         journal.next_load(), first_per_group(contenders, ["product_id"], newest_first)
     )
-    catalog = materialize(merge_catalog(target.read(PRODUCTS), winners))
-    target.replace(PRODUCTS, catalog)
+    catalog = materialize(merge_catalog(target.read(PRODUCTS), winners, original))
+    target.rewrite(PRODUCTS, catalog)
     return catalog
 
 

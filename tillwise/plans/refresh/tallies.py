@@ -10,7 +10,7 @@ from tillwise.functions.dates import month_key
 from tillwise.functions.money import money_sum, revenue
 from tillwise.operators.joins import lookup, stack, stored_ids, within_range
 from tillwise.schema import ORDERS, Table
-from tillwise.sources.loads import KeyedTable, LoadLog
+from tillwise.sources.loads import KeyedTable, Ledger
 
 
 class Tally(ABC):
@@ -25,11 +25,12 @@ class Tally(ABC):
         self, spark: SparkSession, folder: str, lines: Table, schema: str, key: Sequence[str]
     ):
         self.result = KeyedTable(spark, f"{folder}/result", schema, key)
-        self._ledger = LoadLog(spark, f"{folder}/ledger", lines.struct.toDDL())
+        self._ledger = Ledger(spark, f"{folder}/ledger", lines.struct.toDDL())
 
     def merge(self, lines: DataFrame) -> DataFrame:
         """Count the complete lines that are new, and return the result rows that this changed."""
         load = self.result.next_load()
+        self._ledger.fold(load)
         earlier = self._ledger.read_before(load)
         unseen = lines.dropna().distinct()
         if load > 0:

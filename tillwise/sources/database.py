@@ -8,9 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwise.schema import SHOP_TABLES, Field, Table
-from tillwise.session import local_table
+from tillwise.session import concurrently, local_table
 from tillwise.sources.tables import Shop, file_name
-from tillwise.workspace import MARK_SUCCESS, is_committed, output_folder, qualified_path
+from tillwise.workspace import (
+    MARK_SUCCESS,
+    exists,
+    is_committed,
+    names_in,
+    output_folder,
+    place_marker,
+    qualified_path,
+)
 
 
 class ShopDatabase:
@@ -58,12 +66,31 @@ class ShopDatabase:
         """All three tables, each with the rows that it has when it is first used."""
         return Shop(self.read)
 
+    def generation(self, table: Table) -> int:
+        """A number that stays the same until the contents of ``table`` are replaced or reset.
+
+        Its marker lies among the table's files, so whatever removes those ends the generation.
+        """
+        register = f"{self.folder}/journal/generations/{table.name}"
+        number = max(map(int, filter(str.isdigit, names_in(self.spark, register))), default=0)
+        if not exists(self.spark, self._generation_marker(table, number)):
+            number += 1
+            place_marker(self.spark, f"{register}/{number}")
+            place_marker(self.spark, self._generation_marker(table, number))
+        return number
+
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole contents of ``table``."""
+        """Make ``rows`` the whole contents of ``table``, as a new generation."""
         rows.select(*table.columns).write.insertInto(self._qualified(table), overwrite=True)
 
+    def rewrite(self, table: Table, rows: DataFrame) -> None:
+        """Like :meth:`replace`, for ``rows`` that keep every stored key and thus the generation."""
+        generation = self.generation(table)
+        self.replace(table, rows)
+        place_marker(self.spark, self._generation_marker(table, generation))
+
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` to ``table``, matching columns by name."""
+        """Add ``rows`` to ``table`` by column name. ``insert_rows`` also checks them first."""
         # Hadoop commits all finished tasks under an attempt number, even those that a killed job
         # left behind. A number of its own keeps this write from publishing them.
         own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
@@ -75,6 +102,15 @@ class ShopDatabase:
         if not is_committed(self.spark, self._location(table)) or self.read(table).isEmpty():
             self.replace(table, rows)
 
+    def fill_unloaded(self, source: Shop) -> None:
+        """Fill the tables that were never written to. One that was reset stays empty."""
+
+        def fill(table: Table) -> None:
+            if not is_committed(self.spark, self._location(table)):
+                self.replace(table, source[table.name])
+
+        concurrently(self.spark, fill, SHOP_TABLES)
+
     def quarantine_folder(self, name: str) -> str:
         """Where the refused rows of the load ``name`` are kept."""
         return f"{self.folder}/quarantine/{name}"
@@ -99,6 +135,9 @@ class ShopDatabase:
             self._qualified(table), self._location(table), "parquet", schema, **MARK_SUCCESS
         )
 
+    def _generation_marker(self, table: Table, number: int) -> str:
+        return f"{self._location(table)}/_generation-{number}"
+
     def _qualified(self, table: Table) -> str:
         return f"{self.name}.{table.name}"
 

@@ -3,13 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwise.operators.joins import stored_ids
 from tillwise.operators.screening import passed, refused
 from tillwise.schema import Table
 from tillwise.sources.database import ShopDatabase
-from tillwise.sources.loads import LoadLog
+from tillwise.sources.loads import Ledger, LoadLog
 from tillwise.workspace import materialize
 
 
@@ -19,6 +18,9 @@ class Intake:
     The decision on every row goes to a journal before the database is touched. Rows that the
     journal has are not screened again, however often they are sent. The quarantine is written
     last, so a load that it lacks was interrupted, and is finished from the journal.
+
+    Both belong to one ``generation`` of the target table. After a reload or a reset they start
+    anew, and every row is judged against the new contents.
     """
 
     def __init__(
@@ -26,33 +28,38 @@ class Intake:
     ):
         """``notes`` declares, as DDL, what a decision has besides the row and its ``fault``."""
         self._database, self._source, self._target = database, source, target
+        self.generation = database.generation(target)
+        own = f"{name}/generation={self.generation}"
         schema = ", ".join(filter(None, [source.struct.toDDL(), "fault string", notes]))
-        self._journal = LoadLog(
-            database.spark, f"{database.folder}/journal/{name}", f"{schema}, load_no bigint"
-        )
-        self._quarantine = LoadLog(database.spark, database.quarantine_folder(name), schema)
+        self._journal = Ledger(database.spark, f"{database.folder}/journal/{own}", schema)
+        self._quarantine = LoadLog(database.spark, database.quarantine_folder(own), schema)
 
     def admit(self, incoming: DataFrame, screen: Callable[[DataFrame], DataFrame]) -> None:
         """Let ``screen`` give each unseen row its ``fault``; append those that have none."""
-        for interrupted in sorted(set(self._journal.loads()) - set(self._quarantine.loads())):
-            self._carry_out(interrupted, resuming=True)
-
+        if self._database.generation(self._target) != self.generation:
+            raise RuntimeError(f"The table {self._target.name} was replaced. Start the job again.")
         load = self._journal.next_load()
+        if self._quarantine.next_load() < load:
+            self._carry_out(load - 1, self._journal.read_last(), resuming=True)
+
         unseen = incoming.distinct()
         if load > 0:
+            self._journal.fold(load)
             seen = stored_ids(self._journal.read(), incoming, self._source.key)
             unseen = unseen.join(seen, self._source.key, "left_anti")
-        checked = screen(materialize(unseen))
-        self._journal.write(load, checked.withColumn("load_no", F.lit(load)))
-        self._carry_out(load, resuming=False)
+        checked = self._journal.write(load, screen(materialize(unseen)))
+        self._carry_out(load, checked, resuming=False)
 
     def decisions(self) -> DataFrame:
-        """Every row screened so far, once, with its ``fault``, notes and ``load_no``."""
+        """Every row screened so far, once, with its ``fault`` and notes."""
         return self._journal.read()
 
-    def _carry_out(self, load: int, *, resuming: bool) -> None:
-        checked = self._journal.read([load])
-        rows = passed(checked)
+    def _additions(self, checked: DataFrame) -> DataFrame:
+        """The rows that decisions add to the target table."""
+        return passed(checked)
+
+    def _carry_out(self, load: int, checked: DataFrame, *, resuming: bool) -> None:
+        rows = self._additions(checked)
         if resuming:
             arrived = stored_ids(self._database.read(self._target), rows, self._target.key)
             rows = rows.join(arrived, self._target.key, "left_anti")

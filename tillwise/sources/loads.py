@@ -2,19 +2,42 @@
 
 Each load is an ordinary Spark write to a numbered subfolder and counts once its ``_SUCCESS``
 marker is there. Writing a number again replaces that load, so a retry never doubles rows.
+
+A run removes the folders that it wrote itself once they are superseded. Superseded folders of
+earlier runs are left where they are, and never opened again.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice, takewhile
+from math import inf
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.session import local_table
-from tillwise.workspace import MARK_SUCCESS, matching_paths
+from tillwise.workspace import MARK_SUCCESS, OwnFolders, is_committed, names_in
 
 # After this many loads of changes, a table is written whole again to keep reads cheap.
 _CHANGES_PER_SNAPSHOT = 16
+# Snapshots that stay, with the changes between them, for readers who are still at work.
+_SNAPSHOTS_KEPT = 3
+# A ledger folds this many parts of about the same number of loads into one.
+_FOLDED_AT_ONCE = 8
+
+_PART_NAME = re.compile(r"load=(\d+)(?:-(\d+))?")
+
+
+class Part(NamedTuple):
+    """A subfolder, with the loads from ``first`` to ``last``."""
+
+    first: int
+    last: int
+
+    @property
+    def name(self) -> str:
+        return f"load={self.first}" if self.first == self.last else f"load={self.first}-{self.last}"
 
 
 class LoadLog:
@@ -24,31 +47,74 @@ class LoadLog:
         self._spark = spark
         self._folder = folder
         self._empty = local_table(spark, [], schema)
+        self._written = OwnFolders(spark)
 
-    def loads(self) -> list[int]:
-        """The numbers of the finished loads, in order."""
-        markers = matching_paths(self._spark, f"{self._folder}/load=*/_SUCCESS")
-        return sorted(int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+    def parts(self, before: float = inf) -> Iterator[Part]:
+        """The finished parts that hold each load ``before`` a number once, the latest first."""
+        names = filter(None, map(_PART_NAME.fullmatch, names_in(self._spark, self._folder)))
+        listed = (Part(int(name[1]), int(name[2] or name[1])) for name in names)
+        for part in sorted(listed, key=lambda part: (-part.last, part.first)):
+            if part.last < before and is_committed(self._spark, self._path(part)):
+                before = part.first
+                yield part
 
     def next_load(self) -> int:
         """The number after that of the last finished load."""
-        return max(self.loads(), default=-1) + 1
+        return next((part.last + 1 for part in self.parts()), 0)
 
     def write(self, load: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the given load and return the stored copy."""
         typed = rows.select(*(F.col(c.name).cast(c.dataType) for c in self._empty.schema))
-        typed.write.options(**MARK_SUCCESS).parquet(f"{self._folder}/load={load}", mode="overwrite")
-        return self.read([load])
+        self._store(Part(load, load), typed)
+        return self.read([Part(load, load)])
 
-    def read(self, loads: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given loads, by default of all finished ones."""
-        chosen = self.loads() if loads is None else loads
-        paths = [f"{self._folder}/load={load}" for load in chosen]
+    def read(self, parts: Iterable[Part] | None = None) -> DataFrame:
+        """The rows of the given parts, by default of all finished loads."""
+        paths = list(map(self._path, self.parts() if parts is None else parts))
         return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
     def read_before(self, load: int) -> DataFrame:
         """The rows of the finished loads with a lower number."""
-        return self.read(earlier for earlier in self.loads() if earlier < load)
+        return self.read(self.parts(load))
+
+    def read_last(self) -> DataFrame:
+        """The rows of the last finished load."""
+        return self.read(islice(self.parts(), 1))
+
+    def expire(self, first: int, last: int) -> None:
+        """Remove the parts that this run wrote and that lie inside a range of loads."""
+        self._written.remove(
+            lambda part: first <= part.first and part.last <= last and part != (first, last)
+        )
+
+    def _store(self, part: Part, rows: DataFrame) -> None:
+        rows.write.options(**MARK_SUCCESS).parquet(self._path(part), mode="overwrite")
+        self._written.add(part, self._path(part))
+
+    def _path(self, part: Part) -> str:
+        return f"{self._folder}/{part.name}"
+
+
+class Ledger(LoadLog):
+    """A log that every new load is checked against, and that therefore stays in few parts."""
+
+    def fold(self, before: int) -> None:
+        """Fold recent small parts ``before`` a load into one, sorted by the first column.
+
+        These loads must be final. A part is folded again only into one that is several times as
+        long, so both the parts and the rewrites of a row grow with the logarithm of the loads.
+        Load 0, which may be a whole history, stays as it is. The new part takes over when its
+        marker appears, so a stop at any point loses and doubles nothing.
+        """
+        parts = [part for part in self.parts(before) if part.first > 0]
+        chosen = []
+        for count, oldest in enumerate(parts, 1):
+            if before - oldest.first >= _FOLDED_AT_ONCE * (oldest.last - oldest.first + 1):
+                chosen = parts[:count]
+        if len(chosen) > 1:
+            folded = Part(chosen[-1].first, chosen[0].last)
+            self._store(folded, self.read(chosen).orderBy(self._empty.columns[0]))
+            self.expire(*folded)
 
 
 class KeyedTable:
@@ -69,6 +135,9 @@ class KeyedTable:
     def replace(self, load: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._snapshots.write(load, rows)
+        for oldest in islice(self._snapshots.parts(), _SNAPSHOTS_KEPT - 1, _SNAPSHOTS_KEPT):
+            self._snapshots.expire(1, oldest.last - 1)
+            self._changes.expire(1, oldest.last)
 
     def upsert(self, load: int, rows: DataFrame) -> DataFrame:
         """Replace or add the keys of ``rows`` and return the stored copy of these rows."""
@@ -77,9 +146,9 @@ class KeyedTable:
             self.replace(load, self._overlay(self.read(before=load), stored))
         return stored.drop("load_no")
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The table as it is or as it was ``before`` a load; all of it, or ``only`` some keys."""
-        snapshot, changes = self._layers(self.next_load() if before is None else before)
+    def read(self, before: float = inf, only: DataFrame | None = None) -> DataFrame:
+        """The table now, or ``before`` load 1 or a recent one; all of it, or ``only`` some keys."""
+        snapshot, changes = self._layers(before)
         base, changed = self._snapshots.read(snapshot), self._changes.read(changes)
         if only is not None:
             base, changed = (rows.join(only, self.key, "left_semi") for rows in (base, changed))
@@ -92,8 +161,9 @@ class KeyedTable:
         untouched = base.join(changed.select(*self.key), self.key, "left_anti")
         return untouched.unionByName(changed.select(*base.columns))
 
-    def _layers(self, before: int) -> tuple[list[int], list[int]]:
+    def _layers(self, before: float) -> tuple[list[Part], list[Part]]:
         """The last snapshot before a load, if there is one, and the changes since."""
-        snapshot = [load for load in self._snapshots.loads() if load < before][-1:]
-        since = max(snapshot, default=-1)
-        return snapshot, [load for load in self._changes.loads() if since < load < before]
+        snapshot = list(islice(self._snapshots.parts(before), 1))
+        since = snapshot[0].last if snapshot else -1
+        changes = takewhile(lambda part: part.last > since, self._changes.parts(before))
+        return snapshot, list(changes)

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import stored_ids
+from tillwise.operators.insertion import screen_inserts
 from tillwise.operators.screening import Screening
 from tillwise.schema import ORDER_LINE_FEED, ORDER_LINES, ORDERS
 from tillwise.sources.database import ShopDatabase
 from tillwise.sources.intake import Intake
-from tillwise.sources.tables import read_shop, read_table
+from tillwise.sources.tables import Shop, read_shop, read_table
 from tillwise.streaming.runner import CATCH_UP, Pace, StreamJob
-from tillwise.workspace import materialize
 
 
 def stream_ingest_order_lines(
@@ -31,18 +30,16 @@ def stream_ingest_order_lines(
     intake = Intake(target, ORDER_LINE_FEED, ORDERS, "order_line_stream")
 
     def screen(lines: DataFrame) -> DataFrame:
-        taken = materialize(stored_ids(target.read(ORDERS), lines, ORDERS.key))
         # Read for each batch, so that a long-running stream knows new customers and products.
         parents = read_shop(spark, data_dir)
-        return (
-            Screening(lines)
-            .refuse_unfit(ORDER_LINE_FEED)
-            .refuse_listed(F.col(ORDERS.key), taken, "already_stored")
-            .refuse_orphans(ORDERS, parents)
-            .rows
-        )
+        known = Shop.of(parents.customers, parents.products, target.read(ORDERS))
+        complete = Screening(lines).refuse_unfit(ORDER_LINE_FEED).rows
+        checked = screen_inserts(complete, ORDERS, known, ORDERS.key)
+        return checked.replace("key_taken", "already_stored", "fault")
 
-    job = StreamJob(spark, target.folder, "ingest_order_lines", pace)
+    # After a reload the table lacks what was appended, so the stream reads all files again.
+    name = f"ingest_order_lines/generation={intake.generation}"
+    job = StreamJob(spark, target.folder, name, pace)
     job.run(job.read(data_dir, ORDER_LINE_FEED), lambda batch: intake.admit(batch, screen))
     status = F.coalesce("fault", F.lit("appended")).alias("status")
     return intake.decisions().select(*ORDERS.columns, status)

@@ -1,16 +1,18 @@
 """Intermediate results on shared storage, where they outlive any executor.
 
 Everything lies in one folder that this run creates under ``spark.checkpoint.dir`` and that is
-removed when the application ends.
+removed when the application ends. Only a session in a single JVM may leave that setting out, and
+then works in the temporary folder.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -32,7 +35,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = _new_path(spark, "table")
     # The copy is read only a few times, so dictionaries cost more than they save.
     rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    copy = spark.read.schema(rows.schema).parquet(path)
+    _copies[copy] = path
+    return copy
+
+
+def release(rows: DataFrame) -> None:
+    """Remove a copy that :func:`materialize` returned and that nothing will read again."""
+    filesystem, location = _locate(rows.sparkSession.sparkContext, _copies.pop(rows))
+    filesystem.delete(location, True)
+
+
+class OwnFolders:
+    """Folders that this run has written, by a label. It can remove these and no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._context = spark.sparkContext
+        self._paths: dict[Hashable, str] = {}
+
+    def add(self, label: Hashable, path: str) -> None:
+        """Note a folder right after writing it."""
+        self._paths[label] = path
+
+    def remove(self, is_superseded: Callable[[Hashable], bool]) -> None:
+        """Remove the folders whose label meets a condition."""
+        for label in list(filter(is_superseded, self._paths)):
+            filesystem, location = _locate(self._context, self._paths.pop(label))
+            filesystem.delete(location, True)
 
 
 def scratch_file(spark: SparkSession, suffix: str, contents: bytes) -> str:
@@ -71,7 +100,32 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
-    return bool(matching_paths(spark, f"{folder}/_SUCCESS"))
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    filesystem, location = _locate(spark.sparkContext, path)
+    return filesystem.exists(location)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names, which must be free of commas, in ``folder``; none if it does not exist."""
+    filesystem, location = _locate(spark.sparkContext, folder)
+    if not filesystem.exists(location):
+        return []
+    # Joined in the JVM, since every single object would cost a call from Python.
+    apache = spark.sparkContext._jvm.org.apache
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
+    listing = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    names = listing.replace(filesystem.makeQualified(location).toString(), "").split(",")
+    return [name.rpartition("/")[2] for name in names if name]
+
+
+def place_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it."""
+    filesystem, location = _locate(spark.sparkContext, path)
+    filesystem.createNewFile(location)
 
 
 def qualified_path(spark: SparkSession, path: str) -> str:
@@ -90,7 +144,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors share.")
     return Path(tempfile.gettempdir()).as_uri()
 
