@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, tuples
-from tillwise.operators import overlap
+from tillwise.operators import joins, overlap, signatures
 from tillwise.operators.components import connected_components
 from tillwise.operators.itemsets import frequent_itemsets
 from tillwise.operators.offers import best_unowned
@@ -27,7 +27,7 @@ def holdings(spark, monkeypatch):
     """The baskets above, with limits so low that many count as wide and are tiled."""
     monkeypatch.setattr(overlap, "_SHORT_WIDTH", 2)
     monkeypatch.setattr(overlap, "_NARROW_WIDTH", 3)
-    monkeypatch.setattr(overlap, "_TILE_ROWS", 2)
+    monkeypatch.setattr(joins, "_TILE_ROWS", 2)
     rows = [(item, basket, 1) for basket, items in enumerate(BASKETS) for item in items]
     return local_table(spark, rows, "item bigint, basket bigint, weight int")
 
@@ -68,6 +68,35 @@ def test_a_standing_order_is_paired_up_once(spark):
     assert rows_of(found.meetings) == [(*pair, 0, 2000) for pair in combinations(range(30), 2)]
 
 
+def test_unlike_baskets_with_the_same_hash_both_count(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "_contents_hash", lambda: F.min(F.lit(0)))
+    baskets = [range(8), range(1, 9), range(8), range(20, 28)]
+    rows = [(item, basket, 1) for basket, items in enumerate(baskets) for item in items]
+    held = local_table(spark, rows, "item bigint, basket bigint, weight int")
+    pairs = overlap.overlapping_items(held, lambda _: F.lit(1)).pairs
+    expected = Counter(pair for items in baskets for pair in combinations(items, 2))
+    assert {(a, b): shared for a, b, *_, shared in tuples(pairs)} == expected
+
+
+@pytest.mark.parametrize(("orders", "draws", "needed"), [(40, 15, 12), (60, 15, 10), (60, 3, 3)])
+def test_bulk_orders_propose_few_pairs(spark, monkeypatch, orders, draws, needed):
+    chance = random.Random(draws)
+    held = [set(chance.choices(range(orders), k=draws)) for _ in range(2000)]
+    held += [baskets | {0} for baskets in held[:20]]
+    rows = [(item, basket, 1) for item, baskets in enumerate(held) for basket in baskets]
+    holdings = materialize(local_table(spark, rows, "item bigint, basket bigint, weight int"))
+    found = overlap.overlapping_items(holdings, lambda _: F.lit(needed))
+    assert rows_of(found.pairs.select("item_a", "item_b", "shared")) == [
+        (a, b, shared)
+        for a, b in combinations(range(len(held)), 2)
+        if (shared := len(held[a] & held[b])) >= needed
+    ]
+
+    monkeypatch.setattr(signatures, "_MOST_SLACK", {})
+    basket_by_basket = overlap.overlapping_items(holdings, lambda _: F.lit(needed))
+    assert 4 * found.proposals.count() < basket_by_basket.proposals.count()
+
+
 def test_frequent_itemsets(holdings):
     expected = {items: n for size in (2, 3, 4) for items, n in subsets(size).items() if n >= 3}
     found = {tuple(items): n for items, n in tuples(frequent_itemsets(holdings, 3, 4))}

@@ -6,6 +6,9 @@ filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): an item that needs ``t`` sh
 set its ``t - 1`` widest aside and still meets each of its partners in one of the others. The
 baskets set aside propose no pairs. They are only probed for pairs that can still qualify.
 
+Items with somewhat more wide baskets than they may set aside meet each other by ``signatures`` of
+several baskets. Only an item in very many wide baskets is paired with all that those hold.
+
 Long baskets with the same items, such as a standing order, are worked on once, with a weight.
 """
 
@@ -15,19 +18,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import lookup
-from tillwise.session import shuffle_partitions
+from tillwise.operators.joins import lookup, tiling
+from tillwise.operators.signatures import signature_length, signature_meetings
 from tillwise.workspace import materialize
 
 # Up to this width, a basket has too few pairs to be worth comparing with others.
 _SHORT_WIDTH = 6
 # Up to this width, reading the pairs off a basket is cheaper than probing it later.
 _NARROW_WIDTH = 64
-# Rows of one key that a task of a many-to-many join takes on.
-_TILE_ROWS = 256
 _NO_CUTOFF = 2**62
 
-_PROFILE = ("item", "size", "wide", "cutoff", "aside")
+_PROFILE = ("item", "size", "wide", "cutoff", "aside", "signed")
 _PAIR = ("item_a", "item_b", "size_a", "size_b")
 
 
@@ -35,10 +36,12 @@ class Overlaps(NamedTuple):
     """``pairs`` has item_a < item_b, their numbers of baskets size_a and size_b, and shared.
 
     ``meetings`` has item_a, item_b, basket and weight. It is complete for the pairs in ``pairs``.
+    ``proposals`` has a row for each time two items were put together, which measures the work.
     """
 
     pairs: DataFrame
     meetings: DataFrame
+    proposals: DataFrame
 
 
 def overlapping_items(
@@ -68,46 +71,72 @@ def overlapping_items(
     needed = F.greatest(item_needs(F.col("size_a")), item_needs(F.col("size_b")))
     if pair_needs:
         needed = F.greatest(needed, pair_needs(F.col("size_a"), F.col("size_b")))
-    met = _meet(profiled.where(F.col("width") == 0), tiled=False)
+    met = _meet(profiled.where(F.col("width") == 0), wide=False)
     has_wide = not unusual.where(F.col("width") > 0).isEmpty()
     if has_wide:
         wide_holdings = materialize(profiled.where(F.col("width") > 0))
-        met = met.union(_meet(wide_holdings.where(F.col("width") < F.col("cutoff")), tiled=True))
+        met = met.union(_meet(wide_holdings.where(F.col("width") < F.col("cutoff")), wide=True))
+    proposals = met.select("item_a", "item_b")
     met = met.where(F.least("size_a", "size_b") >= needed)
-    counted = met.groupBy(*met.drop("basket", "weight").columns).agg(
-        F.sum("weight").alias("shared")
-    )
-    found = Overlaps(counted, met.select("item_a", "item_b", "basket", "weight"))
+    evidence = met.drop("basket")
+    if has_wide and not items.where(F.col("signed") > 0).isEmpty():
+        signed = signature_meetings(wide_holdings.where(F.col("signed") > 0), _PROFILE)
+        proposals = proposals.union(signed.select("item_a", "item_b"))
+        likely = signed.where(F.col("wide_a") - F.col("unshared") >= needed)
+        evidence = evidence.union(likely.withColumn("weight", F.lit(0)).select(*evidence.columns))
+
+    pair = evidence.drop("weight").columns
+    counted = evidence.groupBy(*pair).agg(F.sum("weight").alias("shared"))
+    found = Overlaps(counted, met.select("item_a", "item_b", "basket", "weight"), proposals)
     if has_wide:
         found = _add_baskets_set_aside(found, wide_holdings, needed)
     qualified = found.pairs.where(F.col("shared") >= needed).select(*_PAIR, "shared")
-    return Overlaps(qualified, found.meetings)
+    return found._replace(pairs=qualified)
 
 
 def _unusual_baskets(holdings: DataFrame) -> DataFrame:
     """The baskets that are wide or have equals: their width if wide, and their pooled weight.
 
-    The first of equal baskets gets the weight of all, and the others get 0. Equality is told by a
-    128-bit hash of the items, which needs no basket to be gathered in one place.
+    The first of equal baskets gets the weight of all, and the others get 0.
     """
-    hashes = [F.bit_xor(F.xxhash64(F.lit(name), "item")).alias(name) for name in ("high", "low")]
     long = materialize(
         holdings.groupBy("basket", "weight")
-        .agg(F.count("*").alias("width"), *hashes)
+        .agg(F.count("*").alias("width"), _contents_hash().alias("hash"))
         .where(F.col("width") > _SHORT_WIDTH)
     )
-    firsts = long.groupBy("high", "low").agg(
-        F.min("basket").alias("basket"), F.sum("weight").alias("pooled_weight")
-    )
+    moves = F.stack(F.lit(2), "first", "weight", "basket", -F.col("weight")).alias("basket", "gain")
+    moved = _repeats(long, holdings).select(moves)
+    gains = moved.groupBy("basket").agg(F.sum("gain").alias("gain"))
     is_wide = F.col("width") > _NARROW_WIDTH
     return materialize(
-        long.join(firsts, "basket", "left")
-        .fillna({"pooled_weight": 0})
-        .where(is_wide | (F.col("pooled_weight") != F.col("weight")))
-        .select("basket", F.when(is_wide, F.col("width")).alias("width"), "pooled_weight")
+        long.join(gains, "basket", "left")
+        .where(is_wide | F.isnotnull("gain"))
+        .select(
+            "basket",
+            F.when(is_wide, F.col("width")).alias("width"),
+            (F.col("weight") + F.col("gain")).alias("pooled_weight"),
+        )
     )
 
 
+def _contents_hash() -> Column:
+    """Aggregate: equal for equal baskets, without gathering a basket in one place."""
+    return F.bit_xor(F.xxhash64("item"))
+
+
+def _repeats(baskets: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The baskets that equal, item by item, the ``first`` one of their width and hash."""
+    firsts = baskets.groupBy("width", "hash").agg(F.min("basket").alias("first"))
+    suspects = lookup(baskets, firsts, ["width", "hash"]).where(F.col("basket") != F.col("first"))
+    suspects = materialize(suspects.select("basket", "first", "weight"))
+    if suspects.isEmpty():
+        return suspects
+    claimed = materialize(lookup(holdings, suspects.drop("weight"), "basket"))
+    held = holdings.select(F.col("basket").alias("first"), "item")
+    differing = lookup(claimed, held, ["first", "item"], "left_anti").select("basket").distinct()
+    return suspects.join(differing, "basket", "left_anti")
+
+
 def _item_profiles(measured: DataFrame, item_needs: Callable[[Column], Column]) -> DataFrame:
     """Per item that can qualify: its baskets in all (size), the wide ones and those set aside.
 
@@ -117,7 +146,7 @@ def _item_profiles(measured: DataFrame, item_needs: Callable[[Column], Column])
     item = Window.partitionBy("item")
     by_width = (
         measured.groupBy("item", "width")
-        .agg(F.sum("weight").alias("baskets"))
+        .agg(F.sum("weight").alias("baskets"), F.count_if(F.col("width") > 0).alias("wide_rows"))
         .withColumn("size", F.sum("baskets").over(item))
         .withColumn("as_wide", F.sum("baskets").over(item.orderBy(F.desc("width"))))
     )
@@ -130,23 +159,36 @@ def _item_profiles(measured: DataFrame, item_needs: Callable[[Column], Column])
             F.min(F.when(can_wait, F.col("width")).otherwise(_NO_CUTOFF)).alias("cutoff"),
             F.max(F.when(can_wait, F.col("as_wide")).otherwise(0)).alias("aside"),
             F.max(F.when(F.col("width") > 0, F.col("as_wide")).otherwise(0)).alias("wide"),
+            F.sum("wide_rows").alias("wide_rows"),
         )
+        .withColumn("slack", F.col("wide") - needs)
+        .withColumn("signed", signature_length(F.col("wide_rows"), F.col("slack")))
     )
 
 
-def _meet(kept: DataFrame, *, tiled: bool) -> DataFrame:
+def _meet(kept: DataFrame, *, wide: bool) -> DataFrame:
     """One row for two items in a basket that neither has set aside.
 
-    Without tiles both sides of the join are alike, and Spark shuffles them once.
+    Wide baskets are tiled, and two signed items do not meet in them. For narrow ones both sides
+    of the join are alike, and Spark shuffles them once.
     """
 
-    def side(suffix: str, tile: Column) -> DataFrame:
+    def side(suffix: str, tile: Column, b_is_signed: Column) -> DataFrame:
         own = [F.col(name).alias(name + suffix) for name in _PROFILE]
-        return kept.select("basket", "weight", tile.alias("tile"), *own)
+        return kept.select("basket", "weight", tile.alias("tile"), b_is_signed.alias("kind"), *own)
+
+    tiles = kinds = F.lit(0), F.lit(0)
+    if wide:
+        is_signed = F.col("signed") > 0
+        tiles = tiling(kept, size="width", spread_by="item")
+        kinds = F.explode(F.array_distinct(F.array(F.lit(False), ~is_signed))), is_signed
+    left, right = map(side, ("_a", "_b"), tiles, kinds)
+    joined = left.join(right, ["basket", "weight", "tile", "kind"])
+    return joined.where(F.col("item_a") < F.col("item_b")).drop("tile", "kind")
 
-    tiles = _tiling(kept, size="width", spread_by="item") if tiled else (F.lit(0), F.lit(0))
-    joined = side("_a", tiles[0]).join(side("_b", tiles[1]), ["basket", "weight", "tile"])
-    return joined.where(F.col("item_a") < F.col("item_b")).drop("tile")
+
+def _both_signed() -> Column:
+    return F.least("signed_a", "signed_b") > 0
 
 
 def _add_baskets_set_aside(found: Overlaps, wide_holdings: DataFrame, needed: Column) -> Overlaps:
@@ -154,6 +196,7 @@ def _add_baskets_set_aside(found: Overlaps, wide_holdings: DataFrame, needed: Co
     # The item with the lower cutoff has set aside every basket that is not counted yet.
     a_is_lower = F.col("cutoff_a") <= F.col("cutoff_b")
     set_aside = F.when(a_is_lower, F.col("aside_a")).otherwise(F.col("aside_b"))
+    set_aside = F.when(_both_signed(), F.col("wide_a")).otherwise(set_aside)
     hopeful = materialize(
         found.pairs.withColumn("uncounted", F.least(set_aside, "wide_a", "wide_b")).where(
             F.col("shared") + F.col("uncounted") >= needed
@@ -161,34 +204,27 @@ def _add_baskets_set_aside(found: Overlaps, wide_holdings: DataFrame, needed: Co
     )
     hits = _probe(hopeful.where(F.col("uncounted") > 0), wide_holdings)
     counts = hopeful.select(*_PAIR, "shared").union(hits.select(*_PAIR, "weight"))
-    return Overlaps(
-        counts.groupBy(*_PAIR).agg(F.sum("shared").alias("shared")),
-        found.meetings.union(hits.select(*found.meetings.columns)),
+    return found._replace(
+        pairs=counts.groupBy(*_PAIR).agg(F.sum("shared").alias("shared")),
+        meetings=found.meetings.union(hits.select(*found.meetings.columns)),
     )
 
 
 def _probe(pairs: DataFrame, wide_holdings: DataFrame) -> DataFrame:
-    """One row per pair and basket that holds both items but was set aside by either.
+    """One row per pair and basket that holds both items but in which they have not met.
 
     The search starts from the rarer item, so a bestseller's many pairs do not gather on its key.
     """
     a_is_rarer = F.array("wide_a", "size_a") <= F.array("wide_b", "size_b")
     rarer = F.when(a_is_rarer, F.col("item_a")).otherwise(F.col("item_b"))
     other = F.when(a_is_rarer, F.col("item_b")).otherwise(F.col("item_a"))
-    one_tile, every_tile = _tiling(pairs, size="wide", spread_by="basket")
+    one_tile, every_tile = tiling(pairs, size="wide", spread_by="basket")
     tiles = wide_holdings.select("item", one_tile.alias("tile"), "basket", "width", "weight")
     guesses = (
         pairs.withColumns({"item": rarer, "wide": F.least("wide_a", "wide_b")})
         .withColumn("tile", every_tile)
         .join(tiles, ["item", "tile"])
-        .where(F.col("width") >= F.least("cutoff_a", "cutoff_b"))
+        .where(_both_signed() | (F.col("width") >= F.least("cutoff_a", "cutoff_b")))
         .withColumn("item", other)
     )
     return lookup(guesses, wide_holdings.select("item", "basket"), ["item", "basket"], "left_semi")
-
-
-def _tiling(rows: DataFrame, size: str, spread_by: str) -> tuple[Column, Column]:
-    """Extra join keys that split a large key: one tile for one side, every tile for the other."""
-    most = shuffle_partitions(rows.sparkSession)
-    tiles = F.least(F.floor(F.col(size) / _TILE_ROWS) + 1, F.lit(most))
-    return F.pmod(F.xxhash64(spread_by), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
