@@ -4,7 +4,7 @@ Parquet tables enforce nothing themselves. Rows pass through a series of checks
 first one that a row fails writes its reason to the row's ``fault`` column.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +64,14 @@ class Screening:
             self.refuse(F.col("_orphan"), f"unknown_{key.removesuffix('_id')}")._drop("_orphan")
         return self
 
+    def settled(self, identity: Sequence[str]) -> DataFrame:
+        """The screened rows, cheap to read again. The columns ``identity`` tell them apart.
+
+        Only the refusals are written down, and laid over the rows that the screening began with.
+        """
+        refusals = materialize(refused(self.rows).select(*identity, "fault"))
+        return self._source.drop("fault").join(refusals, list(identity), "left")
+
     def _attach_shared_values(self, mark: Column) -> None:
         # Few values repeat, so the rows themselves usually meet a broadcast and stay in place.
         shared = (

@@ -12,6 +12,8 @@ values. A record is refused for the first of these that applies:
 Loaded rows replace the table's contents. Refused records go to the quarantine with their text.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,18 +28,29 @@ from tillwise.sources.tables import read_table
 from tillwise.workspace import materialize
 
 
-def import_records(records: DataFrame, table: Table, target: ShopDatabase) -> DataFrame:
-    """Load ``table`` from the records of its file. Its parent tables must be loaded already."""
+def screen_records(
+    records: DataFrame,
+    table: Table,
+    parents: Mapping[str, DataFrame],
+    target: ShopDatabase,
+    quarantine: str,
+) -> DataFrame:
+    """The typed records of ``table``'s file with their ``fault``. Refused ones are quarantined."""
     arrival = F.col("record_no")
     screening = Screening(materialize(_typed_records(records, table)))
     screening.refuse_repeats(F.col(table.key), arrival, "duplicate_key")
     for name in table.unique_columns:
         screening.refuse_repeats(fold(F.col(name)), arrival, f"duplicate_{name}")
-    checked = materialize(screening.refuse_orphans(table, target.read_shop()).rows)
+    checked = screening.refuse_orphans(table, parents).settled(["record_no"])
+    rejects = refused(checked).select("record_no", "fault").join(records, "record_no")
+    target.quarantine(quarantine, rejects)
+    return checked
 
+
+def import_records(records: DataFrame, table: Table, target: ShopDatabase) -> DataFrame:
+    """Load ``table`` from the records of its file. Its parent tables must be loaded already."""
+    checked = screen_records(records, table, target.read_shop(), target, f"csv_{table.name}")
     target.replace(table, passed(checked))
-    rejects = refused(checked).select("record_no", "fault").join(records, "record_no")
-    target.quarantine(f"csv_{table.name}", rejects)
     return checked.select(
         "record_no",
         F.coalesce("fault", F.lit("loaded")).alias("status"),

@@ -38,7 +38,7 @@ def load_dump(statements: DataFrame, target: ShopDatabase) -> Shop:
 
     def store(table: Table) -> DataFrame:
         screening = screenings[table].refuse_orphans(table, target.read_shop())
-        checked = materialize(screening.rows)
+        checked = screening.settled(["statement_no", "tuple_no"])
         target.replace(table, passed(checked))
         target.quarantine(f"dump_{table.name}_rows", refused(checked))
         return passed(checked)
