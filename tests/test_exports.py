@@ -12,6 +12,7 @@ from tillwise.plans.loading.exports import csv_export, insert_statements, reload
 from tillwise.plans.loading.files import backup_verification, restore_from_csv, restore_from_script
 from tillwise.schema import CUSTOMER_SIGNUPS, CUSTOMERS, PRODUCTS, SHOP_TABLES
 from tillwise.sources.database import ShopDatabase
+from tillwise.sources.sql_script import inserted_rows, read_inserts
 from tillwise.sources.tables import read_shop, read_table
 
 
@@ -76,6 +77,28 @@ def test_script_restores_when_read_in_many_splits(spark, small_dir, output_dir,
     assert_database_equals(spark, output_dir, small_dir)
 
 
+@pytest.mark.parametrize("split_bytes", ["100", "1000000"])
+def test_text_that_looks_like_a_new_statement_restores(spark, tmp_path, output_dir, split_bytes):
+    # Made-up names that imitate parts of a script.
+    cut = "\nINSERT INTO "
+    names = [cut, cut * 2, f"{cut}INSERT INTO a", f"'{cut}');", f"a{cut}b{cut}orders (", "plain"]
+    products = [product(i, names[i % 6], names[i // 6]) for i in range(36)]
+    products += [product(36, f"\n{awkward.PRODUCTS_HEAD} (99,',',1);"), product(37), product(38)]
+    data_dir = make_input(tmp_path / "input", customers=[customer(1, cut)], products=products)
+    reload_script_export(spark, data_dir, output_dir=output_dir, batch_size=2)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        statements = read_inserts(spark, f"{output_dir}/reload_script")
+    for table, rows in ((CUSTOMERS, [customer(1, cut)]), (PRODUCTS, products)):
+        assert rows_of(inserted_rows(statements, table).select(*table.columns)) == rows
+
+
+def test_csv_export_reports_the_rows_written(spark, tmp_path, caplog):
+    with caplog.at_level("INFO", "tillwise"):
+        csv_export(spark, make_input(tmp_path, products=[product(1), product(2)]))
+    reported = sorted(record.args[:2] for record in caplog.records)
+    assert reported == [(0, "customers"), (0, "orders"), (2, "products")]
+
+
 def test_script_reading_recovers_after_a_damaged_statement(spark, tmp_path, output_dir):
     # A made-up script whose first INSERT breaks off inside a text value.
     broken = awkward.insert(awkward.PRODUCTS_HEAD, "1, 'Tray', 'Kit")[:-2]

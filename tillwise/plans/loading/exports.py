@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.text import row_text
@@ -22,9 +22,10 @@ def export_tables(shop: Shop, folder: str) -> Shop:
     spark = shop.orders.sparkSession
 
     def export(table: Table) -> DataFrame:
-        rows = shop[table.name].select(*table.columns)
+        written = Observation()
+        rows = shop[table.name].select(*table.columns).observe(written, F.count("*").alias("rows"))
         path = write_csv(rows, f"{folder}/csv", table.name)
-        log.info("Wrote %d rows of %s to %s", rows.count(), table.name, path)
+        log.info("Wrote %d rows of %s to %s", written.get["rows"], table.name, path)
         return read_csv(spark, path, table)
 
     return Shop.of(*concurrently(spark, export, SHOP_TABLES))

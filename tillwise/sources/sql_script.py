@@ -1,5 +1,6 @@
 """Tables as MySQL scripts of multi-row INSERT statements, and such statements as rows again."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql.types import DataType, NumericType
 
 from tillwise.functions.validity import typed_value
 from tillwise.operators.joins import stack
-from tillwise.operators.ordering import number_rows
+from tillwise.operators.ordering import carry_forward, number_rows
 from tillwise.schema import SHOP_TABLES, Field, Table
 from tillwise.session import concurrently, local_table
 from tillwise.sources.tables import Shop
@@ -17,12 +18,16 @@ from tillwise.workspace import materialize
 BATCH_SIZE = 500
 
 _INSERT = "INSERT INTO "
+_CUT = f"\n{_INSERT}"
+# The first piece of a file has not lost its opening words to the cut.
+_PIECE_START = rf"\A(?:{_INSERT})?"
+_IN_TEXT = "(?:[^']++|'')*+"
 # Text in apostrophes, or a bare word or number.
-_LITERAL = r"(?:'(?:[^']++|'')*+'|[^\s,'();]++)"
+_LITERAL = rf"(?:'{_IN_TEXT}'|[^\s,'();]++)"
 
 
 class Inserts(NamedTuple):
-    """``statements`` has batch_no from 1, row_count and statement_text."""
+    """``statements`` has batch_no from 1, row_count and statement_text, in order."""
 
     statements: DataFrame
     row_count: int
@@ -43,15 +48,19 @@ def render_inserts(rows: DataFrame, table: Table, batch_size: int = BATCH_SIZE)
     """One INSERT for every ``batch_size`` rows in key order; the last may be shorter."""
     literals = [sql_literal(F.col(field.name), field.data_type) for field in table.fields]
     numbered, size = number_rows(rows, [table.key], "position", start=0)
-    tuples = numbered.select(
-        (F.floor(F.col("position") / batch_size) + 1).alias("batch_no"),
-        F.struct("position", F.concat_ws(", ", *literals).alias("text")).alias("tuple"),
-    )
-    body = F.array_join(F.sort_array(F.collect_list("tuple"))["text"], "),\n    (")
+    batched = numbered.withColumn("batch_no", F.floor(F.col("position") / batch_size) + 1)
+    each_tuple = F.struct("position", F.concat_ws(", ", *literals).alias("text"))
+    body = F.array_join(F.sort_array(F.collect_list(each_tuple))["text"], "),\n    (")
     opening = f"{_INSERT}{table.name} ({', '.join(table.columns)}) VALUES\n    ("
-    statements = tuples.groupBy("batch_no").agg(
-        F.count("*").cast("int").alias("row_count"),
-        F.concat(F.lit(opening), body, F.lit(");")).alias("statement_text"),
+    # Grouping within ranges leaves the statements in order, so their text is never shuffled.
+    statements = (
+        batched.repartitionByRange("batch_no")
+        .groupBy("batch_no")
+        .agg(
+            F.count("*").cast("int").alias("row_count"),
+            F.concat(F.lit(opening), body, F.lit(");")).alias("statement_text"),
+        )
+        .sortWithinPartitions("batch_no")
     )
     return Inserts(statements, size, -(-size // batch_size))
 
@@ -75,47 +84,41 @@ def write_reload_script(
         *(f"TRUNCATE TABLE {name};" for name in reversed(sections)),
         "SET FOREIGN_KEY_CHECKS = 1;",
     ]
-    numbered_text = "statement_no bigint, statement_text string"
-    parts = [local_table(spark, enumerate(opening, 1), numbered_text)]
-    sizes = ", ".join(f"{section.row_count} {name}" for name, section in sections.items())
-    # A comment bears the number of the statement that it precedes.
-    comments = [(1, f"-- Rows: {sizes}")]
 
+    def fixed(lines: Iterable[tuple[int | None, str]]) -> DataFrame:
+        return local_table(spark, lines, "statement_no bigint, statement_text string").coalesce(1)
+
+    sizes = ", ".join(f"{section.row_count} {name}" for name, section in sections.items())
+    parts = [fixed([(None, f"-- Rows: {sizes}"), *enumerate(opening, 1)])]
     written = len(opening)
     for name, section in sections.items():
-        comments.append((written + 1, f"-- {name}: {section.row_count} rows"))
+        parts.append(fixed([(None, f"-- {name}: {section.row_count} rows")]))
         placed = {"statement_no": F.col("batch_no") + written, "table_name": F.lit(name)}
         parts.append(section.statements.withColumns(placed))
         written += section.statement_count
 
-    columns = ["statement_no", "table_name", "row_count", "statement_text"]
-    statements = materialize(stack(parts).fillna({"row_count": 0}).select(*columns))
-    script = stack([statements, local_table(spark, comments, numbered_text)])
-    in_order = script.orderBy("statement_no", F.asc_nulls_first("row_count"))
-    in_order.select("statement_text").write.mode("overwrite").text(f"{folder}/reload_script")
-    return statements
+    script = stack(parts).fillna({"row_count": 0})
+    script.select("statement_text").write.mode("overwrite").text(f"{folder}/reload_script")
+    statements = script.where(F.isnotnull("statement_no"))
+    return statements.select("statement_no", "table_name", "row_count", "statement_text")
 
 
 def read_inserts(spark: SparkSession, path: str) -> DataFrame:
     """The INSERTs of a script file, or of a folder of its parts, as statement_no, statement_text.
 
     Spark's text reader cuts the script, in parallel splits, wherever a line opens an INSERT.
-    Unlike counting apostrophes, this finds its way back after a damaged statement. The price is
-    that a statement whose text values contain such a line comes out in two malformed halves.
+    Unlike counting apostrophes, this finds its way back after a damaged statement. Where such a
+    line stood inside a text value, the pieces are joined again. The numbers rise but have gaps.
     """
-    pieces = spark.read.text(path, lineSep=f"\n{_INSERT}").select(
+    cut = spark.read.text(path, lineSep=_CUT).select(
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("place_in_block"),
-        # The first piece of a file has not lost the opening words to the separator.
-        F.regexp_replace("value", rf"\A{_INSERT}", "").alias("rest"),
-    )
-    inserts = pieces.where(F.col("rest").rlike(r"\A\w+\s*(?:\(|VALUES)"))
-    # Comments and other statements may follow the closing semicolon.
-    up_to_end = F.regexp_extract("rest", r"\A(?:[^';]++|'[^']*+'?)*+;?", 0)
-    return number_rows(inserts, pieces.columns[:3], "statement_no").rows.select(
-        "statement_no", F.concat(F.lit(_INSERT), up_to_end).alias("statement_text")
+        "value",
     )
+    pieces = number_rows(cut, cut.columns[:3], "statement_no").rows.select("statement_no", "value")
+    inserts = _rejoined(pieces).where(F.col("value").rlike(rf"{_PIECE_START}\w+\s*(?:\(|VALUES)"))
+    return inserts.select("statement_no", _statement(F.col("value")).alias("statement_text"))
 
 
 def inserted_rows(statements: DataFrame, table: Table) -> DataFrame:
@@ -124,11 +127,7 @@ def inserted_rows(statements: DataFrame, table: Table) -> DataFrame:
     A value that is NULL or does not fit its column comes out as null. A statement that is cut
     short or otherwise out of shape gives one row of nulls whose tuple_no is null, too.
     """
-    comma = r"\s*+,\s*+"
-    row = rf"\(\s*+{comma.join([_LITERAL] * len(table.fields))}\s*+\)"
-    opening = rf"{_INSERT}{table.name}\s*+\(\s*+{comma.join(table.columns)}\s*+\)\s*+VALUES"
-    statement = rf"\A{opening}\s*+({row}(?:{comma}{row})*+)\s*+;\s*+\z"
-
+    row, statement = _patterns(table)
     body = F.regexp_extract("statement_text", statement, 1)
     each_tuple = F.posexplode_outer(F.regexp_extract_all(body, F.lit(row), 0))
     values = [
@@ -143,6 +142,56 @@ def inserted_rows(statements: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def _patterns(table: Table) -> tuple[str, str]:
+    """Regular expressions for a tuple of ``table``, and for an INSERT with its tuples as group."""
+    comma = r"\s*+,\s*+"
+    row = rf"\(\s*+{comma.join([_LITERAL] * len(table.fields))}\s*+\)"
+    opening = rf"{_INSERT}{table.name}\s*+\(\s*+{comma.join(table.columns)}\s*+\)\s*+VALUES"
+    return row, rf"\A{opening}\s*+({row}(?:{comma}{row})*+)\s*+;\s*+\z"
+
+
+def _statement(piece: Column) -> Column:
+    """The INSERT that a piece starts with. Comments and other statements may follow it."""
+    up_to_end = F.regexp_extract(piece, rf"{_PIECE_START}((?:[^';]++|'[^']*+'?)*+;?)", 1)
+    return F.concat(F.lit(_INSERT), up_to_end)
+
+
+def _rejoined(pieces: DataFrame) -> DataFrame:
+    """Replace adjacent pieces that together are one well-formed INSERT by that statement.
+
+    The first of them breaks off inside a text value. Each of the others is read as if it began
+    inside one, and either ends inside one too or closes the statement.
+    """
+    between = r"\s*+(?:,|\)\s*+,\s*+\()\s*+"
+    breaks_off = rf"(?:{_LITERAL}{between})*+'{_IN_TEXT}"
+    number, value = F.col("statement_no"), F.col("value")
+    opens = value.rlike(rf"{_PIECE_START}\w+\s*+\([^')]*+\)\s*+VALUES\s*+\(\s*+{breaks_off}\z")
+    if pieces.where(opens).isEmpty():
+        return pieces
+    goes_on = value.rlike(rf"\A{_IN_TEXT}(?:'{between}{breaks_off})?\z")
+    closes = value.rlike(rf"\A{_IN_TEXT}'(?:{between}{_LITERAL})*+\s*+\)\s*+;")
+    roles = pieces.withColumns({"opens": opens, "goes_on": goes_on, "closes": closes})
+    torn = materialize(roles.where("opens OR goes_on OR closes"))
+
+    # An opening sorts just after its own piece, so each piece finds the last one before it.
+    openings = torn.where("opens").withColumns({"first": number, "closes": F.lit(False)})
+    timeline = stack([torn.where("goes_on OR closes"), openings])
+    chains = carry_forward(timeline, ["statement_no", "first"], "first")
+    ends = chains.where("closes").groupBy("first").agg(F.min(number).alias("last"))
+    in_order = F.sort_array(F.collect_list(F.struct(number, value)))["value"]
+    well_formed = "|".join(_patterns(table)[1] for table in SHOP_TABLES)
+    whole = materialize(
+        chains.join(ends, "first")
+        .where(number <= F.col("last"))
+        .groupBy("first", "last")
+        .agg(F.count("*").alias("pieces"), F.array_join(in_order, _CUT).alias("value"))
+        .where(F.col("pieces") == F.col("last") - F.col("first") + 1)
+        .where(_statement(value).rlike(well_formed))
+    )
+    used = whole.select(F.explode(F.sequence("first", "last")).alias("statement_no"))
+    return pieces.join(used, "statement_no", "left_anti").union(whole.select("first", "value"))
+
+
 def _parsed_literal(literal: Column, field: Field) -> Column:
     if isinstance(field.data_type, NumericType):
         return typed_value(literal, field)
