@@ -1,5 +1,7 @@
 """Reports on what would go wrong if incoming rows were stored as they are."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,9 +50,17 @@ def key_conflicts(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame
     )
 
 
-def orphan_rows(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is set but missing from ``parents``."""
-    return flag_orphans(rows, parents, key, "_orphan").where("_orphan").drop("_orphan")
+def orphan_rows(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """A row once for each of its keys that is set but missing from ``parents[key]``, in one pass.
+
+    ``column_name`` names that key, and ``missing_id`` is its value.
+    """
+    flagged, findings = rows, []
+    for key, parent in parents.items():
+        flagged = flag_orphans(flagged, parent, key, f"_lacks_{key}", keys_from=rows)
+        findings += [F.lit(key), F.when(F.col(f"_lacks_{key}"), F.col(key))]
+    listed = F.stack(F.lit(len(parents)), *findings).alias("column_name", "missing_id")
+    return flagged.select(*rows.columns, listed).where(F.isnotnull("missing_id"))
 
 
 def unfit_fields(records: DataFrame, table: Table) -> DataFrame:
@@ -122,15 +132,9 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         _labelled(table, read_table(spark, data_dir, table))
         for table in (ORDER_LINES, ORDER_LINE_FEED)
     )
-    return stack(
-        orphan_rows(lines, shop[parent], key).select(
-            "table_name",
-            "order_item_id",
-            F.lit(key).alias("column_name"),
-            F.col(key).alias("missing_id"),
-        )
-        for key, parent in ORDERS.foreign_keys.items()
-    ).distinct()
+    parents = {key: shop[parent] for key, parent in ORDERS.foreign_keys.items()}
+    orphans = orphan_rows(lines, parents)
+    return orphans.select("table_name", "order_item_id", "column_name", "missing_id").distinct()
 
 
 def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

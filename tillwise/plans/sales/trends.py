@@ -11,6 +11,7 @@ from tillwise.operators.series import fill_gaps
 from tillwise.schema import MONEY, ORDER_LINES
 from tillwise.sources.csv_files import export_report
 from tillwise.sources.tables import read_shop, read_table
+from tillwise.workspace import materialize
 
 
 def monthly_totals(lines: DataFrame) -> DataFrame:
@@ -93,9 +94,13 @@ def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     so unlike units and revenue they do not add up to the subtotals.
     """
     shop = read_shop(spark, data_dir)
-    sales = lookup(shop.orders, shop.products.select("product_id", "category"), "product_id")
-    sales = sales.withColumn("month", month_number("order_date"))
+    lines = lookup(shop.orders, shop.products.select("product_id", "category"), "product_id")
     cell = ["month", "category"]
+    sales = materialize(
+        lines.withColumn("month", month_number("order_date")).select(
+            *cell, "order_id", "customer_id", "quantity", "unit_price_at_order"
+        )
+    )
     level = F.lit(["month_category", "month", "category", "total"])[F.grouping_id().cast("int")]
 
     # In a single cube, Spark would copy each line twelve times and carry the sums through all.
