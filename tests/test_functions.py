@@ -92,6 +92,8 @@ def test_folding_ignores_case_and_accents_and_nothing_else(spark):
         ["zoe", "ZOË", "Zoe\N{COMBINING DIAERESIS}", "zỗé"],
         ["οδος", "ΟΔΌΣ"],
         ["ilk", "İLK"],
+        ["\u0622", "\u0627\N{ARABIC MADDAH ABOVE}"],
+        ["が", "か\N{COMBINING KATAKANA-HIRAGANA VOICED SOUND MARK}"],
         ["zoe "],
         ["z.oe"],
         ["zoe\N{ZERO WIDTH SPACE}"],

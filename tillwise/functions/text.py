@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 
 from tillwise.schema import Table
 
-# The Unicode blocks of combining diacritical marks.
-_ACCENTS = r"[\u0300-\u036f\u1ab0-\u1aff\u1dc0-\u1dff]"
+# The Unicode blocks of combining diacritical marks, then the marks that letters of other scripts
+# are composed with: Hebrew points, Arabic madda and hamza, Indic nuktas, and kana voicing marks.
+_ACCENTS = (
+    r"[̀-ͯ᪰-᫿᷀-᷿"
+    r"ְ-ֽֿׁׂٓ-़়਼଼゙゚ٕ]"
+)
 
 
 def full_name() -> Column:
@@ -43,10 +47,12 @@ def fold(text: Column) -> Column:
 
 @cache
 def _bare_letters() -> tuple[str, str]:
-    """The lower-case letters that have a plainer form, and those forms in the same order."""
+    """The letters other than capitals that have a plainer form, and those forms in order."""
     plainer = {}
-    for letter in filter(str.islower, map(chr, range(sys.maxunicode + 1))):
-        bare = re.sub(_ACCENTS, "", unicodedata.normalize("NFD", letter)).casefold()
-        if len(bare) == 1 and bare != letter:
-            plainer[letter] = bare
+    for letter in map(chr, range(sys.maxunicode + 1)):
+        if letter.islower() or (letter.isalpha() and letter == letter.lower()):
+            bare, accents = re.subn(_ACCENTS, "", unicodedata.normalize("NFD", letter))
+            bare = bare.casefold()
+            if len(bare) == 1 and bare != letter and (accents or letter.islower()):
+                plainer[letter] = bare
     return "".join(plainer), "".join(plainer.values())
