@@ -1,5 +1,6 @@
 """Stored tables across several runs, late rows and stops."""
 
+import os
 from datetime import date
 
 import pytest
@@ -22,11 +23,13 @@ from tillwise.plans.refresh.summaries import (
     monthly_trend_restatement,
     segment_change_export,
 )
-from tillwise.schema import PRODUCTS
+from tillwise.plans.refresh.tallies import OrderTally
+from tillwise.plans.refresh.versions import product_version_history
+from tillwise.schema import ORDERS, PRODUCTS
 from tillwise.session import local_table
 from tillwise.sources import loads
 from tillwise.sources.database import ShopDatabase
-from tillwise.sources.loads import KeyedTable, LoadLog
+from tillwise.sources.loads import KeyedTable, Ledger, LoadLog
 
 
 def test_an_unfinished_load_is_invisible_and_gets_replaced(spark, tmp_path):
@@ -54,6 +57,32 @@ def test_keyed_table_through_upserts_and_snapshots(spark, tmp_path, monkeypatch)
     assert len(list((tmp_path / "snapshots").iterdir())) == 2
 
 
+def test_a_long_run_of_loads_keeps_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loads, "_FOLDED_AT_ONCE", 3)
+    monkeypatch.setattr(loads, "_CHANGES_PER_SNAPSHOT", 2)
+    tally = OrderTally.per_month(spark, str(tmp_path))
+    for load in range(11):
+        tally.merge(local_table(spark, [line(load, load // 2), line(1, 0)], ORDERS.struct))
+    assert rows_of(tally.result.read().select("orders", "new_lines")) == [(6, 11)]
+    assert sorted(os.listdir(tmp_path / "ledger")) == ["load=0", "load=1-9", "load=10"]
+    assert len(os.listdir(tmp_path / "result/snapshots")) == 3
+
+
+def test_a_stop_while_folding_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loads, "_FOLDED_AT_ONCE", 3)
+    first_run, second_run = (Ledger(spark, str(tmp_path), "id bigint") for _ in range(2))
+    for load in range(4):
+        first_run.write(load, spark.range(load, load + 1))
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    spark.range(1, 3).write.options(**unmarked).parquet(str(tmp_path / "load=1-3"))
+    assert rows_of(second_run.read()) == rows_of(spark.range(4))
+
+    second_run.fold(4)
+    assert list(second_run.parts()) == [(1, 3), (0, 0)]
+    assert rows_of(second_run.read()) == rows_of(spark.range(4))
+    assert len(os.listdir(tmp_path)) == 5
+
+
 def test_summary_merge_resumes_and_takes_in_stragglers(spark, tmp_path, output_dir):
     july, august = instant("2024-07-31 23:59:59"), instant("2024-08-01")
     data_dir = make_input(
@@ -103,7 +132,29 @@ def test_catalog_is_not_set_back_by_repeated_or_older_updates(spark, tmp_path, o
         data_dir = make_input(tmp_path / str(run), products=[product(1)], product_updates=updates)
         merged = product_catalog_upsert(spark, data_dir, output_dir=output_dir)
         outcomes += rows_of(merged.select("update_id", "outcome"))
-    assert outcomes == [(1, "updated"), (1, "unchanged"), (1, "unchanged")]
+    assert outcomes == [(1, "updated")] * 3
     assert rows_of(ShopDatabase(spark, output_dir).read(PRODUCTS)) == [product(1, price="12.00")]
     refused = spark.read.parquet(f"{output_dir}/quarantine/product_updates")
     assert rows_of(refused.select("update_id", "fault")) == [(3, "missing")]
+
+
+def test_back_dated_updates_split_and_join_versions(spark, tmp_path, output_dir):
+    def update(update_id, day, price, name="Oak Tray", product_id=1):
+        return update_id, *product(product_id, name, price=price), instant(f"2024-07-0{day}")
+
+    def after(*updates):
+        add_file(data_dir, "product_updates", updates)
+        history = product_version_history(spark, data_dir, output_dir=output_dir)
+        rows = assert_matches_sql(product_version_history, history, data_dir)
+        return [(row[0], int(row[4]), row[5], row[7] and row[7].day) for row in rows]
+
+    data_dir = make_input(tmp_path / "input", products=[product(1), product(2)])
+    first = update(1, 3, "12"), update(2, 5, "12"), update(3, 6, "99", None)
+    assert after(*first) == [(1, 10, None, 3), (1, 12, 1, None), (2, 10, None, None)]
+    add_file(data_dir, "product_updates", [update(4, 4, "11"), update(5, 3, "10"), *first])
+    with stopping_after(LoadLog, "write", calls=2):
+        product_version_history(spark, data_dir, output_dir=output_dir)
+    expected = [(1, 10, None, 4), (1, 11, 4, 5), (1, 12, 2, None), (2, 10, None, None)]
+    assert after(update(6, 1, "7", product_id=3)) == after() == [*expected, (3, 7, 6, None)]
+    refused = spark.read.parquet(f"{output_dir}/quarantine/product_versions")
+    assert rows_of(refused.select("update_id", "fault")) == [(3, "missing")]
