@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwise.defaults import or_today
 from tillwise.functions.dates import days_since, month_label, month_number
 from tillwise.functions.money import money_sum, ratio, revenue
 from tillwise.operators.series import fill_gaps
@@ -97,3 +98,39 @@ def purchase_intervals(
         )
         .withColumn("is_overdue", F.col("days_silent") > 2 * F.col("median_gap"))
     )
+
+
+def repurchase_survival(
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None, last_purchase_no: int = 5
+) -> DataFrame:
+    """Estimate the share of buyers who are still silent a number of days after a purchase.
+
+    Every purchase day starts a wait. One that has not ended by ``as_of`` counts for as long as it
+    has lasted (the Kaplan-Meier estimate), so recent buyers do not pass for lost ones. There is a
+    curve for a customer's first, second and later purchase days; those from ``last_purchase_no``
+    on share one. Where a curve flattens, silence has turned into churn.
+    """
+    as_of = or_today(as_of)
+    own = Window.partitionBy("customer_id").orderBy("order_date")
+    curve = Window.partitionBy("purchase_no")
+    longer = curve.orderBy(F.desc("wait_days"))
+    stays_silent = 1 - F.col("bought_again") / F.col("waiting")
+    return (
+        read_table(spark, data_dir, ORDER_LINES)
+        .where((F.col("quantity") > 0) & (F.col("order_date") <= as_of))
+        .select("customer_id", "order_date")
+        .distinct()
+        .withColumn("ended_on", F.lead("order_date").over(own))
+        .withColumn("purchase_no", F.least(F.row_number().over(own), F.lit(last_purchase_no)))
+        .withColumn("wait_days", F.datediff(F.coalesce("ended_on", F.lit(as_of)), "order_date"))
+        .groupBy("purchase_no", "wait_days")
+        .agg(F.count("*").alias("waits"), F.count("ended_on").alias("bought_again"))
+        .select(
+            "purchase_no",
+            "wait_days",
+            F.sum("waits").over(longer).alias("waiting"),
+            "bought_again",
+            (F.col("waits") - F.col("bought_again")).alias("still_open"),
+        )
+        .withColumn("silent_share", F.product(stays_silent).over(curve.orderBy("wait_days")))
+    )
