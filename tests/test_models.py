@@ -5,6 +5,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     AS_IF_LARGE,
@@ -27,6 +28,7 @@ from tillwise.plans.models.customers import (
 )
 from tillwise.plans.models.forecast import revenue_forecast
 from tillwise.plans.models.recommendations import product_recommendations
+from tillwise.plans.models.regression import fit_glm
 
 MODELS = [
     churn_prediction,
@@ -199,3 +201,25 @@ def test_predictions_stay_finite_on_degenerate_data(spark, request, job, folder)
     assert not got.isna().any(axis=None)
     assert np.isfinite(got.select_dtypes(float)).all(axis=None)
     assert all(got[name].between(0, 1).all() for name in got.filter(like="probability"))
+
+
+def test_one_more_example_changes_a_model_only_a_little(spark):
+    def predictions(size):
+        position = F.col("id") / 10
+        chance = fit_glm(spark.range(size), [position], F.col("id") >= 15, "binomial")
+        return np.array(tuples(spark.range(30).select(chance))).ravel()
+
+    fewer, more = predictions(29), predictions(30)
+    assert 0.05 < fewer.min() < 0.35 and 0.65 < fewer.max() < 0.95
+    assert np.abs(fewer - more).max() < 0.05
+
+
+def test_a_weekly_pattern_is_learned_gradually(spark, tmp_path):
+    def saturday_lift(days):
+        dates = [date(2024, 5, 31 - age) for age in range(days)]
+        lines = [line(d.day, 1, quantity=5 if d.weekday() == 5 else 1, day=str(d)) for d in dates]
+        folder = make_input(tmp_path / str(days), products=[product(1)], order_lines=lines)
+        saturday, sunday = rows_of(dated(revenue_forecast)(spark, folder))[:2]
+        return saturday[2] / sunday[2]
+
+    assert 2 < saturday_lift(13) < saturday_lift(14) < saturday_lift(28) < 5
