@@ -35,6 +35,25 @@ CAPACITY = 2048
 GROUP_PIECES = 20_000
 
 _SEQUENCE_BITS = 32
+# Only used to guess the number of pieces before the texts are tokenized.
+_BYTES_PER_TOKEN = 3
+
+
+def pack_documents(
+    documents: DataFrame,
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+    capacity: int = CAPACITY,
+    tokenizer_path: str | None = None,
+    end_id: int = 0,
+) -> DataFrame:
+    """The pieces of ``cut_documents`` with their places, at the cost of one shuffle of the ids."""
+    size = F.octet_length(text) / (_BYTES_PER_TOKEN * capacity)
+    rows, cuts = documents.agg(F.count("*"), F.zeroifnull(F.sum(F.floor(size)))).first()
+    options = {"capacity": capacity, "tokenizer_path": tokenizer_path, "end_id": end_id}
+    pieces = cut_documents(documents, key=key, text=text, **options)
+    return pack_pieces(pieces, capacity=capacity, expected_pieces=rows + cuts)
 
 
 def cut_documents(
@@ -70,7 +89,11 @@ def cut_documents(
 
 
 def pack_pieces(
-    pieces: DataFrame, *, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES
+    pieces: DataFrame,
+    *,
+    capacity: int = CAPACITY,
+    group_pieces: int = GROUP_PIECES,
+    expected_pieces: int | None = None,
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``, keeping their other columns.
 
@@ -79,16 +102,21 @@ def pack_pieces(
     that are packed independently, so the result does not depend on how the input is partitioned.
     Of equally good gaps the tightest wins. Repeated rows each get a place of their own. A length
     that is null, below 1 or above ``capacity`` gets a null sequence and offset.
+
+    Without a rough number of ``expected_pieces``, they are first stored and counted.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"))
-    groups = max(1, ceil(stored.count() / group_pieces))
+    pieces = pieces.drop("sequence_id", "offset")
+    if expected_pieces is None:
+        pieces = materialize(pieces)
+        expected_pieces = pieces.count()
+    groups = max(1, ceil(expected_pieces / group_pieces))
     digest, group = spare_name(), spare_name()
-    dealt = stored.withColumn(digest, F.xxhash64("*"))
+    dealt = pieces.withColumn(digest, F.xxhash64("*"))
     dealt = dealt.withColumn(group, F.pmod(digest, F.lit(groups))).repartition(group)
     ordered = dealt.sortWithinPartitions(group, F.desc("length"), digest).drop(digest)
     # Numbers for names, since mapInArrow cannot resolve a name that has a dot in it.
     plain = ordered.select("*", "length").toDF(*map(str, range(len(ordered.columns) + 1)))
-    schema = StructType([*stored.schema, *StructType.fromDDL("sequence_id long, offset long")])
+    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
     return map_batches(plain, partial(_place, capacity=capacity), schema)
 
 
