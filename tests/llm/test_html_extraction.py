@@ -37,6 +37,7 @@ LAYOUTS = {
     "headline apart": f"<div><div class=t><h1>Flood</h1></div><div class=b>{STORY}</div></div>",
     "page in a form": f"<form><div>{MENU[:200]}</div><div>{BODY}</div><button>Go</button></form>",
     "menu never closed": f"<nav>{MENU}<main>{BODY}",
+    "misnested": f"<a name=top><b><div><a href=/><h1>Flood</a></h1></b>{STORY}</div><div>{ASIDE}",
     "bare": BODY.replace("</p>", ""),
 }
 

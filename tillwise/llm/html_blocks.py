@@ -6,7 +6,7 @@ or stray, and nesting may be of any depth.
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from typing import NamedTuple
 
 # The kinds of HTML elements, by what they do to the text around and inside them.
@@ -95,15 +95,17 @@ class _Open(NamedTuple):
     # The nearest block element.
     element: int
     is_hidden: bool
-    is_link: bool
 
 
 class _Reader:
     def __init__(self):
         self.elements = [Element(0, "body", "")]
         self.blocks: list[Block] = []
-        self._stack = [_Open("body", 0, False, False)]
-        self._open_tags = Counter()
+        self._stack = [_Open("body", 0, False)]
+        # For each tag, where on the stack it is open.
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        # The height of the stack when the present link began; 0 outside a link.
+        self._link_depth = 0
         self._parts: list[str] = []
         self._link_characters = 0
 
@@ -111,9 +113,9 @@ class _Reader:
         if self._stack[-1].is_hidden:
             return
         if "&" in text:
-            text = html.unescape(_ENDLESS_REFERENCE.sub("�", text))
+            text = html.unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
         self._parts.append(text)
-        if self._stack[-1].is_link:
+        if self._link_depth:
             self._link_characters += len(" ".join(text.split()))
 
     def end_block(self) -> None:
@@ -125,39 +127,48 @@ class _Reader:
     def open(self, tag: str, attribute_text: str) -> None:
         found = _ATTRIBUTE.findall(attribute_text)
         attributes = {name.lower(): value.strip("\"'") for name, value in found}
-        if tag in _BLOCK:
+        if tag == "a":
+            self.close(tag)
+            self._link_depth = len(self._stack) if "href" in attributes else 0
+        elif tag in _BLOCK:
             self.end_block()
             while (ended := self._open_block()) == "p" or ended in _ENDED_BY.get(tag, ()):
                 self.close(ended)
-        elif tag == "a":
-            self.close(tag)
-        _, element, is_hidden, is_link = self._stack[-1]
+        _, element, is_hidden = self._stack[-1]
         if tag in _BLOCK:
             names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
             self.elements.append(Element(element, tag, names))
             element = len(self.elements) - 1
-        is_hidden = is_hidden or tag in _INVISIBLE or _hides(attributes)
-        is_link = is_link or (tag == "a" and "href" in attributes)
-        self._stack.append(_Open(tag, element, is_hidden, is_link))
-        self._open_tags[tag] += 1
+        self._depths[tag].append(len(self._stack))
+        self._stack.append(_Open(tag, element, is_hidden or _hides(tag, attributes)))
 
     def close(self, tag: str) -> None:
         if tag in _BLOCK:
             self.end_block()
-        closed = None
-        while closed != tag and self._open_tags[tag]:
+        elif tag == "a":
+            self._link_depth = 0
+        if not self._depths[tag]:
+            return
+        depth = self._depths[tag][-1]
+        # Formatting that was left open around blocks does not take them along when it ends.
+        is_around_blocks = self._stack[depth].element != self._stack[-1].element
+        if is_around_blocks and tag not in _BLOCK and not self._stack[depth].is_hidden:
+            return
+        while len(self._stack) > depth:
             if self._stack[-1].tag in _BLOCK:
                 self.end_block()
-            closed = self._stack.pop().tag
-            self._open_tags[closed] -= 1
+            self._depths[self._stack.pop().tag].pop()
+        if depth < self._link_depth:
+            self._link_depth = 0
 
     def _open_block(self) -> str:
         return self.elements[self._stack[-1].element].tag
 
 
-def _hides(attributes: dict[str, str]) -> bool:
-    return bool(attributes) and (
-        "hidden" in attributes
+def _hides(tag: str, attributes: dict[str, str]) -> bool:
+    return (
+        tag in _INVISIBLE
+        or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or _HIDING_STYLE.search(attributes.get("style", "")) is not None
     )
