@@ -58,5 +58,6 @@ def _contracted(links: DataFrame, links_per_task: int) -> DataFrame:
     ordered = links.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))
     distinct = materialize(ordered.distinct())
     shares = max(1, ceil(distinct.count() / links_per_task))
-    dealt = distinct.withColumn("share", F.pmod(F.xxhash64("left"), F.lit(shares)))
+    # Dealt by the higher end, since the centre of a huge star is the lowest of its nodes.
+    dealt = distinct.withColumn("share", F.pmod(F.xxhash64("right"), F.lit(shares)))
     return dealt.groupBy("share").applyInArrow(contract, "left long, right long")

@@ -146,7 +146,7 @@ def _tiles(nodes: DataFrame, hashing: CrossPolytopeHash, side: int) -> DataFrame
     loaded = placed.join(nodes.select("node", "copies", "vector", "buckets"), "node")
     # A tile costs the square of its bytes, so the partitions must not be merged by their size.
     dealt = loaded.repartition(shuffle_partitions(nodes.sparkSession), *_TILE)
-    return dealt.sortWithinPartitions(*_TILE)
+    return dealt.sortWithinPartitions(*_TILE, "node")
 
 
 def _tile(row: Column, column: Column) -> Column:

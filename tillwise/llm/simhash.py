@@ -19,6 +19,7 @@ from tillwise.llm.batches import expand_ranges, spare_name, text_results, whole_
 from tillwise.llm.duplicate_groups import label_groups
 from tillwise.llm.words import ASCII_WHITE_SPACE, split_words
 from tillwise.operators.groups import first_per_group, top_per_group
+from tillwise.session import shuffle_partitions
 from tillwise.workspace import materialize
 
 SHINGLE_WORDS = 3
@@ -103,7 +104,9 @@ def neighbour_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -
     if not 0 <= max_distance <= _DISTANCE_LIMIT:
         raise ValueError(f"The distance must be from 0 to {_DISTANCE_LIMIT} bits.")
     masks = F.split(F.lit(",".join(map(str, _ball((max_distance + 1) // 2)))), ",")
-    distinct = fingerprints.toDF("node").distinct()
+    # Each row is about to become a whole ball, so the partitions must not be merged by their size.
+    tasks = shuffle_partitions(fingerprints.sparkSession)
+    distinct = fingerprints.toDF("node").distinct().repartition(tasks, "node")
     variants = distinct.select("node", F.explode(masks.cast("array<long>")).alias("mask"))
     # The mask is shuffled in place of the fingerprint: it is nearly all zeros and compresses.
     variants = variants.select(F.col("node").bitwiseXOR(F.col("mask")).alias("variant"), "mask")
