@@ -13,7 +13,7 @@ from tillwise.workspace import materialize
 # The penalty on the coefficients is the first of these plus the second per example, so the fewer
 # examples there are, the closer the predictions stay to the mean outcome.
 _BASE_PENALTY = 1e-4
-_PRIOR_STRENGTH = 4
+_PRIOR_STRENGTH = 20
 # Floating-point sums vary in their last digits with the order in which tasks finish. Cutting the
 # coefficients well above that noise makes reruns agree.
 _COEFFICIENT_DECIMALS = 5
