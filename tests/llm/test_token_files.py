@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, library_ids, with_clutter
 from tests.support import rows_of, tuples
@@ -63,7 +64,9 @@ def test_odd_rows_over_many_shards(spark, as_if_large, tiny_batches, tmp_path):
     manifest = write_token_files(rows, folder, end_id=2**32 - 1, shard_ids=20)
     assert manifest.count() > 4
 
-    ordered = rows_of([(key, text or "") for key, text in zip(keys, ODD_TEXTS, strict=True)])
+    filled = documents(spark, ODD_TEXTS, keys).fillna("")
+    hashed = filled.select("doc_id", F.xxhash64("text"), "text")
+    ordered = [(key, text) for key, _, text in rows_of(hashed)]
     ids = [np.array([*each, 2**32 - 1], TOKEN_ID) for each in library_ids(t for _, t in ordered)]
     columns = (key for key, _ in ordered), accumulate(map(len, ids), initial=0), map(bytes, ids)
     stored = read_token_files(spark, folder).orderBy("start")

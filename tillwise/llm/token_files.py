@@ -70,7 +70,7 @@ def write_token_files(
     """Tokenize all texts into a new corpus in ``folder``, and return its manifest.
 
     Documents follow each other by their integer ``key``, nulls last; rows with the same key are
-    all written, in the order of their texts. Each ends in ``end_id`` if one is given, and a null
+    all written, ordered by a hash of the text. Each ends in ``end_id`` if one is given, and a null
     text is empty. A shard is closed at the first end of a document from ``shard_ids`` ids on.
     Other columns are ignored. The folder must be one that Spark and ``pyarrow.fs`` both reach from
     every executor, and one that already holds a corpus raises ``FileExistsError``.
@@ -94,10 +94,10 @@ def write_token_files(
             size = shard.write(f"{folder}/shards/{name}")
             yield [task], [number], [name], [len(shard.doc_ids)], shard.doc_offsets[-1:], [size]
 
-    # Texts are sorted before they are tokenized, since finding the ranges evaluates its input.
-    chosen = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    order = [F.asc_nulls_last("id"), "text"]
-    ordered = chosen.orderBy(*order).withColumn("text", whole_text("text"))
+    # Finding the ranges evaluates the input and sends sampled keys to the application's main
+    # process. So texts are tokenized only afterwards, and a hash stands in for them in the key.
+    chosen = documents.select(F.col(key).cast("long").alias("id"), whole_text(text).alias("text"))
+    ordered = chosen.orderBy(F.asc_nulls_last("id"), F.xxhash64("text"))
     shards = materialize(map_batches(ordered, write, _WRITTEN))
     summed = running_totals(shards, ["task", "number"], end=F.col("n_tokens")).rows
     start = (F.col("end") - F.col("n_tokens")).alias("start")
