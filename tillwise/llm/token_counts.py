@@ -16,19 +16,18 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.batches import TextFunction, offsets_of, text_results, with_fields
 from tillwise.llm.tokenization import (
+    BYTE_ALPHABET,
     FragmentMap,
     broadcast_tokenizer,
     is_plain_byte_level,
     load_tokenizer,
+    word_test,
 )
 
 # A heap entry is one integer: the rank of a pair above the position of its left symbol.
 _POSITION_BITS = 32
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
 
-# Latin letters after at most one space, which are one pre-token without asking the library.
-_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
-
 
 def with_token_counts(
     documents: DataFrame, *, text: str = "text", tokenizer_path: str | None = None
@@ -46,7 +45,7 @@ def with_token_counts(
     def start_task() -> TextFunction:
         counter = _merge_counter(definition.value)
         tokenizer = load_tokenizer(definition.value)
-        counts = FragmentMap(tokenizer, lambda each: list(map(counter.count, each)), pa.int64())
+        counts = FragmentMap(tokenizer, counter.count, pa.int64())
 
         def count_texts(texts: pa.Array) -> list:
             per_fragment, bounds = counts(texts)
@@ -76,7 +75,7 @@ class MergeCounter:
             raise ValueError("Tokens can be counted for plain byte-level BPE only.")
 
         vocabulary = model["vocab"]
-        self._byte_symbols = [vocabulary[letter] for letter in _byte_alphabet()]
+        self._byte_symbols = [vocabulary[letter] for letter in BYTE_ALPHABET]
         # The last symbol stands beyond the ends of a word and merges with nothing.
         self._border = max(vocabulary.values()) + 1
         self._ranks_after: list[dict[int, int]] = [{} for _ in range(self._border + 1)]
@@ -86,13 +85,14 @@ class MergeCounter:
             self._ranks_after[vocabulary[left]][vocabulary[right]] = rank
             self._merged.append(vocabulary[left + right])
 
+        self._is_word = word_test(tokenizer)
         self._pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
         longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
         self._added_token = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
 
     def count(self, text: str) -> int:
         """The number of tokens in ``text``."""
-        if _ONE_WORD.fullmatch(text):
+        if self._is_word(text):
             return self.count_word(text.encode())
         parts = self._added_token.split(text)
         words = (part[slice(*span)] for part in parts for _, span in self._pre_tokenize(part))
@@ -132,10 +132,3 @@ class MergeCounter:
 @lru_cache(maxsize=1)
 def _merge_counter(definition: str) -> MergeCounter:
     return MergeCounter(definition)
-
-
-def _byte_alphabet() -> list[str]:
-    """How a vocabulary spells each byte: as itself if that is visible, else from U+0100 on."""
-    stand_ins = map(chr, range(256, 512))
-    letters = map(chr, range(256))
-    return [each if each.isprintable() and each != " " else next(stand_ins) for each in letters]

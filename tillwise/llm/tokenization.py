@@ -6,6 +6,7 @@ is tokenized once per task. The ids are those of the whole text, at a fraction o
 """
 
 import os
+import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
@@ -28,6 +29,8 @@ TOKEN_ID = np.dtype("<u4")
 _REMEMBERED_FRAGMENTS = 500_000
 _REMEMBERED_CHARACTERS = 40
 
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
 _OTHER, _LETTER, _MARK, _SPACE, _CONTROL, _MAYBE_SPACE = range(6)
 # The first bytes of all white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -57,12 +60,17 @@ def with_token_ids(
 def text_encoder(definition: str, end_id: int | None) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to their ``token_ids``, for use within one task."""
     tokenizer = load_tokenizer(definition)
+    is_word, merge = word_test(tokenizer), tokenizer.model.tokenize
 
-    def encode_fragments(fragments: list[str]) -> list[bytes]:
-        encodings = tokenizer.encode_batch_fast(fragments, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def encode_fragment(fragment: str) -> bytes:
+        if is_word(fragment):
+            # Nothing is left to split, and the library's splitting is most of its cost.
+            spelled = fragment.encode().decode("latin-1").translate(BYTE_ALPHABET)
+            return array("I", [token.id for token in merge(spelled)]).tobytes()
+        (encoding,) = tokenizer.encode_batch_fast([fragment], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
 
-    by_fragment = FragmentMap(tokenizer, encode_fragments, pa.large_binary())
+    by_fragment = FragmentMap(tokenizer, encode_fragment, pa.large_binary())
 
     def encode(texts: pa.Array) -> pa.Array:
         pieces, bounds = by_fragment(texts)
@@ -106,12 +114,19 @@ def is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     return is_usual and not splitter.add_prefix_space and tokenizer.normalizer is None
 
 
+def word_test(tokenizer: Tokenizer) -> Callable[[str], object]:
+    """A quick test that holds only for texts that the tokenizer takes as a single pre-token."""
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    may_hide_in_word = any(_LATIN_WORD.fullmatch(f"{content}a") for content in added)
+    if is_plain_byte_level(tokenizer) and not may_hide_in_word:
+        return _LATIN_WORD.fullmatch
+    return lambda _: False
+
+
 class FragmentMap:
     """Applies a costly function to the fragments of texts, remembering a bounded number of them."""
 
-    def __init__(
-        self, tokenizer: Tokenizer, function: Callable[[list[str]], list], kind: pa.DataType
-    ):
+    def __init__(self, tokenizer: Tokenizer, function: Callable[[str], object], kind: pa.DataType):
         self._may_cut = is_plain_byte_level(tokenizer)
         added = tokenizer.get_added_tokens_decoder().values()
         self._added_tokens = [token.content.encode() for token in added]
@@ -132,11 +147,11 @@ class FragmentMap:
         unknown = [place for place, result in enumerate(results) if result is None]
         if len(self._known) + len(unknown) > _REMEMBERED_FRAGMENTS:
             self._known.clear()
-        computed = self._function([fragments[place] for place in unknown])
-        for place, result in zip(unknown, computed, strict=True):
-            results[place] = result
-            if len(fragments[place]) <= _REMEMBERED_CHARACTERS:
-                self._known[fragments[place]] = result
+        for place in unknown:
+            fragment = fragments[place]
+            results[place] = result = self._function(fragment)
+            if len(fragment) <= _REMEMBERED_CHARACTERS:
+                self._known[fragment] = result
         return results
 
     def _cuts(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
@@ -168,4 +183,12 @@ def _kind_of(byte: int) -> int:
     return _LETTER if chr(byte).isalpha() else _MARK
 
 
+def _byte_alphabet() -> list[str]:
+    """How a vocabulary spells each byte: as itself if that is visible, else from U+0100 on."""
+    stand_ins = map(chr, range(256, 512))
+    letters = map(chr, range(256))
+    return [each if each.isprintable() and each != " " else next(stand_ins) for each in letters]
+
+
 _BYTE_KINDS = bytes(map(_kind_of, range(256)))
+BYTE_ALPHABET = _byte_alphabet()
