@@ -59,21 +59,22 @@ known AS (
     SELECT table_name, row_key FROM parents WHERE status = 'inserted'
     UNION ALL SELECT 'customers', customer_id FROM customers
     UNION ALL SELECT 'products', product_id FROM products
+),
+lines AS (
+    SELECT DISTINCT
+        order_item_id,
+        CASE
+            WHEN '' || order_id || customer_id || product_id || quantity || unit_price_at_order
+                || order_date IS NULL THEN 'missing'
+            WHEN order_item_id IN (SELECT order_item_id FROM order_lines) THEN 'duplicate_key'
+            WHEN customer_id NOT IN (SELECT row_key FROM known WHERE table_name = 'customers')
+                THEN 'unknown_customer'
+            WHEN product_id NOT IN (SELECT row_key FROM known WHERE table_name = 'products')
+                THEN 'unknown_product'
+            ELSE 'inserted'
+        END AS status
+    FROM order_line_feed
 )
 FROM parents
 UNION ALL
-SELECT DISTINCT
-    'orders',
-    order_item_id,
-    CASE
-        WHEN '' || order_id || customer_id || product_id || quantity || unit_price_at_order
-            || order_date IS NULL THEN 'missing'
-        WHEN order_item_id IN (SELECT order_item_id FROM order_lines) THEN 'duplicate_key'
-        WHEN customer_id NOT IN (SELECT row_key FROM known WHERE table_name = 'customers')
-            THEN 'unknown_customer'
-        WHEN product_id NOT IN (SELECT row_key FROM known WHERE table_name = 'products')
-            THEN 'unknown_product'
-        ELSE 'inserted'
-    END AS status,
-    if(status = 'inserted', order_item_id, NULL)
-FROM order_line_feed
+SELECT 'orders', order_item_id, status, if(status = 'inserted', order_item_id, NULL) FROM lines
