@@ -9,6 +9,7 @@ import pytest
 from tests.llm.support import lowest_reachable, with_clutter
 from tests.support import rows_of
 from tillwise.jobs import plain_sql
+from tillwise.llm import embedding_dedup
 from tillwise.llm.cross_polytope import CrossPolytopeHash, rotate
 from tillwise.llm.embedding_dedup import embedding_groups
 from tillwise.llm.jobs import embedding_near_duplicates
@@ -67,6 +68,24 @@ def test_matches_brute_force(spark, as_if_large, tile_side):
     assert rows_of(embedding_groups(table, tile_side=tile_side)) == rows_of(list(expected))
 
 
+def test_a_tight_cloud_is_counted_without_comparing_its_members(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    centre = unit(random.normal(size=(1, 64)))
+    cloud = at_cosine(centre.repeat(1500, axis=0), 0.9999, random)
+    vectors = np.vstack((cloud, cloud[:5], at_cosine(centre, 0.98, random))) * 1e200
+    places, plan_tiles = [], embedding_dedup._tile_places
+    monkeypatch.setattr(
+        embedding_dedup, "_tile_places", lambda *args: places.append(plan_tiles(*args)) or places[0]
+    )
+    table = local_table(spark, [(i, each, 0) for i, each in enumerate(vectors.tolist())], SCHEMA)
+    directions = unit(vectors / 1e200)
+    links = (directions @ directions.T >= 0.98).sum(axis=1) - 1
+    assert 0 < links[-1] < 1500
+    expected = [(i, count, 0, i == 0) for i, count in enumerate(links)]
+    assert rows_of(embedding_groups(table, tile_side=16)) == expected
+    assert places[0].count() < 1.5 * len(vectors) * CrossPolytopeHash().buckets(centre).size
+
+
 def test_job_matches_its_sql(spark, tmp_path):
     vectors = clustered(np.random.default_rng(3)).tolist() + [None, [0.0] * 64, [nan] * 64]
     ids = list(range(len(vectors)))

@@ -1,35 +1,34 @@
 """Near-duplicate embeddings: cross-polytope buckets propose pairs, exact cosines confirm them.
 
-Three things keep the work in bounds. Exact copies are folded into one weighted node first. Buckets
-are matched on ids alone, and vectors travel only to those where two nodes meet. And a bucket is
-cut into tiles of bounded size, each of which reports link counts and a spanning forest, never
-its pairs. A pair that meets in several tables is counted by the first.
+Exact copies are folded into one weighted node first. Buckets are matched on ids alone, and vectors
+travel only to the meetings, the buckets where two nodes come together. A meeting is cut into tiles
+of bounded size. In a crowded one, the nodes within half the threshold's angle of its centre form a
+core: they are certain to link with each other, so they are counted instead of compared.
 """
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import Columns, map_batches, run_starts, ship_library
+from tillwise.llm.batches import map_batches, ship_library
+from tillwise.llm.cosine_tiles import FINDINGS, TILE_KEY, scaled_matrix, verify_tiles
 from tillwise.llm.cross_polytope import CrossPolytopeHash
-from tillwise.llm.duplicate_groups import label_groups, spanning_stars
+from tillwise.llm.duplicate_groups import label_groups
 from tillwise.operators.joins import lookup
-from tillwise.session import shuffle_partitions
+from tillwise.session import local_table, shuffle_partitions
 from tillwise.workspace import materialize
 
 MIN_COSINE = 0.98
 TILE_SIDE = 512
 
 _SPACE = ["label", "dimensions"]
-_TILE = ["meeting", "row", "column"]
 # Components that are rotated at once, few enough to stay in the processor's cache.
 _HASHED_COMPONENTS = 1 << 16
+# Keeps rounding from putting a vector into a core that it lies just outside of.
+_CORE_MARGIN = 1e-9
 
 
 def embedding_groups(
@@ -64,9 +63,7 @@ def embedding_groups(
     is_usable = F.coalesce(F.isnotnull("label") & _has_direction(F.col("vector")), F.lit(False))
     usable = rows.where(is_usable)
     nodes = materialize(_distinct_vectors(usable, hashing))
-    verify = partial(_verify_tiles, hashing=hashing, min_cosine=min_cosine)
-    findings = map_batches(_tiles(nodes, hashing, tile_side), verify, _Findings.SCHEMA)
-    findings = materialize(findings)
+    findings = materialize(_find_links(nodes, hashing, min_cosine, tile_side))
 
     linked = findings.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
@@ -97,7 +94,7 @@ def _distinct_vectors(rows: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
             alike = np.flatnonzero(dimensions == size)
             step = max(1, _HASHED_COMPONENTS // size)
             for part in np.split(alike, range(step, len(alike), step)):
-                found[part] = hashing.buckets(_scaled_matrix(vectors.take(part)))
+                found[part] = hashing.buckets(scaled_matrix(vectors.take(part)))
         offsets = np.arange(len(vectors) + 1) * hashing.tables * hashing.probes
         return pa.ListArray.from_arrays(offsets, found.ravel())
 
@@ -112,117 +109,114 @@ def _distinct_vectors(rows: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
     )
 
 
-def _tiles(nodes: DataFrame, hashing: CrossPolytopeHash, side: int) -> DataFrame:
-    """The nodes of every tile, with each tile's rows next to each other.
-
-    The nodes that probe a bucket are dealt to the rows of a grid and those that live in it to the
-    columns, about ``side`` to each, so every prober meets every resident in exactly one tile.
-    """
-    visits = nodes.select("node", *_SPACE, F.posexplode("buckets").alias("probe", "bucket"))
-    visits = visits.withColumn("at_home", F.col("probe") % hashing.probes == 0)
-    sizes = visits.groupBy(*_SPACE, "bucket").agg(
-        F.count("*").alias("probers"), F.count_if("at_home").alias("residents")
-    )
-    meetings = sizes.where((F.col("probers") > 1) & (F.col("residents") > 0)).select(
-        *_SPACE,
-        "bucket",
-        F.monotonically_increasing_id().alias("meeting"),
-        F.ceil(F.col("probers") / side).alias("rows"),
-        F.ceil(F.col("residents") / side).alias("columns"),
+def _find_links(
+    nodes: DataFrame, hashing: CrossPolytopeHash, min_cosine: float, side: int
+) -> DataFrame:
+    """The findings of all tiles and all cores."""
+    listed = nodes.select("node", *_SPACE, F.posexplode("buckets").alias("probe", "bucket"))
+    table, at_home = F.floor(F.col("probe") / hashing.probes), F.col("probe") % hashing.probes == 0
+    listed = listed.withColumns({"table": table, "at_home": at_home}).drop("probe")
+    meetings = materialize(
+        listed.groupBy(*_SPACE, "bucket")
+        .agg(*_attendance())
+        .where((F.col("probers") > 1) & (F.col("residents") > 0))
+        .withColumn("meeting", F.monotonically_increasing_id())
     )
-    present = lookup(visits, materialize(meetings), [*_SPACE, "bucket"])
+    visits = materialize(lookup(listed, meetings, [*_SPACE, "bucket"]).drop(*_SPACE, "bucket"))
+    cores = _cores(visits.where(F.col("residents") > side), nodes, min_cosine, side)
 
-    own_row, own_column = (F.pmod(F.xxhash64("node"), each) for each in ("rows", "columns"))
-    across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), partial(_tile, own_row))
-    down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: _tile(row, own_column))
-    places = F.when(F.col("at_home"), F.array_union(across, down)).otherwise(across)
-    placed = present.select("*", F.inline(places)).select(
-        "node",
-        *_TILE,
-        F.floor(F.col("probe") / hashing.probes).alias("table"),
-        (F.col("row") == own_row).alias("probes"),
-        (F.col("at_home") & (F.col("column") == own_column)).alias("resides"),
-    )
-    loaded = placed.join(nodes.select("node", "copies", "vector", "buckets"), "node")
+    payload = nodes.select("node", "copies", "vector", "buckets")
+    loaded = _tile_places(visits, cores, side).join(payload, "node")
     # A tile costs the square of its bytes, so the partitions must not be merged by their size.
-    dealt = loaded.repartition(shuffle_partitions(nodes.sparkSession), *_TILE)
-    return dealt.sortWithinPartitions(*_TILE, "node")
+    dealt = loaded.repartition(shuffle_partitions(nodes.sparkSession), *TILE_KEY)
+    verify = partial(verify_tiles, tables=hashing.tables, min_cosine=min_cosine)
+    compared = map_batches(dealt.sortWithinPartitions(*TILE_KEY, "node"), verify, FINDINGS)
+    return compared.union(cores.select("node", "links", "core"))
 
 
-def _tile(row: Column, column: Column) -> Column:
-    return F.struct(row.alias("row"), column.alias("column"))
+def _attendance() -> tuple[Column, Column]:
+    return F.count("*").alias("probers"), F.count_if("at_home").alias("residents")
 
 
-class _Findings(NamedTuple):
-    """For the linked nodes of a tile: the rows they gain as links, and a node they reach."""
+def _cores(crowds: DataFrame, nodes: DataFrame, min_cosine: float, side: int) -> DataFrame:
+    """For each ``node`` in a core: the core's lowest node as ``core``, and its ``links`` in there.
 
-    node: np.ndarray
-    links: np.ndarray
-    root: np.ndarray
+    Any centre gives exact results, so it is taken from about one tile side of the residents. A
+    node near several centres joins that of the largest meeting.
+    """
+    if crowds.isEmpty():
+        return local_table(nodes.sparkSession, [], "node long, core long, links long")
+    directions = nodes.join(crowds, "node", "left_semi").select("node", "copies", "vector")
+    crowds = crowds.join(materialize(_normalised(directions, "vector")), "node")
+
+    is_drawn = F.pmod(F.xxhash64("node"), F.ceil(F.col("residents") / side)) == 0
+    centres = (
+        crowds.where(F.col("at_home") & is_drawn)
+        .select("meeting", F.posexplode("vector").alias("axis", "value"))
+        .groupBy("meeting", "axis")
+        .agg(F.sum("value").alias("value"))
+        .groupBy("meeting")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"))
+    )
+    around = lookup(crowds, materialize(_normalised(centres, "centre")), "meeting")
+    cosine_of_half = ((1 + min_cosine) / 2) ** 0.5
+    near = around.where(_dot("vector", "centre") >= cosine_of_half + _CORE_MARGIN)
+    largest = F.max(F.struct("residents", "meeting"))["meeting"].alias("meeting")
+    members = materialize(near.groupBy("node", "copies").agg(largest))
+    totals = F.min("node").alias("core"), F.sum("copies").alias("size")
+    sized = lookup(members, members.groupBy("meeting").agg(*totals), "meeting")
+    links = (F.col("size") - F.col("copies")).alias("links")
+    return materialize(sized.select("node", "core", links))
 
-    SCHEMA = "node long, links long, root long"
 
+def _normalised(rows: DataFrame, vector: str) -> DataFrame:
+    """Scale to length 1, by way of the largest component so that no square overflows."""
+    largest = F.array_max(F.transform(vector, lambda value: F.abs(value.cast("double"))))
+    for divisor in (largest, F.sqrt(_dot(vector, vector))):
+        divisors = F.array_repeat(divisor, F.size(vector))
+        rows = rows.withColumn(vector, F.zip_with(vector, divisors, F.try_divide))
+    return rows
 
-def _verify_tiles(
-    batches: Iterator[pa.RecordBatch], hashing: CrossPolytopeHash, min_cosine: float
-) -> Iterator[Columns]:
-    def verify(rows: pa.RecordBatch, bounds: list[int]) -> Columns:
-        tiles = (_verify(rows[start:stop], hashing, min_cosine) for start, stop in pairwise(bounds))
-        return [np.concatenate(column) for column in zip(*tiles, strict=True)]
 
-    unfinished = None
-    for batch in batches:
-        rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
-        starts = np.flatnonzero(run_starts(*(rows[name].to_numpy() for name in _TILE))).tolist()
-        if len(starts) > 1:
-            yield verify(rows, starts)
-        unfinished = rows[starts[-1] :]
-    if unfinished is not None:
-        yield verify(unfinished, [0, len(unfinished)])
+def _dot(left: str, right: str) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
 
 
-def _verify(tile: pa.RecordBatch, hashing: CrossPolytopeHash, min_cosine: float) -> _Findings:
-    nodes, copies, probes, resides = (
-        tile[name].to_numpy(zero_copy_only=False)
-        for name in ("node", "copies", "probes", "resides")
+def _tile_places(visits: DataFrame, cores: DataFrame, side: int) -> DataFrame:
+    """The tiles that each node goes to, and whether it ``probes`` or ``resides`` there.
+
+    The nodes that probe a bucket are dealt to the rows of a grid and those that live in it to the
+    columns, about ``side`` to each, so every prober meets every resident in exactly one tile. The
+    meeting's main core has the last rows and columns, and the tiles where those cross are left out.
+    """
+    per_core = visits.join(cores, "node").groupBy("meeting", "core").agg(*_attendance())
+    main = F.max(F.struct("probers", "residents", "core")).alias("main")
+    known = lookup(visits, per_core.groupBy("meeting").agg(main), "meeting", "left")
+    known = known.join(cores, "node", "left").withColumn("core", F.coalesce("core", "node"))
+    is_inner = F.col("core") == F.col("main.core")
+
+    def axis(count: str) -> tuple[Column, Column]:
+        """A node's own place on this axis, and the places along it that it has to visit."""
+        in_core = F.zeroifnull(F.col("main")[count])
+        outer, inner = F.ceil((F.col(count) - in_core) / side), F.ceil(in_core / side)
+        draw = F.xxhash64("node")
+        own = F.when(is_inner, outer + F.pmod(draw, F.greatest(inner, F.lit(1))))
+        reach = F.when(is_inner, outer).otherwise(outer + inner)
+        along = F.array_remove(F.sequence(F.lit(0), reach), reach)
+        return own.otherwise(F.pmod(draw, F.greatest(outer, F.lit(1)))), along
+
+    def tile(row: Column, column: Column) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"))
+
+    (own_row, rows), (own_column, columns) = axis("probers"), axis("residents")
+    across = F.transform(columns, lambda column: tile(own_row, column))
+    down = F.transform(F.array_remove(rows, own_row), lambda row: tile(row, own_column))
+    places = F.when(F.col("at_home"), F.concat(across, down)).otherwise(across)
+    return known.select("*", F.inline(places)).select(
+        "node",
+        "core",
+        "table",
+        *TILE_KEY,
+        (F.col("row") == own_row).alias("probes"),
+        (F.col("at_home") & (F.col("column") == own_column)).alias("resides"),
     )
-    probers, residents = np.flatnonzero(probes), np.flatnonzero(resides)
-    vectors = _scaled_matrix(tile["vector"])
-    squares = np.einsum("ij,ij->i", vectors, vectors)
-    lengths = np.sqrt(np.outer(squares[probers], squares[residents]))
-    close = np.nonzero(vectors[probers] @ vectors[residents].T / lengths >= min_cosine)
-    buckets = tile["buckets"].flatten().to_numpy().reshape(len(tile), hashing.tables, -1)
-    table = tile["table"][0].as_py()
-    left, right = _first_meetings(probers[close[0]], residents[close[1]], nodes, buckets, table)
-
-    ends, partners = np.concatenate((left, right)), np.concatenate((right, left))
-    gained = np.bincount(ends, copies[partners], len(tile))
-    roots = nodes.copy()
-    if len(left):
-        leaves, centres = spanning_stars(left, right)
-        roots[leaves] = nodes[centres]
-    is_linked = gained > 0
-    return _Findings(nodes[is_linked], gained[is_linked].astype(np.int64), roots[is_linked])
-
-
-def _first_meetings(
-    probers: np.ndarray, residents: np.ndarray, nodes: np.ndarray, buckets: np.ndarray, table: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that have not met in an earlier table, each in one direction only."""
-
-    def visits(guests: np.ndarray, hosts: np.ndarray, number: int) -> np.ndarray:
-        return (buckets[guests, number] == buckets[hosts, number, :1]).any(axis=1)
-
-    for earlier in range(table):
-        is_new = ~(visits(probers, residents, earlier) | visits(residents, probers, earlier))
-        probers, residents = probers[is_new], residents[is_new]
-        if not len(probers):
-            break
-    counts_here = (nodes[probers] < nodes[residents]) | ~visits(residents, probers, table)
-    return probers[counts_here], residents[counts_here]
-
-
-def _scaled_matrix(vectors: pa.Array) -> np.ndarray:
-    """Vectors as rows of doubles, scaled exactly by powers of two so that no square overflows."""
-    rows = vectors.flatten().cast(pa.float64(), safe=False).to_numpy().reshape(len(vectors), -1)
-    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
