@@ -53,8 +53,9 @@ def test_changes_of_wording_are_listed():
         ("under the GNU Library General Public License, version 2", []),
         (MIT_TEXT.replace("is hereby", "is not hereby"), []),
         ("Her driving license lay under the table, and all the seats were reserved.", []),
+        ("It is compatible with the GNU General Public License, version 3.", []),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_one_decisive_word_settles_it(text, expected):
     assert licenses(text) == expected

@@ -69,6 +69,8 @@ _TEXTS = {
     ],
     "BSD-2-Clause": [_BSD_TWO_CLAUSES],
     "BSD-3-Clause": [f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE}"],
+    "CC0-1.0": ["CC0 1.0 Universal"],
+    "GFDL-1.3": ["GNU Free Documentation License Version 1.3, 3 November 2008"],
     "GPL-2.0": [
         _GNU_NOTICE.format("General", "2"),
         "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",

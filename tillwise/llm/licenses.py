@@ -26,10 +26,11 @@ MIN_SIMILARITY = 0.8
 # Candidate blocks are the text around these stems, in any case.
 CUES = r"licen[cs]|copyright|rights|permission|redistribut|public\W+domain|commons|cc\W+by|cc0"
 
-# Words that change the meaning or the name of a license. So do versions and parts of identifiers.
+# Words that change the name or meaning of a license, or tell a grant from a mere mention. Versions
+# and the parts of identifiers are decisive too.
 _DECISIVE_WORDS = frozenset(
     """affero attribution boost eclipse lesser library mozilla no noderivatives noncommercial not
-    sharealike""".split()
+    sharealike under""".split()
 )
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
 
