@@ -22,8 +22,8 @@ class CrossPolytopeHash:
 
     Every further hash makes chance meetings 128 times rarer. In each table a vector probes
     ``probes`` buckets: its own, and those where a close neighbour is next most likely to be. With
-    the defaults, fewer than one in 10,000 pairs of cosine 0.98 never meet, and two unrelated
-    vectors meet with a chance of about one in four million.
+    the defaults, about one in 10,000 pairs of cosine 0.98 never meets, and two random vectors of
+    64 dimensions meet with a chance of about one in 200,000.
     """
 
     tables: int = 8
