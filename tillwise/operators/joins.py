@@ -13,6 +13,9 @@ from tillwise.workspace import materialize
 
 # A key is spread until each salt has at most this part of an average task's rows.
 _TASK_SHARE_PER_SALT = 0.25
+# Hot keys show in this share of the rows, and there at least so often. The join takes all rows.
+_COUNTED_SHARE = 0.05
+_LEAST_COUNT = 4
 # Rows of one key that a task of a many-to-many join takes on.
 _TILE_ROWS = 256
 
@@ -137,13 +140,13 @@ def _keys_by_salts(keys: DataFrame) -> dict[int, list[int]]:
     plan = keys.semanticHash(), tasks
     if (known := _hot_keys.get(plan)) is not None:
         return known
-    most = min(ceil(tasks / _TASK_SHARE_PER_SALT), 100_000)
-    sketch = F.expr(f"approx_top_k(key, {most}, {max(1000, 8 * most)})")
-    total, frequent = keys.agg(F.count("*"), sketch).first()
+    counts = keys.sample(_COUNTED_SHARE, seed=0).groupBy("key").count()
+    needed = F.col("count") / counts.agg(F.sum("count")).scalar() * tasks / _TASK_SHARE_PER_SALT
+    # Their shares add up to 1 at most, so there are only a few such keys per task.
+    hot = counts.where((F.col("count") >= _LEAST_COUNT) & (needed > 1)).select("key", needed)
     found = defaultdict(list)
-    for key, count in frequent:
-        if (needed := count / total * tasks / _TASK_SHARE_PER_SALT) > 1:
-            found[min(tasks, 1 << ceil(log2(needed)))].append(key)
+    for key, salts in hot.collect():
+        found[min(tasks, 1 << ceil(log2(salts)))].append(key)
     if len(_hot_keys) >= _REMEMBERED_PLANS:
         _hot_keys.clear()
     _hot_keys[plan] = found
