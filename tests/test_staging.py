@@ -74,9 +74,9 @@ def test_weighted_choice(spark, medium_dir):
 
 
 def test_random_order_dates(spark, medium_dir):
-    dated = dated(draws.random_order_dates)(spark, medium_dir)
-    assert set(column(dated, "window_start")) == {min(LAST_YEAR)}
-    assert_distributed_as(column(dated, "drawn_date"), LAST_YEAR)
+    drawn = dated(draws.random_order_dates)(spark, medium_dir)
+    assert set(column(drawn, "window_start")) == {min(LAST_YEAR)}
+    assert_distributed_as(column(drawn, "drawn_date"), LAST_YEAR)
 
 
 @pytest.mark.parametrize(("entity", "shape"), [("customer", 1.5), ("product", 1.2)])
