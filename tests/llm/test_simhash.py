@@ -87,7 +87,7 @@ def test_a_chain_over_many_tasks_is_one_group(spark):
     assert rows_of(grouped) == [*((each, 0) for each in range(60)), (60, 60)]
 
 
-def test_exactly_one_row_of_each_group_stays(spark, as_if_large):
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle(spark, as_if_large, capsys):
     long, other, third, fourth = (prose(seed, 3000) for seed in range(4))
     rows = [(5, long), (3, f"{long} end"), (3, f"{long} end"), (None, long.upper())]
     rows += [(None, other), (None, other), (3, third), (8, None), (9, "")]
@@ -95,6 +95,9 @@ def test_exactly_one_row_of_each_group_stays(spark, as_if_large):
     table = with_clutter(local_table(spark, rows, "doc_id long, text string"), "digest", "simhash")
     kept = drop_near_duplicates(table)
     assert kept.dtypes == table.dtypes
+    kept.explain()
+    way_of_the_texts = capsys.readouterr().out.partition("LocalTableScan")[0]
+    assert way_of_the_texts.count("Exchange") == 1
     expected = [(3, f"{long} end"), (3, third), (8, None), (100, fourth), (None, other)]
     assert rows_of(kept.select("doc_id", "text")) == rows_of(expected)
 

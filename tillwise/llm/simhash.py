@@ -80,17 +80,18 @@ def drop_near_duplicates(
     The smallest key stays, and a null key comes last. Ties are broken by a hash of the text and
     then by the other columns, so that of repeated rows, too, the same single one always stays.
     """
-    identity = F.struct(F.col(key).alias("id"), F.xxhash64(whole_text(text)).alias("digest"))
-    chosen = documents.select(identity.alias("identity"), F.col(text).alias("text"))
-    grouped = _grouped(chosen.select("identity.*", "text"), shingle_words, max_distance)
+    digest = F.xxhash64(whole_text(text))
+    chosen = documents.select(key, digest, text).toDF("id", "digest", "text")
+    grouped = _grouped(chosen, shingle_words, max_distance)
     winners = first_per_group(grouped, ["component"], [F.asc_nulls_last("id"), "digest"])
 
     name, rank = spare_name(), spare_name()
     others = documents.drop(text).columns
     rest = F.to_json(F.struct(*(F.col("`" + each.replace("`", "``") + "`") for each in others)))
-    # Repeats fall away before the one shuffle of the texts, which the join then reuses.
-    single = top_per_group(documents.withColumn(name, identity), [name], [rest], 1, rank)
-    wanted = winners.select(F.struct("id", "digest").alias(name))
+    # Repeats fall away in the one shuffle of the texts. With a plain key, the join reuses it.
+    identified = documents.withColumn(name, F.concat_ws(" ", digest, key))
+    single = top_per_group(identified, [name], [rest], 1, rank)
+    wanted = winners.select(F.concat_ws(" ", "digest", "id").alias(name))
     return single.join(wanted, name, "left_semi").drop(name, rank)
 
 
