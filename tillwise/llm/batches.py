@@ -24,6 +24,9 @@ SLICE_BYTES = 2 << 20
 # What a row counts for beside its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 256
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 7 << 20
+
 Columns = Sequence[pa.Array | np.ndarray | list]
 TextFunction = Callable[[pa.Array], Columns]
 
@@ -39,7 +42,7 @@ def text_results(
     ``start_task`` runs once per task and returns the function that is given slices of texts.
     Only the text goes to Python; the other columns wait in the JVM.
     """
-    ship_library(SparkSession.active())
+    prepare_session(SparkSession.active())
     struct = StructType.fromDDL(schema)
     layout = to_arrow_schema(struct)
 
@@ -67,7 +70,7 @@ def map_batches(
     schema: str | StructType,
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain lists of columns."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(struct)
     return rows.mapInArrow(
@@ -141,13 +144,19 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return marks
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library without having it installed."""
-    _ship_once(spark.sparkContext)
+def prepare_session(spark: SparkSession) -> None:
+    """Let the executors import this library, and keep the batches that they get small.
+
+    Spark's default batch is held several times over outside the heap. A size that the user has
+    set is left alone.
+    """
+    _ship_library(spark.sparkContext)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 @cache
-def _ship_once(context: SparkContext) -> None:
+def _ship_library(context: SparkContext) -> None:
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():
         # Imported from an archive, which spark-submit has already handed out.

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import ship_library
+from tillwise.llm.batches import prepare_session
 from tillwise.operators.components import connected_components
 from tillwise.operators.joins import lookup
 from tillwise.workspace import materialize
@@ -53,7 +53,7 @@ def _contracted(links: DataFrame, links_per_task: int) -> DataFrame:
         stars = spanning_stars(share["left"].to_numpy(), share["right"].to_numpy())
         yield pa.record_batch(list(stars), names=["left", "right"])
 
-    ship_library(links.sparkSession)
+    prepare_session(links.sparkSession)
     ends = links.columns
     ordered = links.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))
     distinct = materialize(ordered.distinct())

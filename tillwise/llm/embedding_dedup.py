@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import map_batches, ship_library
+from tillwise.llm.batches import map_batches, prepare_session
 from tillwise.llm.cosine_tiles import FINDINGS, TILE_KEY, scaled_matrix, verify_tiles
 from tillwise.llm.cross_polytope import CrossPolytopeHash
 from tillwise.llm.duplicate_groups import label_groups
@@ -98,7 +98,7 @@ def _distinct_vectors(rows: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
         offsets = np.arange(len(vectors) + 1) * hashing.tables * hashing.probes
         return pa.ListArray.from_arrays(offsets, found.ravel())
 
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     distinct = rows.groupBy("label", "vector").agg(F.count("*").alias("copies"))
     return distinct.withColumns(
         {
