@@ -106,8 +106,9 @@ def neighbour_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -
         raise ValueError(f"The distance must be from 0 to {_DISTANCE_LIMIT} bits.")
     masks = F.split(F.lit(",".join(map(str, _ball((max_distance + 1) // 2)))), ",")
     # Each row is about to become a whole ball, so the partitions must not be merged by their size.
+    # Spark would drop a repartitioning by the very key that the rows were just grouped by.
     tasks = shuffle_partitions(fingerprints.sparkSession)
-    distinct = fingerprints.toDF("node").distinct().repartition(tasks, "node")
+    distinct = fingerprints.toDF("node").distinct().repartition(tasks, F.xxhash64("node"))
     variants = distinct.select("node", F.explode(masks.cast("array<long>")).alias("mask"))
     # The mask is shuffled in place of the fingerprint: it is nearly all zeros and compresses.
     variants = variants.select(F.col("node").bitwiseXOR(F.col("mask")).alias("variant"), "mask")
