@@ -54,6 +54,37 @@ def test_suffixes_are_sorted(symbols):
     assert SuffixArray(np.array(symbols)).order.tolist() == expected
 
 
+@given(
+    st.lists(st.integers(1, 2), max_size=40),
+    st.lists(st.lists(st.integers(1, 2), max_size=14), min_size=1, max_size=3),
+    st.integers(1, 5),
+)
+def test_search_gives_each_suffix_one_true_match_per_item(text, items, window):
+    text = [*text, 1, 2]
+    index = SuffixArray(np.array([*text, 0]))
+    queries = np.concatenate([[*item, -1] for item in items])
+    item_of = np.repeat(np.arange(len(items)), [len(item) + 1 for item in items])
+    ranges = index.search(queries, item_of, np.minimum(list(map(len, items)), window)[item_of])
+    found, hit = {}, set()
+    for query, low, high, length in zip(*ranges, strict=True):
+        item = item_of[query]
+        for start in index.order[low:high]:
+            assert (item, start) not in found
+            assert text[start : start + length] == queries[query : query + length].tolist()
+            found[item, start] = item, length, start, query - item_of.searchsorted(item)
+            hit.update(range(start, start + length))
+    worst_first = sorted(found.values(), key=lambda match: (match[1], -match[2]))
+    longest = sorted({match[0]: match for match in worst_first}.values())
+    spelled = [" ".join(map(str, symbols)) for symbols in (text, *items)]
+    assert (len(text), hit, longest) == brute_force(spelled[0], spelled[1:], window)
+
+
+def test_a_word_repeated_on_both_sides_lists_each_place_once():
+    index = SuffixArray(np.array([1] * 5000 + [0]))
+    ranges = index.search(np.array([1] * 300 + [-1]), np.zeros(301, int), np.full(301, 10))
+    assert (ranges.high - ranges.low).sum() == 5000 - 9
+
+
 @pytest.mark.parametrize("bounds", [{}, {"shard_bytes": 700, "block_bytes": 400}])
 def test_matches_and_locations_equal_brute_force(spark, bounds):
     draw = random.Random(4)

@@ -151,7 +151,8 @@ def _search_shard(texts: pa.Array, block: _Block, window: int) -> Columns:
     known = pc.add(pc.index_in(block.vocabulary, vocabulary), len(texts)).fill_null(-1)
     queries = np.append(known.to_numpy(), -1)[block.words]
     item_of, document_of = owners_of(block.offsets), owners_of(offsets)
-    ranges = index.search(queries, np.minimum(np.diff(block.offsets) - 1, window)[item_of])
+    shortest = np.minimum(np.diff(block.offsets) - 1, window)
+    ranges = index.search(queries, item_of, shortest[item_of])
 
     reach = np.zeros(offsets[-1], np.int64)
     longest = np.empty((5, 0), np.int64)

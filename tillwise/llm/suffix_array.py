@@ -4,11 +4,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillwise.llm.batches import run_starts
+from tillwise.llm.batches import offsets_of, run_starts
 
 
 class MatchRanges(NamedTuple):
-    """The suffixes ranked ``low`` up to ``high`` share exactly ``length`` symbols with a query."""
+    """The suffixes ranked ``low`` up to ``high`` share ``length`` symbols with a query."""
 
     query: np.ndarray
     low: np.ndarray
@@ -22,33 +22,38 @@ class SuffixArray:
     def __init__(self, symbols: np.ndarray):
         self.symbols = symbols
         self.order = _sorted_suffixes(symbols)
+        self._first_ranks = offsets_of(np.bincount(symbols))
 
-    def search(self, queries: np.ndarray, shortest: np.ndarray) -> MatchRanges:
+    def search(self, queries: np.ndarray, item_of: np.ndarray, shortest: np.ndarray) -> MatchRanges:
         """Binary-search every suffix of ``queries``, one more symbol at a time.
 
-        Negative symbols match nothing, and the queries end in one. Of the matches that start at
-        query position q, those of at least ``shortest[q]`` symbols count. All maximal ones are
-        returned; one that is only the tail of a longer match may be left out.
+        Position q of the queries belongs to the item ``item_of[q]``, and a match from there counts
+        if it has at least ``shortest[q]`` symbols. A symbol either occurs in the array or is
+        negative, and every item ends in a negative one.
+
+        The ranges of an item do not overlap: a suffix gets only its longest match with the item,
+        and of those the first. A match that is the tail of a longer one may be cut or left out.
         """
         query = np.flatnonzero(queries >= 0)
-        low, high = np.zeros_like(query), np.full_like(query, len(self.order))
-        found, length = [np.empty((4, 0), np.int64)], 0
-        while len(query):
+        low, high = self._first_ranks[queries[query]], self._first_ranks[queries[query] + 1]
+        found, length = [np.empty((4, 0), np.int64)], 1
+        while (may_count := _run_sizes(query) + length > shortest[query]).any():
+            query, low, high = query[may_count], low[may_count], high[may_count]
             wanted = queries[query + length]
             next_low = self._bisect(low, high, length, wanted)
             next_high = self._bisect(next_low, high, length, wanted + 1)
+            places, next_places = high - low, next_high - next_low
             counts = length >= shortest[query]
             # A suffix is done once the one before it extends to all the places where it occurs.
             is_tail = counts & np.append(False, np.diff(query) == 1)
-            is_tail[1:] &= (high - low)[1:] == (next_high - next_low)[:-1]
-            for first, last in ((low, next_low), (next_high, high)):
-                if (ends := counts & ~is_tail & (first < last)).any():
-                    lengths = np.full(ends.sum(), length)
-                    found.append(np.stack((query[ends], first[ends], last[ends], lengths)))
-            goes_on = ~is_tail & (next_low < next_high)
+            is_tail[1:] &= places[1:] == next_places[:-1]
+            if (ends := counts & ~is_tail & (next_places < places)).any():
+                ended = np.stack((query[ends], low[ends], high[ends], np.full(ends.sum(), length)))
+                found.append(_distinct_ranges(ended, item_of))
+            goes_on = ~is_tail & (next_places > 0)
             query, low, high = query[goes_on], next_low[goes_on], next_high[goes_on]
             length += 1
-        return MatchRanges(*np.hstack(found))
+        return _innermost(_distinct_ranges(np.hstack(found), item_of), item_of)
 
     def _bisect(
         self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray
@@ -65,6 +70,41 @@ class SuffixArray:
         return low
 
 
+def _run_sizes(positions: np.ndarray) -> np.ndarray:
+    """For each of the rising ``positions``, the size of the unbroken run that it lies in.
+
+    All parts of a match are matches too, so a short run of surviving searches holds no long one.
+    """
+    run = np.cumsum(run_starts(positions - np.arange(len(positions))))
+    return np.bincount(run)[run]
+
+
+def _distinct_ranges(ranges: np.ndarray, item_of: np.ndarray) -> np.ndarray:
+    """Each range of an item once, with its longest and then first match; outer ranges first."""
+    query, low, high, length = ranges
+    order = np.lexsort((query, -length, -high, low, item_of[query]))
+    return ranges[:, order[run_starts(item_of[query[order]], low[order], high[order])]]
+
+
+def _innermost(ranges: np.ndarray, item_of: np.ndarray) -> MatchRanges:
+    """Cut out of each distinct range those of the same item inside it, whose matches are longer.
+
+    Ranges of a suffix array nest like brackets. The stretch after a bracket belongs to the range
+    that was opened last at that depth.
+    """
+    query, low, high, length = ranges
+    rank, number = np.concatenate((high, low)), np.tile(np.arange(len(query)), 2)
+    brackets = np.lexsort((rank, item_of[query[number]]))
+    rank, number, opens = rank[brackets], number[brackets], brackets >= len(query)
+    depth = np.cumsum(np.where(opens, 1, -1))
+    by_depth = np.argsort(depth, kind="stable")
+    last_opened = np.maximum.accumulate(opens[by_depth] * np.arange(len(opens)))
+    number[by_depth] = number[by_depth[last_opened]]
+    stretches = np.flatnonzero((depth[:-1] > 0) & (np.diff(rank) > 0))
+    owner = number[stretches]
+    return MatchRanges(query[owner], rank[stretches], rank[stretches + 1], length[owner])
+
+
 def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
     """Prefix doubling that sorts again only the suffixes still tied (Larsson and Sadakane)."""
     size = len(symbols)
