@@ -61,6 +61,39 @@ def test_one_decisive_word_settles_it(text, expected):
     assert licenses(text) == expected
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Licensed under the Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+        ("Available under the Creative Commons Attribution-ShareAlike License 3.0", "CC-BY-SA-3.0"),
+        ("Photo used under CC BY-NC 2.0.", "CC-BY-NC-2.0"),
+        ("Distributed under the GNU General Public License (GPL), version 2.", "GPL-2.0"),
+        ("Released under the GNU GPLv3.", "GPL-3.0"),
+        ("Released under the terms of the LGPL v2.1.", "LGPL-2.1"),
+    ],
+    ids=range(6),
+)
+def test_everyday_wordings(text, expected):
+    assert licenses(text) == [expected]
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("This is not under the MIT License.", []),
+        ("It isn't available under the terms of the MIT License, nor under CC BY 4.0.", []),
+        (" * It may not be\n * distributed under the ISC License.", []),
+        ("No longer licensed under the MIT License, but under the ISC License.", ["ISC"]),
+        ("You may not use it except under the MIT License.", ["MIT"]),
+        ("Do not edit\nLicensed under the MIT License", ["MIT"]),
+        ("Batteries not included\nAll rights reserved", [ALL_RIGHTS_RESERVED]),
+    ],
+    ids=range(7),
+)
+def test_a_denied_grant_is_no_finding(text, expected):
+    assert licenses(text) == expected
+
+
 def test_notices_across_the_borders_of_blocks_are_found_once():
     text = f"All rights reserved. {MIT_TEXT} Released under the ISC License. " * 12
     assert licenses(text) == [ALL_RIGHTS_RESERVED, "MIT", "ISC"] * 12

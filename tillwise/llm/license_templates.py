@@ -14,7 +14,7 @@ class Template(NamedTuple):
 
 # What notices call each license.
 _NAMES = {
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
+    "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the AGPLv3"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
@@ -22,16 +22,17 @@ _NAMES = {
     "CC0-1.0": ["CC0 1.0"],
     "EPL-2.0": ["the Eclipse Public License 2.0"],
     "GFDL-1.3": ["the GNU Free Documentation License, Version 1.3"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
+    "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2"],
+    "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3"],
     "ISC": ["the ISC License"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1", "the LGPLv2.1"],
+    "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "the LGPLv3"],
     "MIT": ["the MIT License"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
 }
 
-# The Creative Commons licenses of version 4.0: their conditions, short and spelled out.
+# The Creative Commons licenses: their versions, and their conditions short and spelled out.
+_CREATIVE_COMMONS_VERSIONS = ("2.0", "3.0", "4.0")
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-NC": "Attribution-NonCommercial",
@@ -112,8 +113,13 @@ _TEXTS = {
 
 def _standard_templates() -> tuple[Template, ...]:
     names = _NAMES | {
-        f"CC-{short}-4.0": [f"CC {short} 4.0", f"a Creative Commons {long} 4.0 International"]
+        f"CC-{short}-{version}": [
+            f"CC {short} {version}",
+            f"a Creative Commons {long} {version}",
+            f"the Creative Commons {long} {version}",
+        ]
         for short, long in _CREATIVE_COMMONS.items()
+        for version in _CREATIVE_COMMONS_VERSIONS
     }
     notices = [
         Template(spdx_id, f"{lead} {name}")

@@ -24,7 +24,7 @@ from tillwise.llm.license_templates import STANDARD_TEMPLATES, Template
 MIN_SIMILARITY = 0.8
 
 # Candidate blocks are the text around these stems, in any case.
-CUES = r"licen[cs]|copyright|rights|permission|redistribut|public\W+domain|commons|cc\W+by|cc0"
+CUES = r"licen[cs]|copyright|rights|permission|redistribut|public\W+domain|commons|cc\W+by|cc0|gpl"
 
 # Words that change the name or meaning of a license, or tell a grant from a mere mention. Versions
 # and the parts of identifiers are decisive too.
@@ -34,7 +34,15 @@ _DECISIVE_WORDS = frozenset(
 )
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
 
-_WORD = re.compile(r"\b[vV](?=\d)|[^\W_]+(?:\.\d+)*")
+# The "v" of a version is a word of its own, also in "GPLv3".
+_WORD = re.compile(r"[al]?gpl(?=v\d)|v(?=\d)|[^\W_]+(?:\.\d+)*", re.IGNORECASE)
+# What turns a grant into its opposite, as in "is not licensed under" or "nor under".
+_DENIAL = re.compile(
+    r"(?:\b(?:not|cannot|never|neither|nor|no\s+longer)|n['’]t)"
+    r"(?:[\s*#/]+(?:be|been|yet))*(?:[\s*#/]+(?:\w+ed|available))?[\s*#/]+under\Z",
+    re.IGNORECASE,
+)
+_DENIAL_REACH = 80
 _CUE_REACH = 250
 # A template wins if it saves this share of what it saves on its own text.
 _WINNING_SHARE = 0.2
@@ -74,10 +82,12 @@ def with_license_findings(
     """Add ``findings``, every ``Finding`` in the whole text in order, without a shuffle.
 
     Case, punctuation, line breaks and comment marks are ignored. Similarity is the share of the
-    template's and the added words that match; no name, version or negation may differ. Where
-    findings overlap, the one with more matching words beyond its differences stays, and on a tie
-    the one that saves more bytes. A repeated notice is found each time. A null or empty text has
-    no findings. Every template must contain a match of the regular expression ``cues``.
+    template's and the added words that match; no name, version or negation may differ. A denied
+    grant, such as "not released under the MIT License", is no finding.
+
+    Where findings overlap, the one with more matching words beyond its differences stays, and on a
+    tie the one that saves more bytes. A repeated notice is found each time. A null or empty text
+    has no findings. Every template must contain a match of the regular expression ``cues``.
     """
     if not all(re.search(cues, template.text, re.IGNORECASE) for template in templates):
         raise ValueError("A template without a cue would never be looked for.")
@@ -101,6 +111,7 @@ class _Wording:
     def __init__(self, template: Template):
         self.license = template.license
         self.words = _spelled(_WORD.findall(template.text))
+        self.identifier = frozenset(_spelled(_WORD.findall(template.license)))
         raw = zstandard.ZstdCompressionDict(_joined(self.words), zstandard.DICT_TYPE_RAWCONTENT)
         settings = zstandard.ZstdCompressionParameters(**_COMPRESSION)
         self._compressor = zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
@@ -126,14 +137,16 @@ class LicenseScanner:
             for wording in self._wordings
             for own in [_joined(wording.words)]
         ]
-        identifiers = _WORD.findall(" ".join(template.license for template in templates))
-        self._decisive = _DECISIVE_WORDS | {w for w in _spelled(identifiers) if not w.isdigit()}
+        identifiers = (word for wording in self._wordings for word in wording.identifier)
+        self._decisive = _DECISIVE_WORDS | {word for word in identifiers if not word.isdigit()}
         longest = max((len(wording.words) for wording in self._wordings), default=1)
         self._longest_notice = int(longest / min_similarity) + 1
 
     def scan(self, text: str) -> list[Finding]:
         """The notices in ``text``, in order and without overlaps."""
-        return [found for span in self._candidates(text) for found in self._scan_span(text, *span)]
+        spans = self._candidates(text)
+        findings = (found for span in spans for found in self._scan_span(text, *span))
+        return [found for found in findings if not _is_denied(text, found.start)]
 
     def _candidates(self, text: str) -> list[list[int]]:
         spans = []
@@ -152,7 +165,7 @@ class LicenseScanner:
             block = tokens[first : first + 2 * step]
             words = _spelled(token[0] for token in block)
             for saved, wording in self._winners(_joined(words)):
-                for begin, end, missing, added in self._confirmed(wording.words, words):
+                for begin, end, missing, added in self._confirmed(wording, words):
                     matched = len(wording.words) - len(missing)
                     similarity = matched / (len(wording.words) + len(added))
                     place = block[begin].start(), block[end - 1].end()
@@ -175,10 +188,10 @@ class LicenseScanner:
         return sorted(winners, key=lambda winner: -winner[0])
 
     def _confirmed(
-        self, template: list[str], words: list[str]
+        self, wording: _Wording, words: list[str]
     ) -> Iterator[tuple[int, int, list[str], list[str]]]:
         """The ranges of ``words`` that read as the template, with the missing and added words."""
-        present = set(words)
+        template, present = wording.words, set(words)
         if sum(word in present for word in template) < self._min_similarity * len(template):
             return
         slack = int(len(template) / self._min_similarity) - len(template)
@@ -197,13 +210,18 @@ class LicenseScanner:
                 continue
             # A reading that is refused claims its words too, or a part of it would pass instead.
             unclaimed[first + begin : first + end] = [""] * (end - begin)
-            if not self._changes_meaning(missing, added):
+            if not self._changes_meaning(wording, missing, added):
                 yield first + begin, first + end, missing, added
 
-    def _changes_meaning(self, missing: list[str], added: list[str]) -> bool:
-        """An added number is harmless, as clauses are often numbered; a missing one is not."""
+    def _changes_meaning(self, wording: _Wording, missing: list[str], added: list[str]) -> bool:
+        """Clause numbers and the license's own abbreviation may be added; no number may lack."""
         lacks_number = any(word[0].isdigit() for word in missing)
-        return lacks_number or not self._decisive.isdisjoint(missing + added)
+        foreign = [word for word in added if word not in wording.identifier]
+        return lacks_number or not self._decisive.isdisjoint(missing + foreign)
+
+
+def _is_denied(text: str, start: int) -> bool:
+    return bool(_DENIAL.search(text, max(0, start - _DENIAL_REACH), start + len("under")))
 
 
 def _alignments(template: list[str], words: list[str], slack: int) -> list[int]:
