@@ -59,6 +59,12 @@ def test_the_longest_rule_decides_and_the_model_takes_the_rest(spark, model, tin
     assert tuples(judged.select("url", "host", "path", "rule", "verdict")) == cases * 2
 
 
+def test_a_rule_may_spell_its_host_in_capitals(spark, model):
+    pages = local_table(spark, [("https://wiki.example.org/A",)], "url string")
+    judged = with_url_verdicts(pages, model, [Rule("block", "Example.ORG", "/A")])
+    assert tuples(judged.select("rule", "verdict")) == [("example.org/A", "block")]
+
+
 def test_the_sample_is_bounded_and_ignores_order_and_repeats(spark):
     rows = list(examples(3, 200))
     once = local_table(spark, rows, LABELLED)

@@ -28,7 +28,7 @@ _LEARNING_RATE = 0.5
 
 
 class Rule(NamedTuple):
-    """Fits ``host`` and its subdomains, where the URL's path starts with ``path``."""
+    """Fits ``host``, in any case, and its subdomains, where the URL's path starts with ``path``."""
 
     verdict: Literal["allow", "block"]
     host: str
@@ -106,6 +106,8 @@ def split_url(url: str | Column) -> tuple[Column, Column]:
 def _longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("A rule says allow or block.")
+    # As in the URLs, only A-Z is put in lower case.
+    rules = [rule._replace(host=rule.host.encode().lower().decode()) for rule in rules]
     outcomes = []
     for rule in sorted(rules, key=lambda rule: (len(rule.host + rule.path), rule), reverse=True):
         fits = F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path)
