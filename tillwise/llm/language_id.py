@@ -49,6 +49,7 @@ _WORD_BYTES = 16
 _EM_STEPS = 20
 _EM_TOLERANCE = 0.003
 
+_LETTER = r"\pL"
 _RESULT = "lang_pred string, score double, languages array<struct<lang string, share double>>"
 
 
@@ -126,6 +127,11 @@ def keep_identified(
     return identified.where(is_wanted & is_certain).drop(name)
 
 
+def has_letter(text: str | Column) -> Column:
+    """Whether a text could be in any language at all; false for null."""
+    return whole_text(text).rlike(_LETTER)
+
+
 def _identified(text: str, model: LanguageModel, penalty: float) -> Column:
     shared = SparkSession.active().sparkContext.broadcast(model)
 
@@ -253,8 +259,8 @@ def _letter_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     words = split_words(texts, ASCII_NON_LETTERS)
     numbers, distinct = words.numbered()
     vocabulary = surrounded(pc.utf8_lower(distinct.view(pa.large_string())), " ", "")
-    has_letter = pc.match_substring_regex(vocabulary, r"\pL").to_numpy(zero_copy_only=False)
-    counts = has_letter[numbers]
+    is_word = pc.match_substring_regex(vocabulary, _LETTER).to_numpy(zero_copy_only=False)
+    counts = is_word[numbers]
     return numbers[counts], vocabulary, offsets_of(counts)[words.bounds]
 
 
