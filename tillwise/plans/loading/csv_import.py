@@ -21,7 +21,7 @@ from tillwise.functions.text import fold
 from tillwise.functions.validity import has_null, typed_value
 from tillwise.operators.screening import Screening, passed, refused
 from tillwise.schema import CSV_RECORDS, CUSTOMERS, ORDERS, PRODUCTS, Table
-from tillwise.session import concurrently
+from tillwise.session import side_by_side
 from tillwise.sources.csv_files import split_records
 from tillwise.sources.database import ShopDatabase
 from tillwise.sources.tables import read_table
@@ -36,26 +36,14 @@ def screen_records(
     quarantine: str,
 ) -> DataFrame:
     """The typed records of ``table``'s file with their ``fault``. Refused ones are quarantined."""
-    arrival = F.col("record_no")
-    screening = Screening(materialize(_typed_records(records, table)))
-    screening.refuse_repeats(F.col(table.key), arrival, "duplicate_key")
-    for name in table.unique_columns:
-        screening.refuse_repeats(fold(F.col(name)), arrival, f"duplicate_{name}")
-    checked = screening.refuse_orphans(table, parents).settled(["record_no"])
-    rejects = refused(checked).select("record_no", "fault").join(records, "record_no")
-    target.quarantine(quarantine, rejects)
+    checked = _first_per_key(records, table).refuse_orphans(table, parents).settled(["record_no"])
+    target.quarantine(quarantine, _rejects(checked, records))
     return checked
 
 
 def import_records(records: DataFrame, table: Table, target: ShopDatabase) -> DataFrame:
     """Load ``table`` from the records of its file. Its parent tables must be loaded already."""
-    checked = screen_records(records, table, target.read_shop(), target, f"csv_{table.name}")
-    target.replace(table, passed(checked))
-    return checked.select(
-        "record_no",
-        F.coalesce("fault", F.lit("loaded")).alias("status"),
-        *(F.when(F.isnull("fault"), F.col(name)).alias(name) for name in table.columns),
-    )
+    return _store(_first_per_key(records, table), records, table, target)
 
 
 def csv_import_customers(
@@ -92,8 +80,43 @@ def csv_import_orders(
     """Import customers and products, then ``orders.csv``, and report on every order record."""
     target = ShopDatabase(spark, output_dir, database).open()
     records = read_table(spark, data_dir, CSV_RECORDS)
-    concurrently(spark, lambda table: import_records(records, table, target), (CUSTOMERS, PRODUCTS))
-    return import_records(records, ORDERS, target)
+    # Only the references of the order lines have to wait for the other two tables.
+    *_, orders = side_by_side(
+        spark,
+        lambda: import_records(records, CUSTOMERS, target),
+        lambda: import_records(records, PRODUCTS, target),
+        lambda: _first_per_key(records, ORDERS),
+    )
+    return _store(orders, records, ORDERS, target)
+
+
+def _first_per_key(records: DataFrame, table: Table) -> Screening:
+    """The records of ``table`` after all checks that need no other table."""
+    arrival = F.col("record_no")
+    screening = Screening(materialize(_typed_records(records, table)))
+    screening.refuse_repeats(F.col(table.key), arrival, "duplicate_key")
+    for name in table.unique_columns:
+        screening.refuse_repeats(fold(F.col(name)), arrival, f"duplicate_{name}")
+    return screening
+
+
+def _store(rows: Screening, records: DataFrame, table: Table, target: ShopDatabase) -> DataFrame:
+    """Check the references, write the table and its quarantine, and report on every record."""
+    checked = rows.refuse_orphans(table, target.read_shop()).settled(["record_no"])
+    side_by_side(
+        target.spark,
+        lambda: target.quarantine(f"csv_{table.name}", _rejects(checked, records)),
+        lambda: target.replace(table, passed(checked)),
+    )
+    return checked.select(
+        "record_no",
+        F.coalesce("fault", F.lit("loaded")).alias("status"),
+        *(F.when(F.isnull("fault"), F.col(name)).alias(name) for name in table.columns),
+    )
+
+
+def _rejects(checked: DataFrame, records: DataFrame) -> DataFrame:
+    return refused(checked).select("record_no", "fault").join(records, "record_no")
 
 
 def _typed_records(records: DataFrame, table: Table) -> DataFrame:

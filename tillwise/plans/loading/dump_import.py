@@ -14,7 +14,7 @@ from tillwise.plans.retention.rfm import buyer_summaries, by_spend, segment_buye
 from tillwise.plans.sales.products import bestsellers, by_revenue
 from tillwise.plans.sales.trends import monthly_totals
 from tillwise.schema import CUSTOMERS, DUMP_STATEMENTS, ORDERS, PRODUCTS, SHOP_TABLES, Table
-from tillwise.session import concurrently
+from tillwise.session import concurrently, side_by_side
 from tillwise.sources.csv_files import export_report
 from tillwise.sources.database import ShopDatabase
 from tillwise.sources.sql_script import inserted_rows
@@ -39,8 +39,11 @@ def load_dump(statements: DataFrame, target: ShopDatabase) -> Shop:
     def store(table: Table) -> DataFrame:
         screening = screenings[table].refuse_orphans(table, target.read_shop())
         checked = screening.settled(["statement_no", "tuple_no"])
-        target.replace(table, passed(checked))
-        target.quarantine(f"dump_{table.name}_rows", refused(checked))
+        side_by_side(
+            target.spark,
+            lambda: target.quarantine(f"dump_{table.name}_rows", refused(checked)),
+            lambda: target.replace(table, passed(checked)),
+        )
         return passed(checked)
 
     return Shop.of(store(CUSTOMERS), store(PRODUCTS), store(ORDERS))
