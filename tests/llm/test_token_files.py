@@ -12,7 +12,7 @@ from tests.llm.support import ODD_TEXTS, documents, library_ids, with_clutter
 from tests.support import rows_of, tuples
 from tillwise.llm import simple8b
 from tillwise.llm.jobs import token_file_export
-from tillwise.llm.token_files import Shard, read_token_files, write_token_files
+from tillwise.llm.token_files import Shard, arrow_location, read_token_files, write_token_files
 from tillwise.llm.tokenization import TOKEN_ID
 
 
@@ -89,6 +89,12 @@ def test_stray_shards_are_ignored_damage_is_noticed_and_nothing_is_overwritten(s
         Shard.read(str(shard))
 
 
+def test_locations_are_spelled_for_arrow():
+    assert arrow_location("/data/100% a") == "/data/100% a"
+    assert arrow_location("hdfs://host:8020/100% a") == "hdfs://host:8020/100%25%20a"
+    assert arrow_location("s3a://example/s3a/tokens") == "s3://example/s3a/tokens"
+
+
 def test_empty_table(spark, tmp_path):
     assert write_token_files(documents(spark, []), str(tmp_path)).count() == 0
     assert read_token_files(spark, str(tmp_path)).count() == 0

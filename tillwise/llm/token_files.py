@@ -19,6 +19,7 @@ uint32              CRC-32 of all the above
 ==================  ==========================================================================
 """
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -129,7 +130,7 @@ class Shard(NamedTuple):
     @classmethod
     def read(cls, location: str) -> "Shard":
         """Load the shard at a URI or an absolute path."""
-        filesystem, path = _locate(location)
+        filesystem, path = FileSystem.from_uri(arrow_location(location))
         with filesystem.open_input_file(path) as file:
             data = memoryview(file.read_buffer()).cast("B")
         if data[: len(_MAGIC)] != _MAGIC or _checksum(zlib.crc32(data[:-4])) != data[-4:]:
@@ -151,7 +152,7 @@ class Shard(NamedTuple):
         doc_ids, is_null = self.doc_ids.fill_null(0), self.doc_ids.is_null()
         arrays = (doc_ids, self.doc_offsets, word_offsets, escape_offsets, words, escapes, is_null)
         sections = map(np.asarray, arrays, _SECTION_TYPES)
-        filesystem, path = _locate(location)
+        filesystem, path = FileSystem.from_uri(arrow_location(location))
         filesystem.create_dir(path.rpartition("/")[0])
         with filesystem.open_output_stream(path) as file:
             running = 0
@@ -220,9 +221,11 @@ def _read_shards(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[Col
             yield shard.doc_ids[part], starts, as_id_column(*shard.token_ids(part))
 
 
-def _locate(location: str) -> tuple[FileSystem, str]:
-    """Spark leaves the paths in its URIs unescaped, whereas Arrow expects them escaped."""
-    return FileSystem.from_uri(location if location.startswith("/") else quote(location, "/:@"))
+def arrow_location(location: str) -> str:
+    """One of Spark's locations as Arrow spells it: escaped, and with ``s3`` for ``s3a``."""
+    if location.startswith("/"):
+        return location
+    return re.sub("^s3a://", "s3://", quote(location, "/:@"))
 
 
 def _checksum(crc: int) -> bytes:
