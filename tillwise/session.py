@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from operator import call
 from typing import TypeVar
 
 import pyarrow as pa
@@ -59,8 +58,3 @@ def concurrently(
             for item in items
         ]
         return [each.result() for each in running]
-
-
-def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Like :func:`concurrently`, for actions of different kinds."""
-    return concurrently(spark, call, actions)
