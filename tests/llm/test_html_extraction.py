@@ -22,6 +22,8 @@ BODY = f"<h1>Flood</h1>{STORY}"
 MENU = "<ul>" + "<li><a href='/x'>Section name</a></li>" * 30 + "</ul>"
 ASIDE = "<p>We use cookies, and by reading on you agree to that.</p>"
 COMMENTS = "<div class='comment'><p>I have lived here for years, and saw it coming.</p></div>" * 30
+REMARK = "<p>I have lived here for years, and saw it coming.</p>"
+SIGNED = f"<p>A. Reader</p>{REMARK}"
 
 LAYOUTS = {
     "semantic": f"""<header><h1>The Paper</h1>{ASIDE}</header><nav>{MENU}</nav><main><article>
@@ -39,6 +41,11 @@ LAYOUTS = {
     "menu never closed": f"<nav>{MENU}<main>{BODY}",
     "misnested": f"<a name=top><b><div><a href=/><h1>Flood</a></h1></b>{STORY}</div><div>{ASIDE}",
     "bare": BODY.replace("</p>", ""),
+    "titled comments": f"<div>{BODY}</div><div><h3>30 Comments</h3>{REMARK * 30}</div>",
+    "titled in the article": f"<article>{BODY}<section><h2>Kommentare (9)</h2>{REMARK * 9}",
+    "unnamed comments": f"<div class=aa>{BODY}</div><div class=bb>" + f"<div>{SIGNED}</div>" * 30,
+    "listed comments": f"<div>{BODY}</div><div><ol>" + f"<li>{SIGNED}</li>" * 30,
+    "comments as articles": f"<article>{BODY}</article><div>" + f"<article>{SIGNED}</article>" * 30,
 }
 
 
@@ -47,6 +54,20 @@ def test_finds_the_article(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    ("part", "blocks"),
+    [
+        (f"<div><p>{FIRST}</div>", [FIRST]),
+        (f"<div><h2>Next</h2><p>{FIRST}<p>{SECOND}</div>", ["Next", FIRST, SECOND]),
+        (f"<p>{FIRST}<h2>Comments</h2><p>{SECOND}", [FIRST, "Comments", SECOND]),
+    ],
+    ids=["wrapped paragraphs", "sections", "heading in the middle"],
+)
+def test_an_article_in_repeated_parts_is_no_list_of_comments(part, blocks):
+    page = f"<div><div class=t><h1>Flood</h1></div><div class=b>{part * 8}</div></div><div>{ASIDE}"
+    assert main_text(page).split("\n") == ["Flood", *blocks * 8]
+
+
 def test_ratios_alone_prefer_prose_to_more_text_in_scraps():
     scraps = "<p>tag word</p>" * 40
     page = f"<div class=aa>{scraps}</div><div class=bb><p>{FIRST}<p>{SECOND}<p>{FIRST}</div>"

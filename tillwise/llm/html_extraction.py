@@ -4,12 +4,14 @@ After Wu et al., "Web News Extraction via Path Ratios" (CIKM 2013). The paragrap
 share one path of tags from the root, and that path carries much text and punctuation per block.
 So these are added up per path, smoothed over the tree of paths, fused into one score and held
 against the best path's. Smoothing is what lets a heading, a list or a one-word paragraph stay with
-the article around it. Parts that the markup itself calls menus, adverts or comments weigh nothing.
+the article around it. Parts that the markup or their own title call menus, adverts or comments
+weigh nothing, and a list of records beside the article, such as signed comments, weighs as one.
 """
 
 import re
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +31,17 @@ _SURROUNDING_WORDS = frozenset(
     related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
     widget""".split()
 )
+# Headings that open a box of comments or teasers, in English, German, French and Spanish.
+_SURROUNDING_TITLE = re.compile(
+    r"[\d\W]*(?:(?:reader |readers' |user )?comments|leave a (?:comment|reply)"
+    r"|most (?:popular|read)|related (?:articles|posts|stories)"
+    r"|(?:leser)?kommentare|commentaires|comentarios)[\d\W]*",
+    re.IGNORECASE,
+)
 # A class that starts with one of these describes a layout or a topic, as in "has-sidebar".
 _DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
 _CONTAINERS = frozenset("article center div main td".split())
+_RECORDS = frozenset("article div li".split())
 
 # How much of a path's figures smoothing carries across the border of a container.
 _CONTAINER_COUPLING = 0.25
@@ -41,6 +51,8 @@ _PUNCTUATION_PRIOR = 0.25
 _OUTSIDE_WEIGHT = 0.1
 # A headline often stands in a box beside the article's, so it is forgiven two borders.
 _HEADLINE_ALLOWANCE = _CONTAINER_COUPLING**2
+# However short, it stays within three: its own box, the article's, and one around each part.
+_HEADLINE_CLOSENESS = _CONTAINER_COUPLING**3
 
 _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؛؟।]")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -75,7 +87,10 @@ def main_text(page: str, threshold: float = THRESHOLD) -> str:
     is_content = (scores >= bar) & (scores > 0)
     if headlines := [number for number, path in enumerate(paths) if path.tag == "h1"]:
         nearest = max(headlines, key=scores.__getitem__)
-        is_content[nearest] |= scores[nearest] > _HEADLINE_ALLOWANCE * bar
+        is_content[nearest] |= (
+            scores[nearest] > _HEADLINE_ALLOWANCE * bar
+            or _closeness(scores.argmax(), paths)[nearest] >= _HEADLINE_CLOSENESS
+        )
     return "\n".join(block.text for block in blocks if is_content[path_of[block.element]])
 
 
@@ -89,8 +104,11 @@ class _Path:
     nearness: int = 0
     is_surrounding: bool = False
     is_header: bool = False
+    has_headline: bool = False
     elements: int = 0
+    blocks: int = 0
     has_children: bool = False
+    has_subheadings: bool = False
 
     @property
     def may_be_content(self) -> bool:
@@ -105,11 +123,28 @@ class _Path:
         is_container = self.tag in _CONTAINERS and not is_paragraph and not is_part_of_article
         return _CONTAINER_COUPLING if is_container else 1.0
 
+    def lists_records(self, above: "_Path") -> bool:
+        """Whether its elements are entries of several blocks each, and not an article's parts."""
+        is_entry = self.tag in _RECORDS and self.has_children and self.blocks >= 2 * self.elements
+        is_in_article = above.has_headline or above.nearness == 2 or self.has_subheadings
+        return is_entry and not is_in_article
+
+
+class _Contents(NamedTuple):
+    """Per element, what lies below it."""
+
+    characters: list[int]
+    blocks: list[int]
+    has_headline: list[bool]
+    # The elements that open with a heading like "Comments".
+    titled_surroundings: set[int]
+
 
 def _tag_paths(elements: list[Element], blocks: list[Block]) -> tuple[list[_Path], dict[int, int]]:
     """The tree of paths, and the path of each element that has text below it."""
-    characters, has_headline = _contents(elements, blocks)
-    paths, numbers, path_of = [_Path(0, "body")], {}, {0: 0}
+    characters, block_counts, has_headline, titled = _contents(elements, blocks)
+    # Whatever stands directly on the page may be the article, with or without a headline.
+    paths, numbers, path_of = [_Path(0, "body", has_headline=True)], {}, {0: 0}
     for number, (parent, tag, names) in enumerate(elements):
         if not number or not characters[number]:
             continue
@@ -117,30 +152,45 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> tuple[list[_Path
         # A form or a "sidebar-layout" around the headline and most of the text frames the page.
         is_frame = has_headline[number] and 2 * characters[number] > characters[0]
         is_frame = tag == "main" or (is_frame and tag in ("article", "div", "form", "section"))
-        step = (path_of[parent], tag, words, has_headline[number], is_frame)
+        step = (path_of[parent], tag, words, has_headline[number], is_frame, number in titled)
         if step not in numbers:
             is_marked = tag in _SURROUNDING_TAGS or not words.isdisjoint(_SURROUNDING_WORDS)
-            path = _Path(path_of[parent], tag)
+            is_marked |= number in titled
+            path = _Path(path_of[parent], tag, has_headline=has_headline[number])
             path.nearness = max(above.nearness, {"article": 2, "main": 1}.get(tag, 0))
             path.is_surrounding = not is_frame and (above.is_surrounding or is_marked)
             path.is_header = not is_frame and (above.is_header or "header" in (tag, *words))
             numbers[step], above.has_children = len(paths), True
+            above.has_subheadings |= tag in ("h2", "h3")
             paths.append(path)
         path_of[number] = numbers[step]
         paths[numbers[step]].elements += 1
+        paths[numbers[step]].blocks += block_counts[number]
     return paths, path_of
 
 
-def _contents(elements: list[Element], blocks: list[Block]) -> tuple[list[int], list[bool]]:
-    """Per element, the characters below it and whether a headline is among them."""
-    characters, has_headline = [0] * len(elements), [False] * len(elements)
-    for block in blocks:
-        characters[block.element] += len(block.text)
-    for number in range(len(elements) - 1, 0, -1):
+def _contents(elements: list[Element], blocks: list[Block]) -> _Contents:
+    size = len(elements)
+    characters, counts, has_headline = [0] * size, [0] * size, [False] * size
+    first_block = [len(blocks)] * size
+    for place, (element, text, _) in enumerate(blocks):
+        characters[element] += len(text)
+        counts[element] += 1
+        first_block[element] = min(first_block[element], place)
+    for number in range(size - 1, 0, -1):
         parent, tag, _ = elements[number]
         characters[parent] += characters[number]
+        counts[parent] += counts[number]
+        first_block[parent] = min(first_block[parent], first_block[number])
         has_headline[parent] |= has_headline[number] or (tag == "h1" and characters[number] > 0)
-    return characters, has_headline
+
+    titled = set()
+    for place, (element, text, _) in enumerate(blocks):
+        box, tag, _ = elements[element]
+        opens_box = tag in HEADINGS and first_block[box] == place and not has_headline[box]
+        if opens_box and _SURROUNDING_TITLE.fullmatch(text):
+            titled.add(box)
+    return _Contents(characters, counts, has_headline, titled)
 
 
 @lru_cache(maxsize=4096)
@@ -159,7 +209,7 @@ def _scores(paths: list[_Path], block_paths: list[int], blocks: list[Block]) ->
     totals = np.zeros((len(paths), 4))
     np.add.at(totals, block_paths, per_block)
     own_count, own_length, _, own_links = totals.T
-    count, length, punctuation, _ = _smoothed(totals, paths).T
+    count, length, punctuation, _ = _smoothed(totals / _records(paths)[:, None], paths).T
 
     count = np.maximum(count, 1e-9)
     text_ratio, punctuation_ratio = length / count, punctuation / count
@@ -171,6 +221,21 @@ def _scores(paths: list[_Path], block_paths: list[int], blocks: list[Block]) ->
     return (own_count > 0) * fused * unlinked**2 * _OUTSIDE_WEIGHT**levels_out
 
 
+def _records(paths: list[_Path]) -> np.ndarray:
+    """Per path, the number of records over which its text is spread; 1 outside any list."""
+    records = [1.0]
+    for path in paths[1:]:
+        above = paths[path.parent]
+        per_list = path.elements / above.elements if path.lists_records(above) else 1
+        records.append(records[path.parent] * max(1, per_list))
+    return np.array(records)
+
+
+def _closeness(origin: int, paths: list[_Path]) -> np.ndarray:
+    """Per path, the product of the couplings on the way from ``origin``."""
+    return _smoothed((np.arange(len(paths)) == origin).astype(float), paths)
+
+
 def _smoothed(totals: np.ndarray, paths: list[_Path]) -> np.ndarray:
     """Give each path the figures of all paths, weighed by the couplings on the way between them."""
     couplings = [path.coupling for path in paths]
