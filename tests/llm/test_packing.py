@@ -7,9 +7,15 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from tests.llm.support import ODD_TEXTS, documents, library_ids, with_clutter
-from tests.support import rows_of, tuples
+from tests.support import rows_of, settings, tuples
 from tillwise.llm.jobs import packing_plan
-from tillwise.llm.packing import SumOfSquaresPacker, cut_documents, join_sequences, pack_pieces
+from tillwise.llm.packing import (
+    SumOfSquaresPacker,
+    cut_documents,
+    join_sequences,
+    pack_documents,
+    pack_pieces,
+)
 from tillwise.llm.tokenization import TOKEN_ID
 from tillwise.session import local_table
 
@@ -86,6 +92,17 @@ def test_groups_do_not_depend_on_the_partitioning(spark, as_if_large):
     assert len(sizes) <= 1.01 * sum(sizes) / 100
 
 
+def test_a_row_repeated_in_masses_is_spread_over_the_groups(spark, as_if_large):
+    rows = spark.range(3000, numPartitions=6).selectExpr("CAST(NULL AS long) doc_id", "'a' text")
+    options = {"capacity": 100, "group_pieces": 500}
+    # Small as they are, the stored pieces are to be read back in six partitions too.
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        for packed in pack_documents(rows, **options), pack_pieces(cut_documents(rows), **options):
+            assert sequence_sizes(packed) == [100] * 60
+            groups = Counter(row.sequence_id >> 32 for row in packed.collect())
+            assert list(groups.values()) == [500] * 6
+
+
 def test_lengths_that_fit_nowhere_get_no_place(spark):
     rows = local_table(spark, [(None,), (0,), (10,), (11,)], "length int")
     expected = [(0, None, None), (10, 0, 0), (11, None, None), (None, None, None)]

@@ -11,10 +11,11 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -40,6 +41,13 @@ _SEQUENCE_BITS = 32
 _BYTES_PER_TOKEN = 3
 
 
+class Census(NamedTuple):
+    """Roughly how many pieces there are, and how often the most frequent one is repeated."""
+
+    pieces: int
+    most_repeats: int = 1
+
+
 def pack_documents(
     documents: DataFrame,
     *,
@@ -48,13 +56,14 @@ def pack_documents(
     capacity: int = CAPACITY,
     tokenizer_path: str | None = None,
     end_id: int = 0,
+    group_pieces: int = GROUP_PIECES,
 ) -> DataFrame:
     """The pieces of ``cut_documents`` with their places, at the cost of one shuffle of the ids."""
-    size = F.octet_length(text) / (_BYTES_PER_TOKEN * capacity)
-    rows, cuts = documents.agg(F.count("*"), F.zeroifnull(F.sum(F.floor(size)))).first()
     options = {"capacity": capacity, "tokenizer_path": tokenizer_path, "end_id": end_id}
     pieces = cut_documents(documents, key=key, text=text, **options)
-    return pack_pieces(pieces, capacity=capacity, expected_pieces=rows + cuts)
+    cuts = F.floor(F.zeroifnull(F.octet_length(text)) / (_BYTES_PER_TOKEN * capacity))
+    expected = _census(documents, F.col(key), cuts + 1)
+    return pack_pieces(pieces, capacity=capacity, group_pieces=group_pieces, expected=expected)
 
 
 def cut_documents(
@@ -94,7 +103,7 @@ def pack_pieces(
     *,
     capacity: int = CAPACITY,
     group_pieces: int = GROUP_PIECES,
-    expected_pieces: int | None = None,
+    expected: Census | None = None,
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``, keeping their other columns.
 
@@ -104,16 +113,20 @@ def pack_pieces(
     Of equally good gaps the tightest wins. Repeated rows each get a place of their own. A length
     that is null, below 1 or above ``capacity`` gets a null sequence and offset.
 
-    Without a rough number of ``expected_pieces``, they are first stored and counted.
+    The exception is a row repeated more often than a group holds, which no hash can spread. Then
+    each input partition deals its copies to another group.
+
+    Without a rough census of what is ``expected``, the pieces are first stored and counted.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    if expected_pieces is None:
+    if expected is None:
         pieces = materialize(pieces)
-        expected_pieces = pieces.count()
-    groups = max(1, ceil(expected_pieces / group_pieces))
+        expected = _census(pieces, F.xxhash64("*"), F.lit(1))
+    groups = max(1, ceil(expected.pieces / group_pieces))
+    salt = F.spark_partition_id() if expected.most_repeats > group_pieces else F.lit(0)
     digest, group = spare_name(), spare_name()
     dealt = pieces.withColumn(digest, F.xxhash64("*"))
-    dealt = dealt.withColumn(group, F.pmod(digest, F.lit(groups)).cast("int"))
+    dealt = dealt.withColumn(group, ((F.pmod(digest, F.lit(groups)) + salt) % groups).cast("int"))
     dealt = dealt.repartitionById(min(groups, shuffle_partitions(pieces.sparkSession)), group)
     ordered = dealt.sortWithinPartitions(group, F.desc("length"), digest).drop(digest)
     # Numbers for names, since mapInArrow cannot resolve a name that has a dot in it.
@@ -165,6 +178,14 @@ class SumOfSquaresPacker:
         return length + int(left_over[changes.argmin()])
 
 
+def _census(rows: DataFrame, identity: Column, pieces: Column) -> Census:
+    """Add up each row's ``pieces``; only rows of the same ``identity`` can repeat each other."""
+    alike = rows.select(identity.alias("identity"), pieces.alias("pieces")).groupBy("identity")
+    counts = alike.agg(F.sum("pieces").alias("pieces"), F.count("*").alias("repeats"))
+    total, most_repeats = counts.agg(F.sum("pieces"), F.max("repeats")).first()
+    return Census(total or 0, most_repeats or 0)
+
+
 def _pieces(keys: pa.Array, token_ids: pa.Array, capacity: int) -> Columns:
     data, byte_offsets = flat_bytes(token_ids)
     offsets = byte_offsets // TOKEN_ID.itemsize
