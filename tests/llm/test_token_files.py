@@ -73,6 +73,15 @@ def test_odd_rows_over_many_shards(spark, as_if_large, tiny_batches, tmp_path):
     assert tuples(stored) == list(zip(*columns, strict=False))
 
 
+def test_a_row_repeated_in_masses_is_written_by_several_tasks(spark, as_if_large, tmp_path):
+    rows = spark.range(4000, numPartitions=8).selectExpr("7L doc_id", "'Hello world' text")
+    manifest = write_token_files(rows, str(tmp_path))
+    assert max(row.n_documents for row in manifest.collect()) <= 1500
+    hello = np.array([15496, 995], TOKEN_ID).tobytes()
+    expected = [(7, start, hello) for start in range(0, 8000, 2)]
+    assert rows_of(read_token_files(spark, str(tmp_path))) == expected
+
+
 def test_stray_shards_are_ignored_damage_is_noticed_and_nothing_is_overwritten(spark, tmp_path):
     rows = documents(spark, ["Hello world", ""])
     write_token_files(rows.coalesce(1), str(tmp_path))

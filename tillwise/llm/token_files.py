@@ -98,7 +98,9 @@ def write_token_files(
     # Finding the ranges evaluates the input and sends sampled keys to the application's main
     # process. So texts are tokenized only afterwards, and a hash stands in for them in the key.
     chosen = documents.select(F.col(key).cast("long").alias("id"), whole_text(text).alias("text"))
-    ordered = chosen.orderBy(F.asc_nulls_last("id"), F.xxhash64("text"))
+    # Equal rows may come in any order, so their input partition can split a mass of them.
+    salted = chosen.withColumn("salt", F.spark_partition_id())
+    ordered = salted.orderBy(F.asc_nulls_last("id"), F.xxhash64("text"), "salt").drop("salt")
     shards = materialize(map_batches(ordered, write, _WRITTEN))
     summed = running_totals(shards, ["task", "number"], end=F.col("n_tokens")).rows
     start = (F.col("end") - F.col("n_tokens")).alias("start")
