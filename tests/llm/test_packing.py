@@ -111,3 +111,11 @@ def test_lengths_that_fit_nowhere_get_no_place(spark):
 
 def test_empty_table(spark):
     assert join_sequences(pack_pieces(cut_documents(documents(spark, [])))).count() == 0
+
+
+def test_a_task_sorts_one_group_however_many_there_are(spark):
+    rows = spark.range(1200).selectExpr("id", "id % 60 + 1 AS length")
+    packed = pack_pieces(rows, capacity=100, group_pieces=100)
+    loads = Counter(tuples(packed.selectExpr("spark_partition_id()")))
+    assert loads.total() == 1200
+    assert max(loads.values()) < 150

@@ -9,6 +9,7 @@ import xxhash
 from tests.llm.support import ODD_TEXTS, documents, lowest_reachable, prose, with_clutter
 from tests.support import rows_of, tuples
 from tillwise.llm.duplicate_groups import label_groups
+from tillwise.llm.hashing import xxh64_ranges
 from tillwise.llm.jobs import simhash_near_duplicates
 from tillwise.llm.simhash import drop_near_duplicates, neighbour_links, simhash_groups
 from tillwise.session import local_table
@@ -105,3 +106,11 @@ def test_exactly_one_row_of_each_group_stays_after_one_shuffle(spark, as_if_larg
 def test_empty_table(spark):
     assert simhash_groups(documents(spark, [])).count() == 0
     assert drop_near_duplicates(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("size", [0, 1, 5, 70])
+def test_hashing_ranges_together_equals_hashing_each(size):
+    data = random.Random(size).randbytes(size)
+    starts, stops = np.triu_indices(size + 1)
+    expected = [xxhash.xxh64_intdigest(data[a:b], 42) for a, b in zip(starts, stops, strict=True)]
+    assert xxh64_ranges(np.frombuffer(data, np.uint8), starts, stops, 42).tolist() == expected

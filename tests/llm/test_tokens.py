@@ -1,5 +1,7 @@
 """Token ids and token counts against the tokenizers library."""
 
+from cProfile import Profile
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -79,3 +81,21 @@ def test_counting_refuses_other_kinds_of_tokenizers(spark):
 
 def test_empty_table(spark):
     assert with_token_ids(with_token_counts(documents(spark, []))).collect() == []
+
+
+def test_new_words_do_not_cost_a_call_each():
+    words = list(map("".join, product("aeéinrstkq", repeat=4)))
+    encode, texts = text_encoder(DEFINITION, None), pa.array([" ".join(words)])
+    encode(pa.array(["warm up"]))
+    with Profile() as profile:
+        (encoded,) = encode(texts).to_pylist()
+    assert [np.frombuffer(encoded, TOKEN_ID).tolist()] == library_ids(texts.to_pylist())
+    assert sum(entry.callcount for entry in profile.getstats()) < len(words) / 2
+
+
+def test_ids_stay_right_while_fragments_are_remembered_and_forgotten(monkeypatch):
+    monkeypatch.setattr("tillwise.llm.tokenization._REMEMBERED_FRAGMENTS", 6)
+    texts = ["one two", "", "one two, 3", "four two five six seven", "two one two", "two one"]
+    encode = text_encoder(DEFINITION, None)
+    got = [np.frombuffer(encode(pa.array([text]))[0].as_py(), TOKEN_ID).tolist() for text in texts]
+    assert got == library_ids(texts)

@@ -29,7 +29,6 @@ from tillwise.llm.batches import (
     whole_text,
 )
 from tillwise.llm.tokenization import TOKEN_ID, as_id_column, broadcast_tokenizer, text_encoder
-from tillwise.session import shuffle_partitions
 from tillwise.workspace import materialize
 
 CAPACITY = 2048
@@ -127,7 +126,8 @@ def pack_pieces(
     digest, group = spare_name(), spare_name()
     dealt = pieces.withColumn(digest, F.xxhash64("*"))
     dealt = dealt.withColumn(group, ((F.pmod(digest, F.lit(groups)) + salt) % groups).cast("int"))
-    dealt = dealt.repartitionById(min(groups, shuffle_partitions(pieces.sparkSession)), group)
+    # With a task per group, the ids that one task sorts do not grow with the corpus.
+    dealt = dealt.repartitionById(groups, group)
     ordered = dealt.sortWithinPartitions(group, F.desc("length"), digest).drop(digest)
     # Numbers for names, since mapInArrow cannot resolve a name that has a dot in it.
     plain = ordered.select("*", "length").toDF(*map(str, range(len(ordered.columns) + 1)))

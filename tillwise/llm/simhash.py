@@ -7,16 +7,16 @@ ball has (65 for a distance of 2), so no bucket can be hot, whatever the corpus
 """
 
 from functools import partial
-from itertools import combinations, repeat
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.batches import expand_ranges, spare_name, text_results, whole_text, with_fields
 from tillwise.llm.duplicate_groups import label_groups
+from tillwise.llm.hashing import xxh64_ranges
 from tillwise.llm.words import ASCII_WHITE_SPACE, split_words
 from tillwise.operators.groups import first_per_group, top_per_group
 from tillwise.session import shuffle_partitions
@@ -140,11 +140,8 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     widths = np.minimum(word_counts, shingle_words)
     counts = np.where(word_counts > 0, word_counts - widths + 1, 0)
     first = expand_ranges(words.bounds[:-1], counts)
-    starts = words.offsets[first].tolist()
-    stops = (words.offsets[first + np.repeat(widths, counts)] - 1).tolist()
-    data = words.data.tobytes()
-    shingles = [data[start:stop] for start, stop in zip(starts, stops, strict=True)]
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
+    stops = words.offsets[first + np.repeat(widths, counts)] - 1
+    hashes = xxh64_ranges(words.data, words.offsets[first], stops, _HASH_SEED)
 
     # One histogram per text and byte of the hash counts eight bits at a time.
     cells = np.repeat(np.arange(len(texts)) * 256, counts)

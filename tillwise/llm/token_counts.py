@@ -45,7 +45,7 @@ def with_token_counts(
     def start_task() -> TextFunction:
         counter = _merge_counter(definition.value)
         tokenizer = load_tokenizer(definition.value)
-        counts = FragmentMap(tokenizer, counter.count, pa.int64())
+        counts = FragmentMap(tokenizer, lambda some: pa.array(map(counter.count, some), pa.int64()))
 
         def count_texts(texts: pa.Array) -> list:
             per_fragment, bounds = counts(texts)

@@ -2,7 +2,8 @@
 
 A byte-level tokenizer never merges across the borders of its pre-tokens. Texts are therefore cut,
 with array operations, at places that are certain to be such borders, and each distinct fragment
-is tokenized once per task. The ids are those of the whole text, at a fraction of the cost.
+is tokenized once per task, many in one call. The ids are those of the whole text, at a fraction
+of the cost.
 """
 
 import os
@@ -10,13 +11,16 @@ import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tillwise.llm.batches import TextFunction, cut_bytes, flat_bytes, text_results, with_fields
@@ -27,7 +31,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
 
 _REMEMBERED_FRAGMENTS = 500_000
-_REMEMBERED_CHARACTERS = 40
+_REMEMBERED_BYTES = 16 << 20
+_FRAGMENTS_PER_CALL = 48
 
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
@@ -60,17 +65,21 @@ def with_token_ids(
 def text_encoder(definition: str, end_id: int | None) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to their ``token_ids``, for use within one task."""
     tokenizer = load_tokenizer(definition)
-    is_word, merge = word_test(tokenizer), tokenizer.model.tokenize
-
-    def encode_fragment(fragment: str) -> bytes:
-        if is_word(fragment):
-            # Nothing is left to split, and the library's splitting is most of its cost.
-            spelled = fragment.encode().decode("latin-1").translate(BYTE_ALPHABET)
-            return array("I", [token.id for token in merge(spelled)]).tobytes()
-        (encoding,) = tokenizer.encode_batch_fast([fragment], add_special_tokens=False)
-        return array("I", encoding.ids).tobytes()
-
-    by_fragment = FragmentMap(tokenizer, encode_fragment, pa.large_binary())
+    separator = _word_separator(definition)
+    is_word = word_test(tokenizer) if separator else lambda _: False
+
+    def encode_fragments(fragments: list[str]) -> pa.Array:
+        are_words = np.fromiter(map(bool, map(is_word, fragments)), bool, len(fragments))
+        words = _encode_words(tokenizer, list(compress(fragments, are_words)), separator)
+        others = [
+            array("I", encoding.ids).tobytes()
+            for some in _per_call(list(compress(fragments, ~are_words)))
+            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
+        places = np.where(are_words, are_words.cumsum(), len(words) + (~are_words).cumsum()) - 1
+        return pa.concat_arrays([words, pa.array(others, words.type)]).take(places)
+
+    by_fragment = FragmentMap(tokenizer, encode_fragments)
 
     def encode(texts: pa.Array) -> pa.Array:
         pieces, bounds = by_fragment(texts)
@@ -124,36 +133,45 @@ def word_test(tokenizer: Tokenizer) -> Callable[[str], object]:
 
 
 class FragmentMap:
-    """Applies a costly function to the fragments of texts, remembering a bounded number of them."""
+    """Applies a costly function to the fragments of texts, remembering a bounded number of them.
 
-    def __init__(self, tokenizer: Tokenizer, function: Callable[[str], object], kind: pa.DataType):
+    The function takes a list of fragments, which may be empty, and gives a result for each.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, function: Callable[[list[str]], pa.Array]):
         self._may_cut = is_plain_byte_level(tokenizer)
         added = tokenizer.get_added_tokens_decoder().values()
         self._added_tokens = [token.content.encode() for token in added]
-        self._function, self._kind = function, kind
-        self._known = {}
+        self._function = function
+        self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The result for every fragment in order, and the offsets of the texts among them."""
         data, offsets = flat_bytes(texts)
         cuts = self._cuts(data.tobytes(), offsets)
         fragments = cut_bytes(data, cuts).dictionary_encode()
-        distinct = fragments.dictionary.view(pa.large_string()).to_numpy(zero_copy_only=False)
-        results = pa.array(self._results(distinct.tolist()), self._kind)
+        results = self._results(fragments.dictionary)
         return results.take(fragments.indices), np.searchsorted(cuts, offsets)
 
-    def _results(self, fragments: list[str]) -> list:
-        results = list(map(self._known.get, fragments))
-        unknown = [place for place, result in enumerate(results) if result is None]
-        if len(self._known) + len(unknown) > _REMEMBERED_FRAGMENTS:
-            self._known.clear()
-        for place in unknown:
-            fragment = fragments[place]
-            results[place] = result = self._function(fragment)
-            if len(fragment) <= _REMEMBERED_CHARACTERS:
-                self._known[fragment] = result
+    def _results(self, fragments: pa.Array) -> pa.Array:
+        # Searching this way round builds the hash table on the smaller side.
+        found = pc.index_in(self._known, fragments).fill_null(-1).to_numpy()
+        places = np.full(len(fragments), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._known) + np.arange(len(unknown))
+        new = fragments.take(unknown)
+        texts = new.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_results = pa.concat_arrays([self._known_results, self._function(texts)])
+        results = self._known_results.take(places)
+        if len(self._known) > _REMEMBERED_FRAGMENTS or self._known.nbytes > _REMEMBERED_BYTES:
+            self._forget()
         return results
 
+    def _forget(self) -> None:
+        self._known, self._known_results = pa.array([], pa.large_binary()), self._function([])
+
     def _cuts(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
         """Where fragments start: after a run of ASCII letters, and at the space before a word.
 
@@ -175,6 +193,41 @@ class FragmentMap:
         return np.flatnonzero(is_cut)
 
 
+@lru_cache(maxsize=1)
+def _word_separator(definition: str) -> str | None:
+    """A control character that merges with nothing, if the model ignores where a word ends."""
+    tokenizer = load_tokenizer(definition)
+    model = tokenizer.model
+    if not isinstance(model, BPE) or model.ignore_merges or model.dropout:
+        return None
+    if model.continuing_subword_prefix or model.end_of_word_suffix:
+        return None
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    letters = "".join(vocabulary)
+    for byte, letter in enumerate(BYTE_ALPHABET[: ord(" ")]):
+        if letter in vocabulary and letters.count(letter) == 1:
+            return chr(byte)
+    return None
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str], separator: str | None) -> pa.Array:
+    """The ids of single pre-tokens, without the splitting that is most of the library's cost."""
+    if not words:
+        return pa.array([], pa.large_binary())
+    merger, merged = Tokenizer(tokenizer.model), array("I")
+    for some in _per_call(words):
+        spelled = separator.join([*some, ""]).encode().decode("latin-1").translate(BYTE_ALPHABET)
+        merged.fromlist(merger.encode_batch_fast([spelled], add_special_tokens=False)[0].ids)
+    ids = np.frombuffer(merged, np.uint32)
+    is_end = ids == merger.token_to_id(BYTE_ALPHABET[ord(separator)])
+    return as_id_column(ids[~is_end], np.append(0, np.flatnonzero(is_end) - np.arange(len(words))))
+
+
+def _per_call(fragments: list[str]) -> list[list[str]]:
+    starts = range(0, len(fragments), _FRAGMENTS_PER_CALL)
+    return [fragments[start : start + _FRAGMENTS_PER_CALL] for start in starts]
+
+
 def _kind_of(byte: int) -> int:
     if byte >= 128:
         return _MAYBE_SPACE if byte in _WIDE_SPACE_LEADS else _OTHER
