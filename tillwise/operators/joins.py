@@ -50,11 +50,11 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(dimension):
+    if fits_broadcast(dimension):
         return rows.join(dimension, keys, how)
     source = rows if keys_from is None else keys_from
     wanted = source.select(*keys)
-    if _fits_broadcast(source):
+    if fits_broadcast(source):
         return rows.join(dimension.join(wanted.distinct(), keys, "left_semi"), keys, how)
     return _salted_join(rows, dimension, wanted, how)
 
@@ -77,7 +77,7 @@ def flag_orphans(
     table that has all the keys of ``rows``.
     """
     known = parents.select(key)
-    if _fits_broadcast(known):
+    if fits_broadcast(known):
         flagged = flag_listed(rows, known.distinct(), key, name, keys_from=keys_from)
         return flagged.withColumn(name, F.isnotnull(key) & ~F.col(name))
     used = (rows if keys_from is None else keys_from).select(key).dropna().distinct()
@@ -110,6 +110,12 @@ def tiling(rows: DataFrame, size: str, spread_by: str) -> tuple[Column, Column]:
     return F.pmod(F.xxhash64(spread_by), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _salted_join(rows: DataFrame, dimension: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
     """Spread each hot key over as many tasks as it needs, copying only its dimension rows."""
     keys = wanted.columns
@@ -151,9 +157,3 @@ def _keys_by_salts(keys: DataFrame) -> dict[int, list[int]]:
         _hot_keys.clear()
     _hot_keys[plan] = found
     return found
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup
+from tillwise.operators.shares import is_crowded, tasks_for
 from tillwise.session import local_table
 from tillwise.workspace import materialize
 
@@ -38,9 +39,14 @@ class Accumulated(NamedTuple):
     totals: dict[str, int | Decimal]
 
 
-def number_rows(rows: DataFrame, order_by: Order, name: str, start: int = 1) -> Numbered:
-    """Number all rows from ``start`` without gaps, in a single shuffle."""
-    ranged = _sorted_ranges(rows, order_by)
+def number_rows(
+    rows: DataFrame, order_by: Order, name: str, start: int = 1, *, expected: int = 0
+) -> Numbered:
+    """Number all rows from ``start`` without gaps, in a single shuffle.
+
+    Given roughly how many rows are ``expected``, each task sorts a bounded share of them.
+    """
+    ranged = _sorted_ranges(rows, order_by, expected)
     spans = sorted(ranged.groupBy("_range").agg(F.min("_slot"), F.count("*")).collect())
     shifts, size = [], 0
     for range_id, first_slot, length in spans:
@@ -141,12 +147,15 @@ def exact_quantiles(
     }
 
 
-def _sorted_ranges(rows: DataFrame, order_by: Order) -> DataFrame:
+def _sorted_ranges(rows: DataFrame, order_by: Order, expected: int = 0) -> DataFrame:
     """Sort ``rows``; ``_range`` rises with the order and ``_slot`` counts up within a range.
 
     Range bounds come from a random sample, so the outcome is written down before it is used.
     """
     labels = {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
+    if is_crowded(rows.sparkSession, expected):
+        ranges = rows.repartitionByRange(tasks_for(rows.sparkSession, expected), *order_by)
+        return materialize(ranges.sortWithinPartitions(*order_by).withColumns(labels))
     return materialize(rows.orderBy(*order_by).withColumns(labels))
 
 

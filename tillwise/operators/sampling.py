@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import fits_broadcast
 from tillwise.operators.ordering import running_totals
+from tillwise.operators.shares import deal
 from tillwise.session import shuffle_partitions
 from tillwise.workspace import materialize
 
@@ -36,15 +38,22 @@ class Urn:
         )
         self._stretches = materialize(self._spread_over_bins(stretches))
 
-    def draw(self, rows: DataFrame, point: Column) -> DataFrame:
-        """Join each row to the population row that owns its ``point``, from 0 to below 1."""
+    def draw(self, rows: DataFrame, point: Column, *, expected: int = 0) -> DataFrame:
+        """Join each row to the population row that owns its ``point``, from 0 to below 1.
+
+        Given roughly how many rows are ``expected``, each task joins a bounded share of them.
+        """
         placed = rows.withColumn("_point", point).withColumn("_at", self._bin("_point"))
         owns = (
             (F.col("_at") == F.col("_bin"))
             & (F.col("_from") <= F.col("_point"))
             & (F.col("_point") < F.col("_to"))
         )
-        return placed.join(self._stretches, owns).drop("_point", "_at", "_bin", "_from", "_to")
+        stretches = self._stretches
+        if expected and not fits_broadcast(stretches):
+            size = expected + self._bins + self.size
+            placed, stretches = deal(placed, size, "_at"), deal(stretches, size, "_bin")
+        return placed.join(stretches, owns).drop("_point", "_at", "_bin", "_from", "_to")
 
     def _bin(self, point: str) -> Column:
         return F.floor(F.col(point) * self._bins)

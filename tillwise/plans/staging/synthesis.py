@@ -18,6 +18,7 @@ from tillwise.operators.groups import first_per_group
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import Numbered, number_rows
 from tillwise.operators.sampling import Urn
+from tillwise.operators.shares import tasks_for
 from tillwise.plans.staging import profile
 from tillwise.plans.staging.words import COUNTRY, FIRST_NAME, LAST_NAME, MAIL_DOMAINS
 from tillwise.schema import CATALOG_WORDS, CUSTOMERS, ORDERS, PRODUCTS
@@ -28,6 +29,7 @@ from tillwise.workspace import materialize
 # Orders drawn per order expected to be needed, which makes up for products drawn twice.
 _ORDER_SURPLUS = 1.15
 _TRIES_PER_PRODUCT = 8
+_MEAN_BASKET_SIZE = fmean(profile.BASKET_SIZES, weights=profile.BASKET_SIZES.values())
 
 
 def make_customers(spark: SparkSession, count: int, as_of: date, seed: int) -> DataFrame:
@@ -95,8 +97,7 @@ def make_order_lines(
         lambda entity: Urn(populations[entity], f"{entity}_id", profile.popularity(entity, seed)),
         list(populations),
     )
-    mean_size = fmean(profile.BASKET_SIZES, weights=profile.BASKET_SIZES.values())
-    lines = _basket_lines(spark, int(count / mean_size * _ORDER_SURPLUS), catalog, seed)
+    lines = _basket_lines(spark, int(count / _MEAN_BASKET_SIZE * _ORDER_SURPLUS), catalog, seed)
     if lines.size < count:
         # Every order has a line, so this many suffice. The earlier orders come out the same.
         lines = _basket_lines(spark, count, catalog, seed)
@@ -108,7 +109,8 @@ def make_order_lines(
         "unit_price_at_order": scaled_price(F.col("unit_price"), profile.price_factor(line_dice)),
         "order_date": profile.order_date(order_dice, as_of),
     }
-    return buyers.draw(wanted, order_dice.unit("buyer")).withColumns(details).select(ORDERS.columns)
+    bought = buyers.draw(wanted, order_dice.unit("buyer"), expected=count)
+    return bought.withColumns(details).select(ORDERS.columns)
 
 
 def make_shop(
@@ -185,11 +187,12 @@ class _Vocabulary:
 def _basket_lines(spark: SparkSession, orders: int, catalog: Urn, seed: int) -> Numbered:
     """The numbered lines of the first ``orders`` orders, with their products."""
     size = profile.basket_size(Dice(seed, "order_id"))
+    expected = int(orders * _MEAN_BASKET_SIZE)
     picks = (
-        spark.range(FIRST_ORDER_ID, FIRST_ORDER_ID + orders)
+        spark.range(FIRST_ORDER_ID, FIRST_ORDER_ID + orders, 1, tasks_for(spark, expected))
         .toDF("order_id")
         .withColumn("pick", F.explode(F.sequence(F.lit(1), size)))
     )
-    drawn = catalog.draw(picks, Dice(seed, "order_id", "pick").unit("product"))
+    drawn = catalog.draw(picks, Dice(seed, "order_id", "pick").unit("product"), expected=expected)
     lines = drawn.groupBy("order_id", "product_id", "unit_price").agg(F.min("pick").alias("pick"))
-    return number_rows(lines, ["order_id", "pick"], "order_item_id")
+    return number_rows(lines, ["order_id", "pick"], "order_item_id", expected=expected)
