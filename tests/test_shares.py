@@ -57,3 +57,7 @@ def assert_bounded(spark, shop_dir, monkeypatch):
 
 def test_staging_lines_are_drawn_numbered_and_given_buyers_in_shares(assert_bounded):
     assert_bounded("staging_dataset_build", stages=3)
+
+
+def test_each_reconciled_report_counts_its_orders_in_shares(assert_bounded):
+    assert_bounded("revenue_reconciliation", stages=5)

@@ -8,6 +8,7 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.shares import deal, tasks_for
 from tillwise.session import shuffle_partitions
 from tillwise.workspace import materialize
 
@@ -37,6 +38,7 @@ def lookup(
     how: str = "inner",
     *,
     keys_from: DataFrame | None = None,
+    expected: int = 0,
 ) -> DataFrame:
     """Join ``rows``, where a key may be very frequent, to a ``dimension``, where none is.
 
@@ -46,6 +48,8 @@ def lookup(
 
     These last two read the keys of ``rows`` beforehand. Where that is costly, ``keys_from`` names
     a cheaper table with all the keys that have a match, about as frequent as in ``rows``.
+
+    Given roughly how many rows are ``expected``, each task of a salted join sorts a bounded share.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
@@ -56,7 +60,7 @@ def lookup(
     wanted = source.select(*keys)
     if fits_broadcast(source):
         return rows.join(dimension.join(wanted.distinct(), keys, "left_semi"), keys, how)
-    return _salted_join(rows, dimension, wanted, how)
+    return _salted_join(rows, dimension, wanted, how, expected)
 
 
 def flag_listed(
@@ -116,18 +120,25 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(estimate)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _salted_join(rows: DataFrame, dimension: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, dimension: DataFrame, wanted: DataFrame, how: str, expected: int
+) -> DataFrame:
     """Spread each hot key over as many tasks as it needs, copying only its dimension rows."""
-    keys = wanted.columns
+    keys, spark = wanted.columns, rows.sparkSession
+    tasks = max(shuffle_partitions(spark), tasks_for(spark, expected))
+
+    def joined(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return deal(left, expected, *on).join(deal(right, expected, *on), on, how)
+
     # Equal keys hash alike only if they have the same type.
     fingerprint = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in wanted.schema))
     tiers = [
         # One expression as text, since thousands of literals would each cost a call to the JVM.
         F.when(F.expr(f"_fingerprint IN ({', '.join(f'{key}L' for key in hot)})"), salts)
-        for salts, hot in _keys_by_salts(wanted.select(fingerprint.alias("key"))).items()
+        for salts, hot in _keys_by_salts(wanted.select(fingerprint.alias("key")), tasks).items()
     ]
     if not tiers:
-        return rows.join(dimension, keys, how)
+        return joined(rows, dimension, keys)
     salts = F.coalesce(*tiers, F.lit(1))
 
     def salted(table: DataFrame, salt: Column) -> DataFrame:
@@ -137,12 +148,11 @@ def _salted_join(rows: DataFrame, dimension: DataFrame, wanted: DataFrame, how:
     # The input partition is the salt: it survives a retry, and it also separates equal rows.
     spread = salted(rows, F.spark_partition_id() % salts)
     copied = salted(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return joined(spread, copied, [*keys, "_salt"]).drop("_salt")
 
 
-def _keys_by_salts(keys: DataFrame) -> dict[int, list[int]]:
+def _keys_by_salts(keys: DataFrame, tasks: int) -> dict[int, list[int]]:
     """The frequent values of ``key`` by the salts they need, counted once per table and key."""
-    tasks = shuffle_partitions(keys.sparkSession)
     plan = keys.semanticHash(), tasks
     if (known := _hot_keys.get(plan)) is not None:
         return known

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.money import money_sum, revenue
 from tillwise.operators.joins import lookup, stack
+from tillwise.operators.shares import deal
 from tillwise.plans.retention.rfm import buyer_summaries
 from tillwise.plans.sales.trends import monthly_totals
 from tillwise.schema import MONEY
-from tillwise.sources.tables import read_shop
+from tillwise.sources.tables import Shop, read_shop
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,11 +20,16 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop = read_shop(spark, data_dir)
     totals = [F.count_distinct("order_id").alias("orders"), revenue().alias("amount")]
-    categorized = lookup(shop.orders, shop.products.select("product_id", "category"), "product_id")
+    size = shop.orders.count()
+    catalog = shop.products.select("product_id", "category")
+    # Every report counts distinct orders, which a task can do alone if it has whole orders.
+    lines = deal(shop.orders, size, "order_id")
+    categorized = deal(lookup(shop.orders, catalog, "product_id", expected=size), size, "order_id")
+    buyers = buyer_summaries(Shop.of(shop.customers, shop.products, lines))
     reports = {
-        "overall": shop.orders.agg(*totals).where(F.col("orders") > 0),
-        "monthly": monthly_totals(shop.orders).drop("order_month"),
-        "customer": buyer_summaries(shop).select("order_frequency", "total_monetary_value"),
+        "overall": lines.agg(*totals).where(F.col("orders") > 0),
+        "monthly": monthly_totals(lines).drop("order_month"),
+        "customer": buyers.select("order_frequency", "total_monetary_value"),
         "category": categorized.groupBy("category").agg(*totals).drop("category"),
     }
     sums = stack(
