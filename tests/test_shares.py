@@ -61,3 +61,7 @@ def test_staging_lines_are_drawn_numbered_and_given_buyers_in_shares(assert_boun
 
 def test_each_reconciled_report_counts_its_orders_in_shares(assert_bounded):
     assert_bounded("revenue_reconciliation", stages=5)
+
+
+def test_purchases_and_offers_are_grouped_in_shares(assert_bounded):
+    assert_bounded("product_recommendations", stages=3)

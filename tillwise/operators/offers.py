@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.operators.groups import top_per_group
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import Order, number_within
+from tillwise.operators.shares import deal
 from tillwise.workspace import materialize
 
 _SPARE_PLACES_PER_PAGE = 16
@@ -31,13 +32,14 @@ def best_unowned(
     page_size = count + _SPARE_PLACES_PER_PAGE
     page = ["customer_id", "shelf", "page_start"]
 
-    owned = lookup(purchases.select("customer_id", "product_id"), shoppers, "customer_id")
+    bought, offered = purchases.count(), shoppers.count() * count
+    pairs = purchases.select("customer_id", "product_id")
+    owned = lookup(pairs, shoppers, "customer_id", expected=bought)
     places = ranked.select("shelf", "product_id", "place")
+    placed = lookup(owned, places, ["shelf", "product_id"], expected=bought)
+    paged = placed.withColumn("page_start", F.col("place") - F.col("place") % page_size)
     taken = materialize(
-        lookup(owned, places, ["shelf", "product_id"])
-        .withColumn("page_start", F.col("place") - F.col("place") % page_size)
-        .groupBy(*page)
-        .agg(F.collect_set("place").alias("taken"))
+        deal(paged, bought, *page).groupBy(*page).agg(F.collect_set("place").alias("taken"))
     )
     first_pages = shoppers.withColumn("page_start", F.lit(0))
     next_pages = taken.where(F.size("taken") > _SPARE_PLACES_PER_PAGE).withColumn(
@@ -46,10 +48,11 @@ def best_unowned(
     on_page = F.sequence(F.col("page_start"), F.col("page_start") + page_size - 1)
     free = F.slice(F.array_except(on_page, F.coalesce("taken", F.array())), 1, count)
     candidates = (
-        first_pages.select(*page)
-        .union(next_pages.select(*page))
-        .join(taken, page, "left")
+        deal(first_pages.select(*page).union(next_pages.select(*page)), bought, *page)
+        .join(deal(taken, bought, *page), page, "left")
         .select("customer_id", "shelf", F.explode(free).alias("place"))
     )
-    chosen = top_per_group(candidates, ["customer_id"], ["place"], count, "offer_rank")
-    return lookup(chosen, ranked, ["shelf", "place"], keys_from=candidates).drop("place")
+    by_shopper = deal(candidates, offered, "customer_id")
+    chosen = top_per_group(by_shopper, ["customer_id"], ["place"], count, "offer_rank")
+    offers = lookup(chosen, ranked, ["shelf", "place"], keys_from=candidates, expected=offered)
+    return offers.drop("place")

@@ -14,6 +14,7 @@ from tillwise.defaults import or_today
 from tillwise.operators.groups import first_per_group, top_per_group
 from tillwise.operators.joins import lookup, stack
 from tillwise.operators.offers import best_unowned
+from tillwise.operators.shares import deal
 from tillwise.schema import ORDER_LINES
 from tillwise.session import concurrently
 from tillwise.sources.tables import read_table
@@ -35,8 +36,9 @@ def product_recommendations(
     """
     lines = read_table(spark, data_dir, ORDER_LINES)
     history = lines.where(F.col("order_date") <= or_today(cutoff))
+    pair = ["customer_id", "product_id"]
     purchases = materialize(
-        history.groupBy("customer_id", "product_id").agg(F.count("*").alias("lines"))
+        deal(history, lines.count(), *pair).groupBy(*pair).agg(F.count("*").alias("lines"))
     )
     popularity = materialize(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")))
     customers = purchases.select("customer_id").distinct().count()
@@ -58,8 +60,8 @@ def product_recommendations(
     by_taste = (own_shelves, tastes.withColumnRenamed("taste", "shelf"))
     for_all = (common_shelf, tastes.select("customer_id", F.lit(0).alias("shelf")))
     shortlists = concurrently(spark, shortlist, [by_taste, for_all])
-    listed = stack(shortlists).groupBy("customer_id", "product_id")
-    scores = listed.agg(F.max("score").alias("score"))
+    listed = deal(stack(shortlists), len(shortlists) * customers * count, "customer_id")
+    scores = listed.groupBy(*pair).agg(F.max("score").alias("score"))
     offers = top_per_group(scores, ["customer_id"], best_first, count, "offer_rank")
     return offers.select("customer_id", "offer_rank", "product_id")
 
@@ -71,7 +73,8 @@ def learn_tastes(purchases: DataFrame, popularity: DataFrame, customers: int) ->
     Each product then takes the taste that most of its buyers have, and each customer moves to
     the taste that their products vote for.
     """
-    known = lookup(purchases, popularity, "product_id")
+    size = purchases.count()
+    known = lookup(purchases, popularity, "product_id", expected=size)
     is_mass_market = F.col("buyers") > _MASS_MARKET_SHARE * customers
     most_bought = [is_mass_market, F.desc("lines"), F.desc("buyers"), "product_id"]
     first_tastes = materialize(
@@ -87,9 +90,9 @@ def learn_tastes(purchases: DataFrame, popularity: DataFrame, customers: int) ->
             "product_id", "taste", conviction.alias("conviction")
         )
     )
-    ballots = lookup(purchases, product_tastes, "product_id")
+    ballots = lookup(purchases, product_tastes, "product_id", expected=size)
     votes = (
-        stack([ballots, first_tastes])
+        deal(stack([ballots, first_tastes]), size, "customer_id", "taste")
         .groupBy("customer_id", "taste")
         .agg(F.zeroifnull(F.sum(F.col("lines") * F.col("conviction"))).alias("votes"))
     )
@@ -99,8 +102,9 @@ def learn_tastes(purchases: DataFrame, popularity: DataFrame, customers: int) ->
 
 def _fans(purchases: DataFrame, tastes: DataFrame, popularity: DataFrame) -> DataFrame:
     """Per taste and product with several buyers of that taste: these ``fans`` and all buyers."""
+    size = purchases.count()
     counted = (
-        lookup(purchases, tastes, "customer_id")
+        deal(lookup(purchases, tastes, "customer_id", expected=size), size, "taste", "product_id")
         .groupBy("taste", "product_id")
         .agg(F.count("*").alias("fans"))
         .where(F.col("fans") > 1)
