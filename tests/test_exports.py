@@ -2,6 +2,7 @@
 
 import csv
 import io
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -11,8 +12,9 @@ from tests.support import customer, line, make_input, product, rows_of, settings
 from tillwise.plans.loading.exports import csv_export, insert_statements, reload_script_export
 from tillwise.plans.loading.files import backup_verification, restore_from_csv, restore_from_script
 from tillwise.schema import CUSTOMER_SIGNUPS, CUSTOMERS, PRODUCTS, SHOP_TABLES
+from tillwise.session import local_table
 from tillwise.sources.database import ShopDatabase
-from tillwise.sources.sql_script import inserted_rows, read_inserts
+from tillwise.sources.sql_script import inserted_rows, read_inserts, render_inserts
 from tillwise.sources.tables import read_shop, read_table
 
 
@@ -138,3 +140,33 @@ def test_csv_that_does_not_parse_is_not_restored(spark, tmp_path, output_dir):
         (tmp_path / f"{table.name}.csv").write_text(",".join(table.columns) + "\njunk\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
         restore_from_csv(spark, path=str(tmp_path), output_dir=output_dir)
+
+
+def test_verification_stores_nothing_beside_the_backups(spark, tmp_path, output_dir):
+    data_dir = make_input(tmp_path / "input", order_lines=[line(i, i) for i in range(1200)])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/table-*"))
+    report = rows_of(backup_verification(spark, data_dir, output_dir=output_dir))
+    assert report[1] == ("orders", 1200, 1200, 1200, True, True)
+    assert set(shared.glob("*/table-*")) == before
+
+
+@pytest.mark.parametrize(
+    "ids",
+    [
+        [None, -(2**63), *range(-9, 30), *(7**power for power in range(4, 22)), 2**63 - 1],
+        [*[None] * 14, *[5] * 30, *range(6, 20)],
+    ],
+    ids=["distinct", "repeated"],
+)
+def test_batches_are_whole_and_in_order_across_tasks(spark, monkeypatch, ids):
+    monkeypatch.setattr("tillwise.operators.shares._ROWS_PER_TASK", 10)
+    rows = local_table(spark, map(product, reversed(ids)), PRODUCTS.struct)
+    tuples = [f"\n    ({'NULL' if i is None else i}, 'Oak Tray', 'Kitchen', 10.00)" for i in ids]
+    batches = [tuples[start : start + 4] for start in range(0, len(ids), 4)]
+    statements = render_inserts(rows, PRODUCTS, batch_size=4).statements
+    assert list(map(tuple, statements.collect())) == [
+        (number, len(batch), f"{awkward.PRODUCTS_HEAD}{','.join(batch)};")
+        for number, batch in enumerate(batches, 1)
+    ]
+    assert statements.rdd.getNumPartitions() == 5

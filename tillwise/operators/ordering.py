@@ -27,6 +27,8 @@ Order = Sequence[Column | str]
 # The most rows that Spark's own top-n may merge in its final task.
 _TOP_N_MERGE_ROWS = 1_000_000
 _QUANTILE_ERROR = 0.001
+# Ids that differ only in so many low bits are counted together.
+_BLOCK_BITS = 14
 
 
 class Numbered(NamedTuple):
@@ -47,15 +49,47 @@ def number_rows(
     Given roughly how many rows are ``expected``, each task sorts a bounded share of them.
     """
     ranged = _sorted_ranges(rows, order_by, expected)
-    spans = sorted(ranged.groupBy("_range").agg(F.min("_slot"), F.count("*")).collect())
+    numbered, size = number_runs(ranged, ["_range"], "_slot", name, start)
+    return Numbered(numbered.select(*rows.columns, name), size)
+
+
+def number_runs(
+    rows: DataFrame, run: Sequence[str], slot: str, name: str, start: int = 1
+) -> Numbered:
+    """Number rows where they are, by their ``run`` and the ``slot`` that counts up within it.
+
+    There should be about one run per task. ``rows`` must be the same each time they are read.
+    """
+    spans = rows.groupBy(*run).agg(F.min(slot).alias("_shift"), F.count("*").alias("_length"))
     shifts, size = [], 0
-    for range_id, first_slot, length in spans:
-        shifts.append((range_id, start + size - first_slot))
+    for *label, first_slot, length in sorted(spans.collect()):
+        shifts.append((*label, start + size - first_slot))
         size += length
-    by_range = local_table(rows.sparkSession, shifts, "_range int, _shift bigint")
-    number = (F.col("_slot") + F.col("_shift")).alias(name)
-    numbered = ranged.join(F.broadcast(by_range), "_range").select(*rows.columns, number)
-    return Numbered(numbered, size)
+    by_run = local_table(rows.sparkSession, shifts, spans.drop("_length").schema)
+    joined = rows.join(F.broadcast(by_run), list(run))
+    return Numbered(joined.withColumn(name, F.col(slot) + F.col("_shift")).drop("_shift"), size)
+
+
+def number_in_batches(rows: DataFrame, key: str, batch_size: int) -> Numbered:
+    """Add each row's ``position`` from 0 by the id ``key``, and the ``share`` that it lies in.
+
+    The shares are the partitions, in order, and all but the last hold whole batches. Where they
+    begin is found from the ids alone, so the rows are shuffled once and never stored. Only if a
+    null or repeated id lies on both sides of a border must they be numbered beforehand.
+    """
+    size = rows.count()
+    step = batch_size * max(1, ceil(size / tasks_for(rows.sparkSession, size) / batch_size))
+    shares = max(1, ceil(size / step))
+    order_by = [key, *rows.drop(key).columns]
+    borders = _ids_at_every(rows.select(key).toDF("id"), step) if shares > 1 else []
+    if len(borders) == shares - 1:
+        shared = _count_reached(rows, key, borders, "share")
+    else:
+        numbered = number_rows(rows, order_by, "share", start=0, expected=size).rows
+        shared = numbered.withColumn("share", F.floor(F.col("share") / step).cast("int"))
+    within = F.row_number().over(Window.partitionBy("share").orderBy(*order_by))
+    position = F.col("share").cast("bigint") * step + within - 1
+    return Numbered(shared.repartitionById(shares, "share").withColumn("position", position), size)
 
 
 def number_within(rows: DataFrame, group: str, order_by: Order, name: str) -> DataFrame:
@@ -159,6 +193,31 @@ def _sorted_ranges(rows: DataFrame, order_by: Order, expected: int = 0) -> DataF
     return materialize(rows.orderBy(*order_by).withColumns(labels))
 
 
+def _ids_at_every(ids: DataFrame, step: int) -> list[int]:
+    """The ids, in order, that have a positive multiple of ``step`` rows with lower or null ids."""
+    blocked = ids.withColumn("block", F.shiftright("id", _BLOCK_BITS))
+    end, count = F.col("end"), F.col("count")
+    blocks = running_totals(blocked.groupBy("block").count(), ["block"], end=count).rows
+    crossed = blocks.where((end - 1) % step < count).select("block", (end - count).alias("start"))
+    nearby = blocked.join(F.broadcast(crossed), "block").groupBy("block", "start", "id").count()
+    so_far = F.sum(count).over(Window.partitionBy("block").orderBy("id"))
+    ranked = nearby.withColumn("lower", F.col("start") + so_far - count)
+    found = ranked.where((F.col("lower") > 0) & (F.col("lower") % step == 0))
+    return sorted(row.id for row in found.select("id").collect())
+
+
+def _count_reached(rows: DataFrame, key: str, borders: list[int], name: str) -> DataFrame:
+    """Add the column ``name``: how many of the rising ``borders`` the key reaches, by bisection."""
+    # One expression as text, since each literal would cost a call to the JVM.
+    listed = F.expr(f"array({', '.join(f'{border}L' for border in borders)})")
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(len(borders).bit_length())):
+        further = F.col(name) + (1 << bit)
+        is_reached = F.col(key) >= F.get(listed, further - 1)
+        rows = rows.withColumn(name, F.when(is_reached, further).otherwise(F.col(name)))
+    return rows
+
+
 def _range_so_far() -> WindowSpec:
     window = Window.partitionBy("_range").orderBy("_slot")
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -9,11 +9,11 @@ from pyspark.sql.types import DataType, NumericType
 
 from tillwise.functions.validity import typed_value
 from tillwise.operators.joins import stack
-from tillwise.operators.ordering import carry_forward, number_rows
+from tillwise.operators.ordering import carry_forward, number_in_batches, number_runs
 from tillwise.schema import SHOP_TABLES, Field, Table
 from tillwise.session import concurrently, local_table
 from tillwise.sources.tables import Shop
-from tillwise.workspace import materialize
+from tillwise.workspace import materialize, pin
 
 BATCH_SIZE = 500
 
@@ -47,19 +47,19 @@ def sql_literal(value: Column, data_type: DataType) -> Column:
 def render_inserts(rows: DataFrame, table: Table, batch_size: int = BATCH_SIZE) -> Inserts:
     """One INSERT for every ``batch_size`` rows in key order; the last may be shorter."""
     literals = [sql_literal(F.col(field.name), field.data_type) for field in table.fields]
-    numbered, size = number_rows(rows, [table.key], "position", start=0)
+    numbered, size = number_in_batches(rows.select(*table.columns), table.key, batch_size)
     batched = numbered.withColumn("batch_no", F.floor(F.col("position") / batch_size) + 1)
     each_tuple = F.struct("position", F.concat_ws(", ", *literals).alias("text"))
     body = F.array_join(F.sort_array(F.collect_list(each_tuple))["text"], "),\n    (")
     opening = f"{_INSERT}{table.name} ({', '.join(table.columns)}) VALUES\n    ("
-    # Grouping within ranges leaves the statements in order, so their text is never shuffled.
+    # Grouping within shares leaves the statements in order, so their text is never shuffled.
     statements = (
-        batched.repartitionByRange("batch_no")
-        .groupBy("batch_no")
+        batched.groupBy("share", "batch_no")
         .agg(
             F.count("*").cast("int").alias("row_count"),
             F.concat(F.lit(opening), body, F.lit(");")).alias("statement_text"),
         )
+        .drop("share")
         .sortWithinPartitions("batch_no")
     )
     return Inserts(statements, size, -(-size // batch_size))
@@ -109,6 +109,8 @@ def read_inserts(spark: SparkSession, path: str) -> DataFrame:
     Spark's text reader cuts the script, in parallel splits, wherever a line opens an INSERT.
     Unlike counting apostrophes, this finds its way back after a damaged statement. Where such a
     line stood inside a text value, the pieces are joined again. The numbers rise but have gaps.
+
+    The text is neither shuffled nor copied, so the files must stay while the result is in use.
     """
     cut = spark.read.text(path, lineSep=_CUT).select(
         "_metadata.file_path",
@@ -116,7 +118,8 @@ def read_inserts(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("place_in_block"),
         "value",
     )
-    pieces = number_rows(cut, cut.columns[:3], "statement_no").rows.select("statement_no", "value")
+    numbered = number_runs(pin(cut), cut.columns[:2], "place_in_block", "statement_no").rows
+    pieces = numbered.select("statement_no", "value")
     inserts = _rejoined(pieces).where(F.col("value").rlike(rf"{_PIECE_START}\w+\s*(?:\(|VALUES)"))
     return inserts.select("statement_no", _statement(F.col("value")).alias("statement_text"))
 

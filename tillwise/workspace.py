@@ -40,6 +40,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return copy
 
 
+def pin(rows: DataFrame) -> DataFrame:
+    """Plan ``rows`` once, so that every later read has the same splits and reuses its shuffles.
+
+    Nothing is stored, and Spark recomputes what an executor loses. Each row is converted on the
+    way, so this suits few large rows.
+    """
+    spark = rows.sparkSession
+    planned = spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema())
+    return DataFrame(planned, spark)
+
+
 def release(rows: DataFrame) -> None:
     """Remove a copy that :func:`materialize` returned and that nothing will read again."""
     filesystem, location = _locate(rows.sparkSession.sparkContext, _copies.pop(rows))
