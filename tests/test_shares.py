@@ -6,7 +6,7 @@ from uuid import uuid4
 
 import pytest
 
-from tests.support import customer, dated, line, make_input, product, rows_of
+from tests.support import assert_matches_sql, customer, dated, line, make_input, product, rows_of
 from tillwise.jobs import all_jobs
 from tillwise.operators import shares
 
@@ -65,3 +65,15 @@ def test_each_reconciled_report_counts_its_orders_in_shares(assert_bounded):
 
 def test_purchases_and_offers_are_grouped_in_shares(assert_bounded):
     assert_bounded("product_recommendations", stages=3)
+
+
+def test_category_trend_counts_in_shares_without_a_cube_of_the_lines(
+    spark, shop_dir, assert_bounded, capsys
+):
+    assert_bounded("category_monthly_trend", stages=5)
+    job = all_jobs()["category_monthly_trend"]
+    trend = job(spark, shop_dir)
+    trend.explain()
+    cubes = [step for step in capsys.readouterr().out.splitlines() if "Expand" in step]
+    assert cubes and not any("order_id" in step or "customer_id" in step for step in cubes)
+    assert_matches_sql(job, trend, shop_dir)

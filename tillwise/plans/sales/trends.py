@@ -8,11 +8,15 @@ from tillwise.functions.money import money_sum, ratio, revenue
 from tillwise.functions.segments import STANDARD
 from tillwise.operators.joins import lookup, stack
 from tillwise.operators.series import fill_gaps
+from tillwise.operators.shares import deal
 from tillwise.schema import MONEY, ORDER_LINES
 from tillwise.sources.csv_files import export_report
 from tillwise.sources.tables import read_shop, read_table
 from tillwise.workspace import materialize
 
+# In the order of the grouping ids of a cube by month and category.
+_LEVELS = ["month_category", "month", "category", "total"]
+
 
 def monthly_totals(lines: DataFrame) -> DataFrame:
     """Distinct orders and revenue for each ``order_month`` that has lines.
@@ -94,16 +98,17 @@ def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     so unlike units and revenue they do not add up to the subtotals.
     """
     shop = read_shop(spark, data_dir)
-    lines = lookup(shop.orders, shop.products.select("product_id", "category"), "product_id")
+    size, catalog = shop.orders.count(), shop.products.select("product_id", "category")
+    lines = lookup(shop.orders, catalog, "product_id", expected=size)
     cell = ["month", "category"]
     sales = materialize(
         lines.withColumn("month", month_number("order_date")).select(
             *cell, "order_id", "customer_id", "quantity", "unit_price_at_order"
         )
     )
-    level = F.lit(["month_category", "month", "category", "total"])[F.grouping_id().cast("int")]
+    level = F.lit(_LEVELS)[F.grouping_id().cast("int")]
 
-    # In a single cube, Spark would copy each line twelve times and carry the sums through all.
+    # A cube copies each of its rows for every level, so it only gets one row per cell.
     amounts = (
         sales.groupBy(*cell)
         .agg(F.sum("quantity").alias("units"), revenue().alias("amount"))
@@ -112,8 +117,11 @@ def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
             level.alias("level"), F.sum("units").alias("units"), money_sum("amount").alias("amount")
         )
     )
+    at_level = F.array(*(F.sum(f"in_{name}") for name in _LEVELS))[F.grouping_id().cast("int")]
     counts = [
-        sales.cube(*cell).agg(level.alias("level"), F.count_distinct(key).alias(name))
+        _first_appearances(sales, key, size)
+        .cube(*cell)
+        .agg(level.alias("level"), at_level.alias(name))
         for key, name in (("order_id", "orders"), ("customer_id", "buyers"))
     ]
     return (
@@ -156,6 +164,25 @@ def monthly_buyer_flows(
     )
 
 
+def _first_appearances(sales: DataFrame, key: str, size: int) -> DataFrame:
+    """Per month and category, counts of ``key`` that add up to the distinct ones of each level.
+
+    A key counts for a month in just one of that month's cells, and likewise for a category and
+    for the total. The windows run over the cells of one key, however many lines it has.
+    """
+    columns = [key, "month", "category"]
+    cells = deal(deal(sales.select(*columns), size, *columns).distinct(), size, key)
+    by_month, by_category = (Window.partitionBy(key).orderBy(name) for name in columns[1:])
+    is_first = {
+        "in_month_category": F.lit(True),
+        "in_month": F.row_number().over(by_month) == F.rank().over(by_month),
+        "in_category": F.row_number().over(by_category) == F.rank().over(by_category),
+        "in_total": F.row_number().over(by_month) == 1,
+    }
+    counts = (F.count(F.when(F.col(name), F.col(key))).alias(name) for name in is_first)
+    return cells.withColumns(is_first).groupBy("month", "category").agg(*counts)
+
+
 def _totals_by_month_number(lines: DataFrame) -> DataFrame:
     return lines.groupBy(month_number("order_date").alias("month")).agg(
         F.count_distinct("order_id").alias("total_orders"), revenue().alias("total_revenue")
