@@ -77,3 +77,7 @@ def test_category_trend_counts_in_shares_without_a_cube_of_the_lines(
     cubes = [step for step in capsys.readouterr().out.splitlines() if "Expand" in step]
     assert cubes and not any("order_id" in step or "customer_id" in step for step in cubes)
     assert_matches_sql(job, trend, shop_dir)
+
+
+def test_holdings_and_pairs_are_counted_in_shares(assert_bounded):
+    assert_bounded("similar_products", stages=2)

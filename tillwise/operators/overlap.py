@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup, tiling
+from tillwise.operators.shares import deal
 from tillwise.operators.signatures import signature_length, signature_meetings
 from tillwise.workspace import materialize
 
@@ -27,6 +28,8 @@ _SHORT_WIDTH = 6
 # Up to this width, reading the pairs off a basket is cheaper than probing it later.
 _NARROW_WIDTH = 64
 _NO_CUTOFF = 2**62
+# Only used to size tasks: about the pairs per item in a basket of the short width.
+_PAIRS_PER_HOLDING = 3
 
 _PROFILE = ("item", "size", "wide", "cutoff", "aside", "signed")
 _PAIR = ("item_a", "item_b", "size_a", "size_b")
@@ -57,25 +60,27 @@ def overlapping_items(
     ``item_needs`` gives, from an item's number of baskets, how many it must share with any
     partner. ``pair_needs`` may ask for more, given the numbers of both items.
     """
+    size = holdings.count()
     unusual = _unusual_baskets(holdings)
     # From here on, the width 0 stands for any narrow basket.
     measured = (
-        lookup(holdings, unusual, "basket", "left")
+        lookup(holdings, unusual, "basket", "left", expected=size)
         .fillna({"width": 0})
         .withColumn("weight", F.coalesce("pooled_weight", "weight"))
         .where(F.col("weight") > 0)
     )
     items = materialize(_item_profiles(measured, item_needs))
-    profiled = lookup(measured, items, "item", keys_from=holdings)
+    profiled = lookup(measured, items, "item", keys_from=holdings, expected=size)
 
     needed = F.greatest(item_needs(F.col("size_a")), item_needs(F.col("size_b")))
     if pair_needs:
         needed = F.greatest(needed, pair_needs(F.col("size_a"), F.col("size_b")))
-    met = _meet(profiled.where(F.col("width") == 0), wide=False)
+    met = _meet(profiled.where(F.col("width") == 0), size, wide=False)
     has_wide = not unusual.where(F.col("width") > 0).isEmpty()
     if has_wide:
         wide_holdings = materialize(profiled.where(F.col("width") > 0))
-        met = met.union(_meet(wide_holdings.where(F.col("width") < F.col("cutoff")), wide=True))
+        kept = wide_holdings.where(F.col("width") < F.col("cutoff"))
+        met = met.union(_meet(kept, size, wide=True))
     proposals = met.select("item_a", "item_b")
     met = met.where(F.least("size_a", "size_b") >= needed)
     evidence = met.drop("basket")
@@ -86,7 +91,8 @@ def overlapping_items(
         evidence = evidence.union(likely.withColumn("weight", F.lit(0)).select(*evidence.columns))
 
     pair = evidence.drop("weight").columns
-    counted = evidence.groupBy(*pair).agg(F.sum("weight").alias("shared"))
+    by_pair = deal(evidence, size * _PAIRS_PER_HOLDING, "item_a", "item_b")
+    counted = by_pair.groupBy(*pair).agg(F.sum("weight").alias("shared"))
     found = Overlaps(counted, met.select("item_a", "item_b", "basket", "weight"), proposals)
     if has_wide:
         found = _add_baskets_set_aside(found, wide_holdings, needed)
@@ -166,11 +172,11 @@ def _item_profiles(measured: DataFrame, item_needs: Callable[[Column], Column])
     )
 
 
-def _meet(kept: DataFrame, *, wide: bool) -> DataFrame:
+def _meet(kept: DataFrame, size: int, *, wide: bool) -> DataFrame:
     """One row for two items in a basket that neither has set aside.
 
     Wide baskets are tiled, and two signed items do not meet in them. For narrow ones both sides
-    of the join are alike, and Spark shuffles them once.
+    of the join are alike, and Spark shuffles them once. ``kept`` has at most ``size`` rows.
     """
 
     def side(suffix: str, tile: Column, b_is_signed: Column) -> DataFrame:
@@ -182,8 +188,11 @@ def _meet(kept: DataFrame, *, wide: bool) -> DataFrame:
         is_signed = F.col("signed") > 0
         tiles = tiling(kept, size="width", spread_by="item")
         kinds = F.explode(F.array_distinct(F.array(F.lit(False), ~is_signed))), is_signed
-    left, right = map(side, ("_a", "_b"), tiles, kinds)
-    joined = left.join(right, ["basket", "weight", "tile", "kind"])
+    keys = ["basket", "weight", "tile", "kind"]
+    # Spark drops constant keys from a join, and would then shuffle again by the others.
+    varying = keys if wide else keys[:2]
+    left, right = (deal(rows, size, *varying) for rows in map(side, ("_a", "_b"), tiles, kinds))
+    joined = left.join(right, keys)
     return joined.where(F.col("item_a") < F.col("item_b")).drop("tile", "kind")
 
 

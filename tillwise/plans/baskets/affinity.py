@@ -15,6 +15,7 @@ from tillwise.operators.components import connected_components
 from tillwise.operators.itemsets import frequent_itemsets
 from tillwise.operators.joins import lookup
 from tillwise.operators.overlap import overlapping_items
+from tillwise.operators.shares import deal
 from tillwise.schema import ORDER_LINES
 from tillwise.sources.tables import read_table
 from tillwise.workspace import materialize
@@ -125,7 +126,8 @@ def frequent_product_sets(
 
 def _holdings(spark: SparkSession, data_dir: str, holder: str) -> DataFrame:
     lines = read_table(spark, data_dir, ORDER_LINES)
-    held = materialize(lines.select("product_id", holder).toDF("item", "basket").distinct())
+    listed = lines.select("product_id", holder).toDF("item", "basket")
+    held = materialize(deal(listed, lines.count(), "item", "basket").distinct())
     return held.withColumn("weight", F.lit(1))
 
 
