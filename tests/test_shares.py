@@ -81,3 +81,7 @@ def test_category_trend_counts_in_shares_without_a_cube_of_the_lines(
 
 def test_holdings_and_pairs_are_counted_in_shares(assert_bounded):
     assert_bounded("similar_products", stages=2)
+
+
+def test_churn_features_are_built_in_shares(assert_bounded):
+    assert_bounded("churn_prediction", stages=2)

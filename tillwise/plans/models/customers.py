@@ -11,6 +11,7 @@ from tillwise.functions.money import money_sum, revenue
 from tillwise.functions.segments import STANDARD
 from tillwise.operators.groups import top_per_group
 from tillwise.operators.joins import lookup
+from tillwise.operators.shares import deal
 from tillwise.plans.models.regression import fit_glm
 from tillwise.schema import ORDER_LINES
 from tillwise.sources.tables import Shop, read_shop, read_table
@@ -118,7 +119,10 @@ def _past_and_present(
 ) -> tuple[DataFrame, DataFrame]:
     """The buyers as they stood one horizon before ``cutoff``, and as they stand at it."""
     lines = read_table(spark, data_dir, ORDER_LINES)
-    visits = lines.groupBy("customer_id", "order_date").agg(revenue().alias("amount"))
+    size, visit = lines.count(), ["customer_id", "order_date"]
+    # A regular's lines are spread by day, and meet in one task only as one row per day.
+    days = deal(lines, size, *visit).groupBy(*visit).agg(revenue().alias("amount"))
+    visits = deal(days, size, "customer_id")
     earlier = cutoff - timedelta(days=horizon_days)
     ages = F.array(days_since("order_date", earlier), days_since("order_date", cutoff))
     age = F.col("age")
