@@ -85,3 +85,7 @@ def test_holdings_and_pairs_are_counted_in_shares(assert_bounded):
 
 def test_churn_features_are_built_in_shares(assert_bounded):
     assert_bounded("churn_prediction", stages=2)
+
+
+def test_customer_value_features_are_built_in_shares(assert_bounded):
+    assert_bounded("customer_value_prediction", stages=2)
