@@ -170,3 +170,13 @@ def test_batches_are_whole_and_in_order_across_tasks(spark, monkeypatch, ids):
         for number, batch in enumerate(batches, 1)
     ]
     assert statements.rdd.getNumPartitions() == 5
+
+
+def test_listing_the_statements_does_not_shuffle_again(spark, tmp_path, output_dir, capsys):
+    data_dir = make_input(tmp_path / "input", products=[product(i) for i in range(9)])
+    statements = reload_script_export(spark, data_dir, output_dir=output_dir, batch_size=2)
+    statements.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    listed = "\n".join(text for _, _, text in rows_of(statements)).splitlines()
+    script = text_of(f"{output_dir}/reload_script").splitlines()
+    assert listed == [text for text in script if not text.startswith("--")]

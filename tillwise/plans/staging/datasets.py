@@ -2,8 +2,9 @@
 
 import logging
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.defaults import SEED, or_today
@@ -81,15 +82,15 @@ def staging_dataset_build(
     require_parents(shop)
 
     folder = output_folder(spark, output_dir)
-    read_back, statements = concurrently(
-        spark, lambda export: export(shop, folder), (export_tables, write_reload_script)
-    )
-    inserts = dict(statements.groupBy("table_name").count().collect())
+    written = Observation()
+    exports = export_tables, partial(write_reload_script, tally=written)
+    read_back, _ = concurrently(spark, lambda export: export(shop, folder), exports)
+    inserts = written.get
     earned = shop.orders.agg(F.zeroifnull(revenue())).first()[0]
     log.info("Built a staging shop with a revenue of %s in %s", earned, folder)
     report = []
     for table in SHOP_TABLES:
-        counts = shop[table.name].count(), read_back[table.name].count(), inserts.get(table.name, 0)
+        counts = shop[table.name].count(), read_back[table.name].count(), inserts[table.name]
         report.append((table.name, *counts, 0, earned if table is ORDERS else None))
     return local_table(spark, report, _BUILD_REPORT)
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
@@ -66,12 +66,19 @@ def render_inserts(rows: DataFrame, table: Table, batch_size: int = BATCH_SIZE)
 
 
 def write_reload_script(
-    shop: Shop, folder: str, database: str = "shop", batch_size: int = BATCH_SIZE
+    shop: Shop,
+    folder: str,
+    database: str = "shop",
+    batch_size: int = BATCH_SIZE,
+    *,
+    tally: Observation | None = None,
 ) -> DataFrame:
     """Write ``<folder>/reload_script``, which empties ``database`` and inserts ``shop``.
 
     The part files, taken in the order of their names, are the script. Returns its statements:
     statement_no from 1, table_name (null unless it is an INSERT), row_count and statement_text.
+    Reading them reuses the shuffle that the script came from. To learn only how many INSERTs were
+    written, pass a ``tally``, which gets their number under each table's name.
     """
     spark = shop.orders.sparkSession
     inserts = concurrently(
@@ -97,8 +104,10 @@ def write_reload_script(
         parts.append(section.statements.withColumns(placed))
         written += section.statement_count
 
-    script = stack(parts).fillna({"row_count": 0})
-    script.select("statement_text").write.mode("overwrite").text(f"{folder}/reload_script")
+    script = pin(stack(parts).fillna({"row_count": 0}))
+    counts = (F.count_if(F.col("table_name") == name).alias(name) for name in sections)
+    observed = script.observe(tally, *counts) if tally else script
+    observed.select("statement_text").write.mode("overwrite").text(f"{folder}/reload_script")
     statements = script.where(F.isnotnull("statement_no"))
     return statements.select("statement_no", "table_name", "row_count", "statement_text")
 
