@@ -89,3 +89,7 @@ def test_churn_features_are_built_in_shares(assert_bounded):
 
 def test_customer_value_features_are_built_in_shares(assert_bounded):
     assert_bounded("customer_value_prediction", stages=2)
+
+
+def test_months_of_products_are_summed_and_compared_in_shares(assert_bounded):
+    assert_bounded("price_volume_bridge", stages=2)

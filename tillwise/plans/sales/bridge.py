@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import month_label, month_number
 from tillwise.functions.money import money_sum, revenue, rounded_quotient
 from tillwise.operators.joins import stack
+from tillwise.operators.shares import deal
 from tillwise.sources.tables import read_shop
 from tillwise.workspace import materialize
 
@@ -21,16 +22,22 @@ def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = read_shop(spark, data_dir)
     month, is_sale = F.col("month"), F.col("is_sale")
     kinds = month_number("order_date").alias("month"), (F.col("quantity") > 0).alias("is_sale")
-    sums = shop.orders.groupBy("product_id", *kinds).agg(
-        F.sum("quantity").alias("units"), revenue().alias("amount")
+    size = shop.orders.count()
+    # A bestseller's lines are spread by month, and meet in one task only as monthly sums.
+    sums = (
+        deal(shop.orders.select("*", *kinds), size, "product_id", "month")
+        .groupBy("product_id", "month", "is_sale")
+        .agg(F.sum("quantity").alias("units"), revenue().alias("amount"))
     )
+    catalog = deal(shop.products.select("product_id", "category"), size, "product_id")
 
     def total(name: str, age: int, counts: Column) -> Column:
         return F.sum(F.when((F.col("age") == age) & counts, F.col(name)).otherwise(0))
 
     # A product's month takes part in its own comparison and, at age 1, in that of the next.
     compared = (
-        sums.join(shop.products.select("product_id", "category"), "product_id")
+        deal(sums, size, "product_id")
+        .join(catalog, "product_id")
         .withColumn("age", F.explode(F.lit([0, 1])))
         .groupBy("product_id", "category", (month + F.col("age")).alias("month"))
         .agg(
