@@ -4,6 +4,7 @@ import random
 from datetime import date, timedelta
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_matches_sql, customer, dated, line, make_input, product, rows_of
@@ -93,3 +94,12 @@ def test_customer_value_features_are_built_in_shares(assert_bounded):
 
 def test_months_of_products_are_summed_and_compared_in_shares(assert_bounded):
     assert_bounded("price_volume_bridge", stages=2)
+
+
+def test_lines_are_enriched_in_shares_and_stored_compactly(
+    spark, shop_dir, assert_bounded, tmp_path
+):
+    assert_bounded("order_lines_enriched", stages=2)
+    all_jobs()["order_lines_enriched"](spark, shop_dir, output_dir=str(tmp_path))
+    files = map(pq.read_metadata, tmp_path.rglob("part-*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}

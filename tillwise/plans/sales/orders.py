@@ -38,15 +38,18 @@ def order_lines_enriched(
     report reads only the months it covers. Lines with an unknown customer or product are left out.
     """
     shop = read_shop(spark, data_dir)
-    buyers = shop.customers.select("customer_id", "first_name", "last_name", "country")
-    with_buyer = lookup(shop.orders, buyers, "customer_id")
+    buyers = shop.customers.select("customer_id", full_name().alias("customer_name"), "country")
+    # Lines with all their text are sorted twice in one task, and would spill from a large one.
+    size = shop.orders.count()
+    with_buyer = lookup(shop.orders, buyers, "customer_id", expected=size)
     catalog = shop.products.drop("unit_price")
-    enriched = lookup(with_buyer, catalog, "product_id", keys_from=shop.orders).select(
+    with_both = lookup(with_buyer, catalog, "product_id", keys_from=shop.orders, expected=size)
+    enriched = with_both.select(
         "order_item_id",
         "order_id",
         month_key("order_date").alias("order_month"),
         "customer_id",
-        full_name().alias("customer_name"),
+        "customer_name",
         "country",
         "product_id",
         "product_name",
@@ -56,7 +59,7 @@ def order_lines_enriched(
     )
     path = f"{output_folder(spark, output_dir)}/tables/order_lines_enriched"
     writer = enriched.write.partitionBy("order_month").option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite")
+    writer.parquet(path, mode="overwrite", compression="zstd")
     return spark.read.schema(enriched.schema).parquet(path).select(*enriched.columns)
 
 
