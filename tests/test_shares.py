@@ -6,10 +6,23 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
-
-from tests.support import assert_matches_sql, customer, dated, line, make_input, product, rows_of
+from pyspark.sql import functions as F
+
+from tests.support import (
+    Stopped,
+    add_file,
+    assert_matches_sql,
+    customer,
+    dated,
+    line,
+    make_input,
+    product,
+    rows_of,
+)
 from tillwise.jobs import all_jobs
 from tillwise.operators import shares
+from tillwise.plans.models import customers
+from tillwise.sources.tables import read_table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -92,6 +105,36 @@ def test_customer_value_features_are_built_in_shares(assert_bounded):
     assert_bounded("customer_value_prediction", stages=2)
 
 
+@pytest.mark.parametrize("name", ["customer_value_prediction", "churn_prediction"])
+def test_no_task_shuffles_more_than_a_few_shares_of_the_lines(spark, tmp_path, monkeypatch, name):
+    days = (str(date(2023, 7, 1) + timedelta(days=age)) for age in range(360))
+    lines = [line(i, i, i % (7 + i // 20), day=day) for i, day in enumerate(days)]
+    for start in range(0, len(lines), 10):
+        add_file(tmp_path, "order_lines", lines[start : start + 10])
+    job = dated(all_jobs()[name])
+    expected = rows_of(job(spark, str(tmp_path)))
+
+    def read_with_limit(*source):
+        place_in_task = F.monotonically_increasing_id() % 2**33
+        refusal = F.when(place_in_task >= 40, F.raise_error("too many lines in one task"))
+        return read_table(*source).withColumn("quantity", refusal.otherwise(F.col("quantity")))
+
+    monkeypatch.setattr(shares, "_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(customers, "read_table", read_with_limit)
+    assert expected and rows_of(job(spark, str(tmp_path))) == expected
+
+
+@pytest.mark.parametrize(("own", "inside"), [(None, "50"), ("2", "50"), ("900", "900")])
+def test_reading_in_shares_only_adds_splits_and_restores_the_session(spark, own, inside):
+    session, setting = spark.newSession(), "spark.sql.files.minPartitionNum"
+    if own:
+        session.conf.set(setting, own)
+    with pytest.raises(Stopped), shares.reading_in_shares(session, 100_000_000):
+        assert session.conf.get(setting) == inside
+        raise Stopped
+    assert session.conf.get(setting, None) == own
+
+
 def test_months_of_products_are_summed_and_compared_in_shares(assert_bounded):
     assert_bounded("price_volume_bridge", stages=2)
 

@@ -4,6 +4,8 @@ Spark sizes tasks by compressed bytes and by the number of cores. Narrow rows of
 their compressed size in a hash table, so steps that hold rows in memory are sized by rows instead.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,10 @@ from tillwise.session import shuffle_partitions
 _ROWS_PER_TASK = 500_000
 # Fewer rows than this do not repay a task of their own.
 _LEAST_ROWS_PER_TASK = 50_000
+# Rows take less room in a shuffle buffer than in a hash table, so a reading task gets more of them.
+_SHARES_PER_READER = 4
+
+_LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def tasks_for(spark: SparkSession, size: int) -> int:
@@ -35,3 +41,26 @@ def deal(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     """
     spark = rows.sparkSession
     return rows.repartition(tasks_for(spark, size), *keys) if is_crowded(spark, size) else rows
+
+
+@contextmanager
+def reading_in_shares(spark: SparkSession, size: int) -> Iterator[None]:
+    """Let the actions in the block read a stored table of ``size`` rows in bounded shares.
+
+    A task that deals rows to hundreds of others buffers all that it reads, and one split of narrow
+    rows holds many millions. Splits get no finer than the row groups of the files. They are set
+    for the whole session until the block ends, which changes no result.
+    """
+    before = spark.conf.get(_LEAST_SPLITS_SETTING, None)
+    readers = ceil(size / (_ROWS_PER_TASK * _SHARES_PER_READER))
+    if readers <= int(before or spark.sparkContext.defaultParallelism):
+        yield
+        return
+    spark.conf.set(_LEAST_SPLITS_SETTING, readers)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_LEAST_SPLITS_SETTING)
+        else:
+            spark.conf.set(_LEAST_SPLITS_SETTING, before)

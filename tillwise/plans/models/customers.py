@@ -11,7 +11,7 @@ from tillwise.functions.money import money_sum, revenue
 from tillwise.functions.segments import STANDARD
 from tillwise.operators.groups import top_per_group
 from tillwise.operators.joins import lookup
-from tillwise.operators.shares import deal
+from tillwise.operators.shares import deal, reading_in_shares
 from tillwise.plans.models.regression import fit_glm
 from tillwise.schema import ORDER_LINES
 from tillwise.sources.tables import Shop, read_shop, read_table
@@ -130,7 +130,7 @@ def _past_and_present(
     is_later = age.between(-horizon_days, -1)
     # Whole millionths add up to the same sum in any order, and even the oldest visit keeps one.
     weight = F.floor(F.exp(-past_age / _MEMORY_DAYS) * 1e6) + 1
-    standings = materialize(
+    standings = (
         visits.select("customer_id", "amount", F.posexplode(ages).alias("view", "age"))
         .groupBy("view", "customer_id")
         .agg(
@@ -144,6 +144,8 @@ def _past_and_present(
         )
         .where(F.col("visits") > 0)
     )
+    with reading_in_shares(spark, size):
+        standings = materialize(standings)
     return standings.where(F.col("view") == 0), standings.where(F.col("view") == 1)
 
 
